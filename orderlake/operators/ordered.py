@@ -9,7 +9,7 @@ the cuts fall, and groups that are not hot cost one plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
@@ -21,6 +21,7 @@ from orderlake import settings
 from orderlake.functions.dates import epoch_seconds
 from orderlake.operators.keys import broadcast_if_few
 from orderlake.operators.skew import hot_keys, is_among
+from orderlake.operators.versions import latest_per_key
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
@@ -99,14 +100,22 @@ class OrderedGroups:
     slices: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str], like: DataFrame | None = None) -> OrderedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str | None,
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        hot: Sequence | None = None,
+    ) -> OrderedGroups:
         """Slice the hot groups along the first `order` column, a number or time that is never null.
 
-        The hot keys and the cuts are measured on `like`, if given: a table that is cheaper to scan than
-        `rows` and has the key and that column in about the same distribution.
+        The cuts, and the `hot` keys unless known, are measured on `like` if that is given: a table that
+        is cheaper to scan than `rows` and has the key and that column in about the same distribution.
         """
         measured = rows if like is None else like
-        hot = hot_keys(measured, key) if key else [None]
+        if hot is None:
+            hot = hot_keys(measured, key) if key else [None]
         keys = [key] if key else []
         if not hot:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, F.lit(False), 0)
@@ -125,6 +134,10 @@ class OrderedGroups:
         """Keep some rows. They stay in their slices, so further running values need no new shuffle."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
+        """Add or replace columns other than the key and the order."""
+        return replace(self, sliced=self.sliced.withColumns(dict(columns)))
+
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add running values as new columns."""
         within = {
@@ -162,6 +175,16 @@ def _before(partition: Sequence[str], order: Sequence[str], running: Running) ->
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def version_timeline(versions: DataFrame, key: str, columns: Sequence[str], time: str = "updated_at") -> OrderedGroups:
+    """Each key's versions in time order, with `columns` of the latest row of every moment.
+
+    Without hot keys one shuffle by key serves both steps. With them, repeats are reduced before any shuffle.
+    """
+    hot = hot_keys(versions, key)
+    moments = latest_per_key(versions if hot else versions.repartition(key), [key, time], time, [key, time, *columns])
+    return OrderedGroups.of(moments, key, [time], like=versions, hot=hot)
+
+
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
     """Number a whole table without gaps, by the unique column `order`, from `start`."""
     numbered = OrderedGroups.of(rows, None, [order]).with_running(**{name: sum_before(F.lit(1))})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import settings
@@ -53,6 +53,11 @@ def is_among(key: str, values: Sequence) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts for a hot key's rows to fall evenly on the tasks of a shuffle."""
+    return 4 * settings.shuffle_partitions(spark)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
     """Join many `rows` to a `lookup` that is unique on `key`, spreading the `hot` keys over all tasks.
 
@@ -61,7 +66,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Seq
     """
     if not hot:
         return splittable_join(rows, lookup, key, how)
-    salts = 4 * settings.shuffle_partitions(rows.sparkSession)
+    salts = salt_count(rows.sparkSession)
     is_hot = is_among(key, hot)
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

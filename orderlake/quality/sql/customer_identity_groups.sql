@@ -2,18 +2,14 @@ WITH RECURSIVE uses AS (
     SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS address
     FROM bronze_customers
     WHERE contains(address, '@') AND NOT ends_with(address, '.invalid')
-), reach (origin, customer_id) AS (
-    SELECT min(customer_id), min(customer_id) FROM uses GROUP BY address
-    UNION
-    SELECT origin, u.customer_id
-    FROM (SELECT DISTINCT origin, address FROM reach JOIN uses USING (customer_id))
+), smallest (customer_id, group_id) USING KEY (customer_id) AS (
+    SELECT customer_id, customer_id FROM silver_customers
+    UNION ALL
+    SELECT u.customer_id, min(offer)
+    FROM (SELECT address, min(group_id) AS offer FROM smallest JOIN uses USING (customer_id) GROUP BY address)
     JOIN uses u USING (address)
-    WHERE origin < u.customer_id
-), grouped AS (
-    SELECT customer_id, coalesce(min(origin), customer_id) AS group_id
-    FROM silver_customers
-    LEFT JOIN reach USING (customer_id)
-    GROUP BY customer_id
+    JOIN recurring.smallest known ON known.customer_id = u.customer_id AND offer < known.group_id
+    GROUP BY u.customer_id
 )
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
-FROM grouped
+FROM smallest

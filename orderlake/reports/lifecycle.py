@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import seconds_between
 from orderlake.functions.text import normalized
 from orderlake.jobs import job
-from orderlake.operators.ordered import OrderedGroups, previous
-from orderlake.operators.versions import latest_per_key
+from orderlake.operators.ordered import previous, version_timeline
 from orderlake.schemas import ORDERS
 from orderlake.sources.bronze import Bronze
 
 
 def status_changes(versions: DataFrame) -> DataFrame:
     """Every change of an order's status, with the `seconds` that the order spent in the one it left."""
-    moment, status, time = ["order_id", "updated_at"], F.col("to_status"), F.col("updated_at")
-    moments = latest_per_key(versions, moment, columns=[*moment, "status"])
-    statuses = moments.select(*moment, normalized("status").alias("to_status")).where(status.isNotNull())
+    status, time = F.col("to_status"), F.col("updated_at")
     changes = (
-        OrderedGroups.of(statuses, "order_id", ["updated_at"], like=versions)
+        version_timeline(versions, "order_id", ["status"])
+        .with_columns({"to_status": normalized("status")})
+        .where(status.isNotNull())
         .with_running(from_status=previous(status))
         .where(~status.eqNullSafe(F.col("from_status")))
         .with_running(since=previous(time))
         .where(F.col("from_status").isNotNull())
     )
-    return changes.rows.select(*moment, "from_status", status, seconds_between(F.col("since"), time).alias("seconds"))
+    seconds = seconds_between(F.col("since"), time)
+    return changes.rows.select("order_id", time, "from_status", status, seconds.alias("seconds"))
 
 
 @job

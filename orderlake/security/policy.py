@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import money_sum
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
+from orderlake.operators.skew import hot_keys, salt_count
 from orderlake.reports.segments import live_totals, segment_totals
-from orderlake.session import run_together
+from orderlake.session import materialize, run_together
 from orderlake.silver.tables import Silver
 from orderlake.sources.catalog import string_literal
 from orderlake.sources.lake import Lake
@@ -98,20 +99,26 @@ def publish_customer_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEF
 
 
 def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Publish the stored facts of the customers that a reader sees as `fact_sales_for_<reader>`.
-
-    With `<=>` Spark does not join bucket by bucket, which would leave the busiest customer's bucket to
-    a single task; it shuffles instead, and can then split that customer's rows.
-    """
-    query = f"SELECT {', '.join(FACT_COLUMNS)} FROM {fact_table(lake).name} f"
+    """Publish the stored facts of the customers that a reader sees as `fact_sales_for_<reader>`."""
+    query = f"SELECT {', '.join(FACT_COLUMNS)} FROM {fact_table(lake).name}"
     if not policy.is_owner(reader):
-        query += (
-            f" LEFT SEMI JOIN {customer_table(lake).name} c"
-            f" ON f.customer_id <=> c.customer_id AND {policy.country_rule}"
-        )
+        query += _of_visible_customers(lake, policy)
     return _publish_view(lake, "fact_sales", reader, query)
 
 
+def _of_visible_customers(lake: Lake, policy: AccessPolicy) -> str:
+    """A semi-join that salts the customers who are hot at this time. Which those are affects only its speed."""
+    facts = fact_table(lake).read().dropna(subset="customer_id")
+    hot = ", ".join(map(str, hot_keys(facts, "customer_id"))) or "NULL"
+    salts = f"if(customer_id IN ({hot}), {salt_count(lake.spark)}, 1)"
+    return f"""
+        LEFT SEMI JOIN (
+            SELECT customer_id AS visible_id, explode(sequence(0, {salts} - 1)) AS salt
+            FROM {customer_table(lake).name} WHERE {policy.country_rule}
+        ) ON customer_id = visible_id AND pmod(hash(order_id), {salts}) = salt
+    """
+
+
 @job
 def secure_customer_dimension(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, readers: Sequence[Reader] = (OWNER, ANALYST)
@@ -149,8 +156,8 @@ def analyst_revenue_report(
 ) -> DataFrame:
     """Run the segment report as each reader, beside the fact-only total that the row filter does not reach."""
     silver = Silver.over(spark, data_dir)
-    totals = live_totals(sales(silver, "amount"), "customer_id")
-    seen_by = F.array_compact(F.array(*(F.when(F.expr(policy.row_filter(reader)), reader.name) for reader in readers)))
-    customers = silver.customers("country", "segment").withColumn("reader", F.explode(seen_by))
+    totals = materialize(live_totals(sales(silver, "amount"), "customer_id"), "customer_totals")
+    seen_by = F.array(*(F.when(F.expr(policy.row_filter(reader)), reader.name) for reader in readers))
+    customers = silver.customers("country", "segment").withColumn("reader", F.explode(seen_by)).dropna(subset="reader")
     overall = totals.agg(money_sum("revenue"))
     return segment_totals(totals, customers, "reader").withColumn("fact_revenue", overall.scalar())

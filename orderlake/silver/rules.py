@@ -29,10 +29,12 @@ class SilverRule:
     def name(self) -> str:
         return f"silver_{self.source.name}"
 
+    def clean_values(self, columns: Sequence[str]) -> dict[str, Column]:
+        """The clean value of each of the columns that has a cleaner."""
+        return {name: cleaner(F.col(name)) for name, cleaner in self.cleaners.items() if name in columns}
+
     def clean(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {name: cleaner(F.col(name)) for name, cleaner in self.cleaners.items() if name in rows.columns}
-        )
+        return rows.withColumns(self.clean_values(rows.columns))
 
     def apply(self, bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The Silver rows. Asking for fewer columns gives the same rows, but scans and shuffles less."""

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from orderlake.errors import OrderlakeError
 from orderlake.sources import files
 
 
@@ -34,10 +35,19 @@ def create_database(spark: SparkSession, database: str, path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {location(spark, path)}")
 
 
+def is_registered(spark: SparkSession, name: str) -> bool:
+    """Whether `name` is taken. It must be by an external table, as dropping any other would delete its data."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise OrderlakeError(f"{name} exists and is not an external table, so it is not replaced")
+    return True
+
+
 def register_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Point the table `name` at a folder. A name that has these columns already is moved in one step."""
     columns = column_list(schema)
-    if spark.catalog.tableExists(name):
+    if is_registered(spark, name):
         if column_list(spark.table(name).schema) == columns:
             spark.sql(f"ALTER TABLE {name} SET {location(spark, path)}")
             return

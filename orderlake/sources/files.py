@@ -30,6 +30,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files under `path` that Spark would read, found lazily. Marker files and hidden folders are not."""
+    system, root = _locate(spark, path)
+    pending = [root]
+    while pending:
+        entries = system.listStatusIterator(pending.pop())
+        while entries.hasNext():
+            entry = entries.next()
+            location = entry.getPath()
+            if location.getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                pending.append(location)
+            elif entry.getLen():
+                yield location.toString()
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path in `folder` that matches a glob pattern and sorts last."""
     system, location = _locate(spark, join(folder, pattern))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from enum import StrEnum
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from orderlake.session import collect_at_most
 from orderlake.sources import files
 
 MAX_LAYOUTS = 10_000
+_CHECKED_ONE_BY_ONE = 4
 
 
 class InputState(StrEnum):
@@ -43,16 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return read_declared(spark, spec.schema, table_path(data_dir, spec.name))
 
 
-def _data_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file. Marker files don't count, and no content is read."""
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path")
-
-
 def input_state(spark: SparkSession, path: str) -> InputState:
     """Whether there is anything to read. A data file without rows is a valid, empty input."""
     if not files.exists(spark, path):
         return InputState.MISSING
-    return InputState.OK if _data_files(spark, path).inputFiles() else InputState.EMPTY
+    return InputState.OK if any(files.data_files(spark, path)) else InputState.EMPTY
 
 
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
@@ -96,9 +93,10 @@ def _one_file_per_layout(spark: SparkSession, path: str) -> Sequence[str]:
             layouts = [layout(file) for file in batch["path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    listing = _data_files(spark, path)
-    if len(listing.inputFiles()) == 1:
-        return [path]
+    few = list(islice(files.data_files(spark, path), _CHECKED_ONE_BY_ONE + 1))
+    if len(few) <= _CHECKED_ONE_BY_ONE:
+        return few
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     examples = (
         listing.select(unescaped.alias("path"))
@@ -112,4 +110,4 @@ def _one_file_per_layout(spark: SparkSession, path: str) -> Sequence[str]:
 def require_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless every file under `path` stores the declared columns with their declared types."""
     for example in _one_file_per_layout(spark, path):
-        require_columns(example, spark.read.parquet(example, recursiveFileLookup=True).schema, declared)
+        require_columns(example, spark.read.parquet(example).schema, declared)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sources import files
-from orderlake.sources.catalog import column_list, identifier, location
+from orderlake.sources.catalog import column_list, identifier, is_registered, location
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
@@ -102,7 +102,8 @@ class PartitionedTable(VersionedTable):
             )
             if added:
                 self.spark.sql(f"ALTER TABLE {draft} ADD {added}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            if is_registered(self.spark, self.name):
+                self.spark.sql(f"DROP TABLE {self.name}")
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
     @contextmanager

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
-from orderlake.operators.ordered import OrderedGroups, following, previous, sum_before
-from orderlake.operators.versions import latest_per_key
+from orderlake.operators.ordered import following, previous, sum_before, version_timeline
 from orderlake.schemas import CUSTOMERS
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
@@ -50,9 +49,9 @@ def reload_customers(silver: Silver, lake: Lake) -> DataFrame:
 def customer_periods(versions: DataFrame) -> DataFrame:
     """Turn Bronze customer rows into validity periods. A version that changes no clean value opens none."""
     attributes, time = F.struct(*CUSTOMER_ATTRIBUTES), F.col("updated_at")
-    moments = latest_per_key(versions, ["customer_id", "updated_at"], columns=rules.CUSTOMERS.columns)
     periods = (
-        OrderedGroups.of(rules.CUSTOMERS.clean(moments), "customer_id", ["updated_at"], like=versions)
+        version_timeline(versions, "customer_id", CUSTOMER_ATTRIBUTES)
+        .with_columns(rules.CUSTOMERS.clean_values(CUSTOMER_ATTRIBUTES))
         .with_running(before=previous(attributes))
         .where(~attributes.eqNullSafe(F.col("before")))
         .with_running(earlier_periods=sum_before(F.lit(1)), valid_to=following(time))

@@ -91,7 +91,8 @@ def drift_after_refresh(stored: DataFrame, silver: Silver, since: datetime) -> D
     for name in compared:
         is_kept = is_stored & ~is_staged if name in MUTABLE_FACT_COLUMNS else is_stored
         differences.append(F.when(is_kept & ~F.col(name).eqNullSafe(F.col("stored")[name]), name))
-    return pairs.select("order_id", F.explode(F.array_compact(F.array(*differences))).alias("difference"), "staged")
+    differing = pairs.where(~F.col("stored").eqNullSafe(F.struct(*compared)))
+    return differing.select("order_id", F.explode(F.array(*differences)).alias("difference"), "staged").dropna()
 
 
 @job
