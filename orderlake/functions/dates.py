@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.quoting import identifier
 from orderlake.schemas import TIME
 
 
@@ -17,9 +18,9 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast(TIME)
 
 
-def date_key(time: Column | str) -> Column:
-    """The day as the number yyyyMMdd."""
-    return F.year(time) * 10000 + F.month(time) * 100 + F.dayofmonth(time)
+def date_key(time: str) -> Column:
+    """The day of a date or time column as the number yyyyMMdd."""
+    return F.expr("year({0}) * 10000 + month({0}) * 100 + day({0})".format(identifier(time)))
 
 
 def month_of_key(key: str) -> Column:
@@ -29,8 +30,7 @@ def month_of_key(key: str) -> Column:
 
 def date_of_key(key: str) -> Column:
     """The date that a date key stands for."""
-    month = month_of_key(key)
-    return F.make_date(F.floor(month / 100), month % 100, F.col(key) % 100)
+    return F.expr("make_date({0} div 10000, {0} div 100 % 100, {0} % 100)".format(identifier(key)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -16,6 +16,11 @@ def is_one_of(text: Column | str, *values: str) -> Column:
     return normalized(text).isin([value.rstrip(" ").upper() for value in values])
 
 
+def spelt_as(text: Column | str, *values: str) -> Column:
+    """The one of the values that the text equals, in that value's spelling, or null."""
+    return F.coalesce(*(F.when(is_one_of(text, value), value) for value in values))
+
+
 def is_none_of(text: Column | str, *values: str) -> Column:
     """Whether the text differs from all of the values; null for null text, so a filter drops it too."""
     return ~is_one_of(text, *values)

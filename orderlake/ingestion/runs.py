@@ -16,7 +16,6 @@ from orderlake.operators.reshape import row_counts
 from orderlake.schemas import ORDERS, SOURCE_CONFIG, SOURCE_TABLES, WATERMARKS, TableSpec
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.sources.bronze import Bronze
-from orderlake.sources.catalog import register_folder
 from orderlake.sources.extract import ParquetSource
 from orderlake.sources.lake import Lake
 from orderlake.sources.parquet import require_inputs
@@ -74,16 +73,16 @@ def ingest_incremental_window(
     if not control.exists():
         control.set_up(standard_config(spark), _control_table(source, WATERMARKS))
     IngestionRun(source, control, run_time).load(control.source(table.name))
-    return control.bronze().read(table)
+    return Bronze.landed_in(control.lake).read(table)
 
 
 def register_bronze(bronze: Bronze, lake: Lake) -> dict[str, str]:
     """Name the five Bronze tables `ext_bronze_<table>` in the lake's database, and return those names."""
     require_inputs(lake.spark, bronze.paths.values())
-    names = {spec.name: lake.name(f"ext_{spec.bronze_name}") for spec in SOURCE_TABLES}
-    for spec in SOURCE_TABLES:
-        register_folder(lake.spark, names[spec.name], bronze.paths[spec.name], spec.schema)
-    return names
+    names = {spec: f"ext_{spec.bronze_name}" for spec in SOURCE_TABLES}
+    for spec, name in names.items():
+        lake.database.register_folder(name, bronze.paths[spec.name], spec.schema)
+    return {spec.name: lake.database.qualified(name) for spec, name in names.items()}
 
 
 @job

@@ -19,10 +19,10 @@ Job = Callable[..., DataFrame]
 AnyJob = TypeVar("AnyJob", bound=Job)
 
 AREAS = (
-    "plans",
     "ingestion",
     "silver",
     "warehouse",
+    "plans",
     "reports",
     "quality",
     "monitoring",

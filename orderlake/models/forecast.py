@@ -7,15 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import date_of_key
 from orderlake.functions.measures import or_zero
-from orderlake.functions.text import is_one_of
+from orderlake.functions.text import spelt_as
 from orderlake.jobs import job
 from orderlake.operators.reshape import dense_grid
 from orderlake.reports.segments import live_totals, segment_totals
 from orderlake.schemas import SEGMENTS
-from orderlake.silver.tables import Silver
 from orderlake.warehouse.calendar import calendar_days
-from orderlake.warehouse.facts import sales
+from orderlake.warehouse.star import Star
 
 HISTORY = timedelta(weeks=52)
 _PEAK_DEVIATIONS = 2.5
@@ -23,9 +23,9 @@ _PEAK_DEVIATIONS = 2.5
 
 def daily_segment_revenue(facts: DataFrame, customers: DataFrame, first: date, last: date) -> DataFrame:
     """The `revenue` of each of the two segments on every `full_date` of a period, 0 where there is none."""
-    segment = F.coalesce(*(F.when(is_one_of("segment", name), name) for name in SEGMENTS))
+    segment = spelt_as("segment", *SEGMENTS)
     in_period = F.col("full_date").between(first.isoformat(), last.isoformat())
-    sold = live_totals(facts, "customer_id", F.col("order_date").cast("date").alias("full_date")).where(in_period)
+    sold = live_totals(facts, "customer_id", date_of_key("date_key").alias("full_date")).where(in_period)
     totals = segment_totals(sold, customers.withColumn("segment", segment), "full_date")
     days = calendar_days(facts.sparkSession, range(first.year, last.year + 1)).where(in_period)
     return (
@@ -72,6 +72,6 @@ def daily_revenue_forecast(
     spark: SparkSession, data_dir: str, *, start: date = date(2026, 5, 1), days: int = 28
 ) -> DataFrame:
     """Forecast each segment's daily revenue from `start` on, beside what it turned out to be."""
-    silver = Silver.over(spark, data_dir)
+    star = Star.over(spark, data_dir)
     period = (start - HISTORY, start + timedelta(days=days - 1))
-    return forecast_from(daily_segment_revenue(sales(silver, "amount"), silver.customers("segment"), *period), start)
+    return forecast_from(daily_segment_revenue(star.sales("amount"), star.customers("segment"), *period), start)

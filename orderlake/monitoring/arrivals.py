@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import time_literal
+from orderlake.functions.dates import seconds_between, time_literal
+from orderlake.ingestion.control import mark_of
 from orderlake.jobs import job
 from orderlake.monitoring.audit import extraction_windows
 from orderlake.operators.keys import broadcast_if_few
 from orderlake.operators.ordered import OrderedGroups, sum_before
 from orderlake.operators.reshape import row_counts, stack_labelled
-from orderlake.schemas import LOAD_AUDIT, TIME, VERSIONED_TABLES
+from orderlake.schemas import LOAD_AUDIT, TIME, VERSIONED_TABLES, WATERMARKS, TableSpec
+from orderlake.session import run_together
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.sources.bronze import Bronze
-from orderlake.sources.parquet import read_table
+from orderlake.sources.extract import ChangeWindow, ParquetSource, Source
+from orderlake.sources.lake import Lake, read_table
 
 
 @job
@@ -34,6 +38,33 @@ def recent_change_counts(
     return row_counts(changed, "changed")
 
 
+def waiting_changes(source: Source, table: str, spec: TableSpec, marks: DataFrame, run_time: datetime) -> DataFrame:
+    """One row on what a load at `run_time` would bring of a source table, and how far its mark lags."""
+    mark = mark_of(marks, spec.name)
+    return source.extract(table, spec, ChangeWindow("updated_at", mark, run_time)).agg(
+        time_literal(mark).alias("last_watermark"),
+        (seconds_between(time_literal(mark), time_literal(run_time)).cast("double") / 3600).alias("hours_behind"),
+        F.count("*").alias("waiting_rows"),
+        F.min("updated_at").alias("oldest_change"),
+    )
+
+
+@job
+def extraction_backlog(
+    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Show how far each incremental source has run ahead of its watermark, without loading anything.
+
+    `data_dir` holds the source tables, and also the watermarks unless they are to be taken from a lake.
+    """
+    source, marks = ParquetSource(spark, data_dir), read_table(spark, lake.root if lake else data_dir, WATERMARKS)
+    checks = {
+        spec.name: partial(waiting_changes, source, spec.bronze_name, spec, marks, run_time)
+        for spec in VERSIONED_TABLES
+    }
+    return stack_labelled(dict(zip(checks, run_together(spark, checks.values()))), "object_name")
+
+
 def _count_up_to_bounds(stamps: DataFrame, bounds: DataFrame) -> DataFrame:
     """Count stamps under the first bound of their day that is not before them, or else the next midnight.
 
@@ -62,9 +93,8 @@ def count_in_windows(windows: DataFrame, stamps: DataFrame) -> DataFrame:
     It is the running count at the window's end less that at its start, so windows may overlap freely
     without a stamp being looked at twice.
     """
-    ends = F.array(F.struct(F.col("watermark_from").alias("time"), F.lit(-1).alias("sign")),
-                   F.struct(F.col("watermark_to").alias("time"), F.lit(1).alias("sign")))
-    bounds = windows.select("audit_id", "object_name", F.inline(ends))
+    ends = F.stack(F.lit(2), "watermark_from", F.lit(-1), "watermark_to", F.lit(1)).alias("time", "sign")
+    bounds = windows.select("audit_id", "object_name", ends)
     counts = _count_up_to_bounds(stamps, bounds)
     # Counts have no audit id, so they sort before the bounds of the same moment, which include them.
     timeline = OrderedGroups.of(

@@ -1,4 +1,4 @@
-"""Reports on the load audit. The functions take it as a DataFrame, such as `ControlStore.audit()`."""
+"""Reports on the load audit. The functions take it as a DataFrame, such as `ControlStore.audit.read()`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from orderlake.functions.text import is_one_of, normalized
 from orderlake.jobs import job
 from orderlake.operators.ordered import OrderedGroups, max_before, sum_before
 from orderlake.schemas import LOAD_AUDIT
-from orderlake.sources.parquet import read_table
+from orderlake.sources.lake import read_table
 
 _LOAD_ORDER = ("start_time", "audit_id")
 
@@ -47,7 +47,8 @@ def find_outages(audit: DataFrame) -> DataFrame:
     A stretch and the good load that ends it have the same number of good loads before them.
     """
     is_bad, turn = ~succeeded(), F.struct(*_LOAD_ORDER)
-    loads = OrderedGroups.of(audit, "object_name", _LOAD_ORDER).with_running(stretch=sum_before(succeeded().cast("int")))
+    good_loads = sum_before(succeeded().cast("int"))
+    loads = OrderedGroups.of(audit, "object_name", _LOAD_ORDER).with_running(stretch=good_loads)
     stretches = loads.rows.groupBy("object_name", "stretch").agg(
         F.min_by("audit_id", turn).alias("first_audit_id"),
         F.min("start_time").alias("started_at"),

@@ -12,7 +12,7 @@ from orderlake.jobs import job
 from orderlake.monitoring.audit import succeeded
 from orderlake.schemas import LOAD_AUDIT
 from orderlake.session import materialize
-from orderlake.sources.parquet import read_table
+from orderlake.sources.lake import read_table
 
 # A longer window is a first load or a re-extraction of history, which has no usual size.
 _LONGEST_WINDOW = timedelta(days=31)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import is_live, is_open, is_paid, line_amount, or_zero
 from orderlake.jobs import job
-from orderlake.operators.keys import KeySet
+from orderlake.operators.keys import KeyFilter
 from orderlake.operators.ordered import number_rows
 from orderlake.operators.updates import with_defaults
 from orderlake.schemas import ITEM_SUM, MONEY, PAYMENTS
@@ -57,7 +57,7 @@ def bill_orders(silver: Silver, lake: Lake, run_time: datetime) -> DataFrame:
     log = read_declared(lake.spark, PAYMENTS.schema, lake.path(PAYMENT_LOG))
     live = silver.orders("status").where(is_live("status")).select("order_id")
     with staged(live.join(log.select("order_id").distinct(), "order_id", "left_anti")) as unpaid:
-        items = silver.for_orders(KeySet(unpaid)).order_items()
+        items = silver.narrowed_to(KeyFilter(unpaid)).order_items()
         totals = materialize(with_item_totals(unpaid, items), "unbilled")
 
     amount = F.col("item_total").try_cast(MONEY)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
 from orderlake.functions.measures import is_open
-from orderlake.functions.text import is_one_of
+from orderlake.functions.text import is_one_of, spelt_as
 from orderlake.jobs import job
 from orderlake.operators.updates import stamped, update_first, update_where
 from orderlake.operators.versions import latest_per_key
-from orderlake.schemas import ORDERS, PAYMENTS, TableSpec
+from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, SEGMENTS, TableSpec
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.keyed import KeyedTable
@@ -52,6 +52,17 @@ def cancel_stale_orders(
     return table.read()
 
 
+@job
+def correct_customer_segments(
+    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Respell the segments that differ from a valid one only in case or spaces, so that reports stop splitting it."""
+    table = operational_table(lake or Lake.scratch(spark), CUSTOMERS, Bronze.in_folder(spark, data_dir))
+    proper = spelt_as(F.trim("segment"), *SEGMENTS)
+    table.upsert(update_where(table.read(), F.col("segment") != proper, stamped(run_time, segment=proper)))
+    return table.read()
+
+
 @job
 def settle_pending_payments(
     spark: SparkSession,

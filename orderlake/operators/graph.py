@@ -63,20 +63,23 @@ def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
+def _shortest(paths: DataFrame) -> DataFrame:
+    between_others = paths.where(F.col("source") != F.col("target"))
+    return between_others.groupBy("source", "target").agg(F.min("depth").alias("depth"))
+
+
 def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
     """`source`, `target` and the fewest links between them, for all pairs of different nodes with a path.
 
     A shortest path of up to 2n links is one of exactly n followed by one of at most n. So the reach
     doubles with each pass, and only the longest known paths have to be continued. Cycles do no harm.
+    Nodes that no link leads to, usually most, stay out of the passes and are attached at the end.
     """
-
-    def shortest(paths: DataFrame) -> DataFrame:
-        between_others = paths.where(F.col("source") != F.col("target"))
-        return materialize(between_others.groupBy("source", "target").agg(F.min("depth").alias("depth")), "paths")
-
-    paths = shortest(links.select(source, target, F.lit(1)).toDF("source", "target", "depth"))
+    steps = links.select(source, target, F.lit(1)).toDF("source", "target", "depth")
+    reachable = steps.select(F.col("target").alias("source")).distinct()
+    paths = materialize(_shortest(steps.join(reachable, "source", "left_semi")), "paths")
     reach = 1
     while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
-        paths = shortest(paths.unionByName(_extend(longest, paths)))
+        paths = materialize(_shortest(paths.unionByName(_extend(longest, paths))), "paths")
         reach *= 2
-    return paths
+    return _shortest(steps.unionByName(_extend(steps, paths)))

@@ -1,41 +1,62 @@
-"""Working with a table's keys: picking the rows of a set of keys, and making sure that keys are unique."""
+"""Working with a table's keys: narrowing a scan to some of them, and making sure that they are unique."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.errors import RepeatedKeyError
 
+# With more keys than this in each 64-bit word, a Bloom filter would let most other keys through as well.
+_MAX_KEYS_PER_WORD = 32
+
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows that number `at_most`, if that is within the limit; else they are shuffled."""
     return F.broadcast(rows) if at_most <= settings.broadcast_max_rows(rows.sparkSession) else rows
 
 
-class KeySet:
-    """Keys to look for in much larger tables. The first of their columns must be a number.
+def require_unique(rows: DataFrame, key: str, what: str) -> None:
+    """Fail, with an example, if several rows have the same `key`."""
+    repeated = rows.groupBy(key).count().where("count > 1")
+    keys, example = repeated.agg(F.count("*"), F.min(key)).first()
+    if keys:
+        raise RepeatedKeyError(f"{what} repeats {keys} of its keys, such as {key} {example}")
+
+
+class KeyFilter:
+    """Drops the rows of unwanted keys at the scan of a much larger table, ahead of a join or a grouping.
+
+    Left to adaptive execution, the large table would be shuffled before the keys turned out to be few.
+    So they are counted first, and their number decides what is broadcast: the keys themselves, a Bloom
+    filter of a fixed size, or nothing. No row is shuffled either way, so a hot key does no harm.
 
-    They are measured once, up front. Left to adaptive execution, the large table would be shuffled
-    before the keys turned out to be few; knowing their number and range lets the scan do the work.
+    The keys are read more than once and should be staged. The first of their columns must be a number.
     """
 
     def __init__(self, keys: DataFrame):
-        self.columns = keys.columns
-        leading = F.col(self.columns[0])
-        counted = keys.groupBy(*self.columns).count()
-        self.size, self._low, self._high, self._repeated = counted.agg(
-            F.count("*"), F.min(leading), F.max(leading), F.min(F.when(F.col("count") > 1, leading))
-        ).first()
-        self._keys = broadcast_if_few(counted.drop("count"), self.size)
-
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        in_range = rows.where(F.col(self.columns[0]).between(self._low, self._high))
-        return in_range.join(self._keys, self.columns, "left_semi").select(*rows.columns)
-
-    def require_unique(self, what: str) -> None:
-        """Fail, with an example, if a key was given more than once."""
-        if self._repeated is not None:
-            raise RepeatedKeyError(f"{what} has repeated keys, such as {self.columns[0]} {self._repeated}")
+        self._keys = keys
+        self._columns = keys.columns
+        leading = self._columns[0]
+        self.size, self._low, self._high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All rows of the wanted keys. If those are many, all rows of some other keys come along."""
+        limit = settings.broadcast_max_rows(rows.sparkSession)
+        in_range = rows.where(F.col(self._columns[0]).between(self._low, self._high))
+        if self.size <= limit:
+            return in_range.join(F.broadcast(self._keys), self._columns, "left_semi").select(*rows.columns)
+        if self.size > limit * _MAX_KEYS_PER_WORD:
+            return in_range
+        word, bits = self._bloom_position(limit)
+        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return in_range.join(F.broadcast(words), is_set, "left_semi")
+
+    def _bloom_position(self, words: int) -> tuple[Column, Column]:
+        """The word of the filter that a key belongs to, and the two bits that it sets there."""
+        word, *bits = (F.xxhash64(F.lit(n), *self._columns) for n in range(3))
+        one = F.lit(1).cast("long")
+        first, second = (F.call_function("shiftleft", one, F.pmod(bit, F.lit(64)).cast("int")) for bit in bits)
+        return F.pmod(word, F.lit(words)), first.bitwiseOR(second)

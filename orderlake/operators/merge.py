@@ -1,28 +1,36 @@
-"""MERGE for tables that have no such statement: work out the rows that it would write."""
+"""MERGE for tables that have no such statement.
+
+A matched row takes the `update` columns from the source, nulls included, and keeps its others. An
+unmatched source row is inserted whole, and nothing is deleted. Both sides must be unique on `key`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _paired(target: DataFrame, source: DataFrame, key: str, how: str) -> DataFrame:
+    """Each key's `stored` and `staged` row. As structs, an absent row differs from one that is all nulls."""
+    row = F.struct(*(name for name in target.columns if name != key))
+    return source.select(key, row.alias("staged")).join(target.select(key, row.alias("stored")), key, how)
+
+
+def _merged_columns(columns: Sequence[str], key: str, update: Sequence[str]) -> dict[str, Column]:
+    newer, older = F.coalesce("staged", "stored"), F.coalesce("stored", "staged")
+    return {name: (newer if name in update else older)[name] for name in columns if name != key}
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, key: str, update: Sequence[str]) -> DataFrame:
+    """All rows of `target` after merging `source` into it."""
+    merged = _paired(target, source, key, "full").withColumns(_merged_columns(target.columns, key, update))
+    return merged.select(*target.columns)
+
+
 def merge_changes(target: DataFrame, source: DataFrame, key: str, update: Sequence[str]) -> DataFrame:
-    """The rows that merging `source` into `target` inserts or alters, as they are afterwards.
-
-    A matched row takes the `update` columns from the source, nulls included, and keeps its others. An
-    unmatched source row is inserted whole. Matches that change nothing are left out, so merging the
-    same source again gives no rows. Both sides must be unique on `key`.
-    """
-    values = [name for name in target.columns if name != key]
-    stored = F.col("_stored")
-    is_new = stored.isNull()
-    is_same = F.struct(*update) == F.struct(*(stored[name].alias(name) for name in update))
-    kept = {name: F.when(is_new, F.col(name)).otherwise(stored[name]) for name in values if name not in update}
-    return (
-        source.join(target.select(key, F.struct(*values).alias("_stored")), key, "left")
-        .where(is_new | ~is_same)
-        .withColumns(kept)
-        .select(*target.columns)
-    )
+    """Only the rows that the merge inserts or alters. Merging the same source again gives none."""
+    values = _merged_columns(target.columns, key, update)
+    merged = _paired(target, source, key, "left").withColumns(values)
+    return merged.where(~F.struct(*values).eqNullSafe(F.col("stored"))).select(*target.columns)

@@ -61,19 +61,31 @@ def salt_count(spark: SparkSession) -> int:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
     """Join many `rows` to a `lookup` that is unique on `key`, spreading the `hot` keys over all tasks.
 
-    Rows of a hot key get a salt and its lookup row is copied once per salt. The salt is a hash of the
-    row, so a recomputed task gives the same one. `how` is inner, left, left_semi or left_anti.
+    Rows of a hot key get a salt and its lookup row is copied once per salt. The salt is a hash of the row
+    and of the partition it is in, so exact copies spread too and a recomputed task gives the same salts.
+    `how` is inner, left, left_semi or left_anti.
     """
     if not hot:
-        return splittable_join(rows, lookup, key, how)
+        return rows.join(lookup, key, how)
     salts = salt_count(rows.sparkSession)
     is_hot = is_among(key, hot)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(all_salts))
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join many `rows` to a narrow, stored `lookup` that is unique on `key`.
+
+    The lookup is counted, and broadcast if it is small, so that `rows` are not shuffled. A larger one is
+    joined with the hot keys salted.
+    """
+    if lookup.count() <= settings.broadcast_max_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, hot_keys(rows, key))
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join many `rows` to a `lookup` in a way that lets adaptive execution split oversized partitions.
 

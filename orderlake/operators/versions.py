@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.quoting import identifier
+
 
 def version_order(
     columns: Sequence[str], keys: Sequence[str], time: str = "updated_at", needed: Sequence[str] | None = None
@@ -30,5 +32,6 @@ def latest_per_key(
     This is an aggregate and not a window, so every task reduces a key to one row before the shuffle.
     """
     columns = columns or rows.columns
-    version = F.struct(*version_order(rows.columns, keys, time, columns))
-    return rows.groupBy(*keys).agg(F.max(version).alias("_latest")).select(*keys, "_latest.*").select(*columns)
+    version = ", ".join(map(identifier, version_order(rows.columns, keys, time, columns)))
+    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({version})) AS _latest"))
+    return latest.selectExpr(*(identifier(name) if name in keys else identifier("_latest", name) for name in columns))

@@ -1,38 +1,69 @@
-"""Catching up on missed daily refreshes."""
+"""Catching up on missed daily refreshes.
+
+Late payments and corrections reach most months of the fact on any day, so merging each day into it
+would rewrite most of it each time. Merging is associative, though: the days are merged one at a time
+into a small stored stage, and the stage is merged into the fact once, with the same result.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from orderlake.operators.keys import KeySet
+from orderlake.operators.merge import merge_upsert
 from orderlake.schemas import ORDERS, PAYMENTS
 from orderlake.session import staged
 from orderlake.silver.tables import Silver
 from orderlake.sources.bronze import Bronze, stamped_until
 from orderlake.sources.lake import Lake
-from orderlake.warehouse.refresh import refresh_facts, refreshed_through
+from orderlake.sources.snapshots import SnapshotTable
+from orderlake.warehouse.facts import MUTABLE_FACT_COLUMNS, fact_table
+from orderlake.warehouse.refresh import changed_orders, merge_facts, recent_facts, refresh_note, refreshed_through
+
+logger = logging.getLogger(__name__)
 
 DAY = timedelta(days=1)
+FINISHED_DAY = "finished_day"
 
 
-def backfill_days(bronze: Bronze, lake: Lake, first: date, last: date) -> list[datetime]:
+def backfill_days(bronze: Bronze, lake: Lake, first: date, last: date, days_per_rewrite: int = 7) -> list[datetime]:
     """Refresh the stored facts at each midnight from `first` to `last`, seeing only what Bronze held then.
 
-    A day is recorded in the same commit as its facts, so a backfill that was stopped goes on with the
-    next day. Returns the midnights that were still to do.
+    A day is recorded in the same commit as its rows, so a backfill that was stopped goes on with the
+    next day. Returns the midnights that the fact still lacked.
     """
     done = refreshed_through(lake) or datetime.min
     midnights = (datetime.combine(first + n * DAY, time()) for n in range((last - first).days + 1))
     pending = [midnight for midnight in midnights if midnight > done]
-    if not pending:
-        return []
-    # Bronze is scanned once for the orders that change on any of the days, not once per day.
-    touched = KeySet(Silver.derived_from(bronze).orders_changed_since(pending[0] - DAY))
+    for start in range(0, len(pending), days_per_rewrite):
+        days = pending[start : start + days_per_rewrite]
+        stage = backfill_stage(lake, days[0], days[-1])
+        _stage_days(bronze.as_of(days[-1]), stage, days)
+        merge_facts(fact_table(lake), stage.read(), refresh_note(lake, days[0] - DAY, days[-1]))
+    return pending
+
+
+def backfill_stage(lake: Lake, first: date, last: date) -> SnapshotTable:
+    """The merged changes of a run of days. Its note `FINISHED_DAY` tells how far it has come."""
+    return SnapshotTable(lake.spark, lake.path(f"backfills/{first:%Y%m%d}_{last:%Y%m%d}"))
+
+
+def _stage_days(bronze: Bronze, stage: SnapshotTable, midnights: Sequence[datetime]) -> None:
+    """Merge the days that the stage lacks into it. Bronze is narrowed once for all of them."""
+    finished = stage.note(FINISHED_DAY) or ""
+    remaining = [midnight for midnight in midnights if midnight.date().isoformat() > finished]
+    if not remaining:
+        return
+    touched = changed_orders(Silver.derived_from(bronze), remaining[0] - DAY)
     with (
-        staged(touched.select_from(bronze.read(ORDERS))) as orders,
-        staged(touched.select_from(bronze.read(PAYMENTS))) as payments,
+        staged(touched.narrow(bronze.read(ORDERS))) as orders,
+        staged(touched.narrow(bronze.read(PAYMENTS))) as payments,
     ):
-        for midnight in pending:
-            seen = {ORDERS: stamped_until(orders, midnight), PAYMENTS: stamped_until(payments, midnight)}
-            refresh_facts(Silver.of(seen), lake, midnight, lookback=DAY)
-    return pending
+        for midnight in remaining:
+            seen = Silver.of({ORDERS: stamped_until(orders, midnight), PAYMENTS: stamped_until(payments, midnight)})
+            facts = recent_facts(seen, midnight - DAY)
+            if stage.exists():
+                facts = merge_upsert(stage.read(), facts, "order_id", MUTABLE_FACT_COLUMNS)
+            stage.replace(facts, {FINISHED_DAY: midnight.date().isoformat()})
+            logger.info("staged the refresh of %s", midnight.date())

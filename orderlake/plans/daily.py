@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -14,35 +15,47 @@ from orderlake.operators.reshape import stack_labelled
 from orderlake.reports.segments import by_revenue, segment_revenue
 from orderlake.settings import DEFAULT_LOOKBACK, DEFAULT_RUN_TIME
 from orderlake.silver.publish import publish_silver
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import batch_name
 from orderlake.sources.snapshots import SnapshotTable
 from orderlake.warehouse.dimensions import customer_table
-from orderlake.warehouse.facts import fact_table
-from orderlake.warehouse.refresh import progress_note, refresh_star, refreshed_through
+from orderlake.warehouse.facts import fact_table, require_one_row_per_order
+from orderlake.warehouse.refresh import build_note, refresh_star, refreshed_through
 from orderlake.warehouse.star import build_star, has_star
 
+logger = logging.getLogger(__name__)
 
-def run_warehouse(source: Source, lake: Lake, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+
+def run_warehouse(
+    source: Source,
+    lake: Lake,
+    run_time: datetime,
+    lookback: timedelta = DEFAULT_LOOKBACK,
+    overlap: timedelta = timedelta(0),
+) -> DataFrame:
     """Ingest, rebuild Silver, build or refresh the star, and return the run's revenue report.
 
     A lake without control tables gets the standard config. After missed runs the lookback reaches back
-    to the last refresh, so that no change is skipped. The report is stored last, and marks the run as done.
+    to the last refresh, less the loader's `overlap`, so that no landed change is skipped. The report is
+    stored last and marks the run as done; a run that stopped before that can simply be started again.
     """
     report = SnapshotTable(lake.spark, lake.path(f"reports/revenue_by_segment/{batch_name(run_time)}"))
     if not report.exists():
         control = ControlStore(lake)
         if not control.exists():
             control.set_up(standard_config(lake.spark))
-        IngestionRun(source, control, run_time).load_all()
-        silver = publish_silver(control.bronze(), lake)
+        IngestionRun(source, control, run_time, overlap).load_all()
+        silver = publish_silver(Bronze.landed_in(lake), lake)
         if has_star(lake):
             gap = run_time - (refreshed_through(lake) or run_time)
-            refresh_star(silver, lake, run_time, max(lookback, gap))
+            refresh_star(silver, lake, run_time, max(lookback, gap + overlap))
         else:
-            build_star(silver, lake, progress_note(run_time))
+            build_star(silver, lake, build_note(run_time))
+            require_one_row_per_order(fact_table(lake).read())
         report.replace(segment_revenue(fact_table(lake).read(), customer_table(lake).read()))
+        logger.info("finished the run of %s", run_time)
     return by_revenue(report.read())
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import is_none_of
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
-from orderlake.operators.skew import hot_keys, salted_join
+from orderlake.operators.skew import lookup_join
+from orderlake.quality.keys import missing_parents
 from orderlake.schemas import ORDERS, PAYMENTS, SOURCE_TABLES, TableSpec
-from orderlake.session import run_together, staged
+from orderlake.session import run_together
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
 
@@ -57,33 +58,30 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the Bronze rows that break each null, length and value rule of the source schema."""
     bronze = Bronze.in_folder(spark, data_dir)
-    return stack_labelled({spec.bronze_name: count_violations(bronze.read(spec), spec) for spec in SOURCE_TABLES}, "tbl")
+    counts = {spec.bronze_name: count_violations(bronze.read(spec), spec) for spec in SOURCE_TABLES}
+    return stack_labelled(counts, "tbl")
 
 
 def with_reasons(bronze: Bronze, spec: TableSpec) -> DataFrame:
     """Every row of a table with the first `reason` to refuse it, or null. A missing parent comes last."""
-    rows = judged = bronze.read(spec)
-    reasons = [
-        F.when(rule.is_broken, reason) for kind, reason in _REASONS.items() for rule in rules_of(spec) if rule.kind == kind
-    ]
+    rows, rules = bronze.read(spec), list(rules_of(spec))
+    reasons = [F.when(rule.is_broken, _REASONS[kind]) for kind in _REASONS for rule in rules if rule.kind == kind]
     for field in spec.fields:
         if field.parent:
-            found = f"_found_{field.name}"
-            parents = bronze.read(field.parent).select(F.col(field.parent.key).alias(field.name)).distinct()
-            hot = hot_keys(rows, field.name)
-            judged = salted_join(judged, parents.withColumn(found, F.lit(True)), field.name, "left", hot)
-            reasons.append(F.when(F.col(found).isNull(), f"unknown_{field.name.removesuffix('_id')}"))
-    return judged.select(*spec.columns, F.coalesce(*reasons).alias("reason"))
+            reason = f"unknown_{field.name.removesuffix('_id')}"
+            missing = missing_parents(bronze, spec, field).withColumn(reason, F.lit(True))
+            rows = lookup_join(rows, missing, field.name, "left")
+            reasons.append(F.when(F.col(reason), reason))
+    return rows.select(*spec.columns, F.coalesce(*reasons).alias("reason"))
 
 
 def quarantine(bronze: Bronze, spec: TableSpec, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Split a table into stored accepted and quarantined rows, replacing those of an earlier run."""
     good = lake.snapshot_table("validated", f"accepted_{spec.name}")
     bad = lake.snapshot_table("validated", f"quarantined_{spec.name}")
-    is_good = F.col("reason").isNull()
-    with staged(with_reasons(bronze, spec)) as judged:
-        writes = [lambda: good.replace(judged.where(is_good).drop("reason")), lambda: bad.replace(judged.where(~is_good))]
-        accepted, quarantined = run_together(lake.spark, writes)
+    judged, is_good = with_reasons(bronze, spec), F.col("reason").isNull()
+    writes = [lambda: good.replace(judged.where(is_good).drop("reason")), lambda: bad.replace(judged.where(~is_good))]
+    accepted, quarantined = run_together(lake.spark, writes)
     return accepted, quarantined
 
 

@@ -1,12 +1,13 @@
-"""Reports on inputs that are absent or no longer match their declared schema."""
+"""Reports on the inputs: how much they hold, and which are absent or no longer stored as declared."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import SchemaDriftError
 from orderlake.functions.measures import or_zero
+from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
 from orderlake.schemas import BIGINT, SOURCE_TABLES, TableSpec
 from orderlake.sources.bronze import Bronze
@@ -35,3 +36,18 @@ def drift_report(audit: DataFrame) -> DataFrame:
         F.nullif(column, F.lit("")).alias("bad_column"),
         or_zero("rows_written").alias("rows_loaded"),
     )
+
+
+@job
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows and the distinct records of each Bronze table, and give the time of its last change."""
+    bronze = Bronze.in_folder(spark, data_dir)
+
+    def describe(spec: TableSpec) -> DataFrame:
+        return bronze.read(spec).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(spec.key).alias("records"),
+            F.max("updated_at").alias("last_change"),
+        )
+
+    return stack_labelled({spec.name: describe(spec) for spec in SOURCE_TABLES}, "tbl")

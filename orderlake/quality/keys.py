@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from orderlake.jobs import job
 from orderlake.operators.ordered import OrderedGroups, max_before
 from orderlake.operators.reshape import stack_labelled, union_all
-from orderlake.operators.skew import frequent_values, hot_keys, salted_join
+from orderlake.operators.skew import frequent_values, lookup_join
 from orderlake.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, SOURCE_TABLES, TIME, VERSIONED_TABLES, Field, TableSpec
-from orderlake.session import run_together
+from orderlake.session import materialize, run_together
 from orderlake.silver import rules
 from orderlake.sources.bronze import Bronze
 
@@ -48,10 +48,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(checks, "tbl")
 
 
-def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """The child rows whose `column` matches no parent row."""
-    known = parents.select(F.col(parent_key).alias(column)).distinct()
-    return salted_join(children, known, column, "left_anti", hot_keys(children, column)).select(*children.columns)
+def missing_parents(bronze: Bronze, spec: TableSpec, field: Field) -> DataFrame:
+    """The values of a foreign key that no row of its parent table has.
+
+    Only distinct ids are shuffled. The result is stored, and is usually small enough to be sent to the
+    child rows in place of shuffling those.
+    """
+    parents = bronze.read(field.parent).select(F.col(field.parent.key).alias(field.name))
+    ids = stack_labelled({True: parents, False: bronze.read(spec).select(field.name)}, "is_known")
+    absent = ids.groupBy(field.name).agg(F.max("is_known").alias("is_known")).where("NOT is_known")
+    return materialize(absent.select(field.name), "missing_parents")
 
 
 @job
@@ -61,7 +67,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(spec: TableSpec, field: Field) -> DataFrame:
         links = bronze.read(spec).select(F.col(spec.key).alias("child_id"), F.col(field.name).alias("parent_id"))
-        dangling = orphans(links, "parent_id", bronze.read(field.parent), field.parent.key)
+        dangling = lookup_join(links, missing_parents(bronze, spec, field).toDF("parent_id"), "parent_id", "left_semi")
         return dangling.groupBy("child_id", "parent_id").agg(F.count("*").alias("row_count"))
 
     checks = {

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import is_live, or_zero
+from orderlake.functions.measures import is_live, is_paid, money_sum, or_zero
 from orderlake.jobs import job
 from orderlake.operations.billing import with_item_totals
-from orderlake.operators.versions import version_order
+from orderlake.operators.versions import latest_per_key, version_order
 from orderlake.schemas import ITEM_SUM, MONEY_SUM, PAYMENTS
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
@@ -37,6 +37,25 @@ def payment_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
+def unreported_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the live orders for which more, or less, was collected than paid revenue reports.
+
+    The fact keeps one payment row per order, so all but the last part of a split payment go unreported.
+    """
+    bronze = Bronze.in_folder(spark, data_dir)
+    payments = latest_per_key(bronze.read(PAYMENTS), ["order_id", "payment_id"])
+    paid_amount = F.when(is_paid(), F.col("amount"))
+    orders = payments.groupBy("order_id").agg(
+        F.count(paid_amount).alias("paid_payments"),
+        or_zero(money_sum(paid_amount)).alias("collected"),
+        or_zero(F.max_by(paid_amount, F.struct("updated_at", "payment_id"))).alias("reported"),
+    )
+    live = Silver.derived_from(bronze).orders("status").where(is_live("status"))
+    unreported = (F.col("collected") - F.col("reported")).cast(MONEY_SUM)
+    return orders.where(unreported != 0).join(live, "order_id", "left_semi").withColumn("unreported", unreported)
+
+
 def _payment_ledger(payments: DataFrame) -> DataFrame:
     """Per order, the count and value of all payment rows, of the distinct ones, and of the winning payment's.
 

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import date_of_key
 from orderlake.functions.measures import money_sum
 from orderlake.jobs import job
 from orderlake.operators.sampling import top_rows
 from orderlake.reports.segments import live_totals
-from orderlake.silver.tables import Silver
-from orderlake.warehouse.facts import sales
+from orderlake.warehouse.star import Star
 
 
 @job
 def top_customers(spark: SparkSession, data_dir: str, *, n: int = 100) -> DataFrame:
     """List the known customers with the highest revenue. A tie goes to the smaller id."""
-    silver = Silver.over(spark, data_dir)
-    totals = live_totals(sales(silver, "amount"), "customer_id")
-    buyers = silver.customers("full_name", "segment").join(totals, "customer_id")
+    star = Star.over(spark, data_dir)
+    totals = live_totals(star.sales("amount"), "customer_id")
+    buyers = star.customers("full_name", "segment").join(totals, "customer_id")
     best = top_rows(buyers, n, [F.desc("revenue"), "customer_id"], "revenue_rank")
     return best.select("revenue_rank", *buyers.columns)
 
@@ -26,7 +26,7 @@ def top_customers(spark: SparkSession, data_dir: str, *, n: int = 100) -> DataFr
 @job
 def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each customer's revenue against the overall total."""
-    totals = live_totals(sales(Silver.over(spark, data_dir), "amount"), "customer_id").drop("orders")
+    totals = live_totals(Star.over(spark, data_dir).sales("amount"), "customer_id").drop("orders")
     share = F.try_divide(F.col("revenue").cast("double"), F.col("total_revenue").cast("double"))
     return totals.withColumn("total_revenue", totals.agg(money_sum("revenue")).scalar()).withColumn("share", share)
 
@@ -34,8 +34,8 @@ def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def customer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time buyers through their later orders and revenue."""
-    month = F.trunc(F.col("order_date").cast("date"), "month").alias("month")
-    monthly = live_totals(sales(Silver.over(spark, data_dir), "amount"), "customer_id", month)
+    month = F.trunc(date_of_key("date_key"), "month").alias("month")
+    monthly = live_totals(Star.over(spark, data_dir).sales("amount"), "customer_id", month)
     # A customer has one row per month by now, so the window's groups are small.
     cohorts = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     age = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")

@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import month_of_key
 from orderlake.functions.measures import MEASURES, additive_parts, contribution, final_value, is_live
 from orderlake.jobs import job
-from orderlake.silver.tables import Silver
 from orderlake.sources.lake import Lake
-from orderlake.warehouse.calendar import calendar_days
-from orderlake.warehouse.facts import sales, sales_facts
-from orderlake.warehouse.star import with_calendar
+from orderlake.warehouse.star import Star, with_calendar
 
 _FILTERED_COLUMNS = {"order_status", "payment_status"}
 
@@ -57,29 +54,29 @@ def sales_measures(
 @job
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dashboard's cards: overall revenue and cancellation rate."""
-    facts = sales(Silver.over(spark, data_dir), "amount")
+    facts = Star.over(spark, data_dir).sales("amount")
     return sales_measures(facts, measures=["total_revenue", "cancellation_rate"])
 
 
 @job
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue per calendar month. Sales outside the calendar share a last row of nulls."""
-    facts = sales(Silver.over(spark, data_dir), "amount")
-    months = sales_measures(facts, ["year", "month", "month_name"], ["total_revenue"], calendar=calendar_days(spark))
+    star, by = Star.over(spark, data_dir), ["year", "month", "month_name"]
+    months = sales_measures(star.sales("amount"), by, ["total_revenue"], calendar=star.calendar())
     return months.orderBy(F.asc_nulls_last("year"), "month")
 
 
 @job
 def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue per customer segment, keeping the sales of unknown customers under null."""
-    silver = Silver.over(spark, data_dir)
-    return sales_measures(sales(silver, "amount"), ["segment"], ["total_revenue"], silver.customers("segment"))
+    star = Star.over(spark, data_dir)
+    return sales_measures(star.sales("amount"), ["segment"], ["total_revenue"], star.customers("segment"))
 
 
 @job
 def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all five sales measures for every customer who has an order."""
-    return sales_measures(sales_facts(Silver.over(spark, data_dir)), ["customer_id"])
+    return sales_measures(Star.over(spark, data_dir).sales("amount", "payment_status"), ["customer_id"])
 
 
 @job
@@ -88,7 +85,7 @@ def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measure sets its own status filter, so a chart that splits it by status shows one number throughout.
     """
-    statuses = sales(Silver.over(spark, data_dir)).groupBy("order_status").agg(F.count("*").alias("orders"))
+    statuses = Star.over(spark, data_dir).sales().groupBy("order_status").agg(F.count("*").alias("orders"))
     live_orders = statuses.agg(F.sum(F.when(is_live(), F.col("orders"))))
     return statuses.withColumn("order_count_measure", live_orders.scalar())
 
@@ -99,9 +96,10 @@ def sales_measures_cube(spark: SparkSession, data_dir: str, *, lake: Lake | None
 
     `rolled_up` adds 4, 2 and 1 for the dimensions that a row sums over, which tells those from true nulls.
     """
-    silver, by = Silver.over(spark, data_dir), ["year_month", "country", "segment"]
-    calendar = calendar_days(spark).select("date_key", month_of_key("date_key").alias("year_month"))
-    cells = sales_measures(sales_facts(silver), by, customers=silver.customers("country", "segment"), calendar=calendar)
+    star, by = Star.over(spark, data_dir), ["year_month", "country", "segment"]
+    calendar = star.calendar().select("date_key", month_of_key("date_key").alias("year_month"))
+    facts, customers = star.sales("amount", "payment_status"), star.customers("country", "segment")
+    cells = sales_measures(facts, by, customers=customers, calendar=calendar)
     cube = cells.cube(*by).agg(F.grouping_id().cast("int").alias("rolled_up"), *_added_again(_parts(MEASURES)))
     table = (lake or Lake.scratch(spark)).snapshot_table("extracts", "sales_measures_cube")
     return table.replace(cube.select("rolled_up", *by, *map(final_value, MEASURES)))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import date_of_key
 from orderlake.functions.measures import is_live, or_zero
 from orderlake.jobs import job
-from orderlake.operators.skew import hot_keys, salted_join
-from orderlake.silver import rules
-from orderlake.silver.tables import Silver
-from orderlake.warehouse.facts import sales
+from orderlake.operators.skew import salted_join
+from orderlake.warehouse.star import Star
 
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -25,8 +24,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each order goes into its month's sketch only; years and the total are unions of those.
     """
-    live = sales(Silver.over(spark, data_dir)).where(is_live())
-    months = live.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+    live, day = Star.over(spark, data_dir).sales().where(is_live()), date_of_key("date_key")
+    months = live.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
         F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("sketch")
     )
     figures = (
@@ -41,16 +40,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of the live orders' amounts in each customer segment."""
-    silver = Silver.over(spark, data_dir)
-    priced = sales(silver, "amount").where(is_live() & F.col("amount").isNotNull())
-    hot_customers = hot_keys(silver.source(rules.ORDERS), "customer_id")
-    segmented = salted_join(
-        priced.select("customer_id", "order_id", "amount"),
-        silver.customers("segment"),
-        "customer_id",
-        "left",
-        hot_customers,
-    )
+    star = Star.over(spark, data_dir)
+    priced = star.sales("amount").where(is_live() & F.col("amount").isNotNull()).select("customer_id", "amount")
+    segmented = salted_join(priced, star.customers("segment"), "customer_id", "left", star.hot_customers())
     estimates = segmented.groupBy("segment").agg(
         F.count("*").alias("orders"),
         F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import is_live
+from orderlake.functions.measures import is_live, line_amount
 from orderlake.jobs import job
 from orderlake.operators.ordered import rank_descending
 from orderlake.schemas import ITEM_SUM
@@ -36,3 +36,21 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report orders, units and revenue per product, ranked within its category."""
     silver = Silver.over(spark, data_dir)
     return product_sales(item_facts(silver), silver.products("product_name", "category"))
+
+
+@job
+def product_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products that were ordered at other prices than their current list price, and what that came to."""
+    silver = Silver.over(spark, data_dir)
+    by_price = silver.order_items().groupBy("product_id", "unit_price").agg(
+        F.count("*").alias("items"), F.sum("quantity").alias("quantity")
+    )
+    list_prices = silver.products("unit_price").withColumnRenamed("unit_price", "list_price")
+    markup = F.col("unit_price") - F.col("list_price")
+    products = by_price.join(list_prices, "product_id").groupBy("product_id", "list_price").agg(
+        F.sum("items").alias("items"),
+        F.sum(F.when(markup != 0, F.col("items"))).alias("items_off_list"),
+        F.sum(line_amount()).cast(ITEM_SUM).alias("charged"),
+        F.sum(F.col("quantity") * markup).cast(ITEM_SUM).alias("variance"),
+    )
+    return products.where(F.col("items_off_list") > 0)

@@ -1,22 +1,24 @@
-"""Revenue over time, and the part of it that is still unpaid."""
+"""Revenue over time and by currency, the part of it that is unpaid, and how it moves after it is reported."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import time_literal
-from orderlake.functions.measures import is_paid, or_zero
+from orderlake.functions.dates import date_of_key, month_of_key, time_literal
+from orderlake.functions.measures import is_live, is_paid, or_zero
 from orderlake.functions.text import normalized
 from orderlake.jobs import job
+from orderlake.reports.dashboard import sales_measures
 from orderlake.reports.segments import live_totals
 from orderlake.schemas import MONEY_SUM
-from orderlake.settings import CALENDAR_YEARS, DEFAULT_RUN_TIME
+from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.silver.tables import Silver
-from orderlake.warehouse.calendar import calendar_days
+from orderlake.sources.bronze import Bronze
 from orderlake.warehouse.facts import PAYMENT_COLUMNS, sales
+from orderlake.warehouse.star import Star
 
 
 def revenue_trend(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -35,16 +37,55 @@ def revenue_trend(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 @job
-def daily_revenue_trend(spark: SparkSession, data_dir: str, *, years: range = CALENDAR_YEARS) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue for every calendar day, with its seven-day, year-to-date and prior-year figures."""
-    return revenue_trend(sales(Silver.over(spark, data_dir), "amount"), calendar_days(spark, years))
+    star = Star.over(spark, data_dir)
+    return revenue_trend(star.sales("amount"), star.calendar())
 
 
 @job
 def unpaid_revenue_aging(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Break the gap between total and paid revenue down by payment status, currency and age in days."""
-    unpaid = sales(Silver.over(spark, data_dir), *PAYMENT_COLUMNS).where(~is_paid().eqNullSafe(True))
-    age = F.date_diff(time_literal(run_time), "order_date")
+    unpaid = Star.over(spark, data_dir).sales(*PAYMENT_COLUMNS).where(~is_paid().eqNullSafe(True))
+    age = F.date_diff(time_literal(run_time), date_of_key("date_key"))
     bucket = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("91+")
     codes = (normalized(name).alias(name) for name in ("payment_status", "currency"))
     return live_totals(unpaid, *codes, bucket.alias("age_bucket")).withColumnRenamed("revenue", "amount")
+
+
+@job
+def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's revenue by currency, which the measures add up without converting."""
+    priced = Star.over(spark, data_dir).sales(*PAYMENT_COLUMNS).where(is_live() & F.col("amount").isNotNull())
+    groups = {"year_month": month_of_key("date_key"), "currency": normalized("currency")}
+    return sales_measures(priced.withColumns(groups), list(groups), ["order_count", "total_revenue", "paid_revenue"])
+
+
+@job
+def revenue_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    lookback: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Show how late orders, payments and cancellations have moved the revenue of months already reported.
+
+    Bronze keeps every version, so the earlier report is worked out again from the rows that existed at the
+    start of the lookback. Only the months that were over by then are listed.
+    """
+    bronze, reported_at = Bronze.in_folder(spark, data_dir), run_time - lookback
+
+    def monthly_revenue(moment: datetime, name: str) -> DataFrame:
+        facts = sales(Silver.derived_from(bronze.as_of(moment)), "amount")
+        months = live_totals(facts, month_of_key("date_key").alias("year_month"))
+        return months.select("year_month", F.col("revenue").alias(name))
+
+    both = monthly_revenue(reported_at, "reported").join(monthly_revenue(run_time, "restated"), "year_month", "full")
+    reported, restated = or_zero("reported"), or_zero("restated")
+    return both.where(F.col("year_month") < reported_at.year * 100 + reported_at.month).select(
+        "year_month",
+        reported.alias("reported_revenue"),
+        restated.alias("restated_revenue"),
+        (restated - reported).cast(MONEY_SUM).alias("difference"),
+    )

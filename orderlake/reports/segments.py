@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import date_of_key
 from orderlake.functions.measures import is_live, money_sum, or_zero
 from orderlake.jobs import job
 from orderlake.operators.ordered import OrderedGroups, previous
@@ -19,6 +20,7 @@ from orderlake.settings import CALENDAR_YEARS
 from orderlake.silver.tables import Silver
 from orderlake.sources.bronze import Bronze
 from orderlake.warehouse.facts import sales
+from orderlake.warehouse.star import Star
 
 
 def live_totals(facts: DataFrame, *by: Column | str) -> DataFrame:
@@ -48,23 +50,19 @@ def segment_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
 @job
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report orders and revenue per customer segment, without cancelled orders."""
-    silver = Silver.over(spark, data_dir)
-    return segment_revenue(sales(silver, "amount"), silver.customers("segment"))
+    star = Star.over(spark, data_dir)
+    return segment_revenue(star.sales("amount"), star.customers("segment"))
 
 
 @job
 def month_segment_grid(spark: SparkSession, data_dir: str, *, years: range = CALENDAR_YEARS) -> DataFrame:
     """Report orders and revenue for every month and segment, with zeros where nothing was sold."""
-    silver = Silver.over(spark, data_dir)
-    months = (F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-    sold = live_totals(sales(silver, "amount"), "customer_id", *months).where(F.col("year").isin(*years))
-    customers = silver.customers("segment").where(F.col("segment").isNotNull())
-    # The outer join leaves one row without a month for the customers of a segment who never bought.
-    cells = add_up(customers.join(sold, "customer_id", "left"), "year", "month", "segment")
-    cell_map = F.map_from_entries(F.collect_list(F.struct(F.struct("year", "month"), F.struct("orders", "revenue"))))
-    grid = dense_grid(cells.groupBy("segment").agg(cell_map.alias("cells")), year=years, month=range(1, 13))
-    cell = F.try_element_at("cells", F.struct("year", "month"))
-    return grid.select("year", "month", "segment", *(or_zero(cell[name]).alias(name) for name in ("orders", "revenue")))
+    star, day = Star.over(spark, data_dir), date_of_key("date_key")
+    customers = star.customers("segment").where(F.col("segment").isNotNull())
+    sold = live_totals(star.sales("amount"), "customer_id", F.year(day).alias("year"), F.month(day).alias("month"))
+    grid = dense_grid(customers.select("segment").distinct(), year=years, month=range(1, 13))
+    cells = grid.join(segment_totals(sold, customers, "year", "month"), ["year", "month", "segment"], "left")
+    return cells.withColumns({name: or_zero(name) for name in ("orders", "revenue")})
 
 
 @job

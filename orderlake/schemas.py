@@ -176,6 +176,8 @@ LOAD_AUDIT = TableSpec(
     ),
 )
 
+CONTROL_TABLES = (SOURCE_CONFIG, WATERMARKS, LOAD_AUDIT)
+
 PRINCIPALS = TableSpec(
     "db_principals",
     (Field("principal_id", BIGINT), Field("principal_name", TEXT), Field("type_desc", TEXT, required=False)),

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money_sum
+from orderlake.functions.quoting import string_literal
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
 from orderlake.operators.skew import hot_keys, salt_count
 from orderlake.reports.segments import live_totals, segment_totals
 from orderlake.session import materialize, run_together
 from orderlake.silver.tables import Silver
-from orderlake.sources.catalog import string_literal
 from orderlake.sources.lake import Lake
 from orderlake.warehouse.dimensions import CUSTOMER_ATTRIBUTES, customer_table, store_customers
-from orderlake.warehouse.facts import FACT_COLUMNS, fact_table, sales, store_sales_facts
+from orderlake.warehouse.facts import FACT_COLUMNS, fact_table, store_sales_facts
+from orderlake.warehouse.star import Star
 
 # What follows the first character of a masked email address.
 EMAIL_MASK = "XXX@XXXX.com"
@@ -85,25 +86,20 @@ ANALYST = Reader("analyst")
 REPORTING = Reader("reporting", frozenset({DEFAULT_POLICY.no_email_role}))
 
 
-def _publish_view(lake: Lake, table: str, reader: Reader, query: str) -> DataFrame:
-    name = lake.name(f"{table}_for_{reader.name}")
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-    return lake.spark.table(name)
-
-
 def publish_customer_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
     """Publish the stored customer dimension as `dim_customer_for_<reader>`. The view follows reloads."""
-    columns = ", ".join(policy.customer_columns(reader))
-    query = f"SELECT {columns} FROM {customer_table(lake).name} WHERE {policy.row_filter(reader)}"
-    return _publish_view(lake, "dim_customer", reader, query)
+    table, columns = customer_table(lake).name, ", ".join(policy.customer_columns(reader))
+    query = f"SELECT {columns} FROM {lake.database.qualified(table)} WHERE {policy.row_filter(reader)}"
+    return lake.database.register_view(f"{table}_for_{reader.name}", query)
 
 
 def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
     """Publish the stored facts of the customers that a reader sees as `fact_sales_for_<reader>`."""
-    query = f"SELECT {', '.join(FACT_COLUMNS)} FROM {fact_table(lake).name}"
+    table = fact_table(lake).name
+    query = f"SELECT {', '.join(FACT_COLUMNS)} FROM {lake.database.qualified(table)}"
     if not policy.is_owner(reader):
         query += _of_visible_customers(lake, policy)
-    return _publish_view(lake, "fact_sales", reader, query)
+    return lake.database.register_view(f"{table}_for_{reader.name}", query)
 
 
 def _of_visible_customers(lake: Lake, policy: AccessPolicy) -> str:
@@ -114,18 +110,33 @@ def _of_visible_customers(lake: Lake, policy: AccessPolicy) -> str:
     return f"""
         LEFT SEMI JOIN (
             SELECT customer_id AS visible_id, explode(sequence(0, {salts} - 1)) AS salt
-            FROM {customer_table(lake).name} WHERE {policy.country_rule}
+            FROM {lake.database.qualified(customer_table(lake).name)} WHERE {policy.country_rule}
         ) ON customer_id = visible_id AND pmod(hash(order_id), {salts}) = salt
     """
 
 
+def _provide_customers(silver: Silver, lake: Lake) -> None:
+    """Views never change a stored table. The dimension is only built for a lake that has none."""
+    if customer_table(lake).exists():
+        customer_table(lake).register()
+    else:
+        store_customers(silver, lake)
+
+
+def _provide_facts(silver: Silver, lake: Lake) -> None:
+    if fact_table(lake).exists():
+        fact_table(lake).register()
+    else:
+        store_sales_facts(silver, lake)
+
+
 @job
 def secure_customer_dimension(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, readers: Sequence[Reader] = (OWNER, ANALYST)
 ) -> DataFrame:
     """Publish the customer dimension under its access policy, and return what each reader sees."""
     lake = lake or Lake.scratch(spark)
-    store_customers(Silver.over(spark, data_dir), lake)
+    _provide_customers(Silver.over(spark, data_dir), lake)
     return stack_labelled({reader.name: publish_customer_view(lake, reader) for reader in readers}, "reader")
 
 
@@ -133,7 +144,7 @@ def secure_customer_dimension(
 def reporting_customer_view(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Publish the customer dimension to the reporting role, for which the email column does not exist."""
     lake = lake or Lake.scratch(spark)
-    store_customers(Silver.over(spark, data_dir), lake)
+    _provide_customers(Silver.over(spark, data_dir), lake)
     return publish_customer_view(lake, REPORTING)
 
 
@@ -141,7 +152,7 @@ def reporting_customer_view(spark: SparkSession, data_dir: str, *, lake: Lake |
 def secured_fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Extend the country rule to the sales fact for owner and analyst, and return the analyst's view."""
     lake, silver = lake or Lake.scratch(spark), Silver.over(spark, data_dir)
-    run_together(spark, [lambda: store_sales_facts(silver, lake), lambda: store_customers(silver, lake)])
+    run_together(spark, [lambda: _provide_facts(silver, lake), lambda: _provide_customers(silver, lake)])
     publish_fact_view(lake, OWNER)
     return publish_fact_view(lake, ANALYST)
 
@@ -155,9 +166,9 @@ def analyst_revenue_report(
     policy: AccessPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the segment report as each reader, beside the fact-only total that the row filter does not reach."""
-    silver = Silver.over(spark, data_dir)
-    totals = materialize(live_totals(sales(silver, "amount"), "customer_id"), "customer_totals")
+    star = Star.over(spark, data_dir)
+    totals = materialize(live_totals(star.sales("amount"), "customer_id"), "customer_totals")
     seen_by = F.array(*(F.when(F.expr(policy.row_filter(reader)), reader.name) for reader in readers))
-    customers = silver.customers("country", "segment").withColumn("reader", F.explode(seen_by)).dropna(subset="reader")
+    customers = star.customers("country", "segment").withColumn("reader", F.explode(seen_by)).dropna(subset="reader")
     overall = totals.agg(money_sum("revenue"))
     return segment_totals(totals, customers, "reader").withColumn("fact_revenue", overall.scalar())

@@ -10,8 +10,8 @@ from orderlake.operators.graph import shortest_paths
 from orderlake.schemas import PRINCIPALS, ROLE_MEMBERS
 from orderlake.security.policy import DEFAULT_POLICY, AccessPolicy, EmailAccess, Reader
 from orderlake.session import collect_at_most
-from orderlake.silver.tables import Silver
-from orderlake.sources.parquet import read_table
+from orderlake.sources.lake import read_table
+from orderlake.warehouse.star import Star
 
 _MAX_ROLES = 100_000
 
@@ -62,24 +62,24 @@ def principal_access_review(spark: SparkSession, data_dir: str, *, policy: Acces
     """Show for every user and group what the access policy lets it see of the customer dimension."""
     members, principals = _entitlements(spark, data_dir)
     role = F.col("role_name")
-    grants = (
-        held_roles(members, principals)
-        .groupBy(F.col("member_principal_id").alias("principal_id"))
-        .agg(F.bool_or(role == policy.owner_role).alias("is_owner"), F.bool_or(role == policy.no_email_role).alias("no_email"))
+    grants = held_roles(members, principals).groupBy(F.col("member_principal_id").alias("principal_id")).agg(
+        F.bool_or(role == policy.owner_role).alias("is_owner"),
+        F.bool_or(role == policy.no_email_role).alias("no_email"),
     )
     users = principals.where(~F.col("type_desc").eqNullSafe("DATABASE_ROLE"))
     counts = F.struct(F.count("*").alias("all"), F.count_if(F.expr(policy.country_rule)).alias("in_country"))
-    customers = Silver.over(spark, data_dir).customers("country").agg(counts).scalar()
+    customers = Star.over(spark, data_dir).customers("country").agg(counts).scalar()
     is_owner = F.col("is_owner")
     email_access = (
         F.when(is_owner, EmailAccess.CLEAR.value)
         .when(F.col("no_email"), EmailAccess.DENIED.value)
         .otherwise(EmailAccess.MASKED.value)
+        .alias("email_access")
     )
     visible = F.when(is_owner, F.col("customers.all")).otherwise(F.col("customers.in_country"))
     return (
         users.join(grants, "principal_id", "left")
         .fillna({"is_owner": False})
         .withColumn("customers", customers)
-        .select("principal_id", "principal_name", is_owner, email_access.alias("email_access"), visible.alias("visible_customers"))
+        .select("principal_id", "principal_name", is_owner, email_access, visible.alias("visible_customers"))
     )

@@ -37,6 +37,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """For the block, set those of the options that the session does not set itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor must be able to reach."""
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -55,7 +68,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     of the rows in place of an estimate.
     """
     spark = rows.sparkSession
-    with files.new_folder(spark, scratch_root(spark), label) as folder:
+    with files.new_folder(spark, scratch_root(spark), label, transient=True) as folder:
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -78,9 +91,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def run_together(
-    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 5
-) -> list[Result]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 5) -> list[Result]:
     """Run independent steps, at most `at_once` at a time, and raise the first failure once all have ended."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

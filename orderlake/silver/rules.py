@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,13 @@ class SilverRule:
     """Keep the latest row per `key`, or the distinct rows if there is no key, and then clean it.
 
     The row is chosen on its raw values and taken whole, so an old value never shows through a null.
+    `cleaners` holds the SQL expression for each column that is not taken as it is.
     """
 
     source: TableSpec
     key: str | None
     columns: tuple[str, ...]
-    cleaners: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    cleaners: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -31,7 +32,7 @@ class SilverRule:
 
     def clean_values(self, columns: Sequence[str]) -> dict[str, Column]:
         """The clean value of each of the columns that has a cleaner."""
-        return {name: cleaner(F.col(name)) for name, cleaner in self.cleaners.items() if name in columns}
+        return {name: F.expr(cleaner) for name, cleaner in self.cleaners.items() if name in columns}
 
     def clean(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self.clean_values(rows.columns))
@@ -40,29 +41,31 @@ class SilverRule:
         """The Silver rows. Asking for fewer columns gives the same rows, but scans and shuffles less."""
         columns = columns or self.columns
         if self.key is None:
-            return self.clean(bronze.select(*self.columns).distinct().select(*columns))
-        return self.clean(latest_per_key(bronze.select(*self.source.columns), [self.key], columns=columns))
+            chosen = bronze.selectExpr(*self.columns).distinct()
+        else:
+            chosen = latest_per_key(bronze.selectExpr(*self.source.columns), [self.key], columns=columns)
+        return chosen.selectExpr(*(f"{self.cleaners.get(name, name)} AS {name}" for name in columns))
 
 
 CUSTOMERS = SilverRule(
     schemas.CUSTOMERS,
     key="customer_id",
     columns=("customer_id", "full_name", "email", "country", "segment", "updated_at"),
-    cleaners={"full_name": F.trim, "email": lambda email: F.lower(F.trim(email)), "country": F.upper},
+    cleaners={"full_name": "trim(full_name)", "email": "lower(trim(email))", "country": "upper(country)"},
 )
 
 PRODUCTS = SilverRule(
     schemas.PRODUCTS,
     key="product_id",
     columns=("product_id", "product_name", "category", "unit_price"),
-    cleaners={"product_name": F.trim},
+    cleaners={"product_name": "trim(product_name)"},
 )
 
 ORDERS = SilverRule(
     schemas.ORDERS,
     key="order_id",
     columns=("order_id", "customer_id", "order_date", "status", "updated_at"),
-    cleaners={"status": F.upper},
+    cleaners={"status": "upper(status)"},
 )
 
 # Items have no versions to choose from. Snapshots that disagree both stay, for the key check to report.
@@ -78,7 +81,7 @@ PAYMENTS = SilverRule(
     schemas.PAYMENTS,
     key="order_id",
     columns=("payment_id", "order_id", "amount", "currency", "payment_status", "payment_date", "updated_at"),
-    cleaners={"payment_status": F.upper},
+    cleaners={"payment_status": "upper(payment_status)"},
 )
 
 ALL = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.functions.dates import time_literal
-from orderlake.operators.keys import KeySet
-from orderlake.operators.reshape import union_all
+from orderlake.operators.keys import KeyFilter
 from orderlake.schemas import TableSpec
 from orderlake.silver import rules
 from orderlake.silver.rules import SilverRule
@@ -26,7 +22,10 @@ def silver_table(lake: Lake, rule: SilverRule) -> SnapshotTable:
 
 @dataclass(frozen=True)
 class Silver:
-    """The five Silver tables. Each accessor takes the columns wanted besides the key, or gives all."""
+    """The five Silver tables. Each accessor takes the columns wanted besides the key, or gives all.
+
+    `source` gives the rows behind a table: Bronze versions if `is_raw`, and else the finished table.
+    """
 
     source: Callable[[SilverRule], DataFrame]
     is_raw: bool
@@ -42,7 +41,10 @@ class Silver:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Silver:
-        """Silver as derived from a folder of Bronze tables."""
+        """The tables stored in the lake in a folder, or those that the folder's Bronze tables would give."""
+        lake = Lake.found_at(spark, data_dir)
+        if lake and all(silver_table(lake, rule).exists() for rule in rules.ALL):
+            return cls.stored_in(lake)
         return cls.derived_from(Bronze.in_folder(spark, data_dir))
 
     @classmethod
@@ -73,17 +75,11 @@ class Silver:
     def payments(self, *columns: str) -> DataFrame:
         return self.rows(rules.PAYMENTS, columns)
 
-    def orders_changed_since(self, since: datetime) -> DataFrame:
-        """The ids of the orders whose own row or payment was updated at or after `since`."""
-        recent = F.col("updated_at") >= time_literal(since)
-        changed = (self.source(rule).where(recent).select("order_id") for rule in (rules.ORDERS, rules.PAYMENTS))
-        return union_all(changed).distinct()
-
-    def for_orders(self, orders: KeySet) -> Silver:
-        """Only some orders, with their items and payments. The rest is dropped before any shuffle."""
+    def narrowed_to(self, orders: KeyFilter) -> Silver:
+        """The orders that pass a filter, with their items and payments. The rest is dropped at the scan."""
 
         def narrowed(rule: SilverRule) -> DataFrame:
             rows = self.source(rule)
-            return orders.select_from(rows) if "order_id" in rule.columns else rows
+            return orders.narrow(rows) if "order_id" in rule.columns else rows
 
         return replace(self, source=narrowed)

@@ -11,9 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
-from orderlake.schemas import SOURCE_TABLES, VERSIONED_TABLES, TableSpec
-from orderlake.session import run_together
+from orderlake.schemas import SOURCE_CONFIG, SOURCE_TABLES, VERSIONED_TABLES, TableSpec
+from orderlake.session import collect_at_most, run_together
+from orderlake.sources.lake import CONTROL, Lake
 from orderlake.sources.parquet import read_declared, require_inputs, require_schema, table_path
+from orderlake.sources.snapshots import data_folder
+
+
+def standard_folder(spec: TableSpec) -> str:
+    """Where in a lake a table lands unless the source config says otherwise."""
+    return f"bronze/{spec.name}"
 
 
 def stamped_until(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -31,9 +38,19 @@ class Bronze:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Bronze:
-        """Tables that are stored as `bronze_<name>.parquet` in one folder."""
+        """The tables that a folder holds as `bronze_<name>.parquet`, or those of the lake in it."""
+        if lake := Lake.found_at(spark, data_dir):
+            return cls.landed_in(lake)
         return cls(spark, {spec.name: table_path(data_dir, spec.bronze_name) for spec in SOURCE_TABLES})
 
+    @classmethod
+    def landed_in(cls, lake: Lake) -> Bronze:
+        """The tables as they have landed so far, in the folders that the lake's source config gives them."""
+        folders = {spec.name: standard_folder(spec) for spec in SOURCE_TABLES}
+        config = lake.snapshot_table(CONTROL, SOURCE_CONFIG.name).read().where(F.col("object_name").isin(*folders))
+        folders.update(collect_at_most(config.select("object_name", "target_path"), len(folders), "shop tables"))
+        return cls(lake.spark, {name: data_folder(lake.spark, lake.path(folder)) for name, folder in folders.items()})
+
     def as_of(self, moment: datetime) -> Bronze:
         """The same tables without the versions stamped after `moment`. Snapshots stay whole."""
         return replace(self, moment=moment)

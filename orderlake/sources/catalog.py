@@ -1,28 +1,22 @@
-"""Giving Parquet folders names in the Spark catalog.
+"""Giving Parquet folders and queries names in the Spark catalog.
 
 All tables are external: registering copies no data, and dropping a name leaves the files alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from orderlake.errors import OrderlakeError
+from orderlake.functions.quoting import identifier, string_literal
 from orderlake.sources import files
 
 
-def identifier(*parts: str) -> str:
-    """Quote a possibly qualified name for use in SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in fields)
 
@@ -31,28 +25,57 @@ def location(spark: SparkSession, path: str) -> str:
     return f"LOCATION {string_literal(files.qualified(spark, path))}"
 
 
-def create_database(spark: SparkSession, database: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {location(spark, path)}")
-
-
-def is_registered(spark: SparkSession, name: str) -> bool:
-    """Whether `name` is taken. It must be by an external table, as dropping any other would delete its data."""
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise OrderlakeError(f"{name} exists and is not an external table, so it is not replaced")
-    return True
-
-
-def register_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Point the table `name` at a folder. A name that has these columns already is moved in one step."""
-    columns = column_list(schema)
-    if is_registered(spark, name):
-        if column_list(spark.table(name).schema) == columns:
-            spark.sql(f"ALTER TABLE {name} SET {location(spark, path)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet"
-        f" OPTIONS (recursiveFileLookup 'true') {location(spark, path)}"
-    )
+@dataclass(frozen=True)
+class Database:
+    """A catalog database. It is created, at `path`, when something is first registered in it."""
+
+    spark: SparkSession
+    name: str
+    path: str
+
+    def qualified(self, table: str) -> str:
+        """A table's full name, for `spark.table` and SQL."""
+        return identifier(self.name, table)
+
+    def holds(self, table: str) -> bool:
+        """Whether the name is taken. It must be by an external table: dropping any other would delete data."""
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise OrderlakeError(f"{name} exists and is not an external table, so it is not replaced")
+        return True
+
+    def register_folder(self, table: str, path: str, schema: StructType) -> None:
+        """Point a table at a folder. A table that has these columns already is moved in one step."""
+        name, columns = self.qualified(table), column_list(schema)
+        if self.holds(table):
+            if column_list(self.spark.table(name).schema) == columns:
+                self.spark.sql(f"ALTER TABLE {name} SET {location(self.spark, path)}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create()
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet"
+            f" OPTIONS (recursiveFileLookup 'true') {location(self.spark, path)}"
+        )
+
+    def register_view(self, view: str, query: str) -> DataFrame:
+        """Create or replace a view, and return its rows as read through its name."""
+        self._create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        return self.spark.table(self.qualified(view))
+
+    @contextmanager
+    def draft_table(self) -> Iterator[str]:
+        """An unused full name for the block to build a table under. It is dropped unless it was renamed."""
+        self._create()
+        draft = self.qualified(files.unique_name("draft"))
+        try:
+            yield draft
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+
+    def _create(self) -> None:
+        if not self.spark.catalog.databaseExists(self.name):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} {location(self.spark, self.path)}")

@@ -8,7 +8,7 @@ the table's current folders. Readers see the old table or the new one, never a m
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -22,6 +22,8 @@ from orderlake.sources.parquet import InputState
 Notes = Mapping[str, str | int]
 Check = Callable[[DataFrame], None]
 
+_COMMITS = "_commits"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -39,17 +41,14 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._commits = files.join(path, "_commits")
+        self.name = path.rpartition("/")[2]
+        self._commits = files.join(path, _COMMITS)
         self._data = files.join(path, "_versions")
 
     def current(self) -> Commit | None:
         """The newest version, or None if the table was never written."""
         newest = files.last_match(self.spark, self._commits, "*.json")
-        if newest is None:
-            return None
-        stored = json.loads(files.read_text(self.spark, newest))
-        folders = {part: files.join(self._data, folder) for part, folder in stored["folders"].items()}
-        return Commit(stored["number"], StructType.fromJson(stored["schema"]), folders, stored["notes"])
+        return self._load(newest) if newest else None
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -58,6 +57,25 @@ class VersionedTable:
         commit = self.current()
         return commit.notes.get(name) if commit else None
 
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The folders that earlier versions used and the last `keep` don't. A write under way is not among them."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        newest = self.current()
+        commits = [self._load(self._commit_path(number)) for number in range(newest.number if newest else 0, 0, -1)]
+        needed, earlier = (
+            {folder for commit in some for folder in commit.folders.values()} for some in (commits[:keep], commits[keep:])
+        )
+        return [folder for folder in sorted(earlier - needed) if files.exists(self.spark, folder)]
+
+    def _commit_path(self, number: int) -> str:
+        return files.join(self._commits, f"{number:010d}.json")
+
+    def _load(self, path: str) -> Commit:
+        stored = json.loads(files.read_text(self.spark, path))
+        folders = {part: files.join(self._data, folder) for part, folder in stored["folders"].items()}
+        return Commit(stored["number"], StructType.fromJson(stored["schema"]), folders, stored["notes"])
+
     def _require_current(self) -> Commit:
         commit = self.current()
         if commit is None:
@@ -79,7 +97,16 @@ class VersionedTable:
             "folders": {part: folder.removeprefix(f"{self._data}/") for part, folder in folders.items()},
             "notes": commit.notes,
         }
-        path = files.join(self._commits, f"{number:010d}.json")
-        if not files.publish_text(self.spark, path, json.dumps(stored)):
+        if not files.publish_text(self.spark, self._commit_path(number), json.dumps(stored)):
             raise ConcurrentWriteError(f"another writer published version {number} of {self.path}")
         return commit
+
+
+def tables_under(spark: SparkSession, folder: str) -> Iterator[VersionedTable]:
+    """The stored tables at any depth below a folder. Landed batches and hidden folders are not searched."""
+    names = files.subfolders(spark, folder)
+    if _COMMITS in names:
+        yield VersionedTable(spark, folder)
+    for name in names:
+        if not name.startswith("_") and "=" not in name:
+            yield from tables_under(spark, files.join(folder, name))

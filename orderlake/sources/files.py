@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, *folders: str) -> int:
+    """The bytes stored under the folders."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The files under `path` that Spark would read, found lazily. Marker files and hidden folders are not."""
     system, root = _locate(spark, path)
@@ -47,6 +53,12 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
                 yield location.toString()
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside `folder`."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path in `folder` that matches a glob pattern and sorts last."""
     system, location = _locate(spark, join(folder, pattern))
@@ -80,15 +92,18 @@ def unique_name(label: str) -> str:
 
 
 @contextmanager
-def new_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Name a folder that nobody else knows for the block to fill, and remove it if the block fails.
+def new_folder(spark: SparkSession, parent: str, label: str, transient: bool = False) -> Iterator[str]:
+    """Name a folder that nobody else knows, for the block to fill.
 
-    This is the only place where the library deletes anything.
+    It is removed if the block fails, and a `transient` one also when the application ends. This is the
+    only place where the library deletes anything.
     """
     folder = join(parent, unique_name(label))
+    system, location = _locate(spark, folder)
     try:
         yield folder
     except Exception:
-        system, location = _locate(spark, folder)
         system.delete(location, True)
         raise
+    if transient:
+        system.deleteOnExit(location)

@@ -2,7 +2,7 @@
 
 Changes to a few scattered rows touch nearly every file, so rewriting files would cost as much as the
 table. A keyed table appends the changed rows instead and lets them override the base when it is read.
-Every so often they are folded into a new base.
+The base is rewritten only once the changes have grown to a good part of its size.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.keys import KeySet
+from orderlake.operators.keys import KeyFilter
 from orderlake.operators.versions import latest_per_key
+from orderlake.sources import files
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
 MAX_PENDING_CHANGES = 32
+_MAX_CHANGED_SHARE = 0.25
 _BASE, _COMMIT, _DELETED = "base", "_commit", "_deleted"
 
 
@@ -33,9 +35,9 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._resolve(self._require_current(), lambda rows: rows)
 
-    def lookup(self, keys: KeySet) -> DataFrame:
-        """The current rows of some keys. All others are dropped at the scan."""
-        return self._resolve(self._require_current(), keys.select_from)
+    def lookup(self, keys: KeyFilter) -> DataFrame:
+        """The current rows that pass a key filter. The others are dropped at the scan."""
+        return self._resolve(self._require_current(), keys.narrow)
 
     def replace(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
         """Store `rows` as the whole table. `check` sees them as written and can stop it by raising."""
@@ -52,15 +54,20 @@ class KeyedTable(VersionedTable):
             self.replace(rows.where(~deleted), check, notes)
             return
         number = previous.number + 1
-        changes = rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}).to(self._change_schema(previous))
+        changes = rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}).to(_change_schema(previous))
         folders = {**previous.folders, str(number): self._write(changes, check)}
-        self._publish(previous, previous.schema, folders, notes)
-        if len(folders) > self.max_pending:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes into a new base."""
-        self.replace(self.read())
+        commit = self._publish(previous, previous.schema, folders, notes)
+        if len(_pending(commit)) > self.max_pending:
+            self._compact(commit)
+
+    def _compact(self, commit: Commit) -> None:
+        """Fold the pending changes into one folder, or into a new base if they are large beside the old."""
+        base, pending = commit.folders[_BASE], _pending(commit)
+        if files.size(self.spark, *pending) > files.size(self.spark, base) * _MAX_CHANGED_SHARE:
+            self.replace(self.read())
+            return
+        newest = latest_per_key(read_declared(self.spark, _change_schema(commit), *pending), self.key, _COMMIT)
+        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write(newest, None)}, None)
 
     def _write(self, rows: DataFrame, check: Check | None) -> str:
         """Files are sorted by key, so that lookups can skip most of their pages."""
@@ -70,16 +77,20 @@ class KeyedTable(VersionedTable):
                 check(read_declared(self.spark, rows.schema, folder))
         return folder
 
-    @staticmethod
-    def _change_schema(commit: Commit) -> StructType:
-        return StructType(list(commit.schema.toNullable())).add(_COMMIT, "long").add(_DELETED, "boolean")
-
     def _resolve(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         base = narrow(read_declared(self.spark, commit.schema, commit.folders[_BASE]))
-        pending = [folder for part, folder in commit.folders.items() if part != _BASE]
+        pending = _pending(commit)
         if not pending:
             return base
-        changes = narrow(read_declared(self.spark, self._change_schema(commit), *pending))
+        changes = narrow(read_declared(self.spark, _change_schema(commit), *pending))
         newest = latest_per_key(changes, self.key, _COMMIT).where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest).select(*commit.schema.names)
+
+
+def _pending(commit: Commit) -> list[str]:
+    return [folder for part, folder in commit.folders.items() if part != _BASE]
+
+
+def _change_schema(commit: Commit) -> StructType:
+    return StructType(list(commit.schema.toNullable())).add(_COMMIT, "long").add(_DELETED, "boolean")

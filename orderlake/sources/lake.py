@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.schemas import CONTROL_TABLES, SOURCE_CONFIG, TableSpec
 from orderlake.session import scratch_root
-from orderlake.sources import catalog, files
+from orderlake.sources import files
+from orderlake.sources.catalog import Database
+from orderlake.sources.commits import tables_under
 from orderlake.sources.keyed import KeyedTable
+from orderlake.sources.parquet import read_declared, table_path
 from orderlake.sources.partitioned import Layout, PartitionedTable
-from orderlake.sources.snapshots import SnapshotTable
+from orderlake.sources.snapshots import SnapshotTable, data_folder
+
+CONTROL = "control"
 
 
 class Lake:
@@ -19,8 +26,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, database: str = "orderlake"):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.database = database
-        catalog.create_database(spark, database, self.path("catalog"))
+        self.database = Database(spark, database, self.path("catalog"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -28,6 +34,11 @@ class Lake:
         name = files.unique_name("lake")
         return cls(spark, files.join(scratch_root(spark), name), name)
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, folder: str) -> Lake | None:
+        """The lake that a loader has been set up for in `folder`, or None if that is a plain folder."""
+        return cls(spark, folder) if files.exists(spark, files.join(folder, CONTROL, SOURCE_CONFIG.name)) else None
+
     def path(self, relative: str) -> str:
         """A folder of the lake. Relative paths come from config rows, so they may not lead out of it."""
         parts = PurePosixPath(relative.lstrip("/")).parts
@@ -35,15 +46,23 @@ class Lake:
             raise ValueError(f"{relative!r} is not a folder inside the lake")
         return files.join(self.root, *parts)
 
-    def name(self, table: str) -> str:
-        """A table's qualified name, for `spark.table` and SQL."""
-        return catalog.identifier(self.database, table)
-
     def snapshot_table(self, layer: str, table: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(f"{layer}/{table}"), self.name(table))
+        return SnapshotTable(self.spark, self.path(f"{layer}/{table}"), self.database)
 
     def partitioned_table(self, layer: str, table: str, layout: Layout) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(f"{layer}/{table}"), self.database, table, layout)
+        return PartitionedTable(self.spark, self.path(f"{layer}/{table}"), self.database, layout)
 
     def keyed_table(self, layer: str, table: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(f"{layer}/{table}"), key)
+
+    def superseded_folders(self, keep: int = 2) -> Iterator[str]:
+        """The data folders that only versions before each table's last `keep` use, for a retention job."""
+        for table in tables_under(self.spark, self.root):
+            yield from table.superseded_folders(keep)
+
+
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read `<name>.parquet` from a folder of tables, or a control table from the lake in that folder."""
+    lake = Lake.found_at(spark, data_dir) if spec in CONTROL_TABLES else None
+    path = data_folder(spark, lake.path(f"{CONTROL}/{spec.name}")) if lake else table_path(data_dir, spec.name)
+    return read_declared(spark, spec.schema, path)

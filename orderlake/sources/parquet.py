@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.errors import MissingInputError, SchemaDriftError
-from orderlake.schemas import TableSpec
 from orderlake.session import collect_at_most
 from orderlake.sources import files
 
@@ -40,11 +39,6 @@ def read_declared(spark: SparkSession, schema: StructType, *paths: str) -> DataF
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read `<name>.parquet` from a folder of tables."""
-    return read_declared(spark, spec.schema, table_path(data_dir, spec.name))
-
-
 def input_state(spark: SparkSession, path: str) -> InputState:
     """Whether there is anything to read. A data file without rows is a valid, empty input."""
     if not files.exists(spark, path):

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.quoting import identifier
 from orderlake.sources import files
-from orderlake.sources.catalog import column_list, identifier, is_registered, location
+from orderlake.sources.catalog import Database, column_list, location
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
@@ -29,10 +29,9 @@ class Layout:
 class PartitionedTable(VersionedTable):
     """A catalog table whose partitions each point at the folder that last wrote them."""
 
-    def __init__(self, spark: SparkSession, path: str, database: str, table: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, database: Database, layout: Layout):
         super().__init__(spark, path)
         self.database = database
-        self.name = identifier(database, table)
         self.layout = layout
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -45,14 +44,15 @@ class PartitionedTable(VersionedTable):
         wanted = commit.folders.keys() if partitions is None else commit.folders.keys() & map(str, partitions)
         return read_declared(self.spark, commit.schema, *(commit.folders[value] for value in sorted(wanted)))
 
-    def replace(
-        self, rows: DataFrame, buckets: int, check: Check | None = None, notes: Notes | None = None
-    ) -> None:
-        """Store `rows` as the whole table. `check` sees the result first and can stop it by raising."""
-        self._store(self.current(), {}, rows, check, {**(notes or {}), _BUCKETS: buckets})
+    def replace(self, rows: DataFrame, buckets: int, notes: Notes | None = None) -> None:
+        """Store `rows` as the whole table."""
+        self._store(self.current(), {}, rows, None, {**(notes or {}), _BUCKETS: buckets})
 
     def replace_partitions(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
-        """Replace the partitions that `rows` fall into, leaving the files of all others as they are."""
+        """Replace the partitions that `rows` fall into, leaving the files of all others as they are.
+
+        `check` sees the whole table as it would then be, and can stop the change by raising.
+        """
         previous = self._require_current()
         self._store(previous, previous.folders, rows, check, {**previous.notes, **(notes or {})})
 
@@ -80,7 +80,7 @@ class PartitionedTable(VersionedTable):
             {partition: self.layout.partition_value, "_bucket": F.pmod(F.hash(bucket_column), F.lit(buckets))}
         )
         writer = placed.hint("rebalance", partition, "_bucket").drop("_bucket").write
-        with self._draft_name() as draft:
+        with self.database.draft_table() as draft:
             writer.partitionBy(partition).bucketBy(buckets, bucket_column).saveAsTable(
                 draft, format="parquet", path=folder
             )
@@ -94,7 +94,8 @@ class PartitionedTable(VersionedTable):
             f"PARTITION ({partition} = {value}) {location(self.spark, folder)}"
             for value, folder in commit.folders.items()
         )
-        with self._draft_name() as draft:
+        name = self.database.qualified(self.name)
+        with self.database.draft_table() as draft:
             self.spark.sql(
                 f"CREATE TABLE {draft} ({column_list(commit.schema)}, {partition} int) USING parquet"
                 f" PARTITIONED BY ({partition}) CLUSTERED BY ({identifier(self.layout.bucket_column)})"
@@ -102,14 +103,6 @@ class PartitionedTable(VersionedTable):
             )
             if added:
                 self.spark.sql(f"ALTER TABLE {draft} ADD {added}")
-            if is_registered(self.spark, self.name):
-                self.spark.sql(f"DROP TABLE {self.name}")
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
-
-    @contextmanager
-    def _draft_name(self) -> Iterator[str]:
-        draft = identifier(self.database, files.unique_name("draft"))
-        try:
-            yield draft
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+            if self.database.holds(self.name):
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.catalog import register_folder
-from orderlake.sources.commits import Notes, VersionedTable
+from orderlake.sources.catalog import Database
+from orderlake.sources.commits import Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
 _SNAPSHOT = "snapshot"
 
 
 class SnapshotTable(VersionedTable):
-    """One Parquet folder per version, optionally known to the catalog as `name`."""
+    """One Parquet folder per version. Given a database, the current one is a table in it."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, database: Database | None = None):
         super().__init__(spark, path)
-        self.name = name
+        self.database = database
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this version after the table is replaced."""
@@ -28,15 +28,16 @@ class SnapshotTable(VersionedTable):
         previous = self.current()
         with self._new_folder() as folder:
             rows.write.parquet(folder)
-        self._publish(previous, rows.schema, {_SNAPSHOT: folder}, notes)
-        if self.name:
-            register_folder(self.spark, self.name, folder, rows.schema)
+        self._register(self._publish(previous, rows.schema, {_SNAPSHOT: folder}, notes))
         return read_declared(self.spark, rows.schema, folder)
 
     def register(self) -> None:
         """Make the stored table known to a catalog that has not seen it."""
-        commit = self._require_current()
-        register_folder(self.spark, self.name, commit.folders[_SNAPSHOT], commit.schema)
+        self._register(self._require_current())
+
+    def _register(self, commit: Commit) -> None:
+        if self.database:
+            self.database.register_folder(self.name, commit.folders[_SNAPSHOT], commit.schema)
 
 
 def data_folder(spark: SparkSession, path: str) -> str:

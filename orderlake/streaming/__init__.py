@@ -1,5 +1,7 @@
 """Streams that keep stored tables current as Bronze files arrive.
 
-No row is ever too late, so nothing here uses event-time watermarks. State lives in tables of the lake
-rather than in the state store, and a batch writes only the keys that it changed.
+No row is ever too late, so nothing here uses event-time watermarks. Streams that need only the latest
+row of each key keep it in Spark's state store. Those that keep totals must also withdraw what a key
+contributed before, which an aggregation does not emit, so they keep their state in tables of the lake.
+Either way a batch writes only the keys that it touched.
 """

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import time_literal
+from orderlake.functions.dates import date_key, time_literal
 from orderlake.functions.measures import is_live, is_paid, or_zero
 from orderlake.jobs import job
 from orderlake.schemas import BIGINT, ORDERS, PAYMENTS, VERSIONED_TABLES
@@ -15,29 +15,32 @@ from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.silver import rules
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
-from orderlake.streaming.base import Batch, BronzeStream
-from orderlake.streaming.facts import touched_order
-from orderlake.streaming.state import add_to_totals, folding, read_totals, version_of
+from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
+from orderlake.streaming.state import add_to_totals, folding, read_totals
 
 CHANGE_WINDOW = "5 minutes"
 PAYMENT_TERM = timedelta(hours=24)
 
 
 class ChangeCountStream(BronzeStream):
-    """Landed rows and distinct changes per table and window. It remembers versions to know them again."""
+    """Landed rows and distinct changes per table and window.
+
+    Versions are remembered, to know them again. They are keyed by day first, so that a batch reads only
+    the stretch of days that its rows are stamped in.
+    """
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "change_counts", VERSIONED_TABLES)
-        self.seen = lake.keyed_table(self.folder, "seen_versions", "id", "updated_at", "tbl")
+        self.seen = lake.keyed_table(self.folder, "seen_versions", "day", "updated_at", "id", "tbl")
         self.counts = lake.snapshot_table(self.folder, "live_change_counts")
 
-    def apply(self, batch: Batch) -> None:
+    def store(self, batch: Batch) -> None:
         rows = batch.rows.select(
             F.coalesce(*(F.col(spec.name)[spec.key] for spec in self.sources)).alias("id"),
             F.coalesce(*(F.col(spec.name)["updated_at"] for spec in self.sources)).alias("updated_at"),
             F.coalesce(*(F.when(F.col(spec.name).isNotNull(), spec.name) for spec in self.sources)).alias("tbl"),
             F.lit(1).alias("copies"),
-        )
+        ).withColumn("day", date_key("updated_at"))
         with folding(self.seen, batch, rows, {"copies": F.sum}) as changes:
             additions = changes.select(
                 "tbl",
@@ -63,38 +66,25 @@ class OverdueStream(BronzeStream):
     def __init__(self, lake: Lake, run_time: datetime):
         super().__init__(lake, "overdue_payments", [ORDERS, PAYMENTS])
         self.run_time = run_time
-        self.orders = lake.keyed_table(self.folder, "orders", "order_id")
         self.unpaid = lake.keyed_table(self.folder, "not_paid_in_time", "order_id")
 
-    def apply(self, batch: Batch) -> None:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """Each touched order, with a `due_at` only if it belongs on the list."""
         paid_at = F.when(is_paid("payments.payment_status"), F.col("payments.payment_date"))
-        rows = batch.rows.select(touched_order(), version_of(rules.ORDERS).alias("order"), paid_at.alias("first_paid_at"))
-        with folding(self.orders, batch, rows, {"order": F.max, "first_paid_at": F.min}) as changes:
-            if batch.is_in(self.unpaid):
-                return
-            before, after = F.col("before"), F.col("after")
-            # An entry without a due time withdraws the order from the list.
-            entries = changes.where(_is_listed(before) | _is_listed(after)).select(
-                "order_id",
-                "after.order.customer_id",
-                F.when(_is_listed(after), _due_at(after)).alias("due_at"),
-                "after.first_paid_at",
-            )
-            self.unpaid.upsert(entries, delete=F.col("due_at").isNull(), notes=batch.note)
+        orders = arrivals.groupBy(touched_order()).agg(
+            F.max(version_of(rules.ORDERS)).alias("order"), F.min(paid_at).alias("first_paid_at")
+        )
+        due_at, first_paid_at = F.col("order.order_date") + F.lit(PAYMENT_TERM), F.col("first_paid_at")
+        is_listed = is_live("order.status") & (first_paid_at.isNull() | (first_paid_at > due_at))
+        return orders.select("order_id", "order.customer_id", F.when(is_listed, due_at).alias("due_at"), first_paid_at)
+
+    def store(self, batch: Batch) -> None:
+        self.unpaid.upsert(batch.rows, delete=F.col("due_at").isNull())
 
     def result(self) -> DataFrame:
         return self.unpaid.read().where(F.col("due_at") <= time_literal(self.run_time))
 
 
-def _due_at(state: Column) -> Column:
-    return state["order"]["order_date"] + F.lit(PAYMENT_TERM)
-
-
-def _is_listed(state: Column) -> Column:
-    paid_at = state["first_paid_at"]
-    return is_live(state["order"]["status"]) & (paid_at.isNull() | (paid_at > _due_at(state)))
-
-
 @job
 def stream_change_counts(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Count the changes that each incrementally loaded table receives per five minutes."""

@@ -7,29 +7,37 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.versions import version_order
 from orderlake.schemas import TableSpec
+from orderlake.session import defaulting_to
+from orderlake.silver.rules import SilverRule
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.commits import Notes, VersionedTable
 from orderlake.sources.lake import Lake
 
+# State has an entry per record, so it is kept on disk and a batch checkpoints only what it changed.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _BATCH_ID = "batch_id"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. `rows` has one struct column per source table, and each row fills exactly one."""
+    """The rows that a stream gives for one micro-batch."""
 
     id: int
     rows: DataFrame
 
-    def of(self, spec: TableSpec) -> DataFrame:
-        """The batch's rows of one table."""
-        return self.rows.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*")
-
     @property
     def note(self) -> Notes:
         """Committed with a table's data, this tells a replay that the table has the batch already."""
@@ -39,6 +47,18 @@ class Batch:
         return table.note(_BATCH_ID) == self.id
 
 
+def version_of(rule: SilverRule, *needed: str) -> Column:
+    """An arriving row's raw values in the order that ranks versions, so that `max` picks as Silver does."""
+    row = F.col(rule.source.name)
+    names = version_order(rule.source.columns, [rule.key], needed=needed or rule.columns)
+    return F.when(row.isNotNull(), F.struct(*(f"{rule.source.name}.{name}" for name in names)))
+
+
+def touched_order() -> Column:
+    """The order that an arriving row is about, be it an order row or a payment row."""
+    return F.coalesce("orders.order_id", "payments.order_id").alias("order_id")
+
+
 class BronzeStream(ABC):
     """A streaming query over some Bronze tables. Its tables and checkpoint lie in `streams/<name>`."""
 
@@ -47,9 +67,13 @@ class BronzeStream(ABC):
         self.folder = f"streams/{name}"
         self.sources = sources
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming part. `arrivals` has one struct column per source table, and a row fills exactly one."""
+        return arrivals
+
     @abstractmethod
-    def apply(self, batch: Batch) -> None:
-        """Store a batch. After a stop Spark hands over the last one again, which must do no harm."""
+    def store(self, batch: Batch) -> None:
+        """Store what `transform` gave for a batch. After a stop Spark hands over the last one again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -57,15 +81,17 @@ class BronzeStream(ABC):
 
     def start(self, bronze: Bronze, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Read the files not seen before: once, or at an interval such as '1 minute' until stopped."""
+        bronze = bronze.checked(self.sources)
         streams = (self._file_stream(bronze, spec, max_files) for spec in self.sources)
-        merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-        writer = merged.writeStream.foreachBatch(lambda rows, batch_id: self.apply(Batch(batch_id, rows)))
+        arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+        writer = self.transform(arrivals).writeStream.foreachBatch(lambda rows, number: self.store(Batch(number, rows)))
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return paced.start(checkpointLocation=self.lake.path(f"{self.folder}/checkpoint"))
+        with defaulting_to(self.lake.spark, STATE_STORE_DEFAULTS):
+            return paced.start(outputMode="update", checkpointLocation=self.lake.path(f"{self.folder}/checkpoint"))
 
     def catch_up(self, bronze: Bronze, max_files: int | None = None) -> DataFrame:
         """Process all files that have arrived since the last run, and return the result."""
-        self.start(bronze.checked(self.sources), max_files=max_files).awaitTermination()
+        self.start(bronze, max_files=max_files).awaitTermination()
         return self.result()
 
     def _file_stream(self, bronze: Bronze, spec: TableSpec, max_files: int | None) -> DataFrame:

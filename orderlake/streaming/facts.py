@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
-from orderlake.operators.keys import KeySet
+from orderlake.operators.keys import KeyFilter
 from orderlake.operators.merge import merge_changes
 from orderlake.schemas import ORDERS, PAYMENTS
 from orderlake.session import run_together, staged
 from orderlake.silver import rules
-from orderlake.silver.tables import Silver
+from orderlake.silver.rules import SilverRule
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
-from orderlake.streaming.base import Batch, BronzeStream
-from orderlake.streaming.silver import upsert_silver
-from orderlake.warehouse.facts import MUTABLE_FACT_COLUMNS, require_one_row_per_order, sales_facts
-
-
-def touched_order() -> Column:
-    """The order that a batch row is about, be it an order row or a payment row."""
-    return F.coalesce("orders.order_id", "payments.order_id").alias("order_id")
+from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
+from orderlake.warehouse.facts import (
+    FACT_COLUMNS,
+    MUTABLE_FACT_COLUMNS,
+    PAYMENT_COLUMNS,
+    order_facts,
+    require_one_row_per_order,
+)
 
 
 class FactStream(BronzeStream):
     """Keeps Silver orders and payments current, and merges the orders that a batch touched into the fact.
 
-    A payment that comes before its order waits in Silver. Every step gives the same result when repeated.
+    The state holds each order's latest order row and payment row side by side, so the two never have to
+    be joined, and a payment that comes first waits there. Every write gives the same result when repeated.
     """
 
     def __init__(self, lake: Lake):
@@ -38,24 +37,36 @@ class FactStream(BronzeStream):
         self.payments = lake.keyed_table(self.folder, rules.PAYMENTS.name, "order_id")
         self.facts = lake.keyed_table(self.folder, "fact_sales", "order_id")
 
-    def apply(self, batch: Batch) -> None:
-        tables = {ORDERS: self.orders, PAYMENTS: self.payments}
-        upserts = [partial(upsert_silver, tables[rule.source], rule, batch) for rule in (rules.ORDERS, rules.PAYMENTS)]
-        run_together(self.lake.spark, upserts)
-        if not self.facts.exists():
-            silver = Silver(lambda rule: tables[rule.source].read(), is_raw=False)
-            self.facts.replace(sales_facts(silver), check=require_one_row_per_order)
-            return
-        with staged(batch.rows.select(touched_order()).distinct()) as order_ids:
-            touched = KeySet(order_ids)
-            stage = sales_facts(Silver(lambda rule: tables[rule.source].lookup(touched), is_raw=False))
-            changes = merge_changes(self.facts.lookup(touched), stage, "order_id", MUTABLE_FACT_COLUMNS)
-            self.facts.upsert(changes, check=require_one_row_per_order)
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(touched_order()).agg(
+            F.max(version_of(rules.ORDERS)).alias("order"), F.max(version_of(rules.PAYMENTS)).alias("payment")
+        )
+
+    def store(self, batch: Batch) -> None:
+        with staged(batch.rows) as touched:
+            # The first write runs alone, as it also computes the batch and commits its state.
+            self.orders.upsert(_silver_rows(touched, "order", rules.ORDERS))
+            payments = _silver_rows(touched, "payment", rules.PAYMENTS)
+            run_together(self.lake.spark, [lambda: self.payments.upsert(payments), lambda: self._merge(touched)])
+
+    def _merge(self, touched: DataFrame) -> None:
+        payment = (f"payment.{name}" for name in PAYMENT_COLUMNS)
+        raw = touched.where(F.col("order").isNotNull()).select("order_id", "order.*", *payment)
+        facts = order_facts(rules.ORDERS.clean(rules.PAYMENTS.clean(raw))).select(*FACT_COLUMNS)
+        if self.facts.exists():
+            stored = self.facts.lookup(KeyFilter(facts.select("order_id")))
+            facts = merge_changes(stored, facts, "order_id", MUTABLE_FACT_COLUMNS)
+        self.facts.upsert(facts, check=require_one_row_per_order)
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
 
+def _silver_rows(touched: DataFrame, side: str, rule: SilverRule) -> DataFrame:
+    raw = touched.where(F.col(side).isNotNull()).select("order_id", f"{side}.*")
+    return rule.clean(raw).select(*rule.columns)
+
+
 @job
 def stream_fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Merge the orders touched by newly arrived order and payment files into a stored sales fact."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.ingestion.control import AuditLog, LoadRecord, wall_clock
 from orderlake.jobs import job
 from orderlake.schemas import ORDERS, TableSpec
-from orderlake.sources.bronze import Bronze
+from orderlake.sources.bronze import Bronze, standard_folder
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import land_once
 from orderlake.sources.parquet import read_declared
@@ -21,15 +21,19 @@ class LandingStream(BronzeStream):
     def __init__(self, lake: Lake, spec: TableSpec):
         super().__init__(lake, f"landing_{spec.name}", [spec])
         self.spec = spec
-        self.target = lake.path(f"bronze/{spec.name}")
+        self.target = lake.path(standard_folder(spec))
         self.audit = AuditLog(lake, self.folder, f"landing_audit_{spec.name}")
         self._last_batch: int | None = None
 
-    def apply(self, batch: Batch) -> None:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(f"{self.spec.name}.*")
+
+    def store(self, batch: Batch) -> None:
         run_id, started = f"stream_{batch.id}", wall_clock()
-        rows = land_once(batch.of(self.spec), self.target, run_id).count()
+        rows = land_once(batch.rows, self.target, run_id).count()
         if not self._is_audited(batch, run_id):
-            self.audit.append(LoadRecord(run_id, self.spec.name, "STREAM", started, wall_clock(), "SUCCESS", rows, rows))
+            record = LoadRecord(run_id, self.spec.name, "STREAM", started, wall_clock(), "SUCCESS", rows, rows)
+            self.audit.append(record)
         self._last_batch = batch.id
 
     def _is_audited(self, batch: Batch, run_id: str) -> bool:

@@ -14,9 +14,8 @@ from orderlake.silver import rules
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
-from orderlake.streaming.base import Batch, BronzeStream
-from orderlake.streaming.facts import touched_order
-from orderlake.streaming.state import add_to_totals, folding, read_totals, signed, version_of
+from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
+from orderlake.streaming.state import add_to_totals, folding, read_totals, signed
 from orderlake.warehouse.facts import order_facts
 
 
@@ -44,7 +43,7 @@ class DailyMeasuresStream(BronzeStream):
         self.orders = lake.keyed_table(self.folder, "orders", "order_id")
         self.measures = lake.snapshot_table(self.folder, "live_daily_measures")
 
-    def apply(self, batch: Batch) -> None:
+    def store(self, batch: Batch) -> None:
         with _folding_orders(self.orders, batch, "amount", "payment_status") as changes:
             facts = _signed_facts(changes, "amount", "payment_status")
             rows = facts.withColumns({measure: contribution(measure) for measure in ADDITIVE_MEASURES})
@@ -67,7 +66,7 @@ class SegmentRevenueStream(BronzeStream):
         self.customers = lake.keyed_table(self.folder, "customers", "customer_id")
         self.report = lake.snapshot_table(self.folder, "live_revenue_by_segment")
 
-    def apply(self, batch: Batch) -> None:
+    def store(self, batch: Batch) -> None:
         merges = {"customer": F.max, "orders": F.sum, "priced_orders": F.sum, "revenue": money_sum}
         with (
             _folding_orders(self.orders, batch, "amount") as order_changes,

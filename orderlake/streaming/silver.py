@@ -3,42 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.jobs import job
 from orderlake.silver import rules
 from orderlake.silver.rules import SilverRule
 from orderlake.sources.bronze import Bronze
-from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
 from orderlake.streaming.base import Batch, BronzeStream
-from orderlake.streaming.state import changes_to, version_of
 
 
-def upsert_silver(table: KeyedTable, rule: SilverRule, batch: Batch) -> None:
-    """Store the batch's rows that outrank the stored ones. Doing so twice changes nothing.
+class SilverStream(BronzeStream):
+    """One Silver table, equal to its batch build whatever the order and batching of the files.
 
-    The raw `version` is kept beside the clean columns, since later ties are settled on raw values.
+    The batch rule is run as a streaming aggregation, whose state holds each key's latest raw row.
     """
-    rows = batch.rows.select(F.col(rule.source.name)[rule.key].alias(rule.key), version_of(rule).alias("version"))
-    with changes_to(table, rows.where(F.col("version").isNotNull()), {"version": F.max}) as changes:
-        winners = changes.select(rule.key, "after.version.*", "after.version")
-        table.upsert(rule.clean(winners).select(*rule.columns, "version"))
-
-
-class SilverStream(BronzeStream):
-    """One Silver table, equal to its batch build whatever the order and batching of the files."""
 
     def __init__(self, lake: Lake, rule: SilverRule):
         super().__init__(lake, rule.name, [rule.source])
         self.rule = rule
         self.table = lake.keyed_table(self.folder, rule.name, rule.key)
 
-    def apply(self, batch: Batch) -> None:
-        upsert_silver(self.table, self.rule, batch)
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return self.rule.apply(arrivals.select(f"{self.rule.source.name}.*"))
+
+    def store(self, batch: Batch) -> None:
+        self.table.upsert(batch.rows)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*self.rule.columns)
+        return self.table.read()
 
 
 def _follow(spark: SparkSession, data_dir: str, lake: Lake | None, rule: SilverRule) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Incremental maintenance of stored tables.
+"""Incremental maintenance of stored totals.
 
 A batch is folded into a keyed table, which yields each changed key's row before and after. Totals
 further downstream subtract the one and add the other, so a replaced version leaves no trace.
@@ -16,11 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from orderlake.operators.keys import KeySet
+from orderlake.operators.keys import KeyFilter
 from orderlake.operators.reshape import stack_labelled
-from orderlake.operators.versions import version_order
 from orderlake.session import staged
-from orderlake.silver.rules import SilverRule
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.snapshots import SnapshotTable
 from orderlake.streaming.base import Batch
@@ -28,13 +26,6 @@ from orderlake.streaming.base import Batch
 Merges = Mapping[str, Callable[[str], Column]]
 
 
-def version_of(rule: SilverRule, *needed: str) -> Column:
-    """A batch row's raw values in the order that ranks versions, so that `max` picks as Silver does."""
-    row = F.col(rule.source.name)
-    names = version_order(rule.source.columns, [rule.key], needed=needed or rule.columns)
-    return F.when(row.isNotNull(), F.struct(*(row[name].alias(name) for name in names)))
-
-
 def _merged(merges: Merges) -> list[Column]:
     return [merge(name).alias(name) for name, merge in merges.items()]
 
@@ -51,7 +42,7 @@ def changes_to(table: KeyedTable, rows: DataFrame, merges: Merges) -> Iterator[D
         yield arrived.select(*table.key, F.when(F.lit(False), values).alias("before"), values.alias("after"))
         return
     with staged(arrived):
-        stored = table.lookup(KeySet(arrived.select(*table.key))).select(*arrived.columns)
+        stored = table.lookup(KeyFilter(arrived.select(*table.key))).select(*arrived.columns)
         both = stack_labelled({True: stored, False: arrived}, "is_stored").groupBy(*table.key)
         changes = both.agg(
             F.max(F.when(F.col("is_stored"), values)).alias("before"), F.struct(*_merged(merges)).alias("after")

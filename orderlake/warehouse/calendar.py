@@ -24,10 +24,10 @@ def calendar_days(spark: SparkSession, years: range = CALENDAR_YEARS) -> DataFra
     """One row per day of some whole years, with its calendar parts and English names."""
     first, last = date(years[0], 1, 1), date(years[-1], 12, 31)
     days = spark.range((last - first).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int"))
-    return days.select(
-        date_key(day).alias("date_key"),
-        day.alias("full_date"),
+    day = F.col("full_date")
+    return days.select(F.date_add(F.lit(first.isoformat()), F.col("id").cast("int")).alias("full_date")).select(
+        date_key("full_date").alias("date_key"),
+        day,
         F.year(day).alias("year"),
         F.month(day).alias("month"),
         F.date_format(day, "MMMM").alias("month_name"),
@@ -37,6 +37,16 @@ def calendar_days(spark: SparkSession, years: range = CALENDAR_YEARS) -> DataFra
     )
 
 
+def stored_calendar(lake: Lake) -> SnapshotTable:
+    """The lake's calendar, named in the catalog. A lake that has none gets the default years."""
+    table = calendar_table(lake)
+    if table.exists():
+        table.register()
+    else:
+        table.replace(calendar_days(lake.spark))
+    return table
+
+
 def extend_calendar(table: SnapshotTable, orders: DataFrame) -> DataFrame:
     """Add whole years to a stored calendar until it holds the day of every order, and return it."""
     stored = table.read()
@@ -48,8 +58,6 @@ def extend_calendar(table: SnapshotTable, orders: DataFrame) -> DataFrame:
 
 @job
 def extend_dim_date(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Grow the stored calendar so that no order falls outside it. A new lake starts from the default years."""
-    table = calendar_table(lake or Lake.scratch(spark))
-    if not table.exists():
-        table.replace(calendar_days(spark))
+    """Grow the stored calendar by whole years, so that no order falls outside it."""
+    table = stored_calendar(lake or Lake.scratch(spark))
     return extend_calendar(table, Bronze.in_folder(spark, data_dir).read(ORDERS))

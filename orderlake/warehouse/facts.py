@@ -9,7 +9,7 @@ from orderlake import settings
 from orderlake.functions.dates import date_key, month_of_key
 from orderlake.functions.measures import line_amount
 from orderlake.jobs import job
-from orderlake.operators.keys import KeySet
+from orderlake.operators.keys import require_unique
 from orderlake.operators.skew import hot_keys, salted_join
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
@@ -61,7 +61,7 @@ def fact_table(lake: Lake) -> PartitionedTable:
 
 
 def require_one_row_per_order(facts: DataFrame) -> None:
-    KeySet(facts.select("order_id")).require_unique("the sales fact")
+    require_unique(facts, "order_id", "the sales fact")
 
 
 def _buckets_for(orders: DataFrame) -> int:
@@ -74,7 +74,7 @@ def store_sales_facts(silver: Silver, lake: Lake, notes: Notes | None = None) ->
     """Rebuild the stored sales fact and return its rows."""
     table = fact_table(lake)
     buckets = settings.fact_buckets(lake.spark) or _buckets_for(silver.source(rules.ORDERS))
-    table.replace(sales_facts(silver), buckets, require_one_row_per_order, notes)
+    table.replace(sales_facts(silver), buckets, notes)
     return table.read()
 
 

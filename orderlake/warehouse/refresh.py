@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import time_literal
 from orderlake.jobs import job
-from orderlake.operators.keys import KeySet, broadcast_if_few
+from orderlake.operators.keys import KeyFilter, broadcast_if_few, require_unique
 from orderlake.operators.merge import merge_changes
-from orderlake.session import run_together, staged
+from orderlake.operators.reshape import union_all
+from orderlake.session import materialize, run_together, staged
 from orderlake.settings import DEFAULT_LOOKBACK, DEFAULT_RUN_TIME
+from orderlake.silver import rules
 from orderlake.silver.tables import Silver
 from orderlake.sources.commits import Notes
 from orderlake.sources.lake import Lake
@@ -20,50 +24,82 @@ from orderlake.warehouse.dimensions import store_customers
 from orderlake.warehouse.facts import (
     FACT_COLUMNS,
     MUTABLE_FACT_COLUMNS,
+    PAYMENT_COLUMNS,
     fact_table,
+    order_facts,
     require_one_row_per_order,
-    sales_facts,
 )
 
-_REFRESHED_THROUGH = "refreshed_through"
-
+logger = logging.getLogger(__name__)
 
-def progress_note(run_time: datetime) -> Notes:
-    """The note that is committed with the facts of a build or refresh at `run_time`."""
-    return {_REFRESHED_THROUGH: run_time.isoformat()}
+_REFRESHED_THROUGH = "refreshed_through"
 
 
 def refreshed_through(lake: Lake) -> datetime | None:
-    """The run time of the last build or refresh that recorded one."""
+    """The time up to which the stored facts are known to have missed no change."""
     noted = fact_table(lake).note(_REFRESHED_THROUGH)
     return datetime.fromisoformat(noted) if noted else None
 
 
-def changed_facts(silver: Silver, since: datetime) -> DataFrame:
+def build_note(run_time: datetime) -> Notes:
+    """The progress to commit with facts that were built at `run_time`."""
+    return {_REFRESHED_THROUGH: run_time.isoformat()}
+
+
+def refresh_note(lake: Lake, since: datetime, until: datetime) -> Notes:
+    """The progress to commit with a period's changes. After a gap there is none, so the gap stays visible."""
+    through = refreshed_through(lake) or since
+    return build_note(until) if since <= through <= until else {}
+
+
+def changed_orders(silver: Silver, since: datetime) -> KeyFilter:
+    """A filter for the orders whose own row or payment was updated at or after `since`."""
+    recent = F.col("updated_at") >= time_literal(since)
+    changed = (silver.source(rule).where(recent).select("order_id") for rule in (rules.ORDERS, rules.PAYMENTS))
+    return KeyFilter(materialize(union_all(changed).distinct(), "changed_orders"))
+
+
+def _flagged_facts(silver: Silver, since: datetime) -> DataFrame:
+    """The facts, with `staged` telling whether their order or payment was updated at or after `since`."""
+    payments = silver.payments(*PAYMENT_COLUMNS, "updated_at").withColumnRenamed("updated_at", "payment_updated_at")
+    is_staged = F.greatest("updated_at", "payment_updated_at") >= time_literal(since)
+    facts = order_facts(silver.orders()).join(payments, "order_id", "left")
+    return facts.select(*FACT_COLUMNS, is_staged.alias("staged"))
+
+
+def recent_facts(silver: Silver, since: datetime) -> DataFrame:
     """The facts whose order or payment was updated at or after `since`.
 
-    Filtering each side by its own time would part a changed order from its unchanged payment, and
-    filtering after the join would shuffle everything. So both sides are narrowed to the changed ids.
+    The times are compared after the join, or a changed order would be parted from its unchanged payment.
     """
-    return sales_facts(silver.for_orders(KeySet(silver.orders_changed_since(since))))
+    return _flagged_facts(silver, since).where("staged").drop("staged")
+
+
+def changed_facts(silver: Silver, since: datetime) -> DataFrame:
+    """`recent_facts` of tables in which most orders are old. Those are dropped before any shuffle."""
+    return recent_facts(silver.narrowed_to(changed_orders(silver, since)), since)
 
 
 def merge_facts(table: PartitionedTable, stage: DataFrame, notes: Notes | None = None) -> None:
-    """Merge staged facts into the stored ones, rewriting only the months in which a row really changes."""
+    """Merge staged facts into the stored ones, rewriting only the months in which a row really changes.
+
+    A stage or a result with a repeated order is refused, and the table then stays as it was.
+    """
     with staged(stage):
-        orders = KeySet(stage.select("order_id"))
-        orders.require_unique("the stage")
-        stored = orders.select_from(table.read())
-        with staged(merge_changes(stored, stage, "order_id", MUTABLE_FACT_COLUMNS)) as changes:
+        require_unique(stage, "order_id", "the stage")
+        orders = KeyFilter(stage.select("order_id"))
+        with staged(merge_changes(orders.narrow(table.read()), stage, "order_id", MUTABLE_FACT_COLUMNS)) as changes:
             months = changes.agg(F.collect_set(table.layout.partition_value)).first()[0]
             replaced = broadcast_if_few(changes.select("order_id"), orders.size)
             unchanged = table.read(months).join(replaced, "order_id", "left_anti")
             table.replace_partitions(unchanged.unionByName(changes), require_one_row_per_order, notes)
+    logger.info("merged %s staged facts, rewriting %s months", orders.size, len(months))
 
 
 def refresh_facts(silver: Silver, lake: Lake, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
     """Merge the facts that changed within the lookback. Changes older than that are not picked up."""
-    merge_facts(fact_table(lake), changed_facts(silver, run_time - lookback), progress_note(run_time))
+    since = run_time - lookback
+    merge_facts(fact_table(lake), changed_facts(silver, since), refresh_note(lake, since, run_time))
 
 
 def refresh_star(silver: Silver, lake: Lake, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK) -> None:
@@ -79,13 +115,8 @@ def drift_after_refresh(stored: DataFrame, silver: Silver, since: datetime) -> D
     `staged` tells a column that merges never update from a change that the lookback missed.
     """
     compared = [name for name in FACT_COLUMNS if name != "order_id"]
-    changed = silver.orders_changed_since(since).withColumn("staged", F.lit(True))
-    pairs = (
-        sales_facts(silver)
-        .join(stored.select("order_id", F.struct(*compared).alias("stored")), "order_id", "left")
-        .join(changed, "order_id", "left")
-        .fillna({"staged": False})
-    )
+    before = stored.select("order_id", F.struct(*compared).alias("stored"))
+    pairs = _flagged_facts(silver, since).join(before, "order_id", "left")
     is_stored, is_staged = F.col("stored").isNotNull(), F.col("staged")
     differences = [F.when(~is_stored & ~is_staged, "missing")]
     for name in compared:

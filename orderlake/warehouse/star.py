@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,38 +16,64 @@ from orderlake.silver.tables import Silver
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.commits import Notes
 from orderlake.sources.lake import Lake
-from orderlake.warehouse.calendar import calendar_days, calendar_table
+from orderlake.warehouse.calendar import calendar_days, calendar_table, stored_calendar
 from orderlake.warehouse.dimensions import customer_table, product_table, store_customers, store_products
-from orderlake.warehouse.facts import FACT_COLUMNS, fact_table, store_sales_facts
+from orderlake.warehouse.facts import FACT_COLUMNS, fact_table, sales, store_sales_facts
 
 STAR_SOURCES = (rules.CUSTOMERS, rules.PRODUCTS, rules.ORDERS, rules.PAYMENTS)
-_STAR_TABLES = (customer_table, product_table, calendar_table, fact_table)
+STAR_TABLES = (customer_table, product_table, calendar_table, fact_table)
 
 
 def has_star(lake: Lake) -> bool:
     """Whether a build has run to its end."""
-    return all(table(lake).exists() for table in _STAR_TABLES)
+    return all(table(lake).exists() for table in STAR_TABLES)
+
+
+@dataclass(frozen=True)
+class Star:
+    """The facts and dimensions that reports read: those stored in `lake`, or else derived from `silver`."""
+
+    spark: SparkSession
+    silver: Silver
+    lake: Lake | None = None
+
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str) -> Star:
+        """The star stored in the lake in a folder, or the one that the folder's Bronze tables would give."""
+        lake = Lake.found_at(spark, data_dir)
+        return cls(spark, Silver.over(spark, data_dir), lake if lake and has_star(lake) else None)
+
+    def sales(self, *payment_columns: str) -> DataFrame:
+        """Each order's id, customer, day and status, with the given columns of its payment."""
+        facts = fact_table(self.lake).read() if self.lake else sales(self.silver, *payment_columns)
+        return facts.selectExpr("order_id", "customer_id", "date_key", "order_status", *payment_columns)
+
+    def customers(self, *columns: str) -> DataFrame:
+        if self.lake:
+            return customer_table(self.lake).read().select("customer_id", *columns)
+        return self.silver.customers(*columns)
+
+    def calendar(self) -> DataFrame:
+        return calendar_table(self.lake).read() if self.lake else calendar_days(self.spark)
+
+    def hot_customers(self) -> list[int]:
+        """The customers with too many orders for one task, found without deriving the facts."""
+        return hot_keys(self.silver.source(rules.ORDERS), "customer_id")
 
 
 def build_star(silver: Silver, lake: Lake, notes: Notes | None = None) -> None:
-    """Store the three dimensions and the sales fact, replacing any earlier ones."""
+    """Store the three dimensions and the sales fact. Of earlier tables only the calendar is kept."""
     writes = [
         lambda: store_sales_facts(silver, lake, notes),
         lambda: store_customers(silver, lake),
         lambda: store_products(silver, lake),
-        lambda: calendar_table(lake).replace(calendar_days(lake.spark)),
+        lambda: stored_calendar(lake),
     ]
     run_together(lake.spark, writes)
 
 
-def register_star(lake: Lake) -> None:
-    """Make a stored star queryable by name in a session whose catalog has not seen it."""
-    for table in _STAR_TABLES:
-        table(lake).register()
-
-
 def with_calendar(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Facts with the columns of their day. A calendar has one row per day, so it is always broadcast."""
+    """Facts with the columns of their day. A calendar has 366 rows a year at most, so it is always broadcast."""
     return facts.join(F.broadcast(calendar), "date_key", "left")
 
 
