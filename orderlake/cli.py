@@ -5,30 +5,81 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import OrderlakeError
+from orderlake.functions.quoting import identifier
 from orderlake.ingestion.control import ControlStore, wall_clock
-from orderlake.jobs import all_jobs, area_of
+from orderlake.jobs import Job, all_jobs, area_of
 from orderlake.plans.backfill import backfill_days
 from orderlake.plans.daily import run_warehouse
+from orderlake.plans.serving import register_warehouse
 from orderlake.session import build_session
+from orderlake.settings import DEFAULT_LOOKBACK
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.jdbc import JdbcSource
 from orderlake.sources.lake import Lake
 
+_DURATION_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
+
+
+def duration(text: str) -> timedelta:
+    """Read a length of time such as 5m, 36h or 30d."""
+    if text[-1:] not in _DURATION_UNITS:
+        raise ValueError(f"{text!r} is not a number followed by m, h or d")
+    return timedelta(**{_DURATION_UNITS[text[-1]]: float(text[:-1])})
+
+
+# How a job's option is read from text, by the type that the job declares for it.
+_OPTION_READERS = {
+    "int": int,
+    "float": float,
+    "str | None": str,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "timedelta": duration,
+}
+
+
+def _settable(function: Job) -> dict[str, str]:
+    """The types of the job's options that the command line can set."""
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.annotation for parameter in parameters if parameter.annotation in _OPTION_READERS}
+
+
+def job_options(function: Job, settings: Sequence[str]) -> dict[str, object]:
+    """Turn `name=value` texts into a job's keyword arguments. The run time defaults to the clock."""
+    types = _settable(function)
+    options = {"run_time": wall_clock()} if "run_time" in types else {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in types:
+            raise OrderlakeError(f"{function.__name__} has no option {name}; it has {', '.join(types) or 'none'}")
+        try:
+            options[name] = _OPTION_READERS[types[name]](text)
+        except ValueError as error:
+            raise OrderlakeError(f"bad value for {name}: {error}") from error
+    return options
+
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for area, functions in groupby(all_jobs().values(), key=area_of):
         print(area)
         for function in functions:
-            print(f"  {function.__name__:<32}{inspect.getdoc(function).splitlines()[0]}")
+            options = "".join(f" [{name}]" for name in _settable(function))
+            print(f"  {function.__name__:<32}{inspect.getdoc(function).splitlines()[0]}{options}")
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake(build_session(args.master), args.lake, args.database)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -42,13 +93,12 @@ def _run_job(args: argparse.Namespace) -> None:
     function = all_jobs().get(args.name)
     if function is None:
         raise OrderlakeError(f"there is no job {args.name}; see the list command")
-    options = {name: value for name in ("lake", "run_time") if (value := getattr(args, name))}
-    if unknown := options.keys() - inspect.signature(function).parameters.keys():
-        raise OrderlakeError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    spark = build_session(args.master)
-    if args.lake:
-        options["lake"] = Lake(spark, args.lake, args.database)
-    _deliver(function(spark, args.data, **options), args.output)
+    if not (args.data or args.lake):
+        raise OrderlakeError("give --data, --lake or both")
+    options = job_options(function, args.set)
+    if args.lake and "lake" in inspect.signature(function).parameters:
+        options["lake"] = _lake(args)
+    _deliver(function(build_session(args.master), args.data or args.lake, **options), args.output)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
@@ -58,55 +108,80 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
 
 
 def _run_warehouse(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    lake = Lake(spark, args.lake, args.database)
+    lake = _lake(args)
     if args.config:
-        ControlStore(lake).set_up(spark.read.parquet(args.config))
-    _deliver(run_warehouse(_source(spark, args), lake, args.run_time or wall_clock()), args.output)
+        ControlStore(lake).set_up(lake.spark.read.json(args.config, multiLine=True, mode="FAILFAST"))
+    report = run_warehouse(_source(lake.spark, args), lake, args.run_time or wall_clock(), args.lookback, args.overlap)
+    _deliver(report, args.output)
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    lake = Lake(build_session(args.master), args.lake, args.database)
-    days = backfill_days(ControlStore(lake).bronze(), lake, args.first, args.last)
+    lake = _lake(args)
+    days = backfill_days(Bronze.landed_in(lake), lake, args.first, args.last)
     print(f"refreshed {len(days)} days")
 
 
+def _run_sql(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    register_warehouse(lake)
+    lake.spark.sql(f"USE {identifier(lake.database.name)}")
+    _deliver(lake.spark.sql(args.statement), args.output)
+
+
+def _list_superseded(args: argparse.Namespace) -> None:
+    for folder in _lake(args).superseded_folders(args.keep):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
     session.add_argument("--database", default="orderlake", help="catalog database for the lake's tables")
-    run = argparse.ArgumentParser(add_help=False, parents=[session])
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="the run's 'now' in UTC, without a zone")
-    run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    on_lake = argparse.ArgumentParser(add_help=False, parents=[session])
+    on_lake.add_argument("--lake", required=True, help="root folder of the lake")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the result; without it the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="orderlake", description="A retail order warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
-
-    job = commands.add_parser("job", parents=[run], help="run one job over a folder of tables")
-    job.add_argument("name")
-    job.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
-    job.add_argument("--lake", help="root folder for stored tables; without it a scratch lake is used")
-    job.set_defaults(action=_run_job)
+    commands.add_parser("list", help="list the jobs and their options").set_defaults(action=_list_jobs)
 
-    flow = commands.add_parser("run", parents=[run], help="ingest, then bring Silver and the star up to date")
-    flow.add_argument("--lake", required=True, help="root folder of the lake")
-    flow.add_argument("--config", help="Parquet table of source objects, to replace the stored one")
+    flow = commands.add_parser("run", parents=[on_lake, result], help="ingest, then update Silver and the star")
     source = flow.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder with the source tables as Parquet")
     source.add_argument("--jdbc", type=Path, help="JSON file with url, properties and max_connections")
+    flow.add_argument("--config", help="JSON file with a list of source objects, to replace the stored ones")
+    flow.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC, without a zone; by default now")
+    flow.add_argument("--lookback", type=duration, default=DEFAULT_LOOKBACK, help="least age of merged changes")
+    flow.add_argument("--overlap", type=duration, default=timedelta(0), help="how far to reread before each mark")
     flow.set_defaults(action=_run_warehouse)
 
-    backfill = commands.add_parser("backfill", parents=[session], help="catch up on missed daily refreshes")
-    backfill.add_argument("--lake", required=True, help="root folder of the lake")
+    job = commands.add_parser("job", parents=[session, result], help="run one job")
+    job.add_argument("name")
+    job.add_argument("--data", help="folder with one <table>.parquet per input; by default the lake is read")
+    job.add_argument("--lake", help="root folder for stored tables; without it a scratch lake is used")
+    job.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as n=10 or lookback=36h")
+    job.set_defaults(action=_run_job)
+
+    sql = commands.add_parser("sql", parents=[on_lake, result], help="run Spark SQL over the lake's named tables")
+    sql.add_argument("statement")
+    sql.set_defaults(action=_run_sql)
+
+    backfill = commands.add_parser("backfill", parents=[on_lake], help="catch up on missed daily refreshes")
     backfill.add_argument("--first", type=date.fromisoformat, required=True, help="first midnight to refresh at")
     backfill.add_argument("--last", type=date.fromisoformat, required=True, help="last midnight to refresh at")
     backfill.set_defaults(action=_backfill)
+
+    superseded = commands.add_parser("superseded", parents=[on_lake], help="list folders that only old versions use")
+    superseded.add_argument("--keep", type=int, default=2, help="versions of each table that count as in use")
+    superseded.set_defaults(action=_list_superseded)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         args.action(args)
     except OrderlakeError as error:

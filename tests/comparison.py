@@ -1,7 +1,9 @@
-"""Comparing a job's rows with those of a SQL statement run in DuckDB."""
+"""Comparing a job's rows with those of a SQL statement run in DuckDB, and looking at its plan."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,10 +19,13 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Same columns, types and rows, repeats included, in any order. Doubles agree to ten digits."""
-    database = connect(data_dir)
-    database.register("actual", rows.toArrow())
+def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Same columns, types and rows, repeats included, in any order; returns the number of rows.
+
+    Doubles have to agree to ten digits.
+    """
+    database, result = connect(data_dir), rows.toArrow()
+    database.register("actual", result)
     database.execute(f"CREATE TABLE expected AS {statement}")
     actual, expected = (
         [column[:2] for column in database.execute(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected")
@@ -30,3 +35,10 @@ def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str | Path) ->
     for left, right in (("actual", "expected"), ("expected", "actual")):
         surplus = database.execute(f"SELECT {values} FROM {left} EXCEPT ALL SELECT {values} FROM {right}").fetchall()
         assert not surplus, f"{len(surplus)} rows only in {left}, such as {surplus[:3]}"
+    return result.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
