@@ -57,7 +57,7 @@ def bill_orders(silver: Silver, lake: Lake, run_time: datetime) -> DataFrame:
     log = read_declared(lake.spark, PAYMENTS.schema, lake.path(PAYMENT_LOG))
     live = silver.orders("status").where(is_live("status")).select("order_id")
     with staged(live.join(log.select("order_id").distinct(), "order_id", "left_anti")) as unpaid:
-        items = silver.narrowed_to(KeyFilter(unpaid)).order_items()
+        items = silver.narrowed_to(KeyFilter.of(unpaid)).order_items()
         totals = materialize(with_item_totals(unpaid, items), "unbilled")
 
     amount = F.col("item_total").try_cast(MONEY)

@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import splittable_join
-from orderlake.session import materialize
+from orderlake.session import materialize, materialize_measuring
 
 
 def _simple_edges(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Undirected edges `a < b`, without loops and repeats."""
-    edges = links.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
-    return edges.where(F.col("a") != F.col("b")).distinct()
+    """Undirected edges `a < b` that connect what the links connect, without loops and with short chains.
+
+    Distinct edges are spread evenly by their hash. Each task then replaces those that it got by a star
+    around the smallest node of every group that they form.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+        if not parts:
+            return
+        nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
+        root, (a, b) = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        is_leaf = nodes[root] != nodes
+        yield pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
+
+    edges = links.select(F.least(left, right).cast("long").alias("a"), F.greatest(left, right).cast("long").alias("b"))
+    return edges.where(F.col("a") != F.col("b")).distinct().mapInArrow(to_stars, "a long, b long")
 
 
 def _choose_leaders(edges: DataFrame, attempt: int) -> DataFrame:
     """Every node follows the first among itself and its neighbours.
 
-    The first attempt goes by id, which collapses stars around their smallest member. Later ones go by
-    a hash, under which a chain halves whatever the order of its ids.
+    Even attempts go by id, which collapses stars around their smallest member. Odd ones go by a hash,
+    under which a chain halves whatever the order of its ids.
     """
     neighbours = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    rank_a, rank_b = (F.xxhash64(F.lit(attempt), end) if attempt else F.col(end) for end in "ab")
+    rank_a, rank_b = (F.xxhash64(F.lit(attempt), end) if attempt % 2 else F.col(end) for end in "ab")
     first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
     return neighbours.groupBy("node").agg(F.min_by(first, F.least(rank_a, rank_b)).alias("leader"))
 
@@ -44,13 +65,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     connected component analysis", 2020).
     """
     edges = materialize(_simple_edges(links, left, right), "edges")
-    passes = []
-    while not passes or not edges.isEmpty():
+    passes, edges_left = [], True
+    while edges_left:
         leaders = materialize(_choose_leaders(edges, len(passes)), "leaders")
         passes.append(leaders)
-        edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders), "a", "b"), "edges")
-    roots = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(passes))
-    roots = materialize(roots, "roots")
+        between_leaders = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders), "a", "b")
+        edges, edges_left = materialize_measuring(between_leaders, "edges", F.count("*"))
+    roots = reduce(lambda later, earlier: materialize(_follow(earlier, "leader", later), "roots"), reversed(passes))
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return splittable_join(roots, components, "leader", "inner").drop("leader")
 
@@ -77,9 +98,10 @@ def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
     """
     steps = links.select(source, target, F.lit(1)).toDF("source", "target", "depth")
     reachable = steps.select(F.col("target").alias("source")).distinct()
-    paths = materialize(_shortest(steps.join(reachable, "source", "left_semi")), "paths")
-    reach = 1
-    while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
-        paths = materialize(_shortest(paths.unionByName(_extend(longest, paths))), "paths")
+    paths = materialize(steps.join(reachable, "source", "left_semi"), "paths")
+    reach = deepest = 1
+    while deepest == reach:
+        longer = _extend(paths.where(F.col("depth") == reach), paths)
+        paths, deepest = materialize_measuring(_shortest(paths.unionByName(longer)), "paths", F.max("depth"))
         reach *= 2
     return _shortest(steps.unionByName(_extend(steps, paths)))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.errors import RepeatedKeyError
+from orderlake.session import materialize_measuring
 
 # With more keys than this in each 64-bit word, a Bloom filter would let most other keys through as well.
 _MAX_KEYS_PER_WORD = 32
@@ -25,6 +29,12 @@ def require_unique(rows: DataFrame, key: str, what: str) -> None:
         raise RepeatedKeyError(f"{what} repeats {keys} of its keys, such as {key} {example}")
 
 
+def _extent(keys: DataFrame) -> Column:
+    leading = keys.columns[0]
+    return F.struct(F.count("*").alias("size"), F.min(leading).alias("low"), F.max(leading).alias("high"))
+
+
+@dataclass(frozen=True)
 class KeyFilter:
     """Drops the rows of unwanted keys at the scan of a much larger table, ahead of a join or a grouping.
 
@@ -32,31 +42,42 @@ class KeyFilter:
     So they are counted first, and their number decides what is broadcast: the keys themselves, a Bloom
     filter of a fixed size, or nothing. No row is shuffled either way, so a hot key does no harm.
 
-    The keys are read more than once and should be staged. The first of their columns must be a number.
+    The first key column must be a number. Its range, `low` to `high`, lets the scan skip data.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
-        self._columns = keys.columns
-        leading = self._columns[0]
-        self.size, self._low, self._high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    keys: DataFrame
+    size: int
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """A filter for keys that are cheap to read again."""
+        return cls(keys, *keys.agg(_extent(keys)).first()[0])
+
+    @classmethod
+    def storing(cls, keys: DataFrame) -> KeyFilter:
+        """A filter for keys that take work to find. They are computed once, into the scratch folder."""
+        stored, extent = materialize_measuring(keys, "keys", _extent(keys))
+        return cls(stored, *extent)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """All rows of the wanted keys. If those are many, all rows of some other keys come along."""
-        limit = settings.broadcast_max_rows(rows.sparkSession)
-        in_range = rows.where(F.col(self._columns[0]).between(self._low, self._high))
+        limit, columns = settings.broadcast_max_rows(rows.sparkSession), self.keys.columns
+        in_range = rows.where(F.col(columns[0]).between(self.low, self.high))
         if self.size <= limit:
-            return in_range.join(F.broadcast(self._keys), self._columns, "left_semi").select(*rows.columns)
+            return in_range.join(F.broadcast(self.keys), columns, "left_semi").select(*rows.columns)
         if self.size > limit * _MAX_KEYS_PER_WORD:
             return in_range
-        word, bits = self._bloom_position(limit)
-        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = _bloom_position(columns, limit)
+        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
         return in_range.join(F.broadcast(words), is_set, "left_semi")
 
-    def _bloom_position(self, words: int) -> tuple[Column, Column]:
-        """The word of the filter that a key belongs to, and the two bits that it sets there."""
-        word, *bits = (F.xxhash64(F.lit(n), *self._columns) for n in range(3))
-        one = F.lit(1).cast("long")
-        first, second = (F.call_function("shiftleft", one, F.pmod(bit, F.lit(64)).cast("int")) for bit in bits)
-        return F.pmod(word, F.lit(words)), first.bitwiseOR(second)
+
+def _bloom_position(columns: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and the two bits that it sets there."""
+    word, *bits = (F.xxhash64(F.lit(n), *columns) for n in range(3))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.pmod(bit, F.lit(64)).cast("int")) for bit in bits)
+    return F.pmod(word, F.lit(words)), first.bitwiseOR(second)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
+from orderlake.operators.keys import KeyFilter
 from orderlake.operators.ordered import OrderedGroups, max_before
 from orderlake.operators.reshape import stack_labelled, union_all
 from orderlake.operators.skew import frequent_values, lookup_join
@@ -27,6 +28,12 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
+def _suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the repeated keys and few others. Finding them shuffles the keys alone, not whole rows."""
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    return KeyFilter.storing(repeated).narrow(rows)
+
+
 @job
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that occur more than once, and tell harmless repeats from conflicting rows.
@@ -36,16 +43,18 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze = Bronze.in_folder(spark, data_dir)
 
-    def check(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    def check(spec: TableSpec) -> DataFrame:
         versioned = spec in VERSIONED_TABLES
+        keys = [spec.key, "updated_at"] if versioned else [spec.key]
+        suspects = {spec.bronze_name: _suspects(bronze.read(spec), keys)}
+        if spec is ORDER_ITEMS:
+            suspects[rules.ORDER_ITEMS.name] = rules.ORDER_ITEMS.apply(suspects[spec.bronze_name])
         version_time = F.col("updated_at") if versioned else F.lit(None).cast(TIME)
-        return repeated_keys(rows, [spec.key, "updated_at"] if versioned else [spec.key]).select(
-            F.col(spec.key).alias("key_id"), version_time.alias("version_time"), "row_count", "distinct_rows"
+        return stack_labelled({name: repeated_keys(rows, keys) for name, rows in suspects.items()}, "tbl").select(
+            "tbl", F.col(spec.key).alias("key_id"), version_time.alias("version_time"), "row_count", "distinct_rows"
         )
 
-    checks = {spec.bronze_name: check(bronze.read(spec), spec) for spec in SOURCE_TABLES}
-    checks[rules.ORDER_ITEMS.name] = check(rules.ORDER_ITEMS.apply(bronze.read(ORDER_ITEMS)), ORDER_ITEMS)
-    return stack_labelled(checks, "tbl")
+    return union_all(run_together(spark, [partial(check, spec) for spec in SOURCE_TABLES]))
 
 
 def missing_parents(bronze: Bronze, spec: TableSpec, field: Field) -> DataFrame:

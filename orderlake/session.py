@@ -6,10 +6,10 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from orderlake.errors import OrderlakeError
 from orderlake.sources import files
@@ -73,6 +73,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, label: str, figure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, with an aggregate of the rows that is taken as they are written and costs no job."""
+    seen = Observation()
+    return materialize(rows.observe(seen, figure.alias("figure")), label), seen.get["figure"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` as a transient table for the block. Lost partitions are recomputed from lineage."""

@@ -47,8 +47,10 @@ class Bronze:
     def landed_in(cls, lake: Lake) -> Bronze:
         """The tables as they have landed so far, in the folders that the lake's source config gives them."""
         folders = {spec.name: standard_folder(spec) for spec in SOURCE_TABLES}
-        config = lake.snapshot_table(CONTROL, SOURCE_CONFIG.name).read().where(F.col("object_name").isin(*folders))
-        folders.update(collect_at_most(config.select("object_name", "target_path"), len(folders), "shop tables"))
+        config = lake.snapshot_table(CONTROL, SOURCE_CONFIG.name)
+        if config.exists():
+            targets = config.read().where(F.col("object_name").isin(*folders)).select("object_name", "target_path")
+            folders.update(collect_at_most(targets, len(folders), "config rows for the shop's tables"))
         return cls(lake.spark, {name: data_folder(lake.spark, lake.path(folder)) for name, folder in folders.items()})
 
     def as_of(self, moment: datetime) -> Bronze:

@@ -44,11 +44,15 @@ class VersionedTable:
         self.name = path.rpartition("/")[2]
         self._commits = files.join(path, _COMMITS)
         self._data = files.join(path, "_versions")
+        self._newest: Commit | None = None
 
     def current(self) -> Commit | None:
-        """The newest version, or None if the table was never written."""
-        newest = files.last_match(self.spark, self._commits, "*.json")
-        return self._load(newest) if newest else None
+        """The newest version, or None if the table was never written. Its history is listed only once."""
+        if self._newest is None and (listed := files.last_match(self.spark, self._commits, "*.json")):
+            self._newest = self._load(listed)
+        while self._newest and files.exists(self.spark, later := self._commit_path(self._newest.number + 1)):
+            self._newest = self._load(later)
+        return self._newest
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -63,9 +67,8 @@ class VersionedTable:
             raise ValueError("the current version must be kept")
         newest = self.current()
         commits = [self._load(self._commit_path(number)) for number in range(newest.number if newest else 0, 0, -1)]
-        needed, earlier = (
-            {folder for commit in some for folder in commit.folders.values()} for some in (commits[:keep], commits[keep:])
-        )
+        needed = {folder for commit in commits[:keep] for folder in commit.folders.values()}
+        earlier = {folder for commit in commits[keep:] for folder in commit.folders.values()}
         return [folder for folder in sorted(earlier - needed) if files.exists(self.spark, folder)]
 
     def _commit_path(self, number: int) -> str:

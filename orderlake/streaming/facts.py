@@ -54,7 +54,7 @@ class FactStream(BronzeStream):
         raw = touched.where(F.col("order").isNotNull()).select("order_id", "order.*", *payment)
         facts = order_facts(rules.ORDERS.clean(rules.PAYMENTS.clean(raw))).select(*FACT_COLUMNS)
         if self.facts.exists():
-            stored = self.facts.lookup(KeyFilter(facts.select("order_id")))
+            stored = self.facts.lookup(KeyFilter.of(facts.select("order_id")))
             facts = merge_changes(stored, facts, "order_id", MUTABLE_FACT_COLUMNS)
         self.facts.upsert(facts, check=require_one_row_per_order)
 

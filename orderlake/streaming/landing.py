@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.errors import OrderlakeError
 from orderlake.ingestion.control import AuditLog, LoadRecord, wall_clock
 from orderlake.jobs import job
 from orderlake.schemas import ORDERS, TableSpec
-from orderlake.sources.bronze import Bronze, standard_folder
+from orderlake.sources import files
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import land_once
 from orderlake.sources.parquet import read_declared
@@ -16,15 +19,20 @@ from orderlake.streaming.base import Batch, BronzeStream
 
 
 class LandingStream(BronzeStream):
-    """Appends every arriving row to the lake's `bronze/<table>` exactly once, with an audit row per batch."""
+    """Appends every arriving row to the table's Bronze folder exactly once, with an audit row per batch."""
 
     def __init__(self, lake: Lake, spec: TableSpec):
         super().__init__(lake, f"landing_{spec.name}", [spec])
         self.spec = spec
-        self.target = lake.path(standard_folder(spec))
+        self.target = Bronze.landed_in(lake).paths[spec.name]
         self.audit = AuditLog(lake, self.folder, f"landing_audit_{spec.name}")
         self._last_batch: int | None = None
 
+    def start(self, bronze: Bronze, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        if files.qualified(self.lake.spark, bronze.paths[self.spec.name]) == self.target:
+            raise OrderlakeError(f"{self.target} cannot be both the source and the target of a landing")
+        return super().start(bronze, every, max_files)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(f"{self.spec.name}.*")
 

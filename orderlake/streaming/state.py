@@ -42,7 +42,7 @@ def changes_to(table: KeyedTable, rows: DataFrame, merges: Merges) -> Iterator[D
         yield arrived.select(*table.key, F.when(F.lit(False), values).alias("before"), values.alias("after"))
         return
     with staged(arrived):
-        stored = table.lookup(KeyFilter(arrived.select(*table.key))).select(*arrived.columns)
+        stored = table.lookup(KeyFilter.of(arrived.select(*table.key))).select(*arrived.columns)
         both = stack_labelled({True: stored, False: arrived}, "is_stored").groupBy(*table.key)
         changes = both.agg(
             F.max(F.when(F.col("is_stored"), values)).alias("before"), F.struct(*_merged(merges)).alias("after")

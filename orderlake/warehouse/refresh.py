@@ -13,7 +13,7 @@ from orderlake.jobs import job
 from orderlake.operators.keys import KeyFilter, broadcast_if_few, require_unique
 from orderlake.operators.merge import merge_changes
 from orderlake.operators.reshape import union_all
-from orderlake.session import materialize, run_together, staged
+from orderlake.session import run_together, staged
 from orderlake.settings import DEFAULT_LOOKBACK, DEFAULT_RUN_TIME
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
@@ -56,7 +56,7 @@ def changed_orders(silver: Silver, since: datetime) -> KeyFilter:
     """A filter for the orders whose own row or payment was updated at or after `since`."""
     recent = F.col("updated_at") >= time_literal(since)
     changed = (silver.source(rule).where(recent).select("order_id") for rule in (rules.ORDERS, rules.PAYMENTS))
-    return KeyFilter(materialize(union_all(changed).distinct(), "changed_orders"))
+    return KeyFilter.storing(union_all(changed).distinct())
 
 
 def _flagged_facts(silver: Silver, since: datetime) -> DataFrame:
@@ -87,7 +87,7 @@ def merge_facts(table: PartitionedTable, stage: DataFrame, notes: Notes | None =
     """
     with staged(stage):
         require_unique(stage, "order_id", "the stage")
-        orders = KeyFilter(stage.select("order_id"))
+        orders = KeyFilter.of(stage.select("order_id"))
         with staged(merge_changes(orders.narrow(table.read()), stage, "order_id", MUTABLE_FACT_COLUMNS)) as changes:
             months = changes.agg(F.collect_set(table.layout.partition_value)).first()[0]
             replaced = broadcast_if_few(changes.select("order_id"), orders.size)

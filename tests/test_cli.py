@@ -11,6 +11,7 @@ from orderlake.cli import job_options, main
 from orderlake.ingestion.control import SourceObject, wall_clock
 from orderlake.jobs import all_jobs, specification
 from orderlake.schemas import SOURCE_TABLES
+from orderlake.session import scratch_root
 from orderlake.sources import files
 from orderlake.warehouse.refresh import fact_delta
 from tests.comparison import assert_matches_sql
@@ -58,7 +59,8 @@ def test_every_job_is_listed(capsys):
 def test_a_job_reads_the_stored_layer_of_a_lake(spark, messy, lake_dir, name, layer):
     function = all_jobs()[name]
     rows = function(spark, lake_dir)
-    assert rows.inputFiles() and all(f"lake/{layer}/" in file for file in rows.inputFiles())
+    inputs = [file for file in rows.inputFiles() if scratch_root(spark) not in file]
+    assert inputs and all(f"lake/{layer}/" in file for file in inputs)
     assert_matches_sql(rows, specification(function), messy.dir)
 
 

@@ -120,7 +120,7 @@ def test_key_filter_keeps_whole_keys_without_a_shuffle_join(spark, configure, li
     configure({settings.BROADCAST_MAX_ROWS: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
     wanted = range(-100, 4000, 20)
     rows = spark.range(-1000, 9000).selectExpr("floor(id / 2) AS key", "id")
-    narrowed = KeyFilter(frame(spark, "key long", [(n,) for n in wanted])).narrow(rows)
+    narrowed = KeyFilter.of(frame(spark, "key long", [(n,) for n in wanted])).narrow(rows)
     kept = Counter(row.key for row in narrowed.collect())
     assert narrowed.columns == rows.columns
     assert kept.keys() >= set(wanted) and set(kept.values()) == {2}

@@ -81,7 +81,7 @@ def test_upserts_and_deletes_outlast_compaction(spark, lake, base_rows, keeps_ba
         table.upsert(frame(spark, "id long, value int", changes.items()), delete=F.col("value") < 0)
         expected = {key: value for key, value in {**expected, **changes}.items() if value != -9}
         assert rows_of(table.read().where("id < 4")) == sorted(expected.items())
-    assert rows_of(table.lookup(KeyFilter(spark.range(1, 3)))) == [(1, None)]
+    assert rows_of(table.lookup(KeyFilter.of(spark.range(1, 3)))) == [(1, None)]
     assert len(folders_of(table.read())) <= 3
     assert (base <= folders_of(table.read())) == keeps_base
 

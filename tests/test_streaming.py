@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlake.errors import SchemaDriftError
+from orderlake.errors import OrderlakeError, SchemaDriftError
 from orderlake.jobs import all_jobs, area_of, specification
 from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, VERSIONED_TABLES
 from orderlake.silver import rules
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.commits import VersionedTable
 from orderlake.streaming.alerts import OverdueStream
 from orderlake.streaming.base import BronzeStream
@@ -113,6 +114,11 @@ def test_each_landed_batch_has_one_audit_row_even_if_replayed(shop, lake, monkey
     assert rows_of(stream.audit.read(), "rows_written") == [(0,), (1,), (2,)]
 
 
+def test_a_landing_cannot_feed_on_its_own_output(lake):
+    with pytest.raises(OrderlakeError, match="both the source and the target"):
+        LandingStream(lake, ORDERS).start(Bronze.landed_in(lake))
+
+
 def test_a_running_stream_takes_a_file_however_old_it_is(shop, lake):
     shop.add(ORDERS, order(1))
     stream = SilverStream(lake, rules.ORDERS)
