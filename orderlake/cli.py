@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import OrderlakeError
 from orderlake.functions.quoting import identifier
-from orderlake.ingestion.control import ControlStore, wall_clock
+from orderlake.ingestion.audit_log import wall_clock
+from orderlake.ingestion.control import ControlStore
 from orderlake.jobs import Job, all_jobs, area_of
 from orderlake.plans.backfill import backfill_days
 from orderlake.plans.daily import run_warehouse

@@ -67,6 +67,8 @@ def cancellation_risk(silver: Silver, cutoff: datetime) -> DataFrame:
 
 
 @job
-def cancellation_risk_model(spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 4, 1)) -> DataFrame:
+def cancellation_risk_model(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 4, 1)
+) -> DataFrame:
     """Learn from the orders before the cutoff how likely each later order is to be cancelled."""
     return cancellation_risk(Silver.over(spark, data_dir), cutoff)

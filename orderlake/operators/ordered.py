@@ -9,7 +9,7 @@ the cuts fall, and groups that are not hot cost one plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
@@ -106,7 +106,7 @@ class OrderedGroups:
         key: str | None,
         order: Sequence[str],
         like: DataFrame | None = None,
-        hot: Sequence | None = None,
+        hot: Collection | None = None,
     ) -> OrderedGroups:
         """Slice the hot groups along the first `order` column, a number or time that is never null.
 

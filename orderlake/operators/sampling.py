@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.keys import broadcast_if_few
 from orderlake.operators.ordered import number_rows
 from orderlake.session import materialize
 
@@ -26,8 +27,9 @@ def sample_rows(rows: DataFrame, n: int, key: str, seed: int, name: str) -> Data
 
 
 def random_lookup(rows: DataFrame, key: str, choices: DataFrame, choice_key: str, seed: int) -> DataFrame:
-    """Give each row the columns of one of `choices`, all equally likely, or nulls if there are none."""
+    """Give each row the columns of one of the narrow `choices`, all equally likely, or nulls if there are none."""
     choices = materialize(choices, "choices")
-    drawn = F.pmod(_lot(key, seed), F.lit(max(choices.count(), 1)))
-    numbered = number_rows(choices, choice_key, "_choice", start=0)
+    count = choices.count()
+    drawn = F.pmod(_lot(key, seed), F.lit(max(count, 1)))
+    numbered = broadcast_if_few(number_rows(choices, choice_key, "_choice", start=0), count)
     return rows.withColumn("_choice", drawn).join(numbered, "_choice", "left").drop("_choice")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from orderlake import settings
 _TRACKED_PER_RESULT = 16
 _SKETCH_MERGERS = 256
 _HOT_SHARE_RANGE = (0.0001, 0.01)
+_SALTS_PER_TASK = 8
+
+# The hot values of a key, each with its share of the rows.
+HotKeys = Mapping[Hashable, float]
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -38,28 +43,35 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     return estimates.where(F.col("est_rows") >= F.col("table_rows") * min_share)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key` that would overload one task of a shuffle. The sketch bounds their number."""
     spark = rows.sparkSession
     lowest, highest = _HOT_SHARE_RANGE
     share = min(max(1 / settings.shuffle_partitions(spark), lowest), highest)
     hot = frequent_values(rows, key, share).where(F.col("est_rows") >= settings.hot_key_min_rows(spark))
-    return [row.value for row in hot.collect()]
+    return {row.value: row.est_rows / row.table_rows for row in hot.collect()}
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Like `isin`, but a null among the values matches null keys."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Enough salts for a hot key's rows to fall evenly on the tasks of a shuffle."""
-    return 4 * settings.shuffle_partitions(spark)
+def keys_by_salt_count(spark: SparkSession, hot: HotKeys) -> dict[int, list]:
+    """The hot keys, grouped by the number of salts that cuts each into pieces well under one task's share.
+
+    Salts go by a key's share, so all keys together have a small multiple of the number of tasks.
+    """
+    groups, tasks = defaultdict(list), settings.shuffle_partitions(spark)
+    for value, share in hot.items():
+        pieces = math.ceil(_SALTS_PER_TASK * share * tasks)
+        groups[1 << (pieces - 1).bit_length()].append(value)
+    return dict(groups)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
-    """Join many `rows` to a `lookup` that is unique on `key`, spreading the `hot` keys over all tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
+    """Join many `rows` to a `lookup` that is unique on `key`, spreading the `hot` keys over many tasks.
 
     Rows of a hot key get a salt and its lookup row is copied once per salt. The salt is a hash of the row
     and of the partition it is in, so exact copies spread too and a recomputed task gives the same salts.
@@ -67,12 +79,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Seq
     """
     if not hot:
         return rows.join(lookup, key, how)
-    salts = salt_count(rows.sparkSession)
-    is_hot = is_among(key, hot)
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(all_salts))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    groups = keys_by_salt_count(rows.sparkSession, hot)
+    salts = F.coalesce(*(F.when(is_among(key, values), count) for count, values in groups.items()), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

@@ -22,7 +22,8 @@ WITH runs (run_no, run_time) AS (
         PARTITION BY run_no, order_id ORDER BY updated_at DESC, payment_id DESC, amount DESC NULLS LAST
     ) = 1
 ), stored AS (
-    SELECT run_no, order_id, status, first_value(customer_id) OVER (PARTITION BY order_id ORDER BY run_no) AS customer_id
+    SELECT run_no, order_id, status,
+           first_value(customer_id) OVER (PARTITION BY order_id ORDER BY run_no) AS customer_id
     FROM orders_seen
 )
 SELECT run_no, segment, count(*) AS orders, sum(amount)::DECIMAL(20, 2) AS revenue

@@ -10,7 +10,8 @@ WITH moments AS (
     WHERE to_status IS NOT NULL
     QUALIFY from_status IS DISTINCT FROM to_status
 ), moves AS (
-    SELECT *, epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER (PARTITION BY order_id ORDER BY updated_at) AS micros
+    SELECT *,
+           epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER (PARTITION BY order_id ORDER BY updated_at) AS micros
     FROM stretches
 )
 SELECT from_status, to_status, count(*) AS transitions, avg(micros) / 3.6e9 AS avg_hours

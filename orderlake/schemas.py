@@ -6,8 +6,11 @@ and the inserts all work from these declarations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -70,6 +73,10 @@ class TableSpec:
     def bronze_name(self) -> str:
         return f"bronze_{self.name}"
 
+    def arrow_table(self, rows: Iterable[Mapping]) -> pa.Table:
+        """A few rows, given by column name, in the declared types."""
+        return pa.Table.from_pylist(list(rows), to_arrow_schema(self.schema))
+
 
 _STAMPS = (Field("created_at", TIME, stamped=True), Field("updated_at", TIME, stamped=True))
 

@@ -17,7 +17,7 @@ from orderlake.functions.measures import money_sum
 from orderlake.functions.quoting import string_literal
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
-from orderlake.operators.skew import hot_keys, salt_count
+from orderlake.operators.skew import hot_keys, keys_by_salt_count
 from orderlake.reports.segments import live_totals, segment_totals
 from orderlake.session import materialize, run_together
 from orderlake.silver.tables import Silver
@@ -105,8 +105,9 @@ def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT
 def _of_visible_customers(lake: Lake, policy: AccessPolicy) -> str:
     """A semi-join that salts the customers who are hot at this time. Which those are affects only its speed."""
     facts = fact_table(lake).read().dropna(subset="customer_id")
-    hot = ", ".join(map(str, hot_keys(facts, "customer_id"))) or "NULL"
-    salts = f"if(customer_id IN ({hot}), {salt_count(lake.spark)}, 1)"
+    salts = "1"
+    for count, customers in keys_by_salt_count(lake.spark, hot_keys(facts, "customer_id")).items():
+        salts = f"if(customer_id IN ({', '.join(map(str, customers))}), {count}, {salts})"
     return f"""
         LEFT SEMI JOIN (
             SELECT customer_id AS visible_id, explode(sequence(0, {salts} - 1)) AS salt

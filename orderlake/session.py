@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from orderlake.errors import OrderlakeError
+from orderlake.settings import SHUFFLE_PARTITIONS
 from orderlake.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -34,7 +35,14 @@ Result = TypeVar("Result")
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("orderlake").config(map={**SESSION_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -55,7 +63,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise OrderlakeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return spark.sparkContext.getCheckpointDir()
@@ -82,7 +90,9 @@ def materialize_measuring(rows: DataFrame, label: str, figure: Column) -> tuple[
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` as a transient table for the block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    # Without this option a cached shuffle keeps all its partitions, however few rows they hold.
+    with defaulting_to(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -16,6 +16,7 @@ CALENDAR_YEARS = range(2025, 2027)
 FACT_BUCKETS = "spark.orderlake.factBuckets"
 HOT_KEY_MIN_ROWS = "spark.orderlake.hotKeyMinRows"
 BROADCAST_MAX_ROWS = "spark.orderlake.broadcastMaxRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def fact_buckets(spark: SparkSession) -> int:
@@ -35,4 +36,4 @@ def broadcast_max_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -72,7 +72,7 @@ class VersionedTable:
         return [folder for folder in sorted(earlier - needed) if files.exists(self.spark, folder)]
 
     def _commit_path(self, number: int) -> str:
-        return files.join(self._commits, f"{number:010d}.json")
+        return files.join(self._commits, _commit_name(number))
 
     def _load(self, path: str) -> Commit:
         stored = json.loads(files.read_text(self.spark, path))
@@ -100,11 +100,15 @@ class VersionedTable:
             "folders": {part: folder.removeprefix(f"{self._data}/") for part, folder in folders.items()},
             "notes": commit.notes,
         }
-        if not files.publish_text(self.spark, self._commit_path(number), json.dumps(stored)):
+        if not files.publish(self.spark, self._commits, _commit_name(number), json.dumps(stored).encode()):
             raise ConcurrentWriteError(f"another writer published version {number} of {self.path}")
         return commit
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def tables_under(spark: SparkSession, folder: str) -> Iterator[VersionedTable]:
     """The stored tables at any depth below a folder. Landed batches and hidden folders are not searched."""
     names = files.subfolders(spark, folder)

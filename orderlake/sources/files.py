@@ -75,13 +75,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+def publish(spark: SparkSession, folder: str, name: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. Returns False if the name is already taken."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    system, location = _locate(spark, join(folder, name))
+    if system.exists(location):
+        return False
+    _, draft = _locate(spark, join(folder, unique_name("_draft")))
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not system.exists(location) and system.rename(draft, location)

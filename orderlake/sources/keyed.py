@@ -55,7 +55,7 @@ class KeyedTable(VersionedTable):
             return
         number = previous.number + 1
         changes = rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}).to(_change_schema(previous))
-        folders = {**previous.folders, str(number): self._write(changes, check)}
+        folders = {**previous.folders, str(number): self._write(changes.hint("rebalance", *self.key), check)}
         commit = self._publish(previous, previous.schema, folders, notes)
         if len(_pending(commit)) > self.max_pending:
             self._compact(commit)

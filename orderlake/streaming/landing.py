@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.errors import OrderlakeError
-from orderlake.ingestion.control import AuditLog, LoadRecord, wall_clock
+from orderlake.ingestion.audit_log import AuditLog, LoadRecord, wall_clock
 from orderlake.jobs import job
 from orderlake.schemas import ORDERS, TableSpec
 from orderlake.sources import files
@@ -26,7 +25,6 @@ class LandingStream(BronzeStream):
         self.spec = spec
         self.target = Bronze.landed_in(lake).paths[spec.name]
         self.audit = AuditLog(lake, self.folder, f"landing_audit_{spec.name}")
-        self._last_batch: int | None = None
 
     def start(self, bronze: Bronze, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         if files.qualified(self.lake.spark, bronze.paths[self.spec.name]) == self.target:
@@ -39,17 +37,8 @@ class LandingStream(BronzeStream):
     def store(self, batch: Batch) -> None:
         run_id, started = f"stream_{batch.id}", wall_clock()
         rows = land_once(batch.rows, self.target, run_id).count()
-        if not self._is_audited(batch, run_id):
-            record = LoadRecord(run_id, self.spec.name, "STREAM", started, wall_clock(), "SUCCESS", rows, rows)
-            self.audit.append(record)
-        self._last_batch = batch.id
-
-    def _is_audited(self, batch: Batch, run_id: str) -> bool:
-        """Only a batch that does not follow one this process finished can be a replay."""
-        if self._last_batch == batch.id - 1:
-            return False
-        self.audit.create()
-        return not self.audit.read().where(F.col("run_id") == run_id).isEmpty()
+        record = LoadRecord(run_id, self.spec.name, "STREAM", started, wall_clock(), "SUCCESS", rows, rows)
+        self.audit.append_as(batch.id + 1, record)
 
     def result(self) -> DataFrame:
         return read_declared(self.lake.spark, self.spec.schema, self.target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
-from orderlake.operators.skew import hot_keys, salted_join
+from orderlake.operators.skew import HotKeys, hot_keys, salted_join
 from orderlake.session import run_together
 from orderlake.silver import rules
 from orderlake.silver.publish import publish_silver
@@ -56,7 +56,7 @@ class Star:
     def calendar(self) -> DataFrame:
         return calendar_table(self.lake).read() if self.lake else calendar_days(self.spark)
 
-    def hot_customers(self) -> list[int]:
+    def hot_customers(self) -> HotKeys:
         """The customers with too many orders for one task, found without deriving the facts."""
         return hot_keys(self.silver.source(rules.ORDERS), "customer_id")
 

@@ -8,7 +8,8 @@ from datetime import timedelta
 import pytest
 
 from orderlake.cli import job_options, main
-from orderlake.ingestion.control import SourceObject, wall_clock
+from orderlake.ingestion.audit_log import wall_clock
+from orderlake.ingestion.control import SourceObject
 from orderlake.jobs import all_jobs, specification
 from orderlake.schemas import SOURCE_TABLES
 from orderlake.session import scratch_root

@@ -25,7 +25,7 @@ from orderlake.operators.ordered import (
     sum_before,
 )
 from orderlake.operators.reshape import expand_rows
-from orderlake.operators.skew import hot_keys, lookup_join, salted_join
+from orderlake.operators.skew import hot_keys, keys_by_salt_count, lookup_join, salted_join
 from orderlake.operators.updates import update_first, update_where, with_defaults
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import PAYMENTS
@@ -33,6 +33,7 @@ from tests.comparison import physical_plan
 from tests.shop import NOW, frame, money, nulls_first, rows_of
 
 small = st.none() | st.integers(-3, 3)
+texts = st.sampled_from([None, "", "a", "B", "😀", "Ａ"])
 
 
 def largest_task_share(rows) -> float:
@@ -40,7 +41,7 @@ def largest_task_share(rows) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-@given(st.lists(st.tuples(small, st.integers(0, 1), st.sampled_from([None, "", "a", "B", "😀", "Ａ"]), small), min_size=30))
+@given(st.lists(st.tuples(small, st.integers(0, 1), texts, small), min_size=30))
 def test_latest_row_is_the_greatest_by_time_and_then_content(spark, rows):
     table = frame(spark, "id int, updated_at int, text string, n int", rows)
     latest = sorted({row[0]: row for row in sorted(rows, key=nulls_first)}.values(), key=nulls_first)
@@ -104,17 +105,24 @@ def test_salted_and_broadcast_joins_equal_a_plain_join(spark, how):
     rows = frame(spark, "key int, n int", [(1, 0)] * 30 + [(None, 1)] * 9 + [(n % 6, n) for n in range(30)])
     lookup = frame(spark, "key int, label string", [(1, "one"), (2, None), (None, "none"), (9, "nine")])
     expected = rows_of(rows.join(lookup, "key", how))
-    assert rows_of(salted_join(rows, lookup, "key", how, hot=[1, 3, None])) == expected
+    assert rows_of(salted_join(rows, lookup, "key", how, hot={1: 0.5, 3: 0.07, None: 0.1})) == expected
     assert rows_of(lookup_join(rows, lookup, "key", how)) == expected
 
 
 def test_exact_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     rows = spark.range(9000, numPartitions=24).selectExpr("if(id % 3 = 0, 7, id) AS key")
-    assert hot_keys(rows, "key") == [7]
+    assert hot_keys(rows, "key") == {7: pytest.approx(1 / 3, abs=0.01)}
     assert largest_task_share(lookup_join(rows, spark.range(9000).toDF("key"), "key", "inner")) < 0.2
 
 
+def test_many_warm_keys_do_not_multiply_the_lookup_by_the_number_of_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10000"})
+    groups = keys_by_salt_count(spark, {-1: 1 / 3, **dict.fromkeys(range(600), 0.001)})
+    assert groups[max(groups)] == [-1] and max(groups) > 10_000
+    assert sum(count * len(keys) for count, keys in groups.items()) <= 16 * 10_000
+
+
 @pytest.mark.parametrize(("limit", "most_others"), [(1000, 0), (50, 200), (5, 5000)])
 def test_key_filter_keeps_whole_keys_without_a_shuffle_join(spark, configure, limit, most_others):
     configure({settings.BROADCAST_MAX_ROWS: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -158,7 +158,7 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(OrderlakeError, match=CHECKPOINT_DIR):
