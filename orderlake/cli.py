@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 from itertools import groupby
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import OrderlakeError
@@ -126,7 +127,11 @@ def _run_sql(args: argparse.Namespace) -> None:
     lake = _lake(args)
     register_warehouse(lake)
     lake.spark.sql(f"USE {identifier(lake.database.name)}")
-    _deliver(lake.spark.sql(args.statement), args.output)
+    try:
+        rows = lake.spark.sql(args.statement)
+    except AnalysisException as error:
+        raise OrderlakeError(str(error).strip().splitlines()[0]) from error
+    _deliver(rows, args.output)
 
 
 def _list_superseded(args: argparse.Namespace) -> None:

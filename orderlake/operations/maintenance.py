@@ -24,7 +24,7 @@ def operational_table(lake: Lake, spec: TableSpec, bronze: Bronze) -> KeyedTable
     """The lake's updatable copy of a source table, which is taken from Bronze when first needed."""
     table = lake.keyed_table("operations", spec.name, spec.key)
     if not table.exists():
-        table.replace(latest_per_key(bronze.checked([spec]).read(spec), [spec.key]))
+        table.replace(latest_per_key(bronze.read(spec), [spec.key]))
     return table
 
 

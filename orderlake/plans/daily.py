@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.ingestion.control import ControlStore, standard_config
 from orderlake.ingestion.loader import IngestionRun
+from orderlake.ingestion.runs import register_bronze
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
 from orderlake.reports.segments import by_revenue, segment_revenue
@@ -47,7 +48,9 @@ def run_warehouse(
         if not control.exists():
             control.set_up(standard_config(lake.spark))
         IngestionRun(source, control, run_time, overlap).load_all()
-        silver = publish_silver(Bronze.landed_in(lake), lake)
+        bronze = Bronze.landed_in(lake)
+        register_bronze(bronze, lake)
+        silver = publish_silver(bronze, lake)
         if has_star(lake):
             gap = run_time - (refreshed_through(lake) or run_time)
             refresh_star(silver, lake, run_time, max(lookback, gap + overlap))

@@ -13,7 +13,7 @@ from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
 from orderlake.operators.skew import lookup_join
 from orderlake.quality.keys import missing_parents
-from orderlake.schemas import ORDERS, PAYMENTS, SOURCE_TABLES, TableSpec
+from orderlake.schemas import PAYMENTS, SOURCE_TABLES, TableSpec
 from orderlake.session import run_together
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
@@ -88,6 +88,5 @@ def quarantine(bronze: Bronze, spec: TableSpec, lake: Lake) -> tuple[DataFrame,
 @job
 def quarantine_bad_payments(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Pass on the payments that meet their constraints, and return the rest, set aside with a reason."""
-    bronze = Bronze.in_folder(spark, data_dir).checked([PAYMENTS, ORDERS])
-    _, quarantined = quarantine(bronze, PAYMENTS, lake or Lake.scratch(spark))
+    _, quarantined = quarantine(Bronze.in_folder(spark, data_dir), PAYMENTS, lake or Lake.scratch(spark))
     return quarantined

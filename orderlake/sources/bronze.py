@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
 from orderlake.schemas import SOURCE_CONFIG, SOURCE_TABLES, VERSIONED_TABLES, TableSpec
-from orderlake.session import collect_at_most, run_together
+from orderlake.session import collect_at_most
 from orderlake.sources.lake import CONTROL, Lake
 from orderlake.sources.parquet import read_declared, require_inputs, require_schema, table_path
 from orderlake.sources.snapshots import data_folder
@@ -35,6 +34,7 @@ class Bronze:
     spark: SparkSession
     paths: Mapping[str, str]
     moment: datetime | None = None
+    _checked: set[TableSpec] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Bronze:
@@ -58,12 +58,15 @@ class Bronze:
         return replace(self, moment=moment)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table's rows. Its files are checked first, unless they have been through this object."""
+        if spec not in self._checked:
+            self.check([spec])
         rows = read_declared(self.spark, spec.schema, self.paths[spec.name])
         return stamped_until(rows, self.moment) if self.moment and spec in VERSIONED_TABLES else rows
 
-    def checked(self, specs: Sequence[TableSpec] = SOURCE_TABLES) -> Bronze:
+    def check(self, specs: Sequence[TableSpec]) -> None:
         """Fail if any of the tables is absent, emptied or no longer stored as declared."""
         require_inputs(self.spark, [self.paths[spec.name] for spec in specs])
-        checks = [partial(require_schema, self.spark, self.paths[spec.name], spec.schema) for spec in specs]
-        run_together(self.spark, checks)
-        return self
+        for spec in specs:
+            require_schema(self.spark, self.paths[spec.name], spec.schema)
+        self._checked.update(specs)

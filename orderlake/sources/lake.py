@@ -13,7 +13,7 @@ from orderlake.sources import files
 from orderlake.sources.catalog import Database
 from orderlake.sources.commits import tables_under
 from orderlake.sources.keyed import KeyedTable
-from orderlake.sources.parquet import read_declared, table_path
+from orderlake.sources.parquet import read_checked, table_path
 from orderlake.sources.partitioned import Layout, PartitionedTable
 from orderlake.sources.snapshots import SnapshotTable, data_folder
 
@@ -65,4 +65,4 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     """Read `<name>.parquet` from a folder of tables, or a control table from the lake in that folder."""
     lake = Lake.found_at(spark, data_dir) if spec in CONTROL_TABLES else None
     path = data_folder(spark, lake.path(f"{CONTROL}/{spec.name}")) if lake else table_path(data_dir, spec.name)
-    return read_declared(spark, spec.schema, path)
+    return read_checked(spark, spec.schema, path)

@@ -1,12 +1,12 @@
 """Reading Parquet under a declared schema, and the checks that Spark leaves out when it does so.
 
 Given a schema, Spark reads an emptied folder as zero rows and a renamed column as nulls. Either would
-flow into the warehouse unnoticed, so jobs that store data check their inputs first.
+flow into tables and reports unnoticed, so whatever comes from outside is checked before it is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from enum import StrEnum
 from itertools import islice
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake.errors import MissingInputError, SchemaDriftError
@@ -21,7 +22,7 @@ from orderlake.session import collect_at_most
 from orderlake.sources import files
 
 MAX_LAYOUTS = 10_000
-_CHECKED_ONE_BY_ONE = 4
+MAX_FILES_WITHOUT_A_JOB = 64
 
 
 class InputState(StrEnum):
@@ -68,33 +69,42 @@ def require_columns(location: str, actual: StructType, declared: StructType) ->
         raise SchemaDriftError(location, problems)
 
 
-def _one_file_per_layout(spark: SparkSession, path: str) -> Sequence[str]:
-    """Read every footer, on the executors, and keep one example of each distinct stored schema.
+def _doubt_about(declared: StructType) -> Callable[[str], str | None]:
+    """A test of a file's footer: None if it plainly has the declared columns, else a label for its layout.
 
-    Schema inference looks at a single file and schema merging takes the union of all, so both miss a
-    column that only some files lack. On a store that Arrow cannot open, each subfolder counts as a layout.
+    On a store that Arrow cannot open, each subfolder counts as one layout.
     """
+    wanted = {(field.name, str(field.type)) for field in to_arrow_schema(declared)}
 
-    def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def layout(file: str) -> str:
-            try:
-                schema = pq.read_schema(file.removeprefix("file:").replace("s3a://", "s3://", 1))
-            except (OSError, pa.ArrowException):
-                return file.rpartition("/")[0]
-            return repr(sorted(zip(schema.names, map(str, schema.types))))
+    def doubt(file: str) -> str | None:
+        try:
+            schema = pq.read_schema(file.removeprefix("file:").replace("s3a://", "s3://", 1))
+        except (OSError, pa.ArrowException):
+            return file.rpartition("/")[0]
+        stored = {(field.name, str(field.type)) for field in schema}
+        return None if wanted <= stored else repr(sorted(stored))
+
+    return doubt
 
+
+def _doubtful_files(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """One example of each doubtful layout under `path`. Many footers are read on the executors."""
+    doubt = _doubt_about(declared)
+    few = list(islice(files.data_files(spark, path), MAX_FILES_WITHOUT_A_JOB + 1))
+    if len(few) <= MAX_FILES_WITHOUT_A_JOB:
+        return list({layout: file for file in few if (layout := doubt(file))}.values())
+
+    def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = [layout(file) for file in batch["path"].to_pylist()]
+            layouts = [doubt(file) for file in batch["path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    few = list(islice(files.data_files(spark, path), _CHECKED_ONE_BY_ONE + 1))
-    if len(few) <= _CHECKED_ONE_BY_ONE:
-        return few
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     examples = (
         listing.select(unescaped.alias("path"))
         .mapInArrow(with_layouts, "path string, layout string")
+        .dropna()
         .groupBy("layout")
         .agg(F.min("path").alias("path"))
     )
@@ -102,6 +112,17 @@ def _one_file_per_layout(spark: SparkSession, path: str) -> Sequence[str]:
 
 
 def require_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Fail unless every file under `path` stores the declared columns with their declared types."""
-    for example in _one_file_per_layout(spark, path):
+    """Fail unless every file under `path` stores the declared columns with their declared types.
+
+    Schema inference looks at a single file and schema merging takes the union of all, so both miss a
+    column that only some files lack. Hence every footer is read, and Spark judges the doubtful ones.
+    """
+    for example in _doubtful_files(spark, path, declared):
         require_columns(example, spark.read.parquet(example).schema, declared)
+
+
+def read_checked(spark: SparkSession, declared: StructType, path: str) -> DataFrame:
+    """`read_declared`, but failing if the input is absent, emptied or no longer stored as declared."""
+    require_inputs(spark, [path])
+    require_schema(spark, path, declared)
+    return read_declared(spark, declared, path)

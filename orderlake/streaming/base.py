@@ -81,7 +81,7 @@ class BronzeStream(ABC):
 
     def start(self, bronze: Bronze, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Read the files not seen before: once, or at an interval such as '1 minute' until stopped."""
-        bronze = bronze.checked(self.sources)
+        bronze.check(self.sources)
         streams = (self._file_stream(bronze, spec, max_files) for spec in self.sources)
         arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
         writer = self.transform(arrivals).writeStream.foreachBatch(lambda rows, number: self.store(Batch(number, rows)))

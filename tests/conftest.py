@@ -45,7 +45,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -71,7 +71,9 @@ def test_a_job_reports_on_the_audit_of_a_lake(spark, lake_dir, tmp_path):
     assert report == sorted((spec.name, 1) for spec in SOURCE_TABLES)
 
 
-def test_sql_runs_over_the_named_tables_of_a_lake(spark, messy, lake_dir, tmp_path):
+def test_sql_runs_over_the_named_tables_of_a_lake(spark, messy, lake_dir, tmp_path, capsys):
+    assert main(["sql", "SELECT email FROM dim_customer_for_reporting", *on(lake_dir)]) == 1
+    assert "orderlake: [UNRESOLVED_COLUMN" in capsys.readouterr().err
     assert main(["sql", SEGMENT_REPORT, *on(lake_dir), "--output", str(tmp_path / "out")]) == 0
     spark.catalog.setCurrentDatabase("default")
     expected = specification(all_jobs()["revenue_by_segment"])

@@ -10,6 +10,7 @@ from datetime import datetime
 
 import pytest
 
+from orderlake.errors import SchemaDriftError
 from orderlake.quality.keys import approx_hot_keys
 from orderlake.reports.dashboard import customer_measures, order_status_breakdown, sales_by_month, sales_measures
 from orderlake.reports.estimates import approx_active_customers, approx_order_value_quantiles
@@ -17,7 +18,7 @@ from orderlake.reports.segments import revenue_by_segment
 from orderlake.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from orderlake.warehouse.facts import sales_facts
 from tests.comparison import physical_plan
-from tests.shop import Shop, customer, item, money, order, payment, rows_of
+from tests.shop import Shop, arrow_table, customer, item, money, order, payment, rows_of
 
 
 def test_segments_come_by_revenue_with_nulls_last(spark, shop):
@@ -54,6 +55,12 @@ def test_the_order_count_measure_ignores_a_split_by_status(spark, shop):
         sales_measures(sales_facts(shop.silver()), ["order_status"])
 
 
+def test_a_report_fails_on_a_renamed_column_instead_of_showing_no_revenue(spark, shop):
+    shop.add_file(PAYMENTS, arrow_table(PAYMENTS.schema, [payment(1, 1)]).rename_columns({"amount": "total"}))
+    with pytest.raises(SchemaDriftError, match="column amount is missing"):
+        revenue_by_segment(spark, shop.dir)
+
+
 def test_the_segment_report_reads_few_columns_and_shuffles_each_order_once(spark, messy, as_if_large):
     plan = physical_plan(revenue_by_segment(spark, messy.dir))
     scanned = " ".join(re.findall("ReadSchema: (.*)", plan))

@@ -15,7 +15,7 @@ from orderlake.schemas import ORDERS
 from orderlake.session import CHECKPOINT_DIR, collect_at_most, defaulting_to, materialize, scratch_root
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.landing import land_once
-from orderlake.sources.parquet import InputState, input_state
+from orderlake.sources.parquet import MAX_FILES_WITHOUT_A_JOB, InputState, input_state
 from orderlake.sources.partitioned import Layout
 from tests.shop import arrow_table, frame, order, rows_of
 
@@ -63,6 +63,15 @@ def test_a_managed_table_is_never_dropped_to_free_its_name(spark, lake):
     assert spark.table(lake.database.qualified("numbers")).count() == 4
 
 
+def test_a_failed_update_leaves_the_old_rows(spark, lake):
+    table = lake.keyed_table("operations", "numbers", "id")
+    table.replace(spark.range(2))
+    for change in (table.upsert, table.replace):
+        with pytest.raises(Exception, match="disk full"):
+            change(failing(spark.range(10)))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_the_slower_of_two_writers_fails_instead_of_losing_the_other_change(spark, lake):
     table = lake.keyed_table("operations", "numbers", "id")
     table.replace(spark.range(1))
@@ -135,16 +144,29 @@ DRIFTS = {
 }
 
 
-@pytest.mark.parametrize("good_files", [1, 8])
+@pytest.mark.parametrize("good_files", [1, MAX_FILES_WITHOUT_A_JOB])
 @pytest.mark.parametrize("problem", DRIFTS)
 def test_one_drifted_file_is_found_among_good_ones(shop, good_files, problem):
     rows = arrow_table(ORDERS.schema, [order(1, status=None)])
     for _ in range(good_files):
         shop.add_file(ORDERS, rows.select(ORDERS.columns[::-1]).append_column("extra", pa.array([1])))
-    shop.bronze.checked([ORDERS])
+    assert shop.bronze.read(ORDERS).count() == good_files
     shop.add_file(ORDERS, DRIFTS[problem](rows))
-    with pytest.raises(SchemaDriftError, match=f"part-00{good_files + 1}.parquet: column {problem}"):
-        shop.bronze.checked([ORDERS])
+    with pytest.raises(SchemaDriftError, match=f"part-{good_files + 1:03d}.parquet: column {problem}"):
+        shop.bronze.read(ORDERS)
+
+
+def test_each_read_of_bronze_sees_the_files_that_have_landed_since(shop):
+    bronze = shop.bronze
+    assert bronze.read(ORDERS).isEmpty()
+    shop.add(ORDERS, order(1))
+    assert rows_of(bronze.read(ORDERS)) == [order(1)]
+
+
+def test_another_encoding_or_letter_case_is_no_drift(shop):
+    rows = arrow_table(ORDERS.schema, [order(1)])
+    shop.add_file(ORDERS, rows.set_column(3, "STATUS", rows["status"].dictionary_encode()))
+    assert rows_of(shop.bronze.read(ORDERS)) == [order(1)]
 
 
 @pytest.mark.parametrize("path", ["", "/", "../elsewhere", "bronze/../../elsewhere"])
