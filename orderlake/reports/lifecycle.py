@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import seconds_between
+from orderlake.functions.measures import is_open, or_zero
 from orderlake.functions.text import normalized
 from orderlake.jobs import job
 from orderlake.operators.ordered import previous, version_timeline
 from orderlake.schemas import ORDERS
+from orderlake.settings import CALENDAR_YEARS
 from orderlake.sources.bronze import Bronze
+from orderlake.warehouse.calendar import calendar_days
 
 
 def status_changes(versions: DataFrame) -> DataFrame:
@@ -36,3 +39,25 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     # The mean of a decimal would be rounded, so the exact sum is divided instead.
     hours = F.sum("seconds").cast("double") / F.count("*") / 3600
     return changes.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"), hours.alias("avg_hours"))
+
+
+@job
+def daily_open_orders(spark: SparkSession, data_dir: str, *, years: range = CALENDAR_YEARS) -> DataFrame:
+    """Count the orders that were opened and closed on each calendar day, and those still open at its end.
+
+    Each version counts for what it changes, so an order that stays open for long is not expanded into days.
+    """
+    state, step = F.col("is_open"), F.col("is_open") - or_zero("was_open")
+    versions = (
+        version_timeline(Bronze.in_folder(spark, data_dir).read(ORDERS), "order_id", ["status"])
+        .with_columns({"is_open": or_zero(is_open("status").cast("int"))})
+        .with_running(was_open=previous(state))
+    )
+    moves = versions.rows.groupBy(F.col("updated_at").cast("date").alias("full_date")).agg(
+        F.count_if(step > 0).alias("opened"), F.count_if(step < 0).alias("closed")
+    )
+    days = calendar_days(spark, years).join(moves, "full_date", "full").fillna(0, ["opened", "closed"])
+    # This window runs over one row per day, however many orders there are.
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("full_date"))
+    counted = days.select("full_date", "opened", "closed", still_open.alias("open_orders"))
+    return counted.where(F.year("full_date").isin(*years))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,8 @@ SESSION_DEFAULTS = {
 
 Result = TypeVar("Result")
 
+_changing_options = threading.RLock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -49,14 +52,15 @@ def _is_local(spark: SparkSession) -> bool:
 @contextmanager
 def defaulting_to(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """For the block, set those of the options that the session does not set itself."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
+    with _changing_options:
+        unset = [name for name in options if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, options[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -26,6 +26,11 @@ class Layout:
     bucket_column: str
 
 
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket that Spark puts a row in."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
 class PartitionedTable(VersionedTable):
     """A catalog table whose partitions each point at the folder that last wrote them."""
 
@@ -75,15 +80,11 @@ class PartitionedTable(VersionedTable):
         The rebalance gives each (partition, bucket) pair to one writer, and lets adaptive execution
         split the pairs that are too large for one.
         """
-        partition, bucket_column = self.layout.partition_column, self.layout.bucket_column
-        placed = rows.withColumns(
-            {partition: self.layout.partition_value, "_bucket": F.pmod(F.hash(bucket_column), F.lit(buckets))}
-        )
+        partition, column = self.layout.partition_column, self.layout.bucket_column
+        placed = rows.withColumns({partition: self.layout.partition_value, "_bucket": bucket_of(column, buckets)})
         writer = placed.hint("rebalance", partition, "_bucket").drop("_bucket").write
         with self.database.draft_table() as draft:
-            writer.partitionBy(partition).bucketBy(buckets, bucket_column).saveAsTable(
-                draft, format="parquet", path=folder
-            )
+            writer.partitionBy(partition).bucketBy(buckets, column).saveAsTable(draft, format="parquet", path=folder)
             written = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {draft}").collect()]
         return {subfolder.partition("=")[2]: files.join(folder, subfolder) for subfolder in written}
 

@@ -48,7 +48,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import inspect
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
+from pyspark.sql import DataFrame
 
-from orderlake.jobs import all_jobs, specification
+from orderlake.jobs import all_jobs, area_of, specification
 from tests.comparison import assert_matches_sql, physical_plan
 from tests.shop import Shop
 
@@ -21,29 +25,42 @@ def empty(spark, tmp_path_factory):
     return Shop(spark, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark) -> Callable[[str, str], DataFrame]:
+    """A job's result on a folder. The jobs of one area run side by side, as they may in one application."""
+
+    def run(name: str, data_dir: str) -> DataFrame:
+        rows = JOBS[name](spark, data_dir)
+        rows.toArrow()
+        return rows
+
+    @cache
+    def run_area(area: str, data_dir: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in JOBS if area_of(JOBS[name]) == area}
+
+    return lambda name, data_dir: run_area(area_of(JOBS[name]), data_dir)[name].result()
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    data_dir = sample_dir("0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), specification(JOBS[name]), data_dir)
+def test_job_matches_its_sql_on_the_sample_tables(result_of, sample_dir, name):
+    data_dir = sample_dir("0.01")
+    assert assert_matches_sql(result_of(name, data_dir), specification(JOBS[name]), data_dir) > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_messy_tables_when_planned_as_if_large(spark, messy, as_if_large, name):
-    rows = JOBS[name](spark, messy.dir)
+def test_job_copes_with_messy_tables_when_planned_as_if_large(result_of, messy, as_if_large, name):
+    rows = result_of(name, messy.dir)
     assert not SLOW_OPERATORS.search(physical_plan(rows))
     if name in SPECIFIED:
         assert assert_matches_sql(rows, specification(JOBS[name]), messy.dir) > 0
-    else:
-        rows.collect()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty, name):
-    rows = JOBS[name](spark, empty.dir)
+def test_job_copes_with_empty_tables(result_of, empty, name):
+    rows = result_of(name, empty.dir)
     if name in SPECIFIED:
         assert_matches_sql(rows, specification(JOBS[name]), empty.dir)
-    else:
-        rows.collect()
 
 
 def test_every_job_is_described_and_runs_with_a_session_and_a_folder_alone():

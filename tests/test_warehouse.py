@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
+from orderlake import settings
 from orderlake.errors import MissingInputError, RepeatedKeyError
 from orderlake.quality.inputs import input_report
 from orderlake.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
@@ -15,6 +18,7 @@ from orderlake.silver.publish import publish_silver
 from orderlake.silver.tables import Silver
 from orderlake.warehouse.calendar import calendar_days, calendar_table, extend_dim_date
 from orderlake.warehouse.dimensions import customer_periods, customer_table, reload_customers, store_customers
+from orderlake.warehouse.distribution import fact_distribution_skew
 from orderlake.warehouse.facts import fact_table, sales_facts, store_sales_facts
 from orderlake.warehouse.refresh import (
     build_note,
@@ -85,6 +89,16 @@ def test_the_star_is_named_bucketed_and_the_same_when_built_again(spark, messy,
     assert rows_of(per_customer) == rows_of(first.groupBy("customer_id").count())
 
 
+def test_the_predicted_skew_is_that_of_the_stored_buckets(spark, messy, lake, configure):
+    configure({settings.FACT_BUCKETS: "32"})
+    stored = store_sales_facts(messy.silver(), lake).select("_metadata.file_name").collect()
+    sizes = Counter(re.search(r"_(\d+)\.c", row.file_name)[1] for row in stored)
+    fullest = max(sizes.values())
+    by_customer, _, by_order = rows_of(fact_distribution_skew(spark, messy.dir, buckets=32))
+    assert by_customer == ("customer_id", len(stored), 32 - len(sizes), fullest, fullest * 32 / len(stored))
+    assert by_order[-1] < by_customer[-1] / 3
+
+
 def test_the_default_calendar_has_two_years_with_english_names(spark):
     days = rows_of(calendar_days(spark))
     assert len(days) == 730
