@@ -23,12 +23,15 @@ from orderlake.jobs import Job, all_jobs, area_of
 from orderlake.plans.backfill import backfill_days
 from orderlake.plans.daily import run_warehouse
 from orderlake.plans.serving import register_warehouse
+from orderlake.quality.inputs import input_report
+from orderlake.schemas import SOURCE_TABLES
 from orderlake.session import build_session
 from orderlake.settings import DEFAULT_LOOKBACK
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.jdbc import JdbcSource
 from orderlake.sources.lake import Lake
+from orderlake.warehouse.refresh import stored_drift
 
 _DURATION_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
 
@@ -123,6 +126,16 @@ def _backfill(args: argparse.Namespace) -> None:
     print(f"refreshed {len(days)} days")
 
 
+def _check_inputs(args: argparse.Namespace) -> None:
+    bronze = Bronze.landed_in(_lake(args))
+    _deliver(input_report(bronze), args.output)
+    bronze.check(SOURCE_TABLES)
+
+
+def _show_drift(args: argparse.Namespace) -> None:
+    _deliver(stored_drift(_lake(args)), args.output)
+
+
 def _run_sql(args: argparse.Namespace) -> None:
     lake = _lake(args)
     register_warehouse(lake)
@@ -178,6 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", type=date.fromisoformat, required=True, help="last midnight to refresh at")
     backfill.set_defaults(action=_backfill)
 
+    inputs = commands.add_parser("inputs", parents=[on_lake, result], help="check that Silver can be built")
+    inputs.set_defaults(action=_check_inputs)
+
+    drift = commands.add_parser("drift", parents=[on_lake, result], help="compare the stored fact with a rebuild")
+    drift.set_defaults(action=_show_drift)
+
     superseded = commands.add_parser("superseded", parents=[on_lake], help="list folders that only old versions use")
     superseded.add_argument("--keep", type=int, default=2, help="versions of each table that count as in use")
     superseded.set_defaults(action=_list_superseded)

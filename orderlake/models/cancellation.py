@@ -20,7 +20,7 @@ from orderlake.models.scoring import (
     time_of_day,
 )
 from orderlake.operators.skew import hot_keys, salted_join
-from orderlake.session import materialize
+from orderlake.session import materialize, materialize_measuring
 from orderlake.silver.tables import Silver
 
 # A customer's record counts as if it also held this many orders at the shop's usual rate.
@@ -37,8 +37,8 @@ def cancellation_risk(silver: Silver, cutoff: datetime) -> DataFrame:
     """
     is_past = F.col("order_date") < time_literal(cutoff)
     outcome = F.when(is_past, F.col("cancelled").cast("int"))
-    orders = materialize(orders_with_baskets(silver).withColumn("cancelled", is_cancelled("status")), "orders")
-    usual_rate = orders.agg(F.avg(outcome)).first()[0] or 0.0
+    labelled = orders_with_baskets(silver).withColumn("cancelled", is_cancelled("status")).drop("status")
+    orders, usual_rate = materialize_measuring(labelled, "orders", or_zero(F.avg(outcome)))
     records = orders.groupBy("customer_id").agg(F.count(outcome).alias("past"), F.sum(outcome).alias("past_cancelled"))
     profiles = silver.customers("country", "segment").withColumns(
         {"country": normalized("country"), "segment": normalized("segment")}

@@ -32,9 +32,8 @@ def recent_change_counts(
     lookback: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Count the records of each incrementally loaded table that changed within the lookback or later."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    recent = F.col("updated_at") >= time_literal(run_time - lookback)
-    changed = {spec.name: bronze.read(spec).where(recent).select(spec.key).distinct() for spec in VERSIONED_TABLES}
+    bronze, since = Bronze.in_folder(spark, data_dir), run_time - lookback
+    changed = {spec.name: bronze.changed_since(spec, since).select(spec.key).distinct() for spec in VERSIONED_TABLES}
     return row_counts(changed, "changed")
 
 

@@ -13,7 +13,7 @@ from orderlake.operators.keys import KeyFilter
 from orderlake.operators.ordered import number_rows
 from orderlake.operators.updates import with_defaults
 from orderlake.schemas import ITEM_SUM, MONEY, PAYMENTS
-from orderlake.session import materialize, staged
+from orderlake.session import materialize
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
@@ -56,9 +56,8 @@ def bill_orders(silver: Silver, lake: Lake, run_time: datetime) -> DataFrame:
     """
     log = read_declared(lake.spark, PAYMENTS.schema, lake.path(PAYMENT_LOG))
     live = silver.orders("status").where(is_live("status")).select("order_id")
-    with staged(live.join(log.select("order_id").distinct(), "order_id", "left_anti")) as unpaid:
-        items = silver.narrowed_to(KeyFilter.of(unpaid)).order_items()
-        totals = materialize(with_item_totals(unpaid, items), "unbilled")
+    unpaid = KeyFilter.storing(live.join(log.select("order_id").distinct(), "order_id", "left_anti"))
+    totals = materialize(with_item_totals(unpaid.keys, silver.narrowed_to(unpaid).order_items()), "unbilled")
 
     amount = F.col("item_total").try_cast(MONEY)
     lake.snapshot_table("operations", "unbillable_orders").replace(totals.where(amount.isNull()))

@@ -55,7 +55,8 @@ def _stage_days(bronze: Bronze, stage: SnapshotTable, midnights: Sequence[dateti
     remaining = [midnight for midnight in midnights if midnight.date().isoformat() > finished]
     if not remaining:
         return
-    touched = changed_orders(Silver.derived_from(bronze), remaining[0] - DAY)
+    since = remaining[0] - DAY
+    touched = changed_orders(Silver.of({spec: bronze.changed_since(spec, since) for spec in (ORDERS, PAYMENTS)}), since)
     with (
         staged(touched.narrow(bronze.read(ORDERS))) as orders,
         staged(touched.narrow(bronze.read(PAYMENTS))) as payments,

@@ -19,7 +19,7 @@ from orderlake.silver.publish import publish_silver
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.lake import Lake
-from orderlake.sources.landing import batch_name
+from orderlake.sources.landing import time_name
 from orderlake.sources.snapshots import SnapshotTable
 from orderlake.warehouse.dimensions import customer_table
 from orderlake.warehouse.facts import fact_table, require_one_row_per_order
@@ -42,7 +42,7 @@ def run_warehouse(
     to the last refresh, less the loader's `overlap`, so that no landed change is skipped. The report is
     stored last and marks the run as done; a run that stopped before that can simply be started again.
     """
-    report = SnapshotTable(lake.spark, lake.path(f"reports/revenue_by_segment/{batch_name(run_time)}"))
+    report = SnapshotTable(lake.spark, lake.path(f"reports/revenue_by_segment/{time_name(run_time)}"))
     if not report.exists():
         control = ControlStore(lake)
         if not control.exists():

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Counts taken during a write come back through this queue, so a large job must not overflow it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # A flow is many short queries, so keep their compiled code and don't trace each DataFrame call.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -13,6 +13,7 @@ from orderlake.functions.dates import time_literal
 from orderlake.schemas import SOURCE_CONFIG, SOURCE_TABLES, VERSIONED_TABLES, TableSpec
 from orderlake.session import collect_at_most
 from orderlake.sources.lake import CONTROL, Lake
+from orderlake.sources.landing import folders_since
 from orderlake.sources.parquet import read_declared, require_inputs, require_schema, table_path
 from orderlake.sources.snapshots import data_folder
 
@@ -29,11 +30,15 @@ def stamped_until(versions: DataFrame, moment: datetime) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bronze:
-    """Where each Bronze table lies, by table name, and optionally the moment at which to view them."""
+    """Where each Bronze table lies, by table name, and optionally the moment at which to view them.
+
+    `loaded_by_time` names the tables whose watermark column is `updated_at`.
+    """
 
     spark: SparkSession
     paths: Mapping[str, str]
     moment: datetime | None = None
+    loaded_by_time: Collection[str] = ()
     _checked: set[TableSpec] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
@@ -47,21 +52,33 @@ class Bronze:
     def landed_in(cls, lake: Lake) -> Bronze:
         """The tables as they have landed so far, in the folders that the lake's source config gives them."""
         folders = {spec.name: standard_folder(spec) for spec in SOURCE_TABLES}
-        config = lake.snapshot_table(CONTROL, SOURCE_CONFIG.name)
+        config, sources = lake.snapshot_table(CONTROL, SOURCE_CONFIG.name), []
         if config.exists():
-            targets = config.read().where(F.col("object_name").isin(*folders)).select("object_name", "target_path")
-            folders.update(collect_at_most(targets, len(folders), "config rows for the shop's tables"))
-        return cls(lake.spark, {name: data_folder(lake.spark, lake.path(folder)) for name, folder in folders.items()})
+            shop_rows = config.read().where(F.col("object_name").isin(*folders))
+            sources = collect_at_most(shop_rows, len(folders), "config rows for the shop's tables")
+        folders.update((source.object_name, source.target_path) for source in sources)
+        paths = {name: data_folder(lake.spark, lake.path(folder)) for name, folder in folders.items()}
+        by_time = [source.object_name for source in sources if source.watermark_column == "updated_at"]
+        return cls(lake.spark, paths, loaded_by_time=by_time)
 
     def as_of(self, moment: datetime) -> Bronze:
         """The same tables without the versions stamped after `moment`. Snapshots stay whole."""
         return replace(self, moment=moment)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows. Its files are checked first, unless they have been through this object."""
+        """A table's rows. Its files are checked the first time that this object reads it."""
+        return self._read(spec, [self.paths[spec.name]])
+
+    def changed_since(self, spec: TableSpec, since: datetime) -> DataFrame:
+        """The rows stamped at or after `since`. Batches that a load by `updated_at` ended earlier are not read."""
+        path = self.paths[spec.name]
+        folders = folders_since(self.spark, path, since) if spec.name in self.loaded_by_time else [path]
+        return self._read(spec, folders).where(F.col("updated_at") >= time_literal(since))
+
+    def _read(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
         if spec not in self._checked:
             self.check([spec])
-        rows = read_declared(self.spark, spec.schema, self.paths[spec.name])
+        rows = read_declared(self.spark, spec.schema, *folders)
         return stamped_until(rows, self.moment) if self.moment and spec in VERSIONED_TABLES else rows
 
     def check(self, specs: Sequence[TableSpec]) -> None:

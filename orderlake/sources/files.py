@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,7 +47,7 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
         while entries.hasNext():
             entry = entries.next()
             location = entry.getPath()
-            if location.getName().startswith(("_", ".")):
+            if location.getName().startswith(_HIDDEN):
                 continue
             if entry.isDirectory():
                 pending.append(location)
@@ -53,6 +55,13 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
                 yield location.toString()
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder` that Spark does not take for hidden."""
+    system, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return [name for name in names if not name.startswith(_HIDDEN)]
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside `folder`."""
     system, location = _locate(spark, folder)

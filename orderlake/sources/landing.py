@@ -3,15 +3,36 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources import files
 from orderlake.sources.parquet import read_declared
 
+_BATCH, _AFTER = "batch=", "after_"
 
-def batch_name(moment: datetime) -> str:
-    return moment.strftime("%Y%m%dT%H%M%S%f")
+
+def time_name(moment: datetime) -> str:
+    """A time as part of a folder name. Such names sort in time order."""
+    return f"{moment.year:04d}{moment:%m%dT%H%M%S%f}"
+
+
+def batch_after(mark: datetime) -> str:
+    """The name of the batch that holds the changes from one watermark up to the next."""
+    return _AFTER + time_name(mark)
+
+
+def folders_since(spark: SparkSession, folder: str, moment: datetime) -> list[str]:
+    """The parts of a folder that can hold changes from `moment` on: all, unless it holds only watermark batches.
+
+    Spark skips no Parquet data by a zone-less timestamp, so a filter alone would read the whole history.
+    """
+    names = sorted(files.visible_names(spark, folder)) if files.exists(spark, folder) else []
+    if not names or not all(name.startswith(_BATCH + _AFTER) for name in names):
+        return [folder]
+    ended_since = [name for name, following in pairwise(names) if following >= _BATCH + batch_after(moment)]
+    return [files.join(folder, name) for name in (*ended_since, names[-1])]
 
 
 def land_once(rows: DataFrame, folder: str, batch: str) -> DataFrame:
@@ -21,7 +42,7 @@ def land_once(rows: DataFrame, folder: str, batch: str) -> DataFrame:
     So a retry neither doubles nor loses a row, and nothing has to be deleted or renamed.
     """
     spark = rows.sparkSession
-    target = files.join(folder, f"batch={batch}")
+    target = files.join(folder, _BATCH + batch)
     missing = rows
     if files.exists(spark, target):
         landed = read_declared(spark, rows.schema, target)

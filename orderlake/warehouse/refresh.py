@@ -126,6 +126,11 @@ def drift_after_refresh(stored: DataFrame, silver: Silver, since: datetime) -> D
     return differing.select("order_id", F.explode(F.array(*differences)).alias("difference"), "staged").dropna()
 
 
+def stored_drift(lake: Lake) -> DataFrame:
+    """Where a lake's facts, as they stand, differ from a rebuild. This tells when a rebuild is due."""
+    return drift_after_refresh(fact_table(lake).read(), Silver.stored_in(lake), since=datetime.max).drop("staged")
+
+
 @job
 def fact_delta(
     spark: SparkSession,

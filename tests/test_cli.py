@@ -80,6 +80,18 @@ def test_sql_runs_over_the_named_tables_of_a_lake(spark, messy, lake_dir, tmp_pa
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), expected, messy.dir)
 
 
+def test_the_input_check_passes_on_a_built_lake_and_fails_on_a_new_one(lake_dir, tmp_path, capsys):
+    assert main(["inputs", *on(lake_dir)]) == 0
+    assert capsys.readouterr().out.count("OK") == 5
+    assert main(["inputs", *on(str(tmp_path))]) == 1
+    assert capsys.readouterr().out.count("MISSING") == 5
+
+
+def test_a_newly_built_fact_has_not_drifted(spark, lake_dir, tmp_path):
+    assert main(["drift", *on(lake_dir), "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_a_backfill_skips_the_days_that_the_lake_has(lake_dir, capsys):
     assert main(["backfill", *on(lake_dir), "--first", "2026-06-30", "--last", "2026-07-03"]) == 0
     assert capsys.readouterr().out == "refreshed 1 days\n"

@@ -61,6 +61,17 @@ def test_adjacent_windows_split_the_source_to_the_microsecond(shop, lake, contro
     assert rows_of(control.audit.read(), "audit_id", "watermark_from") == [(1, BEGINNING), (2, first), (3, NOW)]
 
 
+def test_recent_changes_are_read_from_recent_batches_only(shop, lake, run_at):
+    marks = [NOW - days * DAY for days in (2, 1, 0)]
+    shop.add(ORDERS, *(order(n, at=mark) for n, mark in enumerate(marks)))
+    for mark in marks:
+        run_at(mark).load(ORDER_LOAD)
+    for since, expected in ((marks[1], [(1,), (2,)]), (marks[1] + TICK, [(2,)])):
+        recent = Bronze.landed_in(lake).changed_since(ORDERS, since)
+        assert rows_of(recent, "order_id") == expected
+        assert len({file.rpartition("/")[0] for file in recent.inputFiles()}) == len(expected)
+
+
 def test_a_run_at_an_earlier_time_does_not_rewind_the_mark(control, run_at):
     run_at(NOW).load(ORDER_LOAD)
     run_at(NOW - DAY).load(ORDER_LOAD)
