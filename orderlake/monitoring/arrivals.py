@@ -12,7 +12,7 @@ from orderlake.functions.dates import seconds_between, time_literal
 from orderlake.ingestion.control import mark_of
 from orderlake.jobs import job
 from orderlake.monitoring.audit import extraction_windows
-from orderlake.operators.keys import broadcast_if_few
+from orderlake.operators.keys import stored_lookup
 from orderlake.operators.ordered import OrderedGroups, sum_before
 from orderlake.operators.reshape import row_counts, stack_labelled
 from orderlake.schemas import LOAD_AUDIT, TIME, VERSIONED_TABLES, WATERMARKS, TableSpec
@@ -65,25 +65,24 @@ def extraction_backlog(
 
 
 def _count_up_to_bounds(stamps: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Count stamps under the first bound of their day that is not before them, or else the next midnight.
+    """Count stamps under the first bound of their hour that is not before them, or else under the hour's end.
 
-    That moves no stamp across a bound, and leaves about as many rows as there are bounds and days.
+    That moves no stamp across a bound, and leaves about as many rows as there are bounds and hours.
     """
-    day = F.col("time").cast("date")
-    within_day = Window.partitionBy("object_name", day).orderBy("time")
-    spans = bounds.select(
-        F.struct("object_name", day.alias("day"), F.lag("time").over(within_day).alias("after"), "time").alias("span")
-    )
     span, time = F.col("span"), F.col("time")
+    hour_end = time.cast("date").cast(TIME) + F.make_dt_interval(hours=F.hour(time) + 1)
+    after = F.lag(time).over(Window.partitionBy("object_name", hour_end).orderBy(time))
+    spans = bounds.select("object_name", time).distinct().select(
+        F.struct("object_name", hour_end.alias("hour_end"), after.alias("after"), time).alias("span")
+    )
     in_span = [
         F.col("object_name") == span["object_name"],
-        day == span["day"],
+        hour_end == span["hour_end"],
         span["after"].isNull() | (time > span["after"]),
         time <= span["time"],
     ]
-    placed = stamps.join(broadcast_if_few(spans, bounds.count()), in_span, "left")
-    counted_at = F.coalesce(span["time"], F.date_add(day, 1).cast(TIME))
-    return placed.groupBy("object_name", counted_at.alias("time")).count()
+    placed = stamps.join(stored_lookup(spans, "window_spans"), in_span, "left")
+    return placed.groupBy("object_name", F.coalesce(span["time"], hour_end).alias("time")).count()
 
 
 def count_in_windows(windows: DataFrame, stamps: DataFrame) -> DataFrame:

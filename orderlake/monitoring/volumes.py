@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import seconds_between
 from orderlake.jobs import job
 from orderlake.monitoring.audit import succeeded
+from orderlake.operators.keys import stored_lookup
 from orderlake.schemas import LOAD_AUDIT
-from orderlake.session import materialize
 from orderlake.sources.lake import read_table
 
 # A longer window is a first load or a re-extraction of history, which has no usual size.
@@ -49,10 +49,10 @@ def _with_expected_rows(audit: DataFrame) -> DataFrame:
     nearby_days = Window.partitionBy("object_name").orderBy("day").rangeBetween(-_TREND_DAYS, _TREND_DAYS)
     daily = loads.groupBy("object_name", "day").agg(_median(F.col("rate")).alias("rate"))
     trend = daily.select("object_name", "day", _median(F.col("rate")).over(nearby_days).alias("trend"))
-    levelled = loads.join(trend, ["object_name", "day"])
+    levelled = loads.join(stored_lookup(trend, "load_trend"), ["object_name", "day"])
     rhythm = levelled.groupBy("object_name", "slot").agg(_median(F.col("rate") - F.col("trend")).alias("rhythm"))
     expected = F.exp(F.col("trend") + F.col("rhythm")) * F.col("seconds") - 0.5
-    return levelled.join(rhythm, ["object_name", "slot"]).select(
+    return levelled.join(stored_lookup(rhythm, "load_rhythm"), ["object_name", "slot"]).select(
         "audit_id", "object_name", "start_time", "rows_written", F.greatest(expected, F.lit(0.0)).alias("expected_rows")
     )
 
@@ -65,14 +65,15 @@ def judge_volumes(audit: DataFrame, threshold: float = 4.0, min_ratio: float = 1
     """
     rows, expected, score = F.col("rows_written"), F.col("expected_rows"), F.col("score")
     deviation = _even_spread(rows) - _even_spread(expected)
-    loads = materialize(_with_expected_rows(audit), "load_volumes")
+    loads = _with_expected_rows(audit)
     scatter = loads.groupBy("object_name").agg((_MAD_TO_DEVIATION * _median(F.abs(deviation))).alias("scatter"))
     verdict = (
         F.when((score <= -threshold) & (rows * min_ratio <= expected), "TOO_FEW")
         .when((score >= threshold) & (rows >= expected * min_ratio), "TOO_MANY")
         .otherwise("USUAL")
     )
-    scored = loads.join(scatter, "object_name").withColumn("score", deviation / F.greatest("scatter", F.lit(1.0)))
+    compared = loads.join(stored_lookup(scatter, "load_scatter"), "object_name")
+    scored = compared.withColumn("score", deviation / F.greatest("scatter", F.lit(1.0)))
     return scored.select(*loads.columns, score, verdict.alias("verdict"))
 
 

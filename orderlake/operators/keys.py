@@ -21,6 +21,11 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= settings.broadcast_max_rows(rows.sparkSession) else rows
 
 
+def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the narrow side of a join once, and have it broadcast if it turns out to be small."""
+    return broadcast_if_few(*materialize_measuring(rows, label, F.count("*")))
+
+
 def require_unique(rows: DataFrame, key: str, what: str) -> None:
     """Fail, with an example, if several rows have the same `key`."""
     repeated = rows.groupBy(key).count().where("count > 1")

@@ -9,6 +9,8 @@ the cuts fall, and groups that are not hot cost one plain window.
 from __future__ import annotations
 
 import math
+import sys
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -25,6 +27,7 @@ from orderlake.operators.versions import latest_per_key
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
+_LOWEST = -sys.float_info.max
 
 
 @dataclass(frozen=True)
@@ -78,15 +81,31 @@ def sum_before(value: Column) -> Running:
 
 
 def _position(rows: DataFrame, column: str) -> Column:
-    """A number or time as a double that never contradicts its order."""
+    """A number or time as a double that never contradicts its order, with nulls first."""
     is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
-    return (epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("double")
+    return F.coalesce((epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("double"), F.lit(_LOWEST))
 
 
-def _cut_points(rows: DataFrame, column: str) -> list[float]:
-    slices = _SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
-    positions = rows.select(_position(rows, column).alias("position"))
-    return sorted(set(positions.approxQuantile("position", [n / slices for n in range(1, slices)], 0.5 / slices)))
+def _with_slices(rows: DataFrame, measured: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add slices that rise with the order and would split `measured` evenly; also returns their number.
+
+    Where one value of the first column fills several slices, its rows are sliced again by the next.
+    """
+    wanted = _SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
+    position = _position(rows, order[0])
+    shares = [n / wanted for n in range(1, wanted)]
+    cuts = Counter(measured.select(position.alias("position")).approxQuantile("position", shares, 0.5 / wanted))
+    crowded = [cut for cut, times in cuts.items() if times > 1]
+    parts, count = [F.col("_bucket")], len(cuts) + 1
+    if crowded and order[1:] and order[1] in measured.columns:
+        in_crowd = position.isin(crowded)
+        rows, finer = _with_slices(rows, measured.where(in_crowd), order[1:])
+        # A bucket starts at its cut, so the crowd comes before the bucket's other rows.
+        parts += [~in_crowd, F.when(in_crowd, F.struct(order[0], _SLICE))]
+        count += len(crowded) * finer
+    buckets = Bucketizer(splits=[-math.inf, *sorted(cuts or [0.0]), math.inf], inputCol="_at", outputCol="_bucket")
+    bucketed = buckets.transform(rows.withColumn("_at", position))
+    return bucketed.withColumn(_SLICE, F.struct(*parts) if parts[1:] else parts[0]).drop("_at", "_bucket"), count
 
 
 @dataclass(frozen=True)
@@ -108,10 +127,10 @@ class OrderedGroups:
         like: DataFrame | None = None,
         hot: Collection | None = None,
     ) -> OrderedGroups:
-        """Slice the hot groups along the first `order` column, a number or time that is never null.
+        """Slice the hot groups along the `order`, whose columns are numbers or times.
 
         The cuts, and the `hot` keys unless known, are measured on `like` if that is given: a table that
-        is cheaper to scan than `rows` and has the key and that column in about the same distribution.
+        is cheaper to scan than `rows` and has the key and the first order column in the same distribution.
         """
         measured = rows if like is None else like
         if hot is None:
@@ -120,11 +139,8 @@ class OrderedGroups:
         if not hot:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, F.lit(False), 0)
         is_cut = is_among(key, hot) if key else F.lit(True)
-        cuts = _cut_points(measured.where(is_cut), order[0]) or [0.0]
-        slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=_SLICE)
-        sliced = slicer.transform(rows.withColumn("_position", _position(rows, order[0])))
-        sliced = sliced.withColumn(_SLICE, F.when(is_cut, F.col(_SLICE).cast("int")).otherwise(0))
-        return cls(sliced.drop("_position"), keys, order, is_cut, len(hot) * (len(cuts) + 1))
+        sliced, slices = _with_slices(rows, measured.where(is_cut), order)
+        return cls(sliced.withColumn(_SLICE, F.when(is_cut, F.col(_SLICE))), keys, order, is_cut, len(hot) * slices)
 
     @property
     def rows(self) -> DataFrame:

@@ -62,7 +62,11 @@ def principal_access_review(spark: SparkSession, data_dir: str, *, policy: Acces
     """Show for every user and group what the access policy lets it see of the customer dimension."""
     members, principals = _entitlements(spark, data_dir)
     role = F.col("role_name")
-    grants = held_roles(members, principals).groupBy(F.col("member_principal_id").alias("principal_id")).agg(
+    deciding = principals.where(F.col("principal_name").isin(policy.owner_role, policy.no_email_role))
+    deciding_ids = [row.principal_id for row in collect_at_most(deciding, _MAX_ROLES, "roles of the policy")]
+    # As a filter on constants this reaches the links, so users are not paired with all their other roles.
+    held = held_roles(members, principals).where(F.col("role_principal_id").isin(deciding_ids))
+    grants = held.groupBy(F.col("member_principal_id").alias("principal_id")).agg(
         F.bool_or(role == policy.owner_role).alias("is_owner"),
         F.bool_or(role == policy.no_email_role).alias("no_email"),
     )

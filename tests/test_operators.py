@@ -93,6 +93,14 @@ def test_a_whole_table_is_numbered_without_gaps_by_several_tasks(spark, as_if_la
     assert largest_task_share(numbered) < 0.7
 
 
+def test_rows_that_tie_on_the_first_order_column_are_still_spread_over_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    rows = spark.range(3000).selectExpr("'same' AS key", "if(id BETWEEN 500 AND 2500, 500, id) AS time", "id")
+    counted = OrderedGroups.of(rows, "key", ["time", "id"]).with_running(before=sum_before(F.lit(1))).rows
+    assert rows_of(counted, "id", "before") == [(n, n) for n in range(3000)]
+    assert largest_task_share(counted) < 1 / 3
+
+
 def test_ties_share_a_rank_in_hot_and_null_groups(spark, as_if_large):
     chance = random.Random(1)
     rows = [(n, chance.choice([None, "a", "a", "b"]), chance.randint(-4, 9)) for n in range(80)]

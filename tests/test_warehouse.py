@@ -99,6 +99,13 @@ def test_the_predicted_skew_is_that_of_the_stored_buckets(spark, messy, lake, co
     assert by_order[-1] < by_customer[-1] / 3
 
 
+def test_the_month_of_a_very_frequent_customer_is_written_by_several_tasks(shop, lake, as_if_large, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    shop.add(ORDERS, *(order(n) for n in range(6000)))
+    facts = store_sales_facts(shop.silver(), lake)
+    assert facts.count() == 6000 and len(facts.inputFiles()) == 3
+
+
 def test_the_default_calendar_has_two_years_with_english_names(spark):
     days = rows_of(calendar_days(spark))
     assert len(days) == 730
