@@ -22,7 +22,7 @@ from orderlake.ingestion.control import ControlStore
 from orderlake.jobs import Job, all_jobs, area_of
 from orderlake.plans.backfill import backfill_days
 from orderlake.plans.daily import run_warehouse
-from orderlake.plans.serving import register_warehouse
+from orderlake.plans.serving import register_stream_results, register_warehouse
 from orderlake.quality.inputs import input_report
 from orderlake.schemas import SOURCE_TABLES
 from orderlake.session import build_session
@@ -31,6 +31,7 @@ from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.jdbc import JdbcSource
 from orderlake.sources.lake import Lake
+from orderlake.streaming.standard import standard_streams
 from orderlake.warehouse.refresh import stored_drift
 
 _DURATION_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
@@ -126,6 +127,14 @@ def _backfill(args: argparse.Namespace) -> None:
     print(f"refreshed {len(days)} days")
 
 
+def _run_stream(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    streams = standard_streams(lake, wall_clock())
+    if args.name not in streams:
+        raise OrderlakeError(f"there is no stream {args.name}; choose from {', '.join(streams)}")
+    streams[args.name].start(Bronze.landed_in(lake), args.every, args.max_files).awaitTermination()
+
+
 def _check_inputs(args: argparse.Namespace) -> None:
     bronze = Bronze.landed_in(_lake(args))
     _deliver(input_report(bronze), args.output)
@@ -139,6 +148,7 @@ def _show_drift(args: argparse.Namespace) -> None:
 def _run_sql(args: argparse.Namespace) -> None:
     lake = _lake(args)
     register_warehouse(lake)
+    register_stream_results(lake, wall_clock())
     lake.spark.sql(f"USE {identifier(lake.database.name)}")
     try:
         rows = lake.spark.sql(args.statement)
@@ -182,6 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as n=10 or lookback=36h")
     job.set_defaults(action=_run_job)
 
+    stream = commands.add_parser("stream", parents=[on_lake], help="follow the lake's Bronze tables")
+    stream.add_argument("name")
+    stream.add_argument("--every", type=duration, help="time between batches; by default, catch up and end")
+    stream.add_argument("--max-files", type=int, help="most files of each table in one batch")
+    stream.set_defaults(action=_run_stream)
+
     sql = commands.add_parser("sql", parents=[on_lake, result], help="run Spark SQL over the lake's named tables")
     sql.add_argument("statement")
     sql.set_defaults(action=_run_sql)

@@ -11,7 +11,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.functions.dates import time_literal
 from orderlake.operators.merge import merge_upsert
+from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import ORDERS, PAYMENTS
 from orderlake.session import staged
 from orderlake.silver.tables import Silver
@@ -49,6 +54,16 @@ def backfill_stage(lake: Lake, first: date, last: date) -> SnapshotTable:
     return SnapshotTable(lake.spark, lake.path(f"backfills/{first:%Y%m%d}_{last:%Y%m%d}"))
 
 
+def _versions_at_midnights(versions: DataFrame, since: datetime) -> DataFrame:
+    """The rows that are their order's latest at some midnight after `since`.
+
+    That leaves an order one row per day at most, so they can be placed by order once for all the days.
+    """
+    just_before = F.col("updated_at") - F.lit(timedelta(microseconds=1))
+    by_day = versions.withColumn("_day", F.greatest(just_before, time_literal(since)).cast("date"))
+    return latest_per_key(by_day, ["order_id", "_day"]).drop("_day").repartition("order_id")
+
+
 def _stage_days(bronze: Bronze, stage: SnapshotTable, midnights: Sequence[datetime]) -> None:
     """Merge the days that the stage lacks into it. Bronze is narrowed once for all of them."""
     finished = stage.note(FINISHED_DAY) or ""
@@ -58,8 +73,8 @@ def _stage_days(bronze: Bronze, stage: SnapshotTable, midnights: Sequence[dateti
     since = remaining[0] - DAY
     touched = changed_orders(Silver.of({spec: bronze.changed_since(spec, since) for spec in (ORDERS, PAYMENTS)}), since)
     with (
-        staged(touched.narrow(bronze.read(ORDERS))) as orders,
-        staged(touched.narrow(bronze.read(PAYMENTS))) as payments,
+        staged(_versions_at_midnights(touched.narrow(bronze.read(ORDERS)), since)) as orders,
+        staged(_versions_at_midnights(touched.narrow(bronze.read(PAYMENTS)), since)) as payments,
     ):
         for midnight in remaining:
             seen = Silver.of({ORDERS: stamped_until(orders, midnight), PAYMENTS: stamped_until(payments, midnight)})

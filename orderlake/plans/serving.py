@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import datetime
+
+from orderlake.errors import MissingInputError
 from orderlake.ingestion.control import ControlStore
 from orderlake.ingestion.runs import register_bronze
-from orderlake.security.policy import ANALYST, OWNER, REPORTING, publish_customer_view
+from orderlake.security.policy import ANALYST, OWNER, REPORTING, publish_country_predicate, publish_customer_view
 from orderlake.silver import rules
 from orderlake.silver.tables import silver_table
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
+from orderlake.streaming.standard import standard_streams
 from orderlake.warehouse.star import STAR_TABLES
 
 
 def register_warehouse(lake: Lake) -> None:
-    """Name a built lake's control, Bronze, Silver and star tables, and its customer views, in its database.
+    """Name a built lake's control, Bronze, Silver and star tables, and its access policy, in its database.
 
     Jobs name what they store, so this is for a catalog that has not seen them, such as a new session's
     where there is no metastore. No data is read or copied.
@@ -26,3 +31,11 @@ def register_warehouse(lake: Lake) -> None:
     register_bronze(Bronze.landed_in(lake), lake)
     for reader in (OWNER, ANALYST, REPORTING):
         publish_customer_view(lake, reader)
+    publish_country_predicate(lake)
+
+
+def register_stream_results(lake: Lake, run_time: datetime) -> None:
+    """Show each stream that has run, as it stands now, as the session's temporary view `stream_<name>`."""
+    for name, stream in standard_streams(lake, run_time).items():
+        with suppress(MissingInputError):
+            stream.result().createOrReplaceTempView(f"stream_{name}")

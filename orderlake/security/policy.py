@@ -93,6 +93,19 @@ def publish_customer_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEF
     return lake.database.register_view(f"{table}_for_{reader.name}", query)
 
 
+def publish_country_predicate(lake: Lake, policy: AccessPolicy = DEFAULT_POLICY) -> None:
+    """Publish the row filter as a table function, with which SQL can secure any table that has a country.
+
+    `country_predicate(country, is_owner)` gives one row if the reader may see that country, else none.
+    Spark finds table functions only in the current database, so queries have to `USE` the lake's.
+    """
+    definition = f"""
+        (country STRING, is_owner BOOLEAN) RETURNS TABLE (visible BOOLEAN)
+        RETURN SELECT true WHERE is_owner OR {policy.country_rule}
+    """
+    lake.database.register_function("country_predicate", definition)
+
+
 def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
     """Publish the stored facts of the customers that a reader sees as `fact_sales_for_<reader>`."""
     table = fact_table(lake).name

@@ -20,7 +20,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def fact_buckets(spark: SparkSession) -> int:
-    """Number of customer buckets of a newly built sales fact, or 0 to go by its size."""
+    """Number of buckets of a newly built fact, or 0 to go by its size."""
     return int(spark.conf.get(FACT_BUCKETS, "0"))
 
 

@@ -66,6 +66,11 @@ class Database:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
         return self.spark.table(self.qualified(view))
 
+    def register_function(self, function: str, definition: str) -> None:
+        """Create or replace a SQL function, given everything that follows its name."""
+        self._create()
+        self.spark.sql(f"CREATE OR REPLACE FUNCTION {self.qualified(function)} {definition}")
+
     @contextmanager
     def draft_table(self) -> Iterator[str]:
         """An unused full name for the block to build a table under. It is dropped unless it was renamed."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,7 @@ class BronzeStream(ABC):
 
     def __init__(self, lake: Lake, name: str, sources: Sequence[TableSpec]):
         self.lake = lake
+        self.name = name
         self.folder = f"streams/{name}"
         self.sources = sources
 
@@ -79,15 +81,16 @@ class BronzeStream(ABC):
     def result(self) -> DataFrame:
         """The stream's table as it now stands."""
 
-    def start(self, bronze: Bronze, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Read the files not seen before: once, or at an interval such as '1 minute' until stopped."""
+    def start(self, bronze: Bronze, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Read the files not seen before: once, or at an interval until stopped."""
         bronze.check(self.sources)
         streams = (self._file_stream(bronze, spec, max_files) for spec in self.sources)
         arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
         writer = self.transform(arrivals).writeStream.foreachBatch(lambda rows, number: self.store(Batch(number, rows)))
-        paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        pace = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}
+        checkpoint = self.lake.path(f"{self.folder}/checkpoint")
         with defaulting_to(self.lake.spark, STATE_STORE_DEFAULTS):
-            return paced.start(outputMode="update", checkpointLocation=self.lake.path(f"{self.folder}/checkpoint"))
+            return writer.trigger(**pace).start(outputMode="update", checkpointLocation=checkpoint)
 
     def catch_up(self, bronze: Bronze, max_files: int | None = None) -> DataFrame:
         """Process all files that have arrived since the last run, and return the result."""

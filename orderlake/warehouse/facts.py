@@ -53,27 +53,31 @@ def item_facts(silver: Silver) -> DataFrame:
     )
 
 
+def _by_month_and(bucket_column: str) -> Layout:
+    return Layout("order_month", month_of_key("date_key"), bucket_column)
+
+
 def fact_table(lake: Lake) -> PartitionedTable:
     """The stored sales fact. A merge never moves an order to another day, so none changes partition."""
-    layout = Layout("order_month", month_of_key("date_key"), bucket_column="customer_id")
-    return lake.partitioned_table("star", "fact_sales", layout)
+    return lake.partitioned_table("star", "fact_sales", _by_month_and("customer_id"))
 
 
 def require_one_row_per_order(facts: DataFrame) -> None:
     require_unique(facts, "order_id", "the sales fact")
 
 
-def _buckets_for(orders: DataFrame) -> int:
-    """A power of two that grows with the data, so that a small fact is not cut into tiny files."""
+def _buckets_for(source: DataFrame) -> int:
+    """As configured, or a power of two that grows with the source, so that a small fact has few files."""
+    if configured := settings.fact_buckets(source.sparkSession):
+        return configured
     fewest, most = _BUCKET_RANGE
-    return min(max(1 << (orders.count() // _ROWS_PER_BUCKET).bit_length(), fewest), most)
+    return min(max(1 << (source.count() // _ROWS_PER_BUCKET).bit_length(), fewest), most)
 
 
 def store_sales_facts(silver: Silver, lake: Lake, notes: Notes | None = None) -> DataFrame:
     """Rebuild the stored sales fact and return its rows."""
     table = fact_table(lake)
-    buckets = settings.fact_buckets(lake.spark) or _buckets_for(silver.source(rules.ORDERS))
-    table.replace(sales_facts(silver), buckets, notes)
+    table.replace(sales_facts(silver), _buckets_for(silver.source(rules.ORDERS)), notes)
     return table.read()
 
 
@@ -86,5 +90,7 @@ def fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None)
 @job
 def fact_order_items(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Store a fact at item grain, so that sales can be broken down by product."""
-    table = (lake or Lake.scratch(spark)).snapshot_table("star", "fact_order_items")
-    return table.replace(item_facts(Silver.over(spark, data_dir)))
+    lake, silver = lake or Lake.scratch(spark), Silver.over(spark, data_dir)
+    table = lake.partitioned_table("star", "fact_order_items", _by_month_and("product_id"))
+    table.replace(item_facts(silver), _buckets_for(silver.source(rules.ORDER_ITEMS)))
+    return table.read()

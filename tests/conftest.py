@@ -54,6 +54,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def default_database_afterwards(spark: SparkSession) -> Iterator[None]:
+    yield
+    spark.catalog.setCurrentDatabase("default")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Set session options for one test."""

@@ -18,6 +18,8 @@ from orderlake.warehouse.refresh import fact_delta
 from tests.comparison import assert_matches_sql
 from tests.shop import rows_of
 
+pytestmark = pytest.mark.usefixtures("default_database_afterwards")
+
 SEGMENT_REPORT = """
 SELECT segment, count(*) AS orders, sum(amount) AS revenue
 FROM fact_sales JOIN dim_customer_for_owner USING (customer_id)
@@ -75,11 +77,18 @@ def test_sql_runs_over_the_named_tables_of_a_lake(spark, messy, lake_dir, tmp_pa
     assert main(["sql", "SELECT email FROM dim_customer_for_reporting", *on(lake_dir)]) == 1
     assert "orderlake: [UNRESOLVED_COLUMN" in capsys.readouterr().err
     assert main(["sql", SEGMENT_REPORT, *on(lake_dir), "--output", str(tmp_path / "out")]) == 0
-    spark.catalog.setCurrentDatabase("default")
     expected = specification(all_jobs()["revenue_by_segment"])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), expected, messy.dir)
 
 
+def test_a_stream_follows_the_lake_and_can_be_queried(spark, messy, lake_dir, tmp_path):
+    assert main(["stream", "hourly_measures", *on(lake_dir)]) == 1
+    assert main(["stream", "silver_orders", *on(lake_dir)]) == 0
+    assert main(["sql", "TABLE stream_silver_orders", *on(lake_dir), "--output", str(tmp_path / "out")]) == 0
+    expected = specification(all_jobs()["silver_orders"])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), expected, messy.dir)
+
+
 def test_the_input_check_passes_on_a_built_lake_and_fails_on_a_new_one(lake_dir, tmp_path, capsys):
     assert main(["inputs", *on(lake_dir)]) == 0
     assert capsys.readouterr().out.count("OK") == 5

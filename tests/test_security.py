@@ -12,6 +12,7 @@ from orderlake.security.policy import (
     AccessPolicy,
     EmailAccess,
     analyst_revenue_report,
+    publish_country_predicate,
     publish_customer_view,
     reporting_customer_view,
     secure_customer_dimension,
@@ -72,6 +73,16 @@ def test_the_customer_filter_alone_does_not_reach_fact_totals(spark, two_countri
     ]
 
 
+@pytest.mark.usefixtures("default_database_afterwards")
+@pytest.mark.parametrize(("is_owner", "visible"), [(False, 4), (True, 7)])
+def test_the_table_function_applies_the_same_rule_in_sql(spark, two_countries, lake, is_owner, visible):
+    for _ in range(2):
+        publish_country_predicate(lake)
+    spark.catalog.setCurrentDatabase(lake.database.name)
+    query = f"SELECT customer_id FROM {{customers}}, LATERAL country_predicate(country, {is_owner})"
+    assert spark.sql(query, customers=two_countries.silver().customers()).count() == visible
+
+
 def test_a_country_cannot_smuggle_sql_into_a_view(two_countries, lake):
     store_customers(two_countries.silver(), lake)
     # The injection attempt is made up for the test.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,7 +126,7 @@ def test_a_running_stream_takes_a_file_however_old_it_is(shop, lake):
     stream.catch_up(shop.bronze)
     shop.add(ORDERS, order(2))
     os.utime(max(shop.folder(ORDERS).iterdir()), (0, 0))
-    query = stream.start(shop.bronze, every="200 milliseconds")
+    query = stream.start(shop.bronze, every=timedelta(milliseconds=200))
     try:
         query.processAllAvailable()
     finally:
