@@ -116,5 +116,8 @@ def unreconciled_windows(audit: DataFrame, bronze: Bronze) -> DataFrame:
 
 @job
 def audit_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each incremental load's reported row count against what Bronze holds for its window."""
+    """Check each incremental load's reported row count against what Bronze holds for its window.
+
+    Only the loads that disagree are listed. Bronze rows count once, however often a retry landed them.
+    """
     return unreconciled_windows(read_table(spark, data_dir, LOAD_AUDIT), Bronze.in_folder(spark, data_dir))

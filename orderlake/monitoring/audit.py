@@ -75,7 +75,11 @@ def find_chain_breaks(audit: DataFrame) -> DataFrame:
 
 @job
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the load audit per source object."""
+    """Summarize the load audit per source object.
+
+    A green run does not prove that the data arrived. `uneven_loads`, which wrote another number of rows
+    than they read, and an old `last_watermark` are the signs that it did not.
+    """
     return summarize_loads(read_table(spark, data_dir, LOAD_AUDIT))
 
 

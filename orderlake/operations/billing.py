@@ -44,7 +44,10 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def open_orders_unsettled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the open orders that have a payment which has not gone through."""
+    """List the open orders that have a payment which has not gone through.
+
+    These are the ones to chase. Orders without any payment are left to `bill_unpaid_orders`.
+    """
     return sales_facts(Silver.over(spark, data_dir)).where(is_open() & ~is_paid())
 
 

@@ -12,6 +12,9 @@ from orderlake.silver.tables import Silver
 
 @job
 def expand_item_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each order item into one numbered, labelled row per unit ordered."""
+    """Expand each order item into one numbered, labelled row per unit ordered.
+
+    A label such as 17-42-3 gives the order, the item and the unit. Returns and empty items give no row.
+    """
     units = expand_rows(Silver.over(spark, data_dir).order_items(), "quantity", "unit_no")
     return units.withColumn("unit_label", F.concat_ws("-", "order_id", "order_item_id", "unit_no"))

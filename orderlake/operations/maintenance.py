@@ -30,7 +30,10 @@ def operational_table(lake: Lake, spec: TableSpec, bronze: Bronze) -> KeyedTable
 
 @job
 def backfill_order_times(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Set every stored order's `created_at` and `updated_at` to its order date."""
+    """Set every stored order's `created_at` and `updated_at` to its order date.
+
+    This is for orders that were imported in bulk, whose audit times all show the moment of the import.
+    """
     table = operational_table(lake or Lake.scratch(spark), ORDERS, Bronze.in_folder(spark, data_dir))
     table.replace(table.read().withColumns({"created_at": F.col("order_date"), "updated_at": F.col("order_date")}))
     return table.read()

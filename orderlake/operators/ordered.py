@@ -27,6 +27,8 @@ from orderlake.operators.versions import latest_per_key
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
+_MAX_UNSAMPLED_SLICES = 1024
+_SAMPLES_PER_SLICE = 50
 _LOWEST = -sys.float_info.max
 
 
@@ -86,15 +88,22 @@ def _position(rows: DataFrame, column: str) -> Column:
     return F.coalesce((epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("double"), F.lit(_LOWEST))
 
 
+def _quantiles(rows: DataFrame, position: Column, parts: int) -> list[float]:
+    """About where to cut into equal parts. Many cuts come from a sample, as each task's summary would be large."""
+    positions = rows.select(position.alias("position"))
+    if parts > _MAX_UNSAMPLED_SLICES:
+        positions = positions.sample(min(_SAMPLES_PER_SLICE * parts / max(positions.count(), 1), 1.0), seed=0)
+    return positions.approxQuantile("position", [n / parts for n in range(1, parts)], 0.5 / parts)
+
+
 def _with_slices(rows: DataFrame, measured: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add slices that rise with the order and would split `measured` evenly; also returns their number.
 
     Where one value of the first column fills several slices, its rows are sliced again by the next.
     """
-    wanted = _SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
     position = _position(rows, order[0])
-    shares = [n / wanted for n in range(1, wanted)]
-    cuts = Counter(measured.select(position.alias("position")).approxQuantile("position", shares, 0.5 / wanted))
+    wanted = _SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
+    cuts = Counter(_quantiles(measured, position, wanted))
     crowded = [cut for cut, times in cuts.items() if times > 1]
     parts, count = [F.col("_bucket")], len(cuts) + 1
     if crowded and order[1:] and order[1] in measured.columns:

@@ -56,7 +56,10 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 @job
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the Bronze rows that break each null, length and value rule of the source schema."""
+    """Count the Bronze rows that break each null, length and value rule of the source schema.
+
+    Every rule gets a row, also when nothing breaks it, and one Bronze row may break several.
+    """
     bronze = Bronze.in_folder(spark, data_dir)
     counts = {spec.bronze_name: count_violations(bronze.read(spec), spec) for spec in SOURCE_TABLES}
     return stack_labelled(counts, "tbl")

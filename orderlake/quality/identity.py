@@ -32,7 +32,11 @@ def email_links(versions: DataFrame) -> DataFrame:
 
 @job
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that have shared an email address, directly or through a chain of them."""
+    """Group the customer ids that have shared an email address, directly or through a chain of them.
+
+    Old versions count, but malformed addresses and placeholders link nobody. A group is named after its
+    smallest id, and a customer without links is a group of one.
+    """
     versions = Bronze.in_folder(spark, data_dir).read(CUSTOMERS)
     groups = connected_components(email_links(versions), "customer_id", "first_id")
     customers = versions.select("customer_id").distinct()

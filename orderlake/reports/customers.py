@@ -33,7 +33,10 @@ def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def customer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers through their later orders and revenue."""
+    """Follow each month's first-time buyers through their later orders and revenue.
+
+    A cohort is the month of a customer's first live order, and `months_since` counts on from there.
+    """
     month = F.trunc(date_of_key("date_key"), "month").alias("month")
     monthly = live_totals(Star.over(spark, data_dir).sales("amount"), "customer_id", month)
     # A customer has one row per month by now, so the window's groups are small.

@@ -49,7 +49,11 @@ def segment_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 @job
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report orders and revenue per customer segment, without cancelled orders."""
+    """Report orders and revenue per customer segment, without cancelled orders.
+
+    This is the warehouse's headline figure. It uses each customer's current segment and leaves out the
+    orders of unknown customers; `sales_by_segment` keeps those.
+    """
     star = Star.over(spark, data_dir)
     return segment_revenue(star.sales("amount"), star.customers("segment"))
 

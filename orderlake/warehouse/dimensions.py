@@ -80,6 +80,9 @@ def dim_product(spark: SparkSession, data_dir: str, *, lake: Lake | None = None)
 
 @job
 def dim_customer_history(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Store every state that a customer has been in, with the period in which it held."""
+    """Store every state that a customer has been in, with the period in which it held.
+
+    The customer dimension forgets old values. This table answers what was true at an earlier time.
+    """
     table = (lake or Lake.scratch(spark)).snapshot_table("star", "dim_customer_history")
     return table.replace(customer_periods(Bronze.in_folder(spark, data_dir).read(CUSTOMERS)))

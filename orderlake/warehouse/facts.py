@@ -83,7 +83,10 @@ def store_sales_facts(silver: Silver, lake: Lake, notes: Notes | None = None) ->
 
 @job
 def fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
-    """Store the sales fact: one row per order, with its day and its latest payment."""
+    """Store the sales fact: one row per order, with its day and its latest payment.
+
+    Orders of any status and of unknown customers stay, so that each report can make its own choice.
+    """
     return store_sales_facts(Silver.over(spark, data_dir), lake or Lake.scratch(spark))
 
 

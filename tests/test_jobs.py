@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -63,6 +64,12 @@ def test_job_copes_with_empty_tables(result_of, empty, name):
         assert_matches_sql(rows, specification(JOBS[name]), empty.dir)
 
 
+def test_the_job_guide_gives_every_job_with_its_columns(result_of, empty):
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| .+ \| (.+) \|$", guide, re.MULTILINE))
+    assert listed == {name: ", ".join(result_of(name, empty.dir).columns) for name in JOBS}
+
+
 def test_every_job_is_described_and_runs_with_a_session_and_a_folder_alone():
     for function in JOBS.values():
         assert inspect.getdoc(function)

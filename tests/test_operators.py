@@ -93,6 +93,12 @@ def test_a_whole_table_is_numbered_without_gaps_by_several_tasks(spark, as_if_la
     assert largest_task_share(numbered) < 0.7
 
 
+def test_numbering_is_exact_when_the_cuts_come_from_a_sample(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    numbered = number_rows(spark.range(0, 600_000, 3), "id", "n", start=0)
+    assert tuple(numbered.agg(F.count("*"), F.count_if(F.col("id") == 3 * F.col("n"))).first()) == (200_000, 200_000)
+
+
 def test_rows_that_tie_on_the_first_order_column_are_still_spread_over_tasks(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     rows = spark.range(3000).selectExpr("'same' AS key", "if(id BETWEEN 500 AND 2500, 500, id) AS time", "id")
