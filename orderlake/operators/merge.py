@@ -29,6 +29,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, update: Sequenc
     return merged.select(*target.columns)
 
 
+def combine_sources(sources: DataFrame, key: str, update: Sequence[str], turn: str) -> DataFrame:
+    """One source that has the effect of merging several, which are stacked and numbered by `turn`."""
+    row = F.struct(*sources.columns)
+    ends = sources.groupBy(key).agg(F.min_by(row, turn).alias("stored"), F.max_by(row, turn).alias("staged"))
+    return ends.withColumns(_merged_columns(sources.columns, key, update)).select(*sources.columns)
+
+
 def merge_changes(target: DataFrame, source: DataFrame, key: str, update: Sequence[str]) -> DataFrame:
     """Only the rows that the merge inserts or alters. Merging the same source again gives none."""
     values = _merged_columns(target.columns, key, update)

@@ -80,7 +80,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the scratch folder and read them back.
 
     This cuts the lineage in a way that outlives any executor, and it gives the optimizer the true size
-    of the rows in place of an estimate.
+    of the rows in place of an estimate. The files are removed when the application ends.
     """
     spark = rows.sparkSession
     with files.new_folder(spark, scratch_root(spark), label, transient=True) as folder:

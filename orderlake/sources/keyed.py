@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.keys import KeyFilter
+from orderlake.operators.merge import combine_sources, merge_upsert
 from orderlake.operators.versions import latest_per_key
 from orderlake.sources import files
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
@@ -66,8 +67,8 @@ class KeyedTable(VersionedTable):
         if files.size(self.spark, *pending) > files.size(self.spark, base) * _MAX_CHANGED_SHARE:
             self.replace(self.read())
             return
-        newest = latest_per_key(read_declared(self.spark, _change_schema(commit), *pending), self.key, _COMMIT)
-        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write(newest, None)}, None)
+        folded = self._fold(read_declared(self.spark, _change_schema(commit), *pending))
+        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write(folded, None)}, None)
 
     def _write(self, rows: DataFrame, check: Check | None) -> str:
         """Files are sorted by key, so that lookups can skip most of their pages."""
@@ -83,9 +84,34 @@ class KeyedTable(VersionedTable):
         if not pending:
             return base
         changes = narrow(read_declared(self.spark, _change_schema(commit), *pending))
-        newest = latest_per_key(changes, self.key, _COMMIT).where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest).select(*commit.schema.names)
+        return self._apply(base, changes).select(*commit.schema.names)
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        """One change per key, with the effect of all its changes in turn."""
+        return latest_per_key(changes, self.key, _COMMIT)
+
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = self._fold(changes).where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
+        return base.join(changes.select(*self.key), self.key, "left_anti").unionByName(newest)
+
+
+class MergedTable(KeyedTable):
+    """A keyed table whose stored rows take new values only for the `update` columns, and are never deleted.
+
+    That rule is applied when changes are read or folded, so an upsert never has to look at stored rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, update: Sequence[str], max_pending: int = MAX_PENDING_CHANGES
+    ):
+        super().__init__(spark, path, [key], max_pending)
+        self.update = update
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return combine_sources(changes, *self.key, [*self.update, _COMMIT], turn=_COMMIT)
+
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return merge_upsert(base, self._fold(changes), *self.key, self.update)
 
 
 def _pending(commit: Commit) -> list[str]:

@@ -87,19 +87,20 @@ def _doubt_about(declared: StructType) -> Callable[[str], str | None]:
     return doubt
 
 
-def _doubtful_files(spark: SparkSession, path: str, declared: StructType) -> list[str]:
-    """One example of each doubtful layout under `path`. Many footers are read on the executors."""
+def _judge(spark: SparkSession, doubtful: Iterable[str], declared: StructType) -> None:
+    for file in doubtful:
+        require_columns(file, spark.read.parquet(file).schema, declared)
+
+
+def require_listed_schemas(listing: DataFrame, declared: StructType) -> None:
+    """`require_schema` for the files whose URIs are in the column `path`. Footers are read on the executors."""
     doubt = _doubt_about(declared)
-    few = list(islice(files.data_files(spark, path), MAX_FILES_WITHOUT_A_JOB + 1))
-    if len(few) <= MAX_FILES_WITHOUT_A_JOB:
-        return list({layout: file for file in few if (layout := doubt(file))}.values())
 
     def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             layouts = [doubt(file) for file in batch["path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     examples = (
         listing.select(unescaped.alias("path"))
@@ -108,17 +109,22 @@ def _doubtful_files(spark: SparkSession, path: str, declared: StructType) -> lis
         .groupBy("layout")
         .agg(F.min("path").alias("path"))
     )
-    return [row.path for row in collect_at_most(examples, MAX_LAYOUTS, f"file layouts in {path}")]
+    _judge(listing.sparkSession, (row.path for row in collect_at_most(examples, MAX_LAYOUTS, "layouts")), declared)
 
 
 def require_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless every file under `path` stores the declared columns with their declared types.
 
     Schema inference looks at a single file and schema merging takes the union of all, so both miss a
-    column that only some files lack. Hence every footer is read, and Spark judges the doubtful ones.
+    column that only some files lack. Hence every footer is read, and Spark judges one file of each
+    doubtful layout.
     """
-    for example in _doubtful_files(spark, path, declared):
-        require_columns(example, spark.read.parquet(example).schema, declared)
+    few = list(islice(files.data_files(spark, path), MAX_FILES_WITHOUT_A_JOB + 1))
+    if len(few) > MAX_FILES_WITHOUT_A_JOB:
+        require_listed_schemas(spark.read.load(path, format="binaryFile", recursiveFileLookup=True), declared)
+    else:
+        doubt = _doubt_about(declared)
+        _judge(spark, {layout: file for file in few if (layout := doubt(file))}.values(), declared)
 
 
 def read_checked(spark: SparkSession, declared: StructType, path: str) -> DataFrame:

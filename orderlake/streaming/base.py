@@ -70,8 +70,11 @@ class BronzeStream(ABC):
         self.sources = sources
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part. `arrivals` has one struct column per source table, and a row fills exactly one."""
-        return arrivals
+        """The streaming part of the work.
+
+        `arrivals` has one struct column per source table, of which a row fills one, and its file's `path`.
+        """
+        return arrivals.drop("path")
 
     @abstractmethod
     def store(self, batch: Batch) -> None:
@@ -103,4 +106,4 @@ class BronzeStream(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         # By default Spark ignores a new file that was last modified a week before the newest one seen.
         rows = reader.option("maxFileAge", "36500d").parquet(bronze.paths[spec.name])
-        return rows.select(F.struct(*spec.columns).alias(spec.name))
+        return rows.select(F.struct(*spec.columns).alias(spec.name), F.col("_metadata.file_path").alias("path"))

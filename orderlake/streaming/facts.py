@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
-from orderlake.operators.keys import KeyFilter
-from orderlake.operators.merge import merge_changes
 from orderlake.schemas import ORDERS, PAYMENTS
 from orderlake.session import run_together, staged
 from orderlake.silver import rules
 from orderlake.silver.rules import SilverRule
 from orderlake.sources.bronze import Bronze
+from orderlake.sources.keyed import MergedTable
 from orderlake.sources.lake import Lake
 from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
 from orderlake.warehouse.facts import (
@@ -35,7 +34,7 @@ class FactStream(BronzeStream):
         super().__init__(lake, "fact_sales", [ORDERS, PAYMENTS])
         self.orders = lake.keyed_table(self.folder, rules.ORDERS.name, "order_id")
         self.payments = lake.keyed_table(self.folder, rules.PAYMENTS.name, "order_id")
-        self.facts = lake.keyed_table(self.folder, "fact_sales", "order_id")
+        self.facts = MergedTable(lake.spark, lake.path(f"{self.folder}/fact_sales"), "order_id", MUTABLE_FACT_COLUMNS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.groupBy(touched_order()).agg(
@@ -46,17 +45,11 @@ class FactStream(BronzeStream):
         with staged(batch.rows) as touched:
             # The first write runs alone, as it also computes the batch and commits its state.
             self.orders.upsert(_silver_rows(touched, "order", rules.ORDERS))
-            payments = _silver_rows(touched, "payment", rules.PAYMENTS)
-            run_together(self.lake.spark, [lambda: self.payments.upsert(payments), lambda: self._merge(touched)])
-
-    def _merge(self, touched: DataFrame) -> None:
-        payment = (f"payment.{name}" for name in PAYMENT_COLUMNS)
-        raw = touched.where(F.col("order").isNotNull()).select("order_id", "order.*", *payment)
-        facts = order_facts(rules.ORDERS.clean(rules.PAYMENTS.clean(raw))).select(*FACT_COLUMNS)
-        if self.facts.exists():
-            stored = self.facts.lookup(KeyFilter.of(facts.select("order_id")))
-            facts = merge_changes(stored, facts, "order_id", MUTABLE_FACT_COLUMNS)
-        self.facts.upsert(facts, check=require_one_row_per_order)
+            writes = [
+                lambda: self.payments.upsert(_silver_rows(touched, "payment", rules.PAYMENTS)),
+                lambda: self.facts.upsert(_facts(touched), check=require_one_row_per_order),
+            ]
+            run_together(self.lake.spark, writes)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -67,6 +60,12 @@ def _silver_rows(touched: DataFrame, side: str, rule: SilverRule) -> DataFrame:
     return rule.clean(raw).select(*rule.columns)
 
 
+def _facts(touched: DataFrame) -> DataFrame:
+    payment = (f"payment.{name}" for name in PAYMENT_COLUMNS)
+    raw = touched.where(F.col("order").isNotNull()).select("order_id", "order.*", *payment)
+    return order_facts(rules.ORDERS.clean(rules.PAYMENTS.clean(raw))).select(*FACT_COLUMNS)
+
+
 @job
 def stream_fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Merge the orders touched by newly arrived order and payment files into a stored sales fact."""

@@ -98,8 +98,11 @@ class Shop:
         self.add_file(spec, arrow_table(spec.schema, rows))
 
     def add_file(self, spec: TableSpec, table: pa.Table) -> None:
+        """The file gets its name once it is whole, so that a running stream never sees half of it."""
         folder = self.folder(spec)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+        pq.write_table(table, folder / "_arriving")
+        (folder / "_arriving").rename(folder / name)
 
     @property
     def bronze(self) -> Bronze:

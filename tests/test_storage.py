@@ -13,7 +13,7 @@ from orderlake.errors import ConcurrentWriteError, MissingInputError, OrderlakeE
 from orderlake.operators.keys import KeyFilter
 from orderlake.schemas import ORDERS
 from orderlake.session import CHECKPOINT_DIR, collect_at_most, defaulting_to, materialize, scratch_root
-from orderlake.sources.keyed import KeyedTable
+from orderlake.sources.keyed import KeyedTable, MergedTable
 from orderlake.sources.landing import land_once
 from orderlake.sources.parquet import MAX_FILES_WITHOUT_A_JOB, InputState, input_state
 from orderlake.sources.partitioned import Layout
@@ -95,6 +95,17 @@ def test_upserts_and_deletes_outlast_compaction(spark, lake, base_rows, keeps_ba
     assert (base <= folders_of(table.read())) == keeps_base
 
 
+@pytest.mark.parametrize("base_rows", [2, 200_000])
+def test_a_merged_table_keeps_first_values_through_compaction(spark, lake, base_rows):
+    table = MergedTable(spark, lake.path("numbers"), "id", ["updated"], max_pending=2)
+    table.replace(spark.range(base_rows).withColumns({"kept": F.lit(0), "updated": F.lit(0)}))
+    expected = dict.fromkeys(range(2), (0, 0))
+    for changes in ({-1: None, 0: 1}, {-1: 2, -2: 2}, {0: None}, {-2: 4, -3: 4}, {-3: 5}, {-1: 6}):
+        table.upsert(frame(spark, "id long, kept int, updated int", [(key, n, n) for key, n in changes.items()]))
+        expected.update({key: (expected.get(key, [n])[0], n) for key, n in changes.items()})
+        assert rows_of(table.read().where("id < 2")) == [(key, *expected[key]) for key in sorted(expected)]
+
+
 def test_only_the_given_partitions_are_rewritten_and_a_failed_check_changes_nothing(spark, lake):
     table = lake.partitioned_table("star", "numbers", Layout("tens", (F.col("id") / 10).cast("int"), "id"))
     table.replace(spark.range(20), buckets=2)

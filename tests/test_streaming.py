@@ -134,6 +134,20 @@ def test_a_running_stream_takes_a_file_however_old_it_is(shop, lake):
     assert rows_of(stream.result(), "order_id") == [(1,), (2,)]
 
 
+def test_a_running_landing_stops_at_a_drifted_file_and_lands_none_of_it(shop, lake):
+    shop.add(ORDERS, order(1))
+    stream = LandingStream(lake, ORDERS)
+    query = stream.start(shop.bronze, every=timedelta(milliseconds=200))
+    try:
+        query.processAllAvailable()
+        shop.add_file(ORDERS, arrow_table(ORDERS.schema, [order(2)]).drop_columns("status"))
+        with pytest.raises(StreamingQueryException, match="column status is missing"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert rows_of(stream.result()) == [order(1)]
+
+
 def test_a_stream_does_not_start_on_drifted_files(shop, lake):
     shop.add_file(ORDERS, arrow_table(ORDERS.schema, [order(1)]).drop_columns("status"))
     with pytest.raises(SchemaDriftError):
