@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import line_amount
 from orderlake.operators.skew import frequent_values
-from orderlake.session import materialize
+from orderlake.session import materialize_measuring
 from orderlake.silver.tables import Silver
 
 BASKET_FEATURES = ("log_lines", "log_units", "log_value")
@@ -55,23 +55,23 @@ def fit_and_score(
     regularization: float,
 ) -> DataFrame:
     """Learn a boolean label from the training rows that have it; give `key`, `output` and `label` of all others."""
-    numbers = (value.cast("double").alias(name) for name, value in features.items())
-    examples = materialize(rows.select(key, label, is_training.alias("is_training"), *numbers), "examples")
-    training = examples.where(F.col("is_training") & F.col(label).isNotNull())
-    probability = _fit_logistic(training, label, list(features), regularization)
-    return examples.where(~F.col("is_training")).select(key, probability.alias(output), label)
-
+    is_example = is_training & F.col(label).isNotNull()
+    outcomes = F.array(F.count_if(is_example & F.col(label)), F.count_if(is_example))
+    rows, (positives, total) = materialize_measuring(rows, "examples", outcomes)
+    numbers = [value.cast("double").alias(name) for name, value in features.items()]
+    if positives in (0, total):
+        # With only one outcome there is nothing to tell apart, so all get its smoothed frequency.
+        probability = F.lit((positives + 1) / (total + 2))
+    else:
+        probability = _fit_logistic(rows.where(is_example).select(label, *numbers), regularization)
+    return rows.where(~is_training).select(key, label, *numbers).select(key, probability.alias(output), label)
 
-def _fit_logistic(training: DataFrame, label: str, features: list[str], regularization: float) -> Column:
-    """The fitted probability as a plain expression, so that scoring needs neither vectors nor the model.
 
-    If training has only one outcome there is nothing to tell apart, and it is that outcome's smoothed frequency.
-    """
-    positives, total = training.agg(F.count_if(label), F.count("*")).first()
-    if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
+def _fit_logistic(examples: DataFrame, regularization: float) -> Column:
+    """Fit the first column from the others. The probability is a plain expression, so scoring needs no model."""
+    label, *features = examples.columns
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     learner = LogisticRegression(regParam=regularization, tol=1e-4)
-    model = learner.fit(vectors.withColumn("label", F.col(label).cast("double")))
+    model = learner.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
     margin = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-margin))

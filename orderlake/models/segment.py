@@ -39,7 +39,7 @@ def customer_segment_model(spark: SparkSession, data_dir: str, *, cutoff: dateti
     is_business = F.when(is_one_of("segment", *SEGMENTS), is_one_of("segment", "Business"))
     customers = latest_per_key(bronze.read(CUSTOMERS), ["customer_id"]).withColumn("is_business", is_business)
     return fit_and_score(
-        customers.join(habits, "customer_id"),
+        customers.select("customer_id", "created_at", "is_business").join(habits, "customer_id"),
         key="customer_id",
         label="is_business",
         is_training=F.col("is_business").isNotNull() & (F.col("created_at") < time_literal(cutoff)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import is_live, is_paid, money_sum, or_zero
 from orderlake.jobs import job
 from orderlake.operations.billing import with_item_totals
+from orderlake.operators.skew import hot_keys
 from orderlake.operators.versions import latest_per_key, version_order
 from orderlake.schemas import ITEM_SUM, MONEY_SUM, PAYMENTS
 from orderlake.silver import rules
@@ -59,8 +60,11 @@ def unreported_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _payment_ledger(payments: DataFrame) -> DataFrame:
     """Per order, the count and value of all payment rows, of the distinct ones, and of the winning payment's.
 
-    Each of the three groupings reduces the one before, so no task ever holds all rows of an order.
+    Each of the three groupings reduces the one before, so no task ever holds all rows of a hot order.
+    Where there is none, one shuffle by order serves all three.
     """
+    if not hot_keys(payments, "order_id"):
+        payments = payments.repartition("order_id")
     copies = payments.groupBy(*payments.columns).agg(F.count("*").alias("copies"), F.sum("amount").alias("value"))
     attempts = copies.groupBy("order_id", "payment_id").agg(
         F.sum("copies").alias("all_rows"),

@@ -75,6 +75,10 @@ class Silver:
     def payments(self, *columns: str) -> DataFrame:
         return self.rows(rules.PAYMENTS, columns)
 
+    def placed_by(self, column: str) -> Silver:
+        """Shuffled by a column first, so that removing repeats and a join on it share that one shuffle."""
+        return replace(self, source=lambda rule: self.source(rule).repartition(column))
+
     def narrowed_to(self, orders: KeyFilter) -> Silver:
         """The orders that pass a filter, with their items and payments. The rest is dropped at the scan."""
 

@@ -7,7 +7,8 @@ The base is rewritten only once the changes have grown to a good part of its siz
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,17 @@ class KeyedTable(VersionedTable):
 
     def replace(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
         """Store `rows` as the whole table. `check` sees them as written and can stop it by raising."""
+        with self.replacing(rows, notes) as written:
+            if check:
+                check(written)
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, notes: Notes | None = None) -> Iterator[DataFrame]:
+        """Yield `rows` as written. They become the whole table if the block succeeds."""
         previous = self.current()
-        self._publish(previous, rows.schema, {_BASE: self._write(rows, check)}, notes)
+        with self._writing(rows) as folder:
+            yield read_declared(self.spark, rows.schema, folder)
+        self._publish(previous, rows.schema, {_BASE: folder}, notes)
 
     def upsert(
         self, rows: DataFrame, delete: Column | None = None, check: Check | None = None, notes: Notes | None = None
@@ -56,7 +66,7 @@ class KeyedTable(VersionedTable):
             return
         number = previous.number + 1
         changes = rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}).to(_change_schema(previous))
-        folders = {**previous.folders, str(number): self._write(changes.hint("rebalance", *self.key), check)}
+        folders = {**previous.folders, str(number): self._write_changes(changes.hint("rebalance", *self.key), check)}
         commit = self._publish(previous, previous.schema, folders, notes)
         if len(_pending(commit)) > self.max_pending:
             self._compact(commit)
@@ -68,14 +78,19 @@ class KeyedTable(VersionedTable):
             self.replace(self.read())
             return
         folded = self._fold(read_declared(self.spark, _change_schema(commit), *pending))
-        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write(folded, None)}, None)
+        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write_changes(folded)}, None)
 
-    def _write(self, rows: DataFrame, check: Check | None) -> str:
-        """Files are sorted by key, so that lookups can skip most of their pages."""
+    @contextmanager
+    def _writing(self, rows: DataFrame) -> Iterator[str]:
+        """Yield a new folder with the rows. Files are sorted by key, so that lookups can skip pages."""
         with self._new_folder() as folder:
             rows.sortWithinPartitions(*self.key).write.parquet(folder)
+            yield folder
+
+    def _write_changes(self, changes: DataFrame, check: Check | None = None) -> str:
+        with self._writing(changes) as folder:
             if check:
-                check(read_declared(self.spark, rows.schema, folder))
+                check(read_declared(self.spark, changes.schema, folder))
         return folder
 
     def _resolve(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -30,33 +30,32 @@ def _merged(merges: Merges) -> list[Column]:
     return [merge(name).alias(name) for name, merge in merges.items()]
 
 
-@contextmanager
-def changes_to(table: KeyedTable, rows: DataFrame, merges: Merges) -> Iterator[DataFrame]:
-    """The key, `before` and `after` of each key that `rows` would change. `before` is null for a new key.
-
-    `merges` gives each column an aggregate that can be applied again to its own results, like max or sum.
-    """
-    arrived = rows.groupBy(*table.key).agg(*_merged(merges))
-    values = F.struct(*merges)
-    if not table.exists():
-        yield arrived.select(*table.key, F.when(F.lit(False), values).alias("before"), values.alias("after"))
-        return
-    with staged(arrived):
-        stored = table.lookup(KeyFilter.of(arrived.select(*table.key))).select(*arrived.columns)
-        both = stack_labelled({True: stored, False: arrived}, "is_stored").groupBy(*table.key)
-        changes = both.agg(
-            F.max(F.when(F.col("is_stored"), values)).alias("before"), F.struct(*_merged(merges)).alias("after")
-        )
-        yield changes.where(~F.col("before").eqNullSafe(F.col("after")))
+def _changes_to(table: KeyedTable, arrived: DataFrame, merges: Merges) -> DataFrame:
+    stored = table.lookup(KeyFilter.of(arrived.select(*table.key))).select(*arrived.columns)
+    both = stack_labelled({True: stored, False: arrived}, "is_stored").groupBy(*table.key)
+    before = F.max(F.when(F.col("is_stored"), F.struct(*merges)))
+    changes = both.agg(before.alias("before"), F.struct(*_merged(merges)).alias("after"))
+    return changes.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
 @contextmanager
 def folding(table: KeyedTable, batch: Batch, rows: DataFrame, merges: Merges) -> Iterator[DataFrame]:
-    """Yield the changes that `rows` make to `table`, and commit them once the block has passed them on."""
-    with changes_to(table, rows, merges) as changes, staged(changes):
-        yield changes
-        if not batch.is_in(table):
-            table.upsert(changes.select(*table.key, "after.*"), notes=batch.note)
+    """Yield the changes that `rows` make to `table`, and commit them once the block has passed them on.
+
+    A change has the key, `before` and `after`, and `before` is null for a new key. `merges` gives each
+    column an aggregate that can be applied again to its own results, like max or sum.
+    """
+    arrived = rows.groupBy(*table.key).agg(*_merged(merges))
+    if table.exists():
+        with staged(arrived), staged(_changes_to(table, arrived, merges)) as changes:
+            yield changes
+            if not batch.is_in(table):
+                table.upsert(changes.select(*table.key, "after.*"), notes=batch.note)
+    else:
+        # The first batch may hold all history, so it is passed on from its files and not from a cache.
+        with table.replacing(arrived, batch.note) as written:
+            values = F.struct(*merges)
+            yield written.select(*table.key, F.when(F.lit(False), values).alias("before"), values.alias("after"))
 
 
 def signed(changes: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def sales_facts(silver: Silver) -> DataFrame:
 def item_facts(silver: Silver) -> DataFrame:
     """Every item of a known order, with the order's customer, day and status."""
     hot_orders = hot_keys(silver.source(rules.ORDER_ITEMS), "order_id")
-    items = salted_join(silver.order_items(), sales(silver), "order_id", "inner", hot_orders)
-    return items.select(
+    items = (silver if hot_orders else silver.placed_by("order_id")).order_items()
+    return salted_join(items, sales(silver), "order_id", "inner", hot_orders).select(
         *rules.ORDER_ITEMS.columns, "customer_id", "date_key", "order_status", line_amount().alias("line_amount")
     )
 

@@ -55,9 +55,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def default_database_afterwards(spark: SparkSession) -> Iterator[None]:
+def tidy_catalog(spark: SparkSession) -> Iterator[None]:
+    """Undo a test's `USE` and drop its temporary views."""
     yield
     spark.catalog.setCurrentDatabase("default")
+    for table in spark.catalog.listTables():
+        spark.catalog.dropTempView(table.name)
 
 
 @pytest.fixture

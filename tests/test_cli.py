@@ -18,7 +18,7 @@ from orderlake.warehouse.refresh import fact_delta
 from tests.comparison import assert_matches_sql
 from tests.shop import rows_of
 
-pytestmark = pytest.mark.usefixtures("default_database_afterwards")
+pytestmark = pytest.mark.usefixtures("tidy_catalog")
 
 SEGMENT_REPORT = """
 SELECT segment, count(*) AS orders, sum(amount) AS revenue

@@ -73,7 +73,7 @@ def test_the_customer_filter_alone_does_not_reach_fact_totals(spark, two_countri
     ]
 
 
-@pytest.mark.usefixtures("default_database_afterwards")
+@pytest.mark.usefixtures("tidy_catalog")
 @pytest.mark.parametrize(("is_owner", "visible"), [(False, 4), (True, 7)])
 def test_the_table_function_applies_the_same_rule_in_sql(spark, two_countries, lake, is_owner, visible):
     for _ in range(2):

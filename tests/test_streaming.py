@@ -72,6 +72,18 @@ def test_a_stop_between_the_commits_of_one_batch_counts_nothing_twice(shop, lake
     assert rows_of(SegmentRevenueStream(lake).catch_up(shop.bronze)) == [(None, 1, None), ("Business", 2, money(15))]
 
 
+@pytest.mark.parametrize("commits", [1, 2])
+def test_a_stop_within_the_very_first_batch_counts_nothing_twice(shop, lake, monkeypatch, commits):
+    shop.add(CUSTOMERS, customer(1))
+    shop.add(ORDERS, order(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_after(patch, VersionedTable, "_publish", commits)
+        SegmentRevenueStream(lake).catch_up(shop.bronze)
+    shop.add(CUSTOMERS, customer(1, "Business", at=NOW))
+    shop.add(PAYMENTS, payment(1, 1, 10))
+    assert rows_of(SegmentRevenueStream(lake).catch_up(shop.bronze)) == [("Business", 1, money(10))]
+
+
 def test_an_order_that_changes_day_leaves_no_trace(shop, lake):
     shop.add(ORDERS, order(1))
     shop.add(PAYMENTS, payment(1, 1, 10))
