@@ -67,12 +67,13 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_reasons(bronze: Bronze, spec: TableSpec) -> DataFrame:
     """Every row of a table with the first `reason` to refuse it, or null. A missing parent comes last."""
-    rows, rules = bronze.read(spec), list(rules_of(spec))
+    rows = landed = bronze.read(spec)
+    rules = list(rules_of(spec))
     reasons = [F.when(rule.is_broken, _REASONS[kind]) for kind in _REASONS for rule in rules if rule.kind == kind]
     for field in spec.fields:
         if field.parent:
             reason = f"unknown_{field.name.removesuffix('_id')}"
-            missing = missing_parents(bronze, spec, field).withColumn(reason, F.lit(True))
+            missing = missing_parents(landed, field, bronze).withColumn(reason, F.lit(True))
             rows = lookup_join(rows, missing, field.name, "left")
             reasons.append(F.when(F.col(reason), reason))
     return rows.select(*spec.columns, F.coalesce(*reasons).alias("reason"))

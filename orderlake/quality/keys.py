@@ -57,14 +57,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(check, spec) for spec in SOURCE_TABLES]))
 
 
-def missing_parents(bronze: Bronze, spec: TableSpec, field: Field) -> DataFrame:
+def missing_parents(children: DataFrame, field: Field, bronze: Bronze) -> DataFrame:
     """The values of a foreign key that no row of its parent table has.
 
     Only distinct ids are shuffled. The result is stored, and is usually small enough to be sent to the
     child rows in place of shuffling those.
     """
     parents = bronze.read(field.parent).select(F.col(field.parent.key).alias(field.name))
-    ids = stack_labelled({True: parents, False: bronze.read(spec).select(field.name)}, "is_known")
+    ids = stack_labelled({True: parents, False: children.select(field.name)}, "is_known")
     absent = ids.groupBy(field.name).agg(F.max("is_known").alias("is_known")).where("NOT is_known")
     return materialize(absent.select(field.name), "missing_parents")
 
@@ -75,9 +75,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Bronze.in_folder(spark, data_dir)
 
     def check(spec: TableSpec, field: Field) -> DataFrame:
-        links = bronze.read(spec).select(F.col(spec.key).alias("child_id"), F.col(field.name).alias("parent_id"))
-        dangling = lookup_join(links, missing_parents(bronze, spec, field).toDF("parent_id"), "parent_id", "left_semi")
-        return dangling.groupBy("child_id", "parent_id").agg(F.count("*").alias("row_count"))
+        links = bronze.read(spec).select(spec.key, field.name)
+        dangling = lookup_join(links, missing_parents(links, field, bronze), field.name, "left_semi")
+        return dangling.groupBy(spec.key, field.name).count().toDF("child_id", "parent_id", "row_count")
 
     checks = {
         f"{spec.name}.{field.name}": partial(check, spec, field)
