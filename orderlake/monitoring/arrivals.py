@@ -70,19 +70,18 @@ def _count_up_to_bounds(stamps: DataFrame, bounds: DataFrame) -> DataFrame:
     That moves no stamp across a bound, and leaves about as many rows as there are bounds and hours.
     """
     span, time = F.col("span"), F.col("time")
-    hour_end = time.cast("date").cast(TIME) + F.make_dt_interval(hours=F.hour(time) + 1)
-    after = F.lag(time).over(Window.partitionBy("object_name", hour_end).orderBy(time))
-    spans = bounds.select("object_name", time).distinct().select(
-        F.struct("object_name", hour_end.alias("hour_end"), after.alias("after"), time).alias("span")
-    )
+    hour_end = time.cast("date").cast(TIME) + (F.hour(time) + 1) * F.lit(timedelta(hours=1))
+    hour = ["object_name", "hour_end"]
+    after = F.lag(time).over(Window.partitionBy(*hour).orderBy(time))
+    ends = bounds.select("object_name", time, hour_end.alias("hour_end")).distinct()
+    spans = stored_lookup(ends.select(F.struct(*hour, after.alias("after"), time).alias("span")), "window_spans")
     in_span = [
-        F.col("object_name") == span["object_name"],
-        hour_end == span["hour_end"],
+        *(F.col(name) == span[name] for name in hour),
         span["after"].isNull() | (time > span["after"]),
         time <= span["time"],
     ]
-    placed = stamps.join(stored_lookup(spans, "window_spans"), in_span, "left")
-    return placed.groupBy("object_name", F.coalesce(span["time"], hour_end).alias("time")).count()
+    placed = stamps.withColumn("hour_end", hour_end).join(spans, in_span, "left")
+    return placed.groupBy("object_name", F.coalesce(span["time"], "hour_end").alias("time")).count()
 
 
 def count_in_windows(windows: DataFrame, stamps: DataFrame) -> DataFrame:
