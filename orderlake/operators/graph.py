@@ -10,16 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake import settings
 from orderlake.operators.skew import splittable_join
 from orderlake.session import materialize, materialize_measuring
 
 
-def _simple_edges(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Undirected edges `a < b` that connect what the links connect, without loops and with short chains.
-
-    Distinct edges are spread evenly by their hash. Each task then replaces those that it got by a star
-    around the smallest node of every group that they form.
-    """
+def _stars(edges: DataFrame) -> DataFrame:
+    """Have each task replace its edges by a star around the smallest node `a` of every group that they form."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([batch["a"], batch["b"]]) for batch in batches]
@@ -34,8 +31,13 @@ def _simple_edges(links: DataFrame, left: str, right: str) -> DataFrame:
         is_leaf = nodes[root] != nodes
         yield pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
 
+    return edges.mapInArrow(to_stars, "a long, b long")
+
+
+def _simple_edges(links: DataFrame, left: str, right: str) -> tuple[DataFrame, int]:
+    """Stored edges `a < b` that connect what the links connect, without loops, and their number."""
     edges = links.select(F.least(left, right).cast("long").alias("a"), F.greatest(left, right).cast("long").alias("b"))
-    return edges.where(F.col("a") != F.col("b")).distinct().mapInArrow(to_stars, "a long, b long")
+    return materialize_measuring(_stars(edges.where(F.col("a") != F.col("b"))), "edges", F.count("*"))
 
 
 def _choose_leaders(edges: DataFrame, attempt: int) -> DataFrame:
@@ -62,20 +64,26 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Each pass merges nodes into a neighbour and goes on with the smaller graph that is left, so all
     passes together cost a small multiple of the first (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). The passes end once the edges left are few enough for one task.
     """
-    edges = materialize(_simple_edges(links, left, right), "edges")
-    passes, edges_left = [], True
-    while edges_left:
-        leaders = materialize(_choose_leaders(edges, len(passes)), "leaders")
-        passes.append(leaders)
-        between_leaders = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders), "a", "b")
-        edges, edges_left = materialize_measuring(between_leaders, "edges", F.count("*"))
-    roots = reduce(lambda later, earlier: materialize(_follow(earlier, "leader", later), "roots"), reversed(passes))
+    roots = component_leaders(links, left, right)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return splittable_join(roots, components, "leader", "inner").drop("leader")
 
 
+def component_leaders(links: DataFrame, left: str, right: str) -> DataFrame:
+    """A stored `node` and `leader` for every linked node. Connected nodes have the same one of them as leader."""
+    edges, edges_left = _simple_edges(links, left, right)
+    passes = []
+    while edges_left > settings.broadcast_max_rows(links.sparkSession):
+        leaders = materialize(_choose_leaders(edges, len(passes)), "leaders")
+        passes.append(leaders)
+        edges, edges_left = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders).distinct(), "a", "b")
+    last = _stars(edges.coalesce(1)).select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("leader"))
+    passes.append(materialize(last.distinct(), "leaders"))
+    return reduce(lambda later, earlier: materialize(_follow(earlier, "leader", later), "roots"), reversed(passes))
+
+
 def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every path of `first` continued by every path of `second` that starts where it ends."""
     onward = second.toDF("target", "_target", "_depth")

@@ -106,8 +106,7 @@ def unique_name(label: str) -> str:
 def new_folder(spark: SparkSession, parent: str, label: str, transient: bool = False) -> Iterator[str]:
     """Name a folder that nobody else knows, for the block to fill.
 
-    It is removed if the block fails, and a `transient` one also when the application ends. This is the
-    only place where the library deletes anything.
+    It is removed if the block fails, and a `transient` one also when the application ends.
     """
     folder = join(parent, unique_name(label))
     system, location = _locate(spark, folder)
@@ -118,3 +117,14 @@ def new_folder(spark: SparkSession, parent: str, label: str, transient: bool = F
         raise
     if transient:
         system.deleteOnExit(location)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Name a folder that nobody else knows, and remove it with all that it holds when the block ends."""
+    folder = join(parent, unique_name(label))
+    system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
