@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import read_table, text_or_empty
 from orderlake.llm.exact_dedup import exact_duplicates, without_white_space
+from orderlake.llm.jaccard_join import jaccard_components
 from orderlake.llm.numbering import number_within
+from orderlake.llm.paragraph_dedup import repeated_passages
 from orderlake.llm.sharding import Records, assign_shards, rebalance
 from orderlake.session import materialize, scratch_root
 from orderlake.sources import files
@@ -49,3 +51,15 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(without_white_space(text_or_empty("text")), 256)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
     return exact_duplicates(documents, carry=["text_sha256"])
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id that it reaches through documents with 75% of their shingles in common."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that occurred before it, and how many words that removed."""
+    cleaned = repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cleaned.select("doc_id", words.alias("n_removed"), F.size("removed").alias("n_spans"), "removed", "text")
