@@ -98,6 +98,13 @@ def unpack(blobs: Values, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarra
     return flat.view(dtype), (offsets - offsets[0]) // np.dtype(dtype).itemsize
 
 
+def code_points(texts: Values) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of the texts as numbers, and offsets. Bytes that are not UTF-8 become U+FFFD."""
+    strings = [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    return characters, offsets_of(np.fromiter(map(len, strings), np.int64))
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per sequence, which Spark moves without looking inside."""
     bounds = pa.py_buffer(offsets.astype(np.int64) * values.itemsize)

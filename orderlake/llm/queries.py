@@ -5,18 +5,27 @@ Each function takes a session and the folder that holds `documents`, `embeddings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import read_table, text_or_empty
 from orderlake.llm.exact_dedup import exact_duplicates, without_white_space
 from orderlake.llm.jaccard_join import jaccard_components
 from orderlake.llm.numbering import number_within
+from orderlake.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from orderlake.llm.paragraph_dedup import repeated_passages
+from orderlake.llm.quality import train_quality
 from orderlake.llm.sharding import Records, assign_shards, rebalance
+from orderlake.llm.tokenizing import token_pieces, tokenizer_file
+from orderlake.llm.toxicity import TOXIC_FROM, train_toxicity
+from orderlake.llm.training import fold_of, labelled_texts
 from orderlake.session import materialize, scratch_root
 from orderlake.sources import files
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+GOOD_FROM = 0.7
+
 
 def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 8, map_dir: str | None = None) -> DataFrame:
     """Every document's `shard`, balanced by bytes, and its `slot`: its place in that shard, counted from 0.
@@ -63,3 +72,29 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeated_passages(read_table(spark, data_dir, "documents"))
     words = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return cleaned.select("doc_id", words.alias("n_removed"), F.size("removed").alias("n_spans"), "removed", "text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every tokenized document lies in the training sequences, with a checksum of its ids."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _predictions(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. The labels of the fifth that is `held_out` are not learnt."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 5) == 0
+    model = train_toxicity(labelled_texts(documents, read_table(spark, data_dir, "labels").where(~held_out), "toxic"))
+    return _predictions(documents, held_out, model.score("text"), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good. The labels of the quarter that is `held_out` are not learnt."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 4) == 2
+    model = train_quality(labelled_texts(documents, read_table(spark, data_dir, "labels").where(~held_out), "quality"))
+    return _predictions(documents, held_out, model.score("text"), GOOD_FROM)
