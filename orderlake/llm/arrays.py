@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 Values = pa.Array | pa.ChunkedArray
 
@@ -55,6 +56,14 @@ def run_offsets(is_first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first), len(is_first))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of non-negative integers. Where key and position fit 63 bits, a plain sort is far faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one, so that every bit depends on every other."""
     for shift, factor in _MIXERS:
@@ -112,6 +121,19 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """One binary value per range of `data`. The ranges may overlap."""
+    whole = data.tobytes()
+    return pa.array([whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
+
+
+def digests(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """A 128-bit digest of each range of `values`."""
+    view = memoryview(values)
+    bounds = zip(starts.tolist(), stops.tolist())
+    return pa.array([xxhash.xxh3_128_digest(view[start:stop]) for start, stop in bounds], pa.binary())
+
+
 def unlist(lists: Values) -> tuple[np.ndarray, np.ndarray]:
     """Arrow lists as one flat array and offsets. A null list is empty."""
     lists = contiguous(lists)

@@ -46,7 +46,11 @@ class Corpus:
 
     @classmethod
     def of(cls, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Corpus:
-        rows = documents.select(*id_and_text(id_column, text_column), F.struct("*").alias("row"))
+        return cls.numbering(documents.select(*id_and_text(id_column, text_column), F.struct("*").alias("row")), "text")
+
+    @classmethod
+    def numbering(cls, rows: DataFrame, content: str) -> Corpus:
+        """For rows of `doc_id`, `row` and a column `content` that takes the place of the text."""
         once = F.lit(1).cast("long")
         unusable = rows.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
         if unusable.isEmpty():
@@ -56,9 +60,9 @@ class Corpus:
         marked = rows.join(stored_lookup(unusable, "unusable_ids"), "doc_id", "left")
         is_usable = F.col("doc_id").isNotNull() & F.col("count").isNull()
         plain = marked.where(is_usable).select(*rows.columns, F.col("doc_id").alias("node"))
-        hashed = marked.where(~is_usable).select(*rows.columns, F.xxhash64("doc_id", "text").alias("node"))
+        hashed = marked.where(~is_usable).select(*rows.columns, F.xxhash64("doc_id", content).alias("node"))
         merged = hashed.groupBy("node", "doc_id").agg(
-            F.first("text").alias("text"),
+            F.first(content).alias(content),
             F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"),
             F.count("*").alias("repeats"),
         )

@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import enlist, offsets_of, pack, ranges, sums
+from orderlake.llm.arrays import digests, enlist, offsets_of, pack, ranges, sums
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.counting import Counter, map_with_counts
 from orderlake.llm.linking import exact_ratio, label_components, reach, similar_components
-from orderlake.llm.shingles import SHINGLE_WORDS, SIMILARITY, digests, shingle_sets, sort_each, word_hashes
+from orderlake.llm.shingles import SHINGLE_WORDS, SIMILARITY, shingle_sets, sort_each, word_hashes
 from orderlake.llm.workspace import Workspace, workspace
 from orderlake.operators.keys import broadcast_if_few
 from orderlake.operators.skew import splittable_join

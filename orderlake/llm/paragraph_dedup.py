@@ -19,12 +19,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (
     GOLDEN,
     contiguous,
+    digests,
     enlist,
     mix,
     offsets_of,
@@ -36,11 +37,10 @@ from orderlake.llm.arrays import (
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.counting import Counter, map_with_counts
 from orderlake.llm.linking import exact_ratio, reach, similar_components
-from orderlake.llm.shingles import SHINGLE_WORDS, SIMILARITY, digests, shingle_sets, word_hashes
+from orderlake.llm.shingles import SHINGLE_WORDS, SIMILARITY, shingle_sets, word_hashes
+from orderlake.llm.spans import removal_lookup
 from orderlake.llm.workspace import Workspace, workspace
-from orderlake.operators.keys import broadcast_if_few
 from orderlake.operators.skew import splittable_join
-from orderlake.session import materialize_measuring
 
 _UNITS = "node long, start long, stop long, digest binary, bands array<long>, tokens binary"
 _WORD = re.compile(rb"([^ \t-\r]+)")
@@ -156,17 +156,6 @@ def _repeated_units(space: Workspace, units: DataFrame, threshold: Fraction) ->
     return clustered.where(F.col("place") != F.col("first")).select("place.*")
 
 
-def _spans(units: DataFrame, min_words: int) -> DataFrame:
-    """Per `node`, the `removed` runs of units that overlap or touch and have at least `min_words` words."""
-    in_order = Window.partitionBy("node").orderBy("start", "stop")
-    covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
-    runs = units.withColumn("opens", opens).select("node", F.max("opens").over(in_order).alias("start"), "stop")
-    spans = runs.groupBy("node", "start").agg(F.max("stop").alias("stop"))
-    long_spans = spans.where(F.col("stop") - F.col("start") >= min_words)
-    return long_spans.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
-
-
 def _with_spans(corpus: Corpus, rules: PassageRules) -> DataFrame:
     """The corpus rows with `removed`, which is null where nothing is."""
     threshold = exact_ratio(rules.threshold)
@@ -177,9 +166,8 @@ def _with_spans(corpus: Corpus, rules: PassageRules) -> DataFrame:
             lambda rows, count: _Chunk(rows, rules).colliding_units(count),
             _UNITS,
         )
-        spans = _spans(_repeated_units(space, space.store(units, "units"), threshold), rules.excerpt_words)
-        spans, number = materialize_measuring(spans, "spans", F.coalesce(F.sum(F.size("removed")), F.lit(0)))
-    return corpus.rows.drop("text").join(broadcast_if_few(spans, number), "node", "left")
+        removals = removal_lookup(_repeated_units(space, space.store(units, "units"), threshold), rules.excerpt_words)
+    return corpus.rows.drop("text").join(removals, "node", "left")
 
 
 def cut_words(text: bytes, spans: list[dict[str, int]]) -> bytes:

@@ -9,19 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import read_table, text_or_empty
+from orderlake.llm.embedding_dedup import embedding_components
 from orderlake.llm.exact_dedup import exact_duplicates, without_white_space
 from orderlake.llm.jaccard_join import jaccard_components
 from orderlake.llm.numbering import number_within
 from orderlake.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from orderlake.llm.paragraph_dedup import repeated_passages
+from orderlake.llm.piece_codec import encode_documents
 from orderlake.llm.quality import train_quality
 from orderlake.llm.sharding import Records, assign_shards, rebalance
+from orderlake.llm.suffix_dedup import repeated_substrings
 from orderlake.llm.tokenizing import token_pieces, tokenizer_file
 from orderlake.llm.toxicity import TOXIC_FROM, train_toxicity
 from orderlake.llm.training import fold_of, labelled_texts
 from orderlake.session import materialize, scratch_root
 from orderlake.sources import files
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 GOOD_FROM = 0.7
@@ -74,6 +78,28 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", words.alias("n_removed"), F.size("removed").alias("n_spans"), "removed", "text")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links to others of its label with a cosine of 0.93 or more, and its component."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it repeated 400-byte strings cover, and a digest of the rest."""
+    return repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every tokenized document lies in the training sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)

@@ -51,10 +51,3 @@ def sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
     """Sort every sequence in place."""
     for start, stop in pairwise(offsets.tolist()):
         values[start:stop].sort()
-
-
-def digests(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """A 128-bit digest of each range of `values`."""
-    view = memoryview(values)
-    bounds = zip(starts.tolist(), stops.tolist())
-    return pa.array([xxhash.xxh3_128_digest(view[start:stop]) for start, stop in bounds], pa.binary())
