@@ -151,6 +151,8 @@ def train_quality(
         center, spread = _center_and_spread(measured)
         fourier = FourierMap.draw(center, bandwidth * np.sqrt(len(STATISTICS)) * spread, features, seed)
         gram, moments = _normal_equations(measured, fourier)
-        inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+        # Not `linalg.inv`: some OpenBLAS builds deadlock in it once the process has forked, as for starting the JVM.
+        variances, axes = np.linalg.eigh(gram)
+        inverse = axes / (np.maximum(variances, 0) + penalty) @ axes.T
         weights = inverse @ moments
         return QualityModel(fourier, weights, *isotonic_curve(*_score_bins(measured, fourier, inverse, weights)))
