@@ -65,10 +65,13 @@ def best_two_fit(pieces_by_length: Mapping[int, int], capacity: int) -> Iterator
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(pieces_by_length)] = list(pieces_by_length.values())
     while counts.any():
-        layout = Counter(fill_sequence(counts))
-        sequences = min(int(counts[length]) // times for length, times in layout.items())
-        counts[list(layout)] -= sequences * np.array(list(layout.values()))
-        yield layout, sequences
+        lengths = fill_sequence(counts)
+        used = np.bincount(lengths, minlength=len(counts))
+        sequences = int((counts[lengths] // used[lengths]).min())
+        while sequences > 1 and fill_sequence(counts - (sequences - 1) * used) != lengths:
+            sequences -= 1
+        counts -= sequences * used
+        yield Counter(lengths), sequences
 
 
 def _plan(pieces_by_length: Mapping[int, int], capacity: int) -> pa.Table:
