@@ -74,11 +74,14 @@ def _segments(stretches: pa.Table | pa.RecordBatch, length: int, anchor_bytes: i
 
 
 def _repeatable_stretches(chunk: pa.Table, count: Counter, length: int) -> pa.Table:
-    """The longest stretches of the texts that hold no whole phrase which is unique in the corpus."""
+    """The longest stretches of the texts that hold no whole phrase which is unique in the corpus.
+
+    Neighbouring stretches overlap, but by less than `length`, so no string is in both.
+    """
     data, offsets = unpack(chunk["text"])
     parse = Parse.of(data, offsets)
     is_unique = (count(parse.phrase_hashes()) == 1) & ~parse.is_first & ~parse.is_last
-    starts = np.sort(np.concatenate([offsets[:-1], parse.starts[is_unique] + 1]))
+    starts = np.sort(np.concatenate([offsets[:-1], np.maximum(parse.starts + 1, parse.stops - length)[is_unique]]))
     stops = np.sort(np.concatenate([offsets[1:], parse.stops[is_unique] - 1]))
     starts, stops = starts[stops - starts >= length], stops[stops - starts >= length]
     text = np.searchsorted(offsets, starts, "right") - 1
