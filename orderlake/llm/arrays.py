@@ -64,6 +64,16 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
+def roots_of(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `size` items, the smallest one that the links between `a` and `b` connect it with."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, a, roots[b])
+        np.minimum.at(roots, b, roots[a])
+        roots = roots[roots]
+    return roots
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one, so that every bit depends on every other."""
     for shift, factor in _MIXERS:

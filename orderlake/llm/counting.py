@@ -78,13 +78,16 @@ def map_with_counts(
     hashes_of: Callable[[pa.Table], np.ndarray],
     finish: Callable[[pa.Table, Counter], pa.Table],
     schema: str,
+    total_bytes: int | None = None,
 ) -> DataFrame:
     """Apply `finish` to chunks of `texts`, given the corpus-wide counts of what `hashes_of` finds in them.
 
     `texts` has a `node` and a `text`, and hashes are well-mixed unsigned 64-bit numbers. A count is never
-    too low. It is too high for the one hash in several thousand that shares its cell with another.
+    too low. It is too high for the one hash in several thousand that shares its cell with another. Given
+    their `total_bytes`, the rows are not measured first and need no `text`.
     """
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    if total_bytes is None:
+        total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     chunks = max(math.ceil(total_bytes / CHUNK_BYTES), settings.shuffle_partitions(texts.sparkSession))
 
     def ask(chunk: pa.Table) -> pa.Table:

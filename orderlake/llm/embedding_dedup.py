@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import enlist, owners, ranges, unlist
+from orderlake.llm.arrays import enlist, owners, ranges, roots_of, unlist
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.linking import label_components
 from orderlake.llm.workspace import workspace
@@ -126,10 +126,7 @@ def _link_tile(tile: pa.Table, min_shared: int, threshold: float) -> pa.Table:
     units = _unit_rows(tile["vector"])
     linked = _candidates(tile, min_shared) & (units @ units.T >= threshold)
     a, b = np.nonzero(linked | linked.T)
-    roots = np.arange(len(units))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, a, roots[b])
-        roots = roots[roots]
+    roots = roots_of(len(units), a, b)
     nodes, links = tile["node"].to_numpy(), np.bincount(a, tile["weight"].to_numpy()[b], len(units)).astype(np.int64)
     return pa.table({"node": nodes[links > 0], "root": nodes[roots][links > 0], "links": links[links > 0]})
 

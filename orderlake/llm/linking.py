@@ -2,8 +2,7 @@
 
 A list with a million near copies holds half a trillion pairs, but a million of them already connect it. So
 every member is first verified against one hub of its list. Of the other pairs, only those that still lie
-in different components are formed and verified. The components are those of the full join, and no pair is
-verified twice.
+in different components are formed and verified. The components are those of the full join.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import unpack
+from orderlake.llm.arrays import owners, roots_of, unpack
 from orderlake.llm.corpus import id_order
 from orderlake.llm.workspace import Workspace
 from orderlake.operators.graph import component_leaders
@@ -26,6 +25,9 @@ from orderlake.operators.skew import splittable_join
 
 _SUFFIX_PROBES = 16
 _LANES = 64
+_TILE_SETS = 512
+_TOKENS_AT_ONCE = 4096
+_LINKS = "node long, other long, similar boolean"
 
 
 def exact_ratio(threshold: float) -> Fraction:
@@ -71,7 +73,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
     sets = sets.select("node", "size", "tokens")
     both = pairs.join(sets, "node").join(sets.toDF("other", "other_size", "other_tokens"), "other")
-    return both.mapInArrow(verify, "node long, other long, similar boolean")
+    return both.mapInArrow(verify, _LINKS)
 
 
 def _within_reach() -> Column:
@@ -85,7 +87,7 @@ def _distinct_pairs(candidates: DataFrame) -> DataFrame:
 
 
 def _with_hubs(postings: DataFrame) -> DataFrame:
-    """The entries of lists with several members, each with the member that has the most room for partners."""
+    """The entries of lists with several members, each with its list's hub: the one with most room for partners."""
     room = (F.col("reach") / F.col("size")) - F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 50)
     hubs = postings.groupBy("key").agg(
         F.count("*").alias("members"),
@@ -93,7 +95,7 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
         F.max_by("size", room).alias("other_size"),
         F.max_by("reach", room).alias("other_reach"),
     )
-    return splittable_join(postings, hubs.where(F.col("members") > 1).drop("members"), "key", "inner")
+    return splittable_join(postings, hubs.where(F.col("members") > 1), "key", "inner")
 
 
 def _pairs_across(postings: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def _pairs_across(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     entries = postings.select("key", "node", "size", "reach").join(leaders, "node", "left")
     indexed = entries.where(F.col("size") <= F.col("reach")).select(
         "key",
-        F.xxhash64("leader", F.when(F.isnull("leader"), F.pmod(F.xxhash64("node"), F.lit(_LANES)))).alias("lane"),
+        F.xxhash64(F.isnull("leader"), F.coalesce("leader", F.pmod(F.xxhash64("node"), F.lit(_LANES)))).alias("lane"),
         F.col("leader").alias("other_leader"),
         F.col("node").alias("other"),
         F.col("size").alias("other_size"),
@@ -122,17 +124,67 @@ def _pairs_across(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_pairs(probes.join(indexed, ["key", "lane"]).where(is_larger))
 
 
-def similar_components(space: Workspace, sets: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Edges that span the links between a tile's probes and its other sets, from one product of their matrices."""
+    (tokens, offsets), is_probe = unpack(tile["tokens"], np.uint64), tile["is_probe"].to_numpy()
+    (distinct, column), row = np.unique(tokens, return_inverse=True), owners(offsets)
+    overlaps = np.zeros((is_probe.sum(), (~is_probe).sum()), np.int64)
+    for first in range(0, len(distinct), _TOKENS_AT_ONCE):
+        inside = (column >= first) & (column < first + _TOKENS_AT_ONCE)
+        holds = np.zeros((len(tile), min(len(distinct) - first, _TOKENS_AT_ONCE)), np.float32)
+        holds[row[inside], column[inside] - first] = 1
+        overlaps += (holds[is_probe] @ holds[~is_probe].T).astype(np.int64)
+    sizes, (nodes, item) = tile["size"].to_numpy(), np.unique(tile["node"], return_inverse=True)
+    unions = sizes[is_probe, None] + sizes[~is_probe] - overlaps
+    a, b = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
+    others = nodes[roots_of(len(nodes), item[is_probe][a], item[~is_probe][b])]
+    return pa.table({"node": nodes, "other": others, "similar": np.ones(len(nodes), bool)}).filter(nodes != others)
+
+
+def _links_in_tiles(postings: DataFrame, leaders: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the strays of each list, which are not connected with its hub, to all its members, block by block."""
+    entries = postings.join(leaders, "node", "left").join(leaders.toDF("other", "other_leader"), "other", "left")
+    is_stray = F.coalesce("leader", "node") != F.coalesce("other_leader", "other")
+    entries = entries.select("key", "node", "members", is_stray.alias("is_stray"))
+    lists = entries.where("is_stray").groupBy("key").agg(F.count("*").alias("strays"))
+
+    def places(is_probe: bool) -> Column:
+        """A set lies in one block of its own side and meets every block of the other."""
+        own, other = ("strays", "members") if is_probe else ("members", "strays")
+        home = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / _TILE_SETS))
+
+        def place(block: Column) -> Column:
+            tile = F.array(home, block) if is_probe else F.array(block, home)
+            return F.struct(F.lit(is_probe).alias("is_probe"), tile.alias("tile"))
+
+        return F.transform(F.sequence(F.lit(0), F.ceil(F.col(other) / _TILE_SETS) - 1), place)
+
+    both_sides = F.when(F.col("is_stray"), F.concat(places(False), places(True))).otherwise(places(False))
+    filled = splittable_join(entries, lists, "key", "inner").join(sets.select("node", "size", "tokens"), "node")
+    tiles = filled.select("key", "node", "size", "tokens", F.inline(both_sides)).groupBy("key", "tile")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS)
+
+
+def similar_components(
+    space: Workspace, sets: DataFrame, postings: DataFrame, threshold: Fraction, tile_above: int | None = None
+) -> DataFrame:
     """`node` and `leader` of the sets that are linked: in a common list, with Jaccard similarity >= `threshold`.
 
     `sets` is stored and has `node`, `size` and `tokens`: packed, sorted, unsigned 64-bit numbers, from which
     those that no other set has may be missing. `postings` has `key`, `node`, `size` and `reach`.
+
+    A candidate pair is verified once, however many lists it shares. Where the filters are weak and a set is
+    in few lists, those with more than `tile_above` members are better verified in tiles, without any pairs.
     """
     shared = space.store(_with_hubs(postings), "postings")
     tried = space.store(_verified(_distinct_pairs(shared), sets, threshold), "hub_pairs")
     leaders = _leaders(tried)
-    untried = _pairs_across(shared, leaders).join(tried, ["node", "other"], "left_anti")
-    further, found = space.store_counting(_verified(untried, sets, threshold).where("similar"), "other_pairs")
+    is_long = F.col("members") > tile_above if tile_above else F.lit(False)
+    untried = _pairs_across(shared.where(~is_long), leaders).join(tried, ["node", "other"], "left_anti")
+    further = _verified(untried, sets, threshold).where("similar")
+    if tile_above:
+        further = further.unionByName(_links_in_tiles(shared.where(is_long), leaders, sets, threshold))
+    further, found = space.store_counting(further, "other_links")
     return _leaders(tried.unionByName(further)) if found else leaders
 
 

@@ -31,6 +31,8 @@ from orderlake.llm.arrays import (
     offsets_of,
     pack,
     ranges,
+    sums,
+    unpack,
     window_hashes,
     window_minima,
 )
@@ -42,7 +44,9 @@ from orderlake.llm.spans import removal_lookup
 from orderlake.llm.workspace import Workspace, workspace
 from orderlake.operators.skew import splittable_join
 
+_LONGEST_PAIRED_BUCKET = 16
 _UNITS = "node long, start long, stop long, digest binary, bands array<long>, tokens binary"
+_SETS = "place struct<node: long, start: long, stop: long>, bands array<long>, size long, shared long, tokens binary"
 _WORD = re.compile(rb"([^ \t-\r]+)")
 
 
@@ -137,19 +141,43 @@ class _Chunk:
         return {"node": self.nodes[document], "start": starts - first, "stop": stops - first}
 
 
+def _linkable_paragraphs(units: DataFrame, token_bytes: int, threshold: Fraction) -> DataFrame:
+    """The distinct paragraphs with enough shingles that are `shared` with any other, and only those tokens.
+
+    Paragraphs that quote the same passage collide in many bands without being similar. The shingles that
+    each has to itself show as much, without a look at any pair.
+    """
+
+    def drop_unique(rows: pa.Table, count: Counter) -> pa.Table:
+        tokens, offsets = unpack(rows["tokens"], np.uint64)
+        is_shared = count(tokens) > 1
+        size, shared = np.diff(offsets), sums(is_shared, offsets)
+        columns = {"size": size, "shared": shared, "tokens": pack(tokens[is_shared], offsets_of(shared))}
+        paragraphs = pa.table({"place": rows["place"], "bands": rows["bands"], **columns})
+        return paragraphs.filter(shared * threshold.denominator >= size * threshold.numerator)
+
+    by_set = units.where(F.col("tokens").isNotNull()).groupBy("digest")
+    distinct = by_set.agg(F.min(_place()).alias("place"), *(F.first(name).alias(name) for name in ("bands", "tokens")))
+    rows = distinct.select(F.xxhash64("digest").alias("node"), "place", "bands", "tokens")
+    return map_with_counts(rows, lambda chunk: unpack(chunk["tokens"], np.uint64)[0], drop_unique, _SETS, token_bytes)
+
+
+def _place() -> Column:
+    return F.struct("node", "start", "stop")
+
+
 def _repeated_units(space: Workspace, units: DataFrame, threshold: Fraction) -> DataFrame:
     """`node`, `start` and `stop` of the units that are not the first of their cluster."""
-    place = F.struct("node", "start", "stop")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"))
-    copies = splittable_join(units.select("digest", place.alias("place")), firsts, "digest", "inner")
-
-    paragraphs = units.where(F.col("tokens").isNotNull()).groupBy("digest")
-    distinct = paragraphs.agg(F.min(place).alias("place"), *(F.first(name).alias(name) for name in ("bands", "tokens")))
-    numbers = {"node": F.monotonically_increasing_id(), "size": (F.length("tokens") / 8).cast("long")}
-    sets = space.store(distinct.drop("digest").withColumns(numbers), "paragraphs")
-    size = F.col("size")
-    postings = sets.select(F.explode("bands").alias("key"), "node", size, reach(size, size, threshold).alias("reach"))
-    linked = sets.select("node", "place").join(similar_components(space, sets, postings, threshold), "node")
+    units, token_bytes = space.store_measuring(units, "units", F.coalesce(F.sum(F.length("tokens")), F.lit(0)))
+    firsts = units.groupBy("digest").agg(F.min(_place()).alias("first"))
+    copies = splittable_join(units.select("digest", _place().alias("place")), firsts, "digest", "inner")
+
+    paragraphs = _linkable_paragraphs(units, token_bytes, threshold)
+    sets = space.store(paragraphs.withColumn("node", F.monotonically_increasing_id()), "paragraphs")
+    within = reach(F.col("size"), F.col("shared"), threshold)
+    postings = sets.select(F.explode("bands").alias("key"), "node", "size", within.alias("reach"))
+    leaders = similar_components(space, sets, postings, threshold, tile_above=_LONGEST_PAIRED_BUCKET)
+    linked = sets.select("node", "place").join(leaders, "node")
     similar = splittable_join(linked, linked.groupBy("leader").agg(F.min("place").alias("first")), "leader", "inner")
 
     clustered = copies.select("place", "first").unionByName(similar.select("place", "first"))
@@ -166,7 +194,7 @@ def _with_spans(corpus: Corpus, rules: PassageRules) -> DataFrame:
             lambda rows, count: _Chunk(rows, rules).colliding_units(count),
             _UNITS,
         )
-        removals = removal_lookup(_repeated_units(space, space.store(units, "units"), threshold), rules.excerpt_words)
+        removals = removal_lookup(_repeated_units(space, units, threshold), rules.excerpt_words)
     return corpus.rows.drop("text").join(removals, "node", "left")
 
 
