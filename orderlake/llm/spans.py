@@ -9,17 +9,20 @@ from orderlake.operators.keys import broadcast_if_few
 from orderlake.session import materialize_measuring
 
 
+def merged(ranges: DataFrame, owner: str) -> DataFrame:
+    """Join the ranges, `start` to before `stop`, of each `owner` that overlap or touch."""
+    in_order = Window.partitionBy(owner).orderBy("start", "stop")
+    covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
+    runs = ranges.withColumn("opens", opens).select(owner, F.max("opens").over(in_order).alias("start"), "stop")
+    return runs.groupBy(owner, "start").agg(F.max("stop").alias("stop"))
+
+
 def removal_lookup(ranges: DataFrame, min_length: int = 1) -> DataFrame:
-    """Merge ranges (`node`, `start`, `stop`) that overlap or touch into one stored row per node.
+    """One stored row per `node`, whose `removed` lists in order its merged ranges of at least `min_length`.
 
-    Its `removed` lists, in order, the merged spans of at least `min_length`. The rows are marked for
-    broadcast if the spans are few.
+    The rows are marked for broadcast if the ranges are few.
     """
-    in_order = Window.partitionBy("node").orderBy("start", "stop")
-    covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
-    runs = ranges.withColumn("opens", opens).select("node", F.max("opens").over(in_order).alias("start"), "stop")
-    spans = runs.groupBy("node", "start").agg(F.max("stop").alias("stop"))
-    by_node = spans.where(F.col("stop") - F.col("start") >= min_length).groupBy("node")
+    by_node = merged(ranges, "node").where(F.col("stop") - F.col("start") >= min_length).groupBy("node")
     removals = by_node.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     return broadcast_if_few(*materialize_measuring(removals, "spans", F.coalesce(F.sum(F.size("removed")), F.lit(0))))

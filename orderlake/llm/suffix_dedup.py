@@ -9,14 +9,15 @@ Two equal strings are neighbours in the order of all suffixes. That order is bui
 3. A bucket sorts the suffixes of its dictionary and of its parse, combines them into the order of its
    strings, and compares neighbours byte by byte. Equal segments are sorted once.
 
-An anchor with too much text for one task is split by longer anchors, at last by the whole string.
+An anchor with too much text for one task is spread over several buckets. Each passes on one of every
+string that it has, and those meet again under longer anchors, at last under the whole string.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from orderlake.llm.arrays import (
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.counting import Counter, map_with_counts
 from orderlake.llm.prefix_free import Parse, windows_of
-from orderlake.llm.spans import removal_lookup
+from orderlake.llm.spans import merged, removal_lookup
 from orderlake.llm.workspace import Workspace, workspace
 from orderlake.operators.keys import broadcast_if_few
 
@@ -51,11 +52,15 @@ _FIRST_ANCHOR_BYTES = 64
 _SECOND_ANCHOR_SLACK = 24
 _STRINGS_PER_SEGMENT = 4096
 _COMPARED_BYTES = 1 << 22
-_SEGMENTS = "node long, start long, anchor long, digest binary, bytes binary"
+_SEGMENT = "start long, count long, anchor long, digest binary, bytes binary"
+_FINDINGS = "source binary, start long, stop long, count long, bytes binary"
 
 
 def _segments(stretches: pa.Table | pa.RecordBatch, length: int, anchor_bytes: int) -> pa.Table:
-    """Cut stretches (`node`, `start`, `bytes`) so that each string of `length` lies in exactly one segment."""
+    """Cut stretches so that each string of `length` lies in exactly one segment.
+
+    A stretch is some `bytes` that lie at `start` in a `source`, and that are known to occur `count` times.
+    """
     data, offsets = unpack(stretches["bytes"])
     strings = ranges(offsets[:-1], np.diff(offsets) - length + 1)
     anchors = window_minima(mix(window_hashes(data, anchor_bytes)), length - anchor_bytes + 1)[strings]
@@ -64,8 +69,9 @@ def _segments(stretches: pa.Table | pa.RecordBatch, length: int, anchor_bytes: i
     starts, stops = strings[runs[:-1]], strings[runs[1:] - 1] + length
     stretch = np.searchsorted(offsets, starts, "right") - 1
     columns = {
-        "node": stretches["node"].to_numpy()[stretch],
+        "source": stretches["source"].take(stretch),
         "start": (stretches["start"].to_numpy() - offsets[:-1])[stretch] + starts,
+        "count": stretches["count"].take(stretch),
         "anchor": anchors[runs[:-1]].view(np.int64),
         "digest": digests(data, starts, stops),
         "bytes": byte_ranges(data, starts, stops),
@@ -85,32 +91,53 @@ def _repeatable_stretches(chunk: pa.Table, count: Counter, length: int) -> pa.Ta
     stops = np.sort(np.concatenate([offsets[1:], parse.stops[is_unique] - 1]))
     starts, stops = starts[stops - starts >= length], stops[stops - starts >= length]
     text = np.searchsorted(offsets, starts, "right") - 1
-    nodes = chunk["node"].to_numpy()[text]
-    return pa.table({"node": nodes, "start": starts - offsets[text], "bytes": byte_ranges(data, starts, stops)})
-
+    place = {"source": chunk["node"].take(text), "start": starts - offsets[text], "count": np.ones_like(text)}
+    return pa.table(place | {"bytes": byte_ranges(data, starts, stops)})
 
-def _repeats_in_bucket(bucket: pa.Table, length: int) -> pa.Table:
-    """For distinct segments (`digest`, `bytes`, `count`), the ranges `first` to `end` that repeated strings cover."""
-    data, offsets = unpack(bucket["bytes"])
-    strings, segment_of = ranges(offsets[:-1], np.diff(offsets) - length + 1), owners(offsets)
-    ordered = Parse.of(data, offsets).in_suffix_order(strings)
 
-    repeats = (bucket["count"].to_numpy() > 1)[segment_of]
-    ends, known, whole = data[ordered + length - 1], repeats[ordered], windows_of(data, f"S{length}")
-    undecided = np.flatnonzero((ends[:-1] == ends[1:]) & ~(known[:-1] & known[1:]))
+def _opens_group(data: np.ndarray, ordered: np.ndarray, length: int) -> np.ndarray:
+    """Whether each of the sorted strings differs from the one before it."""
+    differs, whole = starts_run(data[ordered + length - 1]), windows_of(data, f"S{length}")
+    undecided = np.flatnonzero(~differs)
     for places in np.array_split(undecided, len(undecided) * length // _COMPARED_BYTES + 1):
-        equal = places[whole[ordered[places]] == whole[ordered[places + 1]]]
-        repeats[ordered[equal]] = repeats[ordered[equal + 1]] = True
+        differs[places] = whole[ordered[places]] != whole[ordered[places - 1]]
+    return differs
 
-    found = strings[repeats[strings]]
-    runs = run_offsets(starts_run(found - np.arange(len(found))) | starts_run(segment_of[found]))
-    first, last = found[runs[:-1]], found[runs[1:] - 1]
-    segment = segment_of[first]
-    digest, origin = bucket["digest"].take(segment), offsets[segment]
-    return pa.table({"digest": digest, "first": first - origin, "end": last + length - origin})
 
+def _sort_bucket(bucket: pa.Table, length: int) -> pa.Table:
+    """The ranges of distinct segments that repeated strings cover, as rows without `bytes`.
 
-def _recut(segments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    For anchors that are split, rows with `bytes` follow: stretches that hold each of their strings once.
+    """
+    data, offsets = unpack(bucket["bytes"])
+    strings, segment_of = ranges(offsets[:-1], np.diff(offsets) - length + 1), owners(offsets)
+    ordered = Parse.of(data, offsets).in_suffix_order(strings)
+    groups = run_offsets(_opens_group(data, ordered, length))
+    repeats, sizes = (bucket["count"].to_numpy() > 1)[segment_of], np.diff(groups)
+    repeats[ordered[np.repeat(sizes > 1, sizes)]] = True
+
+    def covering(chosen: np.ndarray, count: int, with_bytes: bool) -> pa.Table:
+        runs = run_offsets(starts_run(chosen - np.arange(len(chosen))) | starts_run(segment_of[chosen]))
+        starts, stops = chosen[runs[:-1]], chosen[runs[1:] - 1] + length
+        segment = segment_of[starts]
+        columns = {
+            "source": bucket["digest"].take(segment),
+            "start": starts - offsets[segment],
+            "stop": stops - offsets[segment],
+            "count": np.full(len(starts), count),
+            "bytes": byte_ranges(data, starts, stops) if with_bytes else pa.nulls(len(starts), pa.binary()),
+        }
+        return pa.table(columns)
+
+    findings = [covering(strings[repeats[strings]], 2, with_bytes=False)]
+    if (is_split := bucket["is_split"].to_numpy()).any():
+        firsts = np.sort(np.minimum.reduceat(ordered, groups[:-1]))
+        firsts = firsts[is_split[segment_of[firsts]]]
+        findings += [covering(firsts[repeats[firsts] == (count > 1)], count, with_bytes=True) for count in (1, 2)]
+    return pa.concat_tables(findings)
+
+
+def _recut(stretches: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     slice_bytes = BUCKET_BYTES * (length - anchor_bytes + 1) // length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,30 +145,34 @@ def _recut(segments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
             for part in text_slices(batch["bytes"], slice_bytes):
                 yield from _segments(batch[part], length, anchor_bytes).to_batches()
 
-    return segments.select("node", "start", "bytes").mapInArrow(cut, _SEGMENTS)
+    return stretches.mapInArrow(cut, f"source binary, {_SEGMENT}")
 
 
 def _covered_ranges(
     space: Workspace, segments: DataFrame, length: int, longer_anchors: list[int], bucket_bytes: int
-) -> Iterator[DataFrame]:
-    """`node`, `start` and `stop` of the repeated strings, in one table for each length of anchor that is needed."""
+) -> DataFrame:
+    """The ranges, `start` to before `stop`, that repeated strings cover in each `source` of the segments."""
     segments, size = space.store(segments, "segments"), F.coalesce(F.sum("size"), F.lit(0))
-    distinct = segments.groupBy("anchor", "digest", "bytes").count().withColumn("size", F.length("bytes"))
-    distinct, total_bytes = space.store_measuring(distinct, "distinct_segments", size)
+    distinct = segments.groupBy("anchor", "digest", "bytes").agg(F.sum("count").alias("count"))
+    distinct, total_bytes = space.store_measuring(distinct.withColumn("size", F.length("bytes")), "distinct", size)
+    parts, number = F.lit(1), 0
     if longer_anchors:
-        crowded = distinct.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > bucket_bytes)
-        crowded, number = space.store_counting(crowded.select("anchor"), "crowded_anchors")
-        if number:
-            crowded = broadcast_if_few(crowded, number)
-            finer = _recut(segments.join(crowded, "anchor", "left_semi"), length, longer_anchors[0])
-            yield from _covered_ranges(space, finer, length, longer_anchors[1:], bucket_bytes)
-            distinct = distinct.join(crowded, "anchor", "left_anti")
+        crowded = distinct.groupBy("anchor").agg(F.ceil(size / bucket_bytes).alias("parts")).where("parts > 1")
+        crowded, number = space.store_counting(crowded, "crowded_anchors")
+        distinct, parts = distinct.join(broadcast_if_few(crowded, number), "anchor", "left"), F.coalesce("parts", parts)
 
     buckets = max(math.ceil(total_bytes / bucket_bytes), settings.shuffle_partitions(segments.sparkSession))
-    bucketed = distinct.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).groupBy("bucket")
-    found = bucketed.applyInArrow(lambda rows: _repeats_in_bucket(rows, length), "digest binary, first long, end long")
-    yield segments.join(found, "digest").select(
-        "node", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("stop")
+    bucket = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), parts)), F.lit(buckets))
+    bucketed = distinct.select(bucket.alias("bucket"), "digest", "bytes", "count", (parts > 1).alias("is_split"))
+    findings = bucketed.groupBy("bucket").applyInArrow(lambda rows: _sort_bucket(rows, length), _FINDINGS)
+    if number:
+        findings = space.store(findings, "findings")
+    found = findings.where(F.col("bytes").isNull()).select("source", "start", "stop")
+    if number:
+        finer = _recut(findings.where(F.col("bytes").isNotNull()), length, longer_anchors[0])
+        found = merged(found.union(_covered_ranges(space, finer, length, longer_anchors[1:], bucket_bytes)), "source")
+    return segments.join(found.toDF("digest", "first", "end"), "digest").select(
+        "source", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("stop")
     )
 
 
@@ -178,10 +209,10 @@ def repeated_substrings(
             corpus.nodes.select("node", up_to_twice.alias("text")),
             lambda chunk: Parse.of(*unpack(chunk["text"])).phrase_hashes(),
             lambda chunk, count: _segments(stretches(chunk, count), min_bytes, shortest),
-            _SEGMENTS,
+            f"source long, {_SEGMENT}",
         )
         covered = _covered_ranges(space, segments, min_bytes, longer, bucket_bytes)
-        removals = removal_lookup(reduce(DataFrame.unionByName, covered))
+        removals = removal_lookup(covered.withColumnRenamed("source", "node"))
     data, removed = F.col("text").cast("binary"), F.coalesce("removed", F.array())
     return corpus.rows.join(removals, "node", "left").select(
         "doc_id",
