@@ -5,6 +5,9 @@ Each function takes a session and the folder that holds `documents`, `embeddings
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ END_OF_DOCUMENT = 0
 GOOD_FROM = 0.7
 
 
+def specification(query: Callable[..., DataFrame]) -> str:
+    """DuckDB SQL for the rows of one of the queries that have a file in `sql/`."""
+    return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 8, map_dir: str | None = None) -> DataFrame:
     """Every document's `shard`, balanced by bytes, and its `slot`: its place in that shard, counted from 0.
 
