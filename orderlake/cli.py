@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.errors import OrderlakeError
 from orderlake.functions.quoting import identifier
 from orderlake.ingestion.audit_log import wall_clock
+from orderlake.ingestion.compaction import compact_batches
 from orderlake.ingestion.control import ControlStore
-from orderlake.jobs import Job, all_jobs, area_of
+from orderlake.jobs import Job, all_jobs, area_of, require_good_outcome
+from orderlake.operations.tables import OperationalSource
 from orderlake.plans.backfill import backfill_days
 from orderlake.plans.daily import run_warehouse
 from orderlake.plans.serving import register_stream_results, register_warehouse
 from orderlake.quality.inputs import input_report
-from orderlake.schemas import SOURCE_TABLES
+from orderlake.schemas import SOURCE_TABLES, VERSIONED_TABLES
+from orderlake.security.callers import Caller
+from orderlake.security.roles import read_entitlements, reader_named, user_rights
 from orderlake.session import build_session
 from orderlake.settings import DEFAULT_LOOKBACK
 from orderlake.sources.bronze import Bronze
@@ -32,6 +36,7 @@ from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.jdbc import JdbcSource
 from orderlake.sources.lake import Lake
 from orderlake.streaming.standard import standard_streams
+from orderlake.warehouse.facts import fact_table, repeated_orders
 from orderlake.warehouse.refresh import stored_drift
 
 _DURATION_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
@@ -104,7 +109,9 @@ def _run_job(args: argparse.Namespace) -> None:
     options = job_options(function, args.set)
     if args.lake and "lake" in inspect.signature(function).parameters:
         options["lake"] = _lake(args)
-    _deliver(function(build_session(args.master), args.data or args.lake, **options), args.output)
+    result = function(build_session(args.master), args.data or args.lake, **options)
+    _deliver(result, args.output)
+    require_good_outcome(function, result)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
@@ -117,7 +124,10 @@ def _run_warehouse(args: argparse.Namespace) -> None:
     lake = _lake(args)
     if args.config:
         ControlStore(lake).set_up(lake.spark.read.json(args.config, multiLine=True, mode="FAILFAST"))
-    report = run_warehouse(_source(lake.spark, args), lake, args.run_time or wall_clock(), args.lookback, args.overlap)
+    source = _source(lake.spark, args)
+    if args.operational:
+        source = OperationalSource(lake, source)
+    report = run_warehouse(source, lake, args.run_time or wall_clock(), args.lookback, args.overlap)
     _deliver(report, args.output)
 
 
@@ -145,13 +155,32 @@ def _show_drift(args: argparse.Namespace) -> None:
     _deliver(stored_drift(_lake(args)), args.output)
 
 
-def _run_sql(args: argparse.Namespace) -> None:
+def _show_repeats(args: argparse.Namespace) -> None:
+    _deliver(repeated_orders(fact_table(_lake(args)).read()), args.output)
+
+
+def _compact(args: argparse.Namespace) -> None:
     lake = _lake(args)
+    for spec in VERSIONED_TABLES:
+        cutoff = min(args.before, ControlStore(lake).mark(spec.name).date())
+        months = compact_batches(lake.spark, Bronze.landed_in(lake).paths[spec.name], spec.schema, cutoff)
+        print(f"merged {len(months)} months of {spec.name}")
+
+
+def _open_for_sql(lake: Lake, args: argparse.Namespace) -> SparkSession | Caller:
+    if args.principal is not None:
+        rights = user_rights(*read_entitlements(lake.spark, args.roles or args.lake))
+        return Caller.connect(lake, reader_named(args.principal, rights))
     register_warehouse(lake)
     register_stream_results(lake, wall_clock())
     lake.spark.sql(f"USE {identifier(lake.database.name)}")
+    return lake.spark
+
+
+def _run_sql(args: argparse.Namespace) -> None:
+    session = _open_for_sql(_lake(args), args)
     try:
-        rows = lake.spark.sql(args.statement)
+        rows = session.sql(args.statement)
     except AnalysisException as error:
         raise OrderlakeError(str(error).strip().splitlines()[0]) from error
     _deliver(rows, args.output)
@@ -183,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC, without a zone; by default now")
     flow.add_argument("--lookback", type=duration, default=DEFAULT_LOOKBACK, help="least age of merged changes")
     flow.add_argument("--overlap", type=duration, default=timedelta(0), help="how far to reread before each mark")
+    flow.add_argument("--operational", action="store_true", help="load the tables that update jobs keep in the lake")
     flow.set_defaults(action=_run_warehouse)
 
     job = commands.add_parser("job", parents=[session, result], help="run one job")
@@ -200,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[on_lake, result], help="run Spark SQL over the lake's named tables")
     sql.add_argument("statement")
+    sql.add_argument("--as", dest="principal", help="user or group whose rights apply; only the star is served")
+    sql.add_argument("--roles", help="folder with db_principals and db_role_members; by default the lake")
     sql.set_defaults(action=_run_sql)
 
     backfill = commands.add_parser("backfill", parents=[on_lake], help="catch up on missed daily refreshes")
@@ -213,6 +245,13 @@ def _parser() -> argparse.ArgumentParser:
     drift = commands.add_parser("drift", parents=[on_lake, result], help="compare the stored fact with a rebuild")
     drift.set_defaults(action=_show_drift)
 
+    repeats = commands.add_parser("repeats", parents=[on_lake, result], help="list orders that the fact holds twice")
+    repeats.set_defaults(action=_show_repeats)
+
+    compact = commands.add_parser("compact", parents=[on_lake], help="merge old Bronze batches into monthly ones")
+    compact.add_argument("--before", type=date.fromisoformat, required=True, help="first day to leave as it is")
+    compact.set_defaults(action=_compact)
+
     superseded = commands.add_parser("superseded", parents=[on_lake], help="list folders that only old versions use")
     superseded.add_argument("--keep", type=int, default=2, help="versions of each table that count as in use")
     superseded.set_defaults(action=_list_superseded)

@@ -33,6 +33,10 @@ class RepeatedKeyError(OrderlakeError):
     """Rows that must be unique on a key are not."""
 
 
+class AccessDeniedError(OrderlakeError):
+    """A caller is unknown, or asked for something that the access policy withholds."""
+
+
 class ConcurrentWriteError(OrderlakeError):
     """Another writer committed to a table while this one was preparing its change."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.quoting import identifier
 from orderlake.schemas import TIME
 
+# The smallest step between two times.
+TICK = timedelta(microseconds=1)
+
 
 def time_literal(moment: datetime) -> Column:
     """A zone-less literal. `lit(moment)` would read the value in the machine's own time zone."""

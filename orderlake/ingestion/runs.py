@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import IngestionError
-from orderlake.ingestion.control import ControlStore, standard_config
+from orderlake.ingestion.control import MAX_SOURCES, ControlStore, standard_config
 from orderlake.ingestion.loader import IngestionRun
-from orderlake.jobs import job
+from orderlake.jobs import job, judged_by
 from orderlake.operators.reshape import row_counts
 from orderlake.schemas import ORDERS, SOURCE_CONFIG, SOURCE_TABLES, WATERMARKS, TableSpec
+from orderlake.session import collect_at_most
 from orderlake.settings import DEFAULT_RUN_TIME
-from orderlake.sources.bronze import Bronze
+from orderlake.sources.bronze import Bronze, external_name
 from orderlake.sources.extract import ParquetSource
 from orderlake.sources.lake import Lake
 from orderlake.sources.parquet import require_inputs
@@ -36,13 +37,20 @@ def seed_watermarks(spark: SparkSession, data_dir: str, *, lake: Lake | None = N
     return control.watermarks.read()
 
 
+def require_success(loads: DataFrame) -> None:
+    """Fail if any of a run's audit rows tells of a failed load."""
+    if failed := collect_at_most(loads.where(F.col("status") == "FAILED"), MAX_SOURCES, "failed loads"):
+        raise IngestionError(failed[0].run_id, {load.object_name: "see the load audit" for load in failed})
+
+
 @job
+@judged_by(require_success)
 def ingest_all_sources(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load every enabled source into Bronze as the config says, and return the run's audit rows.
 
-    A failed run is logged as an error and shows as FAILED rows. `IngestionRun.load_all` raises instead.
+    A failed run is logged as an error and shows as FAILED rows, for which `require_success` raises.
     """
     source = ParquetSource(spark, data_dir)
     config, marks = _control_table(source, SOURCE_CONFIG), _control_table(source, WATERMARKS)
@@ -79,7 +87,7 @@ def ingest_incremental_window(
 def register_bronze(bronze: Bronze, lake: Lake) -> dict[str, str]:
     """Name the five Bronze tables `ext_bronze_<table>` in the lake's database, and return those names."""
     require_inputs(lake.spark, bronze.paths.values())
-    names = {spec: f"ext_{spec.bronze_name}" for spec in SOURCE_TABLES}
+    names = {spec: external_name(spec) for spec in SOURCE_TABLES}
     for spec, name in names.items():
         lake.database.register_folder(name, bronze.paths[spec.name], spec.schema)
     return {spec.name: lake.database.qualified(name) for spec, name in names.items()}

@@ -46,6 +46,7 @@ _SHARED_STATEMENTS = (
 )
 
 _JOBS: dict[str, Job] = {}
+_OUTCOME_CHECKS: dict[Job, Callable[[DataFrame], None]] = {}
 
 
 def job(function: AnyJob) -> AnyJob:
@@ -54,6 +55,22 @@ def job(function: AnyJob) -> AnyJob:
     return function
 
 
+def judged_by(check: Callable[[DataFrame], None]) -> Callable[[AnyJob], AnyJob]:
+    """For a job that reports failures as rows: name the check that raises if its result holds any."""
+
+    def note(function: AnyJob) -> AnyJob:
+        _OUTCOME_CHECKS[function] = check
+        return function
+
+    return note
+
+
+def require_good_outcome(function: Job, result: DataFrame) -> None:
+    """Raise if a job's result reports a failure."""
+    if function in _OUTCOME_CHECKS:
+        _OUTCOME_CHECKS[function](result)
+
+
 def area_of(function: Job) -> str:
     """The subpackage that a job belongs to."""
     return function.__module__.split(".")[1]

@@ -14,19 +14,26 @@ from orderlake.jobs import job
 from orderlake.operators.reshape import dense_grid
 from orderlake.reports.segments import live_totals, segment_totals
 from orderlake.schemas import SEGMENTS
+from orderlake.session import materialize_measuring
 from orderlake.warehouse.calendar import calendar_days
 from orderlake.warehouse.star import Star
 
-HISTORY = timedelta(weeks=52)
+# A day counts half as much in the fit as one that is this much more recent.
+HALF_LIFE = timedelta(weeks=26)
 _PEAK_DEVIATIONS = 2.5
 
 
 def daily_segment_revenue(facts: DataFrame, customers: DataFrame, first: date, last: date) -> DataFrame:
-    """The `revenue` of each of the two segments on every `full_date` of a period, 0 where there is none."""
-    segment = spelt_as("segment", *SEGMENTS)
-    in_period = F.col("full_date").between(first.isoformat(), last.isoformat())
-    sold = live_totals(facts, "customer_id", date_of_key("date_key").alias("full_date")).where(in_period)
-    totals = segment_totals(sold, customers.withColumn("segment", segment), "full_date")
+    """The `revenue` of each of the two segments on every `full_date`, 0 where there is none.
+
+    The days run up to `last`, from `first` or from the first sale if that is earlier.
+    """
+    day = F.col("full_date")
+    sold = live_totals(facts, "customer_id", date_of_key("date_key").alias("full_date")).where(day <= last.isoformat())
+    totals = segment_totals(sold, customers.withColumn("segment", spelt_as("segment", *SEGMENTS)), "full_date")
+    totals, first_sale = materialize_measuring(totals, "daily_revenue", F.min(day).cast("string"))
+    first = min(first, date.fromisoformat(first_sale)) if first_sale else first
+    in_period = day.between(first.isoformat(), last.isoformat())
     days = calendar_days(facts.sparkSession, range(first.year, last.year + 1)).where(in_period)
     return (
         dense_grid(days, segment=SEGMENTS)
@@ -36,19 +43,23 @@ def daily_segment_revenue(facts: DataFrame, customers: DataFrame, first: date, l
 
 
 def _fit(days: DataFrame, step: Column) -> DataFrame:
-    """Set `fitted` to a linear trend times a weekday factor, as learnt from the non-null `known` values."""
+    """Set `fitted` to a linear trend times a weekday factor, as learnt from the `known` values by their `weight`."""
     segment = Window.partitionBy("segment")
     weekday = Window.partitionBy("segment", F.weekday("full_date"))
-    slope = F.coalesce(F.regr_slope("known", step).over(segment), F.lit(0.0))
-    centre = F.regr_avgx("known", step).over(segment)
-    trend = F.avg("known").over(segment) + slope * (step - centre)
-    trend_on_known = F.when(F.col("known").isNotNull(), F.col("trend"))
-    factor = F.try_divide(F.sum("known").over(weekday), F.sum(trend_on_known).over(weekday))
-    return days.withColumn("trend", trend).withColumn("fitted", F.col("trend") * F.coalesce(factor, F.lit(1.0)))
+    known, weight = F.col("known"), F.col("weight")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(segment), F.sum(weight).over(segment))
+
+    variance = mean(F.pow(step, 2)) - F.pow(mean(step), 2)
+    slope = F.when(variance > 1e-6, F.try_divide(mean(step * known) - mean(step) * mean(known), variance)).otherwise(0)
+    factor = F.try_divide(F.sum(weight * known).over(weekday), F.sum(weight * F.col("trend")).over(weekday))
+    with_trend = days.withColumn("trend", mean(known) + slope * (step - mean(step)))
+    return with_trend.withColumn("fitted", F.col("trend") * F.coalesce(factor, F.lit(1.0)))
 
 
-def forecast_from(days: DataFrame, start: date) -> DataFrame:
-    """Forecast the days from `start` on from those before it, beginning at the segment's first sale.
+def forecast_from(days: DataFrame, start: date, half_life: timedelta = HALF_LIFE) -> DataFrame:
+    """Forecast the days from `start` on from all before it since the segment's first sale, recent ones foremost.
 
     A sale or a bulk order would tilt the trend and a weekday's factor, so days far above a first fit
     are capped for the second. The windows hold one row per day, however many facts there are.
@@ -57,6 +68,8 @@ def forecast_from(days: DataFrame, start: date) -> DataFrame:
     step = F.date_diff("full_date", F.lit(start.isoformat()))
     first_sale = F.min(F.when(F.col("revenue") != 0, step)).over(segment)
     history = days.withColumn("known", F.when(step.between(first_sale, -1), F.col("revenue").cast("double")))
+    recency = F.pow(2.0, step / (half_life / timedelta(days=1)))
+    history = history.withColumn("weight", F.when(F.col("known").isNotNull(), recency))
     cap = F.col("fitted") + _PEAK_DEVIATIONS * F.stddev_pop(F.col("known") - F.col("fitted")).over(segment)
     capped = _fit(history, step).withColumn("known", F.when(F.col("known") > cap, cap).otherwise(F.col("known")))
     return _fit(capped, step).where(step >= 0).select(
@@ -69,9 +82,14 @@ def forecast_from(days: DataFrame, start: date) -> DataFrame:
 
 @job
 def daily_revenue_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = date(2026, 5, 1), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = date(2026, 5, 1),
+    days: int = 28,
+    half_life: timedelta = HALF_LIFE,
 ) -> DataFrame:
     """Forecast each segment's daily revenue from `start` on, beside what it turned out to be."""
     star = Star.over(spark, data_dir)
-    period = (start - HISTORY, start + timedelta(days=days - 1))
-    return forecast_from(daily_segment_revenue(star.sales("amount"), star.customers("segment"), *period), start)
+    revenue = daily_segment_revenue(star.sales("amount"), star.customers("segment"), start, start + timedelta(days - 1))
+    return forecast_from(revenue, start, half_life)

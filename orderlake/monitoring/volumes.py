@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import seconds_between
+from orderlake.functions.dates import seconds_between, time_literal
+from orderlake.ingestion.control import BEGINNING
 from orderlake.jobs import job
 from orderlake.monitoring.audit import succeeded
 from orderlake.operators.keys import stored_lookup
@@ -29,14 +30,28 @@ def _even_spread(count: Column) -> Column:
     return 2 * F.sqrt(count + 3 / 8)
 
 
+def _window_seconds() -> Column:
+    """The length of a load's window. A whole load has none and counts as one second."""
+    return F.coalesce(seconds_between(F.col("watermark_from"), F.col("watermark_to")).cast("double"), F.lit(1.0))
+
+
+def _irregularity() -> Column:
+    """Why a load cannot be compared with the others, or null if it can."""
+    return (
+        F.when(F.coalesce(F.col("rows_written") < 0, F.lit(True)), "NO_COUNT")
+        .when(_window_seconds() <= 0, "EMPTY_WINDOW")
+        .when(F.col("watermark_from") <= time_literal(BEGINNING), "FIRST_LOAD")
+        .when(_window_seconds() > _LONGEST_WINDOW.total_seconds(), "LONG_WINDOW")
+    )
+
+
 def _with_expected_rows(audit: DataFrame) -> DataFrame:
-    """Successful loads with `expected_rows`: window length times a trend times a factor for weekday and hour.
+    """Regular loads with `expected_rows`: window length times a trend times a factor for weekday and hour.
 
-    Both parts are medians, so the anomalies themselves hardly move them. A whole load has no window.
+    Both parts are medians, so the anomalies themselves hardly move them.
     """
-    seconds = F.coalesce(seconds_between(F.col("watermark_from"), F.col("watermark_to")).cast("double"), F.lit(1.0))
-    usable = succeeded() & (F.col("rows_written") >= 0) & (seconds > 0) & (seconds <= _LONGEST_WINDOW.total_seconds())
-    loads = audit.where(usable).select(
+    seconds = _window_seconds()
+    loads = audit.where(succeeded() & _irregularity().isNull()).select(
         "audit_id",
         "object_name",
         "start_time",
@@ -58,10 +73,11 @@ def _with_expected_rows(audit: DataFrame) -> DataFrame:
 
 
 def judge_volumes(audit: DataFrame, threshold: float = 4.0, min_ratio: float = 1.5) -> DataFrame:
-    """Successful loads with their `expected_rows`, a `score` and a `verdict`: TOO_FEW, TOO_MANY or USUAL.
+    """Every successful load with its `expected_rows`, a `score` and a `verdict`: TOO_FEW, TOO_MANY or USUAL.
 
     The score is the deviation in units of the source's usual scatter, or of pure chance if that is more.
     A load is flagged if its score reaches `threshold` and it is off by a factor of at least `min_ratio`.
+    One that has no usual size gets no score, and the verdict NO_COUNT, EMPTY_WINDOW, FIRST_LOAD or LONG_WINDOW.
     """
     rows, expected, score = F.col("rows_written"), F.col("expected_rows"), F.col("score")
     deviation = _even_spread(rows) - _even_spread(expected)
@@ -74,10 +90,17 @@ def judge_volumes(audit: DataFrame, threshold: float = 4.0, min_ratio: float = 1
     )
     compared = loads.join(stored_lookup(scatter, "load_scatter"), "object_name")
     scored = compared.withColumn("score", deviation / F.greatest("scatter", F.lit(1.0)))
-    return scored.select(*loads.columns, score, verdict.alias("verdict"))
+    irregular = audit.where(succeeded() & _irregularity().isNotNull()).select(
+        "audit_id", "object_name", "start_time", "rows_written", _irregularity().alias("verdict")
+    )
+    judged = scored.select(*loads.columns, score, verdict.alias("verdict"))
+    return judged.unionByName(irregular, allowMissingColumns=True)
 
 
 @job
 def load_volume_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
-    """List the successful loads that brought far fewer or more rows than is usual for their source and time."""
+    """List the successful loads that brought far fewer or more rows than is usual for their source and time.
+
+    Loads without a count or with an irregular window are listed too, since nothing vouches for them.
+    """
     return judge_volumes(read_table(spark, data_dir, LOAD_AUDIT), threshold).where(F.col("verdict") != "USUAL")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.errors import RepeatedKeyError
 from orderlake.functions.measures import is_live, is_open, is_paid, line_amount, or_zero
 from orderlake.jobs import job
 from orderlake.operators.keys import KeyFilter
@@ -17,13 +18,15 @@ from orderlake.session import materialize
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.silver import rules
 from orderlake.silver.tables import Silver
+from orderlake.sources import files
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
-from orderlake.sources.landing import land_once
+from orderlake.sources.landing import batch_folder, land_once
 from orderlake.sources.parquet import read_declared
 from orderlake.warehouse.facts import sales_facts
 
 PAYMENT_LOG = "operations/payment_log"
+_DELIVERED = "bronze"
 
 
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -51,23 +54,34 @@ def open_orders_unsettled(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_facts(Silver.over(spark, data_dir)).where(is_open() & ~is_paid())
 
 
-def bill_orders(silver: Silver, lake: Lake, run_time: datetime) -> DataFrame:
-    """Append a pending payment to the lake's payment log for each live order without one; return them.
+def new_bills(silver: Silver, payments: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
+    """A pending payment for each live order that has none among `payments`.
 
-    Ids continue from the greatest in the log, in the order of the order ids. Totals that do not fit the
+    Ids continue from the greatest so far, in the order of the order ids. Totals that do not fit the
     amount column come from mistyped prices, and are stored as `unbillable_orders` for someone to correct.
     """
-    log = read_declared(lake.spark, PAYMENTS.schema, lake.path(PAYMENT_LOG))
     live = silver.orders("status").where(is_live("status")).select("order_id")
-    unpaid = KeyFilter.storing(live.join(log.select("order_id").distinct(), "order_id", "left_anti"))
+    unpaid = KeyFilter.storing(live.join(payments.select("order_id").distinct(), "order_id", "left_anti"))
     totals = materialize(with_item_totals(unpaid.keys, silver.narrowed_to(unpaid).order_items()), "unbilled")
 
     amount = F.col("item_total").try_cast(MONEY)
     lake.snapshot_table("operations", "unbillable_orders").replace(totals.where(amount.isNull()))
-    first_id = log.agg(or_zero(F.max("payment_id"))).first()[0] + 1
+    first_id = payments.agg(or_zero(F.max("payment_id"))).first()[0] + 1
     bills = totals.where(amount.isNotNull()).withColumns({"amount": amount, "payment_status": F.lit("PENDING")})
-    payments = with_defaults(number_rows(bills, "order_id", "payment_id", first_id), PAYMENTS, run_time)
-    return land_once(payments, lake.path(PAYMENT_LOG), f"from_id_{first_id}")
+    return with_defaults(number_rows(bills, "order_id", "payment_id", first_id), PAYMENTS, run_time)
+
+
+def _require_no_id_clash(delivered: DataFrame, log: str) -> None:
+    """Fail if the source has used the id of a bill that was issued here for another order."""
+    spark = delivered.sparkSession
+    batches = [files.join(log, name) for name in files.visible_names(spark, log)] if files.exists(spark, log) else []
+    if own := [batch for batch in batches if batch != batch_folder(log, _DELIVERED)]:
+        issued = read_declared(spark, PAYMENTS.schema, *own).select("payment_id", F.col("order_id").alias("billed"))
+        if clash := delivered.join(issued, "payment_id").where(F.col("order_id") != F.col("billed")).first():
+            raise RepeatedKeyError(
+                f"payment_id {clash.payment_id} was issued for order {clash.billed}, "
+                f"but the source uses it for order {clash.order_id}"
+            )
 
 
 @job
@@ -76,5 +90,8 @@ def bill_unpaid_orders(
 ) -> DataFrame:
     """Bill every live order that has no payment, after bringing the lake's payment log up to Bronze."""
     lake, bronze = lake or Lake.scratch(spark), Bronze.in_folder(spark, data_dir)
-    land_once(bronze.read(PAYMENTS), lake.path(PAYMENT_LOG), "bronze")
-    return bill_orders(Silver.derived_from(bronze), lake, run_time)
+    log = lake.path(PAYMENT_LOG)
+    _require_no_id_clash(bronze.read(PAYMENTS), log)
+    land_once(bronze.read(PAYMENTS), log, _DELIVERED)
+    bills = new_bills(Silver.derived_from(bronze), read_declared(spark, PAYMENTS.schema, log), lake, run_time)
+    return land_once(bills, log, files.unique_name("bills"))

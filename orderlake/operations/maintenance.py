@@ -11,21 +11,31 @@ from orderlake.functions.dates import time_literal
 from orderlake.functions.measures import is_open
 from orderlake.functions.text import is_one_of, spelt_as
 from orderlake.jobs import job
+from orderlake.operations.tables import operational_table
 from orderlake.operators.updates import stamped, update_first, update_where
-from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, SEGMENTS, TableSpec
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
 
+MAX_OPEN_AGE = timedelta(days=30)
+SETTLED_PER_RUN, FAILED_PER_RUN = 15, 3
 
-def operational_table(lake: Lake, spec: TableSpec, bronze: Bronze) -> KeyedTable:
-    """The lake's updatable copy of a source table, which is taken from Bronze when first needed."""
-    table = lake.keyed_table("operations", spec.name, spec.key)
-    if not table.exists():
-        table.replace(latest_per_key(bronze.read(spec), [spec.key]))
-    return table
+
+def cancel_stale(orders: KeyedTable, run_time: datetime, max_age: timedelta = MAX_OPEN_AGE) -> None:
+    is_stale = is_open("status") & (F.col("order_date") < time_literal(run_time - max_age))
+    orders.upsert(update_where(orders.read(), is_stale, stamped(run_time, status=F.lit("CANCELLED"))))
+
+
+def settle_pending(
+    payments: KeyedTable, run_time: datetime, settle: int = SETTLED_PER_RUN, fail: int = FAILED_PER_RUN
+) -> None:
+    shares = [
+        (settle, stamped(run_time, payment_status=F.lit("PAID"), payment_date=time_literal(run_time))),
+        (fail, stamped(run_time, payment_status=F.lit("FAILED"))),
+    ]
+    payments.upsert(update_first(payments.read(), is_one_of("payment_status", "PENDING"), ["payment_id"], shares))
 
 
 @job
@@ -46,12 +56,11 @@ def cancel_stale_orders(
     *,
     lake: Lake | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    max_age: timedelta = timedelta(days=30),
+    max_age: timedelta = MAX_OPEN_AGE,
 ) -> DataFrame:
     """Cancel the stored orders that have been open for too long, stamped for the next incremental load."""
     table = operational_table(lake or Lake.scratch(spark), ORDERS, Bronze.in_folder(spark, data_dir))
-    is_stale = is_open("status") & (F.col("order_date") < time_literal(run_time - max_age))
-    table.upsert(update_where(table.read(), is_stale, stamped(run_time, status=F.lit("CANCELLED"))))
+    cancel_stale(table, run_time, max_age)
     return table.read()
 
 
@@ -73,14 +82,10 @@ def settle_pending_payments(
     *,
     lake: Lake | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    settle: int = 15,
-    fail: int = 3,
+    settle: int = SETTLED_PER_RUN,
+    fail: int = FAILED_PER_RUN,
 ) -> DataFrame:
     """Mark the first pending payments by id as paid and the next few as failed, in one commit."""
     table = operational_table(lake or Lake.scratch(spark), PAYMENTS, Bronze.in_folder(spark, data_dir))
-    shares = [
-        (settle, stamped(run_time, payment_status=F.lit("PAID"), payment_date=time_literal(run_time))),
-        (fail, stamped(run_time, payment_status=F.lit("FAILED"))),
-    ]
-    table.upsert(update_first(table.read(), is_one_of("payment_status", "PENDING"), ["payment_id"], shares))
+    settle_pending(table, run_time, settle, fail)
     return table.read()

@@ -1,8 +1,8 @@
-"""Following links of any length. Both operators take a number of passes that is logarithmic in it."""
+"""Following links of any length. Components and shortest paths take logarithmically many passes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -87,7 +87,7 @@ def component_leaders(links: DataFrame, left: str, right: str) -> DataFrame:
 def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every path of `first` continued by every path of `second` that starts where it ends."""
     onward = second.toDF("target", "_target", "_depth")
-    return first.join(onward, "target").select(
+    return splittable_join(first, onward, "target", "inner").select(
         "source", F.col("_target").alias("target"), (F.col("depth") + F.col("_depth")).alias("depth")
     )
 
@@ -113,3 +113,25 @@ def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
         paths, deepest = materialize_measuring(_shortest(paths.unionByName(longer)), "paths", F.max("depth"))
         reach *= 2
     return _shortest(steps.unionByName(_extend(steps, paths)))
+
+
+def nodes_reaching(links: DataFrame, source: str, target: str, goals: Sequence[int]) -> DataFrame:
+    """`source` and `goal` for every node from which one or more links lead to one of a few goals.
+
+    The walk goes backwards from the goals, so it pairs a node with those alone. Nodes that no link leads
+    to, usually most, stay out of the passes and are attached at the end.
+    """
+
+    def one_link_back(steps: DataFrame, found: DataFrame) -> DataFrame:
+        return splittable_join(steps, found.toDF("target", "goal"), "target", "inner").select("source", "goal")
+
+    steps = links.select(source, target).toDF("source", "target")
+    reachable = steps.select(F.col("target").alias("source")).distinct()
+    inner = materialize(steps.join(reachable, "source", "left_semi"), "links")
+    is_last = F.col("target").isin(goals)
+    (found, size), before = materialize_measuring(inner.where(is_last).distinct(), "reaching", F.count("*")), 0
+    while size > before:
+        farther = one_link_back(inner, found)
+        widened = found.union(farther).union(one_link_back(inner, farther)).distinct()
+        (found, size), before = materialize_measuring(widened, "reaching", F.count("*")), size
+    return one_link_back(steps, found).union(steps.where(is_last)).distinct()

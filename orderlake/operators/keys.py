@@ -12,9 +12,6 @@ from orderlake import settings
 from orderlake.errors import RepeatedKeyError
 from orderlake.session import materialize_measuring
 
-# With more keys than this in each 64-bit word, a Bloom filter would let most other keys through as well.
-_MAX_KEYS_PER_WORD = 32
-
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows that number `at_most`, if that is within the limit; else they are shuffled."""
@@ -26,6 +23,13 @@ def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_few(*materialize_measuring(rows, label, F.count("*")))
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with several rows. `distinct_rows` is 1 for mere repeats, and more where rows conflict."""
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counts = copies.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return counts.where(F.col("row_count") > 1)
+
+
 def require_unique(rows: DataFrame, key: str, what: str) -> None:
     """Fail, with an example, if several rows have the same `key`."""
     repeated = rows.groupBy(key).count().where("count > 1")
@@ -44,8 +48,7 @@ class KeyFilter:
     """Drops the rows of unwanted keys at the scan of a much larger table, ahead of a join or a grouping.
 
     Left to adaptive execution, the large table would be shuffled before the keys turned out to be few.
-    So they are counted first, and their number decides what is broadcast: the keys themselves, a Bloom
-    filter of a fixed size, or nothing. No row is shuffled either way, so a hot key does no harm.
+    So they are counted first, and broadcast if they are few. More are joined by a shuffle, with the same result.
 
     The first key column must be a number. Its range, `low` to `high`, lets the scan skip data.
     """
@@ -67,22 +70,7 @@ class KeyFilter:
         return cls(stored, *extent)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """All rows of the wanted keys. If those are many, all rows of some other keys come along."""
-        limit, columns = settings.broadcast_max_rows(rows.sparkSession), self.keys.columns
-        in_range = rows.where(F.col(columns[0]).between(self.low, self.high))
-        if self.size <= limit:
-            return in_range.join(F.broadcast(self.keys), columns, "left_semi").select(*rows.columns)
-        if self.size > limit * _MAX_KEYS_PER_WORD:
-            return in_range
-        word, bits = _bloom_position(columns, limit)
-        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        return in_range.join(F.broadcast(words), is_set, "left_semi")
-
-
-def _bloom_position(columns: Sequence[str], words: int) -> tuple[Column, Column]:
-    """The word of a Bloom filter that a key belongs to, and the two bits that it sets there."""
-    word, *bits = (F.xxhash64(F.lit(n), *columns) for n in range(3))
-    one = F.lit(1).cast("long")
-    first, second = (F.call_function("shiftleft", one, F.pmod(bit, F.lit(64)).cast("int")) for bit in bits)
-    return F.pmod(word, F.lit(words)), first.bitwiseOR(second)
+        """Exactly the rows of the wanted keys."""
+        in_range = rows.where(F.col(self.keys.columns[0]).between(self.low, self.high))
+        wanted = broadcast_if_few(self.keys, self.size)
+        return in_range.join(wanted, self.keys.columns, "left_semi").select(*rows.columns)

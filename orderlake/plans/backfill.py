@@ -1,8 +1,8 @@
 """Catching up on missed daily refreshes.
 
-Late payments and corrections reach most months of the fact on any day, so merging each day into it
-would rewrite most of it each time. Merging is associative, though: the days are merged one at a time
-into a small stored stage, and the stage is merged into the fact once, with the same result.
+Every merge into the fact has to look at its stored rows and check all of its keys. Merging is associative,
+though: the days are merged one at a time into a small stored stage, and the stage is merged into the fact
+once, with the same result.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from orderlake.ingestion.runs import register_bronze
 from orderlake.jobs import job
 from orderlake.operators.reshape import stack_labelled
 from orderlake.reports.segments import by_revenue, segment_revenue
+from orderlake.schemas import ORDERS
 from orderlake.settings import DEFAULT_LOOKBACK, DEFAULT_RUN_TIME
 from orderlake.silver.publish import publish_silver
 from orderlake.sources.bronze import Bronze
@@ -21,6 +22,7 @@ from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import time_name
 from orderlake.sources.snapshots import SnapshotTable
+from orderlake.warehouse.calendar import extend_calendar, stored_calendar
 from orderlake.warehouse.dimensions import customer_table
 from orderlake.warehouse.facts import fact_table, require_one_row_per_order
 from orderlake.warehouse.refresh import build_note, refresh_star, refreshed_through
@@ -36,7 +38,7 @@ def run_warehouse(
     lookback: timedelta = DEFAULT_LOOKBACK,
     overlap: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Ingest, rebuild Silver, build or refresh the star, and return the run's revenue report.
+    """Ingest, rebuild Silver, extend the calendar, build or refresh the star, and return the run's revenue report.
 
     A lake without control tables gets the standard config. After missed runs the lookback reaches back
     to the last refresh, less the loader's `overlap`, so that no landed change is skipped. The report is
@@ -53,8 +55,11 @@ def run_warehouse(
         silver = publish_silver(bronze, lake)
         if has_star(lake):
             gap = run_time - (refreshed_through(lake) or run_time)
-            refresh_star(silver, lake, run_time, max(lookback, gap + overlap))
+            lookback = max(lookback, gap + overlap)
+            extend_calendar(stored_calendar(lake), bronze.changed_since(ORDERS, run_time - lookback))
+            refresh_star(silver, lake, run_time, lookback)
         else:
+            extend_calendar(stored_calendar(lake), silver.orders("order_date"))
             build_star(silver, lake, build_note(run_time))
             require_one_row_per_order(fact_table(lake).read())
         report.replace(segment_revenue(fact_table(lake).read(), customer_table(lake).read()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs import job
-from orderlake.operators.keys import KeyFilter
+from orderlake.operators.keys import repeated_keys
 from orderlake.operators.ordered import OrderedGroups, max_before
 from orderlake.operators.reshape import stack_labelled, union_all
 from orderlake.operators.skew import frequent_values, lookup_join
@@ -21,19 +21,6 @@ from orderlake.sources.bronze import Bronze
 _DISTRIBUTION_KEYS = ((ORDERS, "customer_id"), (ORDER_ITEMS, "product_id"), (ORDER_ITEMS, "order_id"))
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with several rows. `distinct_rows` is 1 for mere repeats, and more where rows conflict."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counts = copies.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return counts.where(F.col("row_count") > 1)
-
-
-def _suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of the repeated keys and few others. Finding them shuffles the keys alone, not whole rows."""
-    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return KeyFilter.storing(repeated).narrow(rows)
-
-
 @job
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that occur more than once, and tell harmless repeats from conflicting rows.
@@ -46,15 +33,15 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def check(spec: TableSpec) -> DataFrame:
         versioned = spec in VERSIONED_TABLES
         keys = [spec.key, "updated_at"] if versioned else [spec.key]
-        suspects = {spec.bronze_name: _suspects(bronze.read(spec), keys)}
+        tables = {spec.bronze_name: bronze.read(spec)}
         if spec is ORDER_ITEMS:
-            suspects[rules.ORDER_ITEMS.name] = rules.ORDER_ITEMS.apply(suspects[spec.bronze_name])
+            tables[rules.ORDER_ITEMS.name] = rules.ORDER_ITEMS.apply(tables[spec.bronze_name])
         version_time = F.col("updated_at") if versioned else F.lit(None).cast(TIME)
-        return stack_labelled({name: repeated_keys(rows, keys) for name, rows in suspects.items()}, "tbl").select(
+        return stack_labelled({name: repeated_keys(rows, keys) for name, rows in tables.items()}, "tbl").select(
             "tbl", F.col(spec.key).alias("key_id"), version_time.alias("version_time"), "row_count", "distinct_rows"
         )
 
-    return union_all(run_together(spark, [partial(check, spec) for spec in SOURCE_TABLES]))
+    return union_all(map(check, SOURCE_TABLES))
 
 
 def missing_parents(children: DataFrame, field: Field, bronze: Bronze) -> DataFrame:

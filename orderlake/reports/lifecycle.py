@@ -11,9 +11,7 @@ from orderlake.functions.text import normalized
 from orderlake.jobs import job
 from orderlake.operators.ordered import previous, version_timeline
 from orderlake.schemas import ORDERS
-from orderlake.settings import CALENDAR_YEARS
 from orderlake.sources.bronze import Bronze
-from orderlake.warehouse.calendar import calendar_days
 
 
 def status_changes(versions: DataFrame) -> DataFrame:
@@ -42,22 +40,28 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def daily_open_orders(spark: SparkSession, data_dir: str, *, years: range = CALENDAR_YEARS) -> DataFrame:
+def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders that were opened and closed on each calendar day, and those still open at its end.
 
+    The days run from the first version with a status to the last; one without a status changes nothing.
     Each version counts for what it changes, so an order that stays open for long is not expanded into days.
     """
     state, step = F.col("is_open"), F.col("is_open") - or_zero("was_open")
     versions = (
         version_timeline(Bronze.in_folder(spark, data_dir).read(ORDERS), "order_id", ["status"])
-        .with_columns({"is_open": or_zero(is_open("status").cast("int"))})
+        .where(F.col("status").isNotNull())
+        .with_columns({"is_open": is_open("status").cast("int")})
         .with_running(was_open=previous(state))
     )
     moves = versions.rows.groupBy(F.col("updated_at").cast("date").alias("full_date")).agg(
         F.count_if(step > 0).alias("opened"), F.count_if(step < 0).alias("closed")
     )
-    days = calendar_days(spark, years).join(moves, "full_date", "full").fillna(0, ["opened", "closed"])
     # This window runs over one row per day, however many orders there are.
-    still_open = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("full_date"))
-    counted = days.select("full_date", "opened", "closed", still_open.alias("open_orders"))
-    return counted.where(F.year("full_date").isin(*years))
+    by_day, day = Window.orderBy("full_date"), F.col("full_date")
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(by_day)
+    counted = moves.withColumns({"open_orders": still_open, "until": F.coalesce(F.lead(day).over(by_day) - 1, day)})
+    return counted.withColumn("each_day", F.explode(F.sequence(day, "until"))).select(
+        F.col("each_day").alias("full_date"),
+        *(F.when(F.col("each_day") == day, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
+        "open_orders",
+    )

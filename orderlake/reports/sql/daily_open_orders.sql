@@ -1,5 +1,5 @@
 WITH moments AS (
-    SELECT order_id, updated_at, coalesce(upper(rtrim(status, ' ')) IN ('PLACED', 'CONFIRMED'), false) AS is_open
+    SELECT order_id, updated_at, upper(rtrim(status, ' ')) IN ('PLACED', 'CONFIRMED') AS is_open
     FROM bronze_orders
     QUALIFY row_number() OVER (
         PARTITION BY order_id, updated_at ORDER BY customer_id DESC, order_date DESC, status DESC NULLS LAST
@@ -7,7 +7,7 @@ WITH moments AS (
 ), periods AS (
     SELECT is_open, lag(is_open, 1, false) OVER w AS was_open, updated_at::DATE AS first_day,
            coalesce(lead(updated_at::DATE) OVER w, DATE 'infinity') AS replaced_on
-    FROM moments
+    FROM moments WHERE is_open IS NOT NULL
     WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
 )
 SELECT full_date,
@@ -15,4 +15,4 @@ SELECT full_date,
        (SELECT count(*) FROM periods WHERE was_open AND NOT is_open AND first_day = full_date) AS closed,
        (SELECT count(*) FROM periods WHERE is_open AND first_day <= full_date AND replaced_on > full_date)
            AS open_orders
-FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS full_date)
+FROM (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 DAY))::DATE AS full_date FROM periods)

@@ -139,6 +139,11 @@ PAYMENTS = TableSpec(
     ),
 )
 
+# The source's log of writes to payments. A write without a commit time was rolled back.
+PAYMENT_CHANGES = TableSpec(
+    "payment_changes", (Field("change_id", BIGINT), *PAYMENTS.fields, Field("committed_at", TIME, required=False))
+)
+
 SOURCE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 # These arrive as increments, so Bronze holds one row per version. The other two arrive as snapshots.
 VERSIONED_TABLES = (CUSTOMERS, ORDERS, PAYMENTS)

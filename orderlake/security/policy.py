@@ -42,6 +42,7 @@ class Reader:
 
     name: str
     roles: frozenset[str] = frozenset()
+    principal_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,14 @@ class AccessPolicy:
         """The SQL condition for the customers that a reader other than an owner sees."""
         return f"upper(rtrim(country)) = {string_literal(self.country.upper())}"
 
+    @property
+    def predicate_definition(self) -> str:
+        """The SQL of a table function that gives one row if a reader may see a country, and else none."""
+        return f"""
+            (country STRING, is_owner BOOLEAN) RETURNS TABLE (visible BOOLEAN)
+            RETURN SELECT true WHERE is_owner OR {self.country_rule}
+        """
+
     def is_owner(self, reader: Reader) -> bool:
         return self.owner_role in reader.roles
 
@@ -99,11 +108,7 @@ def publish_country_predicate(lake: Lake, policy: AccessPolicy = DEFAULT_POLICY)
     `country_predicate(country, is_owner)` gives one row if the reader may see that country, else none.
     Spark finds table functions only in the current database, so queries have to `USE` the lake's.
     """
-    definition = f"""
-        (country STRING, is_owner BOOLEAN) RETURNS TABLE (visible BOOLEAN)
-        RETURN SELECT true WHERE is_owner OR {policy.country_rule}
-    """
-    lake.database.register_function("country_predicate", definition)
+    lake.database.register_function("country_predicate", policy.predicate_definition)
 
 
 def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -116,15 +121,20 @@ def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT
 
 
 def _of_visible_customers(lake: Lake, policy: AccessPolicy) -> str:
-    """A semi-join that salts the customers who are hot at this time. Which those are affects only its speed."""
-    facts = fact_table(lake).read().dropna(subset="customer_id")
+    """A semi-join that salts the customers who are hot at this time. Which those are affects only its speed.
+
+    Without any it joins on the customer alone, so that the fact's buckets spare it a shuffle.
+    """
+    visible = f"FROM {lake.database.qualified(customer_table(lake).name)} WHERE {policy.country_rule}"
+    hot = hot_keys(fact_table(lake).read().dropna(subset="customer_id"), "customer_id")
+    if not hot:
+        return f" WHERE customer_id IN (SELECT customer_id {visible})"
     salts = "1"
-    for count, customers in keys_by_salt_count(lake.spark, hot_keys(facts, "customer_id")).items():
+    for count, customers in keys_by_salt_count(lake.spark, hot).items():
         salts = f"if(customer_id IN ({', '.join(map(str, customers))}), {count}, {salts})"
     return f"""
         LEFT SEMI JOIN (
-            SELECT customer_id AS visible_id, explode(sequence(0, {salts} - 1)) AS salt
-            FROM {lake.database.qualified(customer_table(lake).name)} WHERE {policy.country_rule}
+            SELECT customer_id AS visible_id, explode(sequence(0, {salts} - 1)) AS salt {visible}
         ) ON customer_id = visible_id AND pmod(hash(order_id), {salts}) = salt
     """
 

@@ -5,85 +5,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.errors import AccessDeniedError
 from orderlake.jobs import job
-from orderlake.operators.graph import shortest_paths
+from orderlake.operators.graph import nodes_reaching, shortest_paths
+from orderlake.operators.skew import splittable_join
 from orderlake.schemas import PRINCIPALS, ROLE_MEMBERS
 from orderlake.security.policy import DEFAULT_POLICY, AccessPolicy, EmailAccess, Reader
-from orderlake.session import collect_at_most
+from orderlake.session import collect_at_most, materialize
 from orderlake.sources.lake import read_table
 from orderlake.warehouse.star import Star
 
 _MAX_ROLES = 100_000
 
 
-def _role_names(principals: DataFrame) -> DataFrame:
-    return principals.select("principal_id", "principal_name").toDF("role_principal_id", "role_name")
+def _with_role_names(rows: DataFrame, principals: DataFrame) -> DataFrame:
+    """The rows of known roles, with their `role_name`. One role may have most of the rows."""
+    names = principals.select("principal_id", "principal_name").toDF("role_principal_id", "role_name")
+    return splittable_join(rows, names, "role_principal_id", "inner")
 
 
 def direct_memberships(members: DataFrame, principals: DataFrame) -> DataFrame:
     """The links between known principals, with the names of both sides and the member's type."""
     users = principals.select(*PRINCIPALS.columns).toDF("member_principal_id", "user_name", "type_desc")
-    return members.join(users, "member_principal_id").join(_role_names(principals), "role_principal_id")
+    return _with_role_names(members.join(users, "member_principal_id"), principals)
 
 
 def held_roles(members: DataFrame, principals: DataFrame) -> DataFrame:
     """Every role that each principal holds, with the fewest links that lead to it."""
     paths = shortest_paths(direct_memberships(members, principals), *ROLE_MEMBERS.columns)
-    named = paths.toDF(*ROLE_MEMBERS.columns, "depth").join(_role_names(principals), "role_principal_id")
+    named = _with_role_names(paths.toDF(*ROLE_MEMBERS.columns, "depth"), principals)
     return named.select(*ROLE_MEMBERS.columns, "role_name", "depth")
 
 
-def reader_for(principal_id: int, members: DataFrame, principals: DataFrame) -> Reader:
-    """A principal as the access policy sees it, for publishing its own views."""
-    roles = held_roles(members, principals).where(F.col("member_principal_id") == principal_id)
-    names = collect_at_most(roles.select("role_name"), _MAX_ROLES, "roles of one principal")
-    return Reader(f"principal_{principal_id}", frozenset(row.role_name for row in names))
+def user_rights(members: DataFrame, principals: DataFrame, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every user and group, stored, with those of its `roles`, direct or nested, that the policy asks about."""
+    deciding = principals.where(F.col("principal_name").isin(policy.owner_role, policy.no_email_role))
+    goals = [row.principal_id for row in collect_at_most(deciding, _MAX_ROLES, "roles of the policy")]
+    holders = nodes_reaching(direct_memberships(members, principals), *ROLE_MEMBERS.columns, goals)
+    named = _with_role_names(holders.toDF("principal_id", "role_principal_id"), deciding)
+    held = named.groupBy("principal_id").agg(F.collect_set("role_name").alias("roles"))
+    users = principals.where(~F.col("type_desc").eqNullSafe("DATABASE_ROLE")).join(held, "principal_id", "left")
+    return materialize(users.withColumn("roles", F.coalesce("roles", F.array())), "rights")
+
+
+def reader_named(principal_name: str, rights: DataFrame) -> Reader:
+    """A user or group as the access policy sees it, given the `user_rights`. An unknown one is refused."""
+    user = rights.where(F.col("principal_name") == principal_name).first()
+    if user is None:
+        raise AccessDeniedError(f"there is no user or group {principal_name!r}")
+    return Reader(f"principal_{user.principal_id}", frozenset(user.roles), user.principal_id)
 
 
-def _entitlements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_entitlements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's role members and principals."""
     return read_table(spark, data_dir, ROLE_MEMBERS), read_table(spark, data_dir, PRINCIPALS)
 
 
 @job
 def role_memberships(spark: SparkSession, data_dir: str, *, user_name: str | None = None) -> DataFrame:
     """List who belongs directly to which role, for everyone or for one member, to verify grants."""
-    listed = direct_memberships(*_entitlements(spark, data_dir)).select("user_name", "type_desc", "role_name")
+    listed = direct_memberships(*read_entitlements(spark, data_dir)).select("user_name", "type_desc", "role_name")
     return listed if user_name is None else listed.where(F.col("user_name") == user_name)
 
 
 @job
 def effective_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve nested roles into every role that each principal holds, directly or through others."""
-    return held_roles(*_entitlements(spark, data_dir))
+    return held_roles(*read_entitlements(spark, data_dir))
 
 
 @job
 def principal_access_review(spark: SparkSession, data_dir: str, *, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
     """Show for every user and group what the access policy lets it see of the customer dimension."""
-    members, principals = _entitlements(spark, data_dir)
-    role = F.col("role_name")
-    deciding = principals.where(F.col("principal_name").isin(policy.owner_role, policy.no_email_role))
-    deciding_ids = [row.principal_id for row in collect_at_most(deciding, _MAX_ROLES, "roles of the policy")]
-    # As a filter on constants this reaches the links, so users are not paired with all their other roles.
-    held = held_roles(members, principals).where(F.col("role_principal_id").isin(deciding_ids))
-    grants = held.groupBy(F.col("member_principal_id").alias("principal_id")).agg(
-        F.bool_or(role == policy.owner_role).alias("is_owner"),
-        F.bool_or(role == policy.no_email_role).alias("no_email"),
-    )
-    users = principals.where(~F.col("type_desc").eqNullSafe("DATABASE_ROLE"))
+    users = user_rights(*read_entitlements(spark, data_dir), policy)
     counts = F.struct(F.count("*").alias("all"), F.count_if(F.expr(policy.country_rule)).alias("in_country"))
     customers = Star.over(spark, data_dir).customers("country").agg(counts).scalar()
-    is_owner = F.col("is_owner")
+    is_owner = F.array_contains("roles", policy.owner_role).alias("is_owner")
     email_access = (
         F.when(is_owner, EmailAccess.CLEAR.value)
-        .when(F.col("no_email"), EmailAccess.DENIED.value)
+        .when(F.array_contains("roles", policy.no_email_role), EmailAccess.DENIED.value)
         .otherwise(EmailAccess.MASKED.value)
         .alias("email_access")
     )
     visible = F.when(is_owner, F.col("customers.all")).otherwise(F.col("customers.in_country"))
-    return (
-        users.join(grants, "principal_id", "left")
-        .fillna({"is_owner": False})
-        .withColumn("customers", customers)
-        .select("principal_id", "principal_name", is_owner, email_access, visible.alias("visible_customers"))
+    return users.withColumn("customers", customers).select(
+        "principal_id", "principal_name", is_owner, email_access, visible.alias("visible_customers")
     )

@@ -47,6 +47,15 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same options and catalog, but temporary views and functions of its own."""
+    sibling = spark.newSession()
+    for option, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(option) or option.startswith("spark.orderlake."):
+            sibling.conf.set(option, value)
+    return sibling
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

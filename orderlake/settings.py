@@ -16,6 +16,7 @@ CALENDAR_YEARS = range(2025, 2027)
 FACT_BUCKETS = "spark.orderlake.factBuckets"
 HOT_KEY_MIN_ROWS = "spark.orderlake.hotKeyMinRows"
 BROADCAST_MAX_ROWS = "spark.orderlake.broadcastMaxRows"
+REWRITE_MIN_ROWS = "spark.orderlake.rewriteMinRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -34,6 +35,11 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS, "2000000"))
 
 
+def rewrite_min_rows(spark: SparkSession) -> int:
+    """Fewer changed rows than this cost a reader next to nothing, so their partition is not rewritten."""
+    return int(spark.conf.get(REWRITE_MIN_ROWS, "50000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -19,10 +19,10 @@ from orderlake.sources.lake import Lake
 
 def publish_silver(bronze: Bronze, lake: Lake, tables: Sequence[SilverRule] = rules.ALL) -> Silver:
     """Rebuild Silver tables from Bronze. Nothing is written unless all of their inputs are sound."""
-    bronze.check([rule.source for rule in tables])
+    bronze.check([rule.source for rule in tables], record=True)
     writes = [partial(silver_table(lake, rule).replace, rule.apply(bronze.read(rule.source))) for rule in tables]
     run_together(lake.spark, writes)
-    return Silver.stored_in(lake)
+    return Silver.stored_in(lake, lambda: bronze)
 
 
 def _publish_one(spark: SparkSession, data_dir: str, lake: Lake | None, rule: SilverRule) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.operators.versions import latest_per_key
@@ -30,6 +31,10 @@ class SilverRule:
     def name(self) -> str:
         return f"silver_{self.source.name}"
 
+    @property
+    def schema(self) -> StructType:
+        return StructType([self.source.schema[name] for name in self.columns])
+
     def clean_values(self, columns: Sequence[str]) -> dict[str, Column]:
         """The clean value of each of the columns that has a cleaner."""
         return {name: F.expr(cleaner) for name, cleaner in self.cleaners.items() if name in columns}

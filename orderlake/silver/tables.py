@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions.dates import time_literal
 from orderlake.operators.keys import KeyFilter
 from orderlake.schemas import TableSpec
 from orderlake.silver import rules
 from orderlake.silver.rules import SilverRule
 from orderlake.sources.bronze import Bronze
+from orderlake.sources.folders import FolderTable
 from orderlake.sources.lake import Lake
-from orderlake.sources.snapshots import SnapshotTable
 
 
-def silver_table(lake: Lake, rule: SilverRule) -> SnapshotTable:
-    return lake.snapshot_table("silver", rule.name)
+def silver_table(lake: Lake, rule: SilverRule) -> FolderTable:
+    """A stored Silver table: plain Parquet at a fixed path, so that any engine can read it."""
+    return FolderTable(lake.spark, lake.path(f"silver/{rule.name}"), rule.schema, lake.database)
 
 
 @dataclass(frozen=True)
@@ -25,14 +30,16 @@ class Silver:
     """The five Silver tables. Each accessor takes the columns wanted besides the key, or gives all.
 
     `source` gives the rows behind a table: Bronze versions if `is_raw`, and else the finished table.
+    `origin` gives the Bronze that the tables come from, where that is known.
     """
 
     source: Callable[[SilverRule], DataFrame]
     is_raw: bool
+    origin: Callable[[], Bronze] | None = None
 
     @classmethod
     def derived_from(cls, bronze: Bronze) -> Silver:
-        return cls(lambda rule: bronze.read(rule.source), is_raw=True)
+        return cls(lambda rule: bronze.read(rule.source), is_raw=True, origin=lambda: bronze)
 
     @classmethod
     def of(cls, versions: Mapping[TableSpec, DataFrame]) -> Silver:
@@ -44,17 +51,23 @@ class Silver:
         """The tables stored in the lake in a folder, or those that the folder's Bronze tables would give."""
         lake = Lake.found_at(spark, data_dir)
         if lake and all(silver_table(lake, rule).exists() for rule in rules.ALL):
-            return cls.stored_in(lake)
+            return cls.stored_in(lake, cache(lambda: Bronze.landed_in(lake)))
         return cls.derived_from(Bronze.in_folder(spark, data_dir))
 
     @classmethod
-    def stored_in(cls, lake: Lake) -> Silver:
-        return cls(lambda rule: silver_table(lake, rule).read(), is_raw=False)
+    def stored_in(cls, lake: Lake, origin: Callable[[], Bronze] | None = None) -> Silver:
+        return cls(lambda rule: silver_table(lake, rule).read(), is_raw=False, origin=origin)
 
     def rows(self, rule: SilverRule, columns: Sequence[str] = ()) -> DataFrame:
         wanted = [rule.key or rule.source.key, *columns] if columns else rule.columns
         return rule.apply(self.source(rule), wanted) if self.is_raw else self.source(rule).select(*wanted)
 
+    def changed_since(self, rule: SilverRule, since: datetime) -> DataFrame:
+        """The keys, with repeats, that were updated at or after `since`. Of landed Bronze, old batches are not read."""
+        if self.origin:
+            return self.origin().changed_since(rule.source, since).select(rule.key)
+        return self.source(rule).where(F.col("updated_at") >= time_literal(since)).select(rule.key)
+
     def ids(self, rule: SilverRule) -> DataFrame:
         """Just the keys of a keyed table, for which no version has to be chosen."""
         ids = self.source(rule).select(rule.key)

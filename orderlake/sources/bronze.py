@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -12,9 +13,18 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import time_literal
 from orderlake.schemas import SOURCE_CONFIG, SOURCE_TABLES, VERSIONED_TABLES, TableSpec
 from orderlake.session import collect_at_most
+from orderlake.sources import files
 from orderlake.sources.lake import CONTROL, Lake
 from orderlake.sources.landing import folders_since
-from orderlake.sources.parquet import read_declared, require_inputs, require_schema, table_path
+from orderlake.sources.parquet import (
+    file_listing,
+    has_many_files,
+    read_declared,
+    require_inputs,
+    require_listed_schemas,
+    require_schema,
+    table_path,
+)
 from orderlake.sources.snapshots import data_folder
 
 
@@ -23,6 +33,11 @@ def standard_folder(spec: TableSpec) -> str:
     return f"bronze/{spec.name}"
 
 
+def external_name(spec: TableSpec) -> str:
+    """The name of a Bronze table in a lake's database."""
+    return f"ext_{spec.bronze_name}"
+
+
 def stamped_until(versions: DataFrame, moment: datetime) -> DataFrame:
     """The versions that existed at `moment`."""
     return versions.where(F.col("updated_at") <= time_literal(moment))
@@ -32,13 +47,15 @@ def stamped_until(versions: DataFrame, moment: datetime) -> DataFrame:
 class Bronze:
     """Where each Bronze table lies, by table name, and optionally the moment at which to view them.
 
-    `loaded_by_time` names the tables whose watermark column is `updated_at`.
+    `loaded_by_time` names the tables whose watermark column is `updated_at`. `ledger` is a folder that
+    records which files have passed the schema check, so that a large table's footers are read only once.
     """
 
     spark: SparkSession
     paths: Mapping[str, str]
     moment: datetime | None = None
     loaded_by_time: Collection[str] = ()
+    ledger: str | None = None
     _checked: set[TableSpec] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
@@ -59,7 +76,7 @@ class Bronze:
         folders.update((source.object_name, source.target_path) for source in sources)
         paths = {name: data_folder(lake.spark, lake.path(folder)) for name, folder in folders.items()}
         by_time = [source.object_name for source in sources if source.watermark_column == "updated_at"]
-        return cls(lake.spark, paths, loaded_by_time=by_time)
+        return cls(lake.spark, paths, loaded_by_time=by_time, ledger=lake.path(f"{CONTROL}/checked_files"))
 
     def as_of(self, moment: datetime) -> Bronze:
         """The same tables without the versions stamped after `moment`. Snapshots stay whole."""
@@ -81,9 +98,27 @@ class Bronze:
         rows = read_declared(self.spark, spec.schema, *folders)
         return stamped_until(rows, self.moment) if self.moment and spec in VERSIONED_TABLES else rows
 
-    def check(self, specs: Sequence[TableSpec]) -> None:
-        """Fail if any of the tables is absent, emptied or no longer stored as declared."""
+    def check(self, specs: Sequence[TableSpec], record: bool = False) -> None:
+        """Fail if any of the tables is absent, emptied or no longer stored as declared.
+
+        Jobs that write to the lake anyway `record` the sound files in the ledger; others only consult it.
+        """
         require_inputs(self.spark, [self.paths[spec.name] for spec in specs])
         for spec in specs:
-            require_schema(self.spark, self.paths[spec.name], spec.schema)
+            if self.ledger and has_many_files(self.spark, self.paths[spec.name]):
+                self._check_new_files(spec, record)
+            else:
+                require_schema(self.spark, self.paths[spec.name], spec.schema)
         self._checked.update(specs)
+
+    def _check_new_files(self, spec: TableSpec, record: bool) -> None:
+        """A file is known by its path, length and time, and a changed declaration starts a new ledger."""
+        ledger = files.join(self.ledger, f"{spec.name}_{zlib.crc32(spec.schema.json().encode()):08x}")
+        new = file_listing(self.spark, self.paths[spec.name])
+        if files.exists(self.spark, ledger):
+            new = new.join(read_declared(self.spark, new.schema, ledger), new.columns, "left_anti")
+        if not new.isEmpty():
+            require_listed_schemas(new, spec.schema)
+            if record:
+                with files.new_folder(self.spark, ledger, "files") as entry:
+                    new.hint("rebalance").write.parquet(entry)

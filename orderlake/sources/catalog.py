@@ -54,33 +54,44 @@ class Database:
                 self.spark.sql(f"ALTER TABLE {name} SET {location(self.spark, path)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self._create()
+        self.create()
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet"
             f" OPTIONS (recursiveFileLookup 'true') {location(self.spark, path)}"
         )
 
+    def refresh(self, table: str) -> None:
+        """Have a name, if there is one, show the files that its folder holds now."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            self.spark.catalog.refreshTable(self.qualified(table))
+
     def register_view(self, view: str, query: str) -> DataFrame:
-        """Create or replace a view, and return its rows as read through its name."""
-        self._create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
-        return self.spark.table(self.qualified(view))
+        """Create a view or redefine it in one step, and return its rows as read through its name."""
+        name = self.qualified(view)
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            if self.holds(view):
+                self.spark.sql(f"DROP TABLE {name}")
+            self.create()
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+        return self.spark.table(name)
 
     def register_function(self, function: str, definition: str) -> None:
         """Create or replace a SQL function, given everything that follows its name."""
-        self._create()
+        self.create()
         self.spark.sql(f"CREATE OR REPLACE FUNCTION {self.qualified(function)} {definition}")
 
     @contextmanager
     def draft_table(self) -> Iterator[str]:
-        """An unused full name for the block to build a table under. It is dropped unless it was renamed."""
-        self._create()
+        """An unused full name for the block to build a table under. The name is dropped afterwards."""
+        self.create()
         draft = self.qualified(files.unique_name("draft"))
         try:
             yield draft
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
 
-    def _create(self) -> None:
+    def create(self) -> None:
         if not self.spark.catalog.databaseExists(self.name):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} {location(self.spark, self.path)}")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.errors import ConcurrentWriteError, MissingInputError
 from orderlake.sources import files
+from orderlake.sources.folders import REPLACED
 from orderlake.sources.parquet import InputState
 
 Notes = Mapping[str, str | int]
@@ -57,6 +58,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current() is not None
 
+    def version(self) -> int:
+        return self._require_current().number
+
     def note(self, name: str) -> str | int | None:
         commit = self.current()
         return commit.notes.get(name) if commit else None
@@ -109,11 +113,14 @@ def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def tables_under(spark: SparkSession, folder: str) -> Iterator[VersionedTable]:
-    """The stored tables at any depth below a folder. Landed batches and hidden folders are not searched."""
+def superseded_under(spark: SparkSession, folder: str, keep: int) -> Iterator[str]:
+    """What the tables at any depth below a folder no longer use. Landed batches are not searched."""
     names = files.subfolders(spark, folder)
     if _COMMITS in names:
-        yield VersionedTable(spark, folder)
+        yield from VersionedTable(spark, folder).superseded_folders(keep)
+    for table in files.subfolders(spark, files.join(folder, REPLACED)) if REPLACED in names else []:
+        replaced = files.join(folder, REPLACED, table)
+        yield from (files.join(replaced, name) for name in files.subfolders(spark, replaced))
     for name in names:
         if not name.startswith("_") and "=" not in name:
-            yield from tables_under(spark, files.join(folder, name))
+            yield from superseded_under(spark, files.join(folder, name), keep)

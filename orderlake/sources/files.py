@@ -84,6 +84,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same store, which must be free."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish(spark: SparkSession, folder: str, name: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. Returns False if the name is already taken."""
     system, location = _locate(spark, join(folder, name))
@@ -128,3 +143,25 @@ def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
         yield folder
     finally:
         system.delete(location, True)
+
+
+# The data files, by name, of each folder that this run has filled and may yet replace.
+_written_in_this_run: set[frozenset[str]] = set()
+
+
+def _data_names(spark: SparkSession, folder: str) -> frozenset[str]:
+    return frozenset(file.rpartition("/")[2] for file in data_files(spark, folder))
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this run wrote all that is in a folder. Spark's file names are unique, so they identify it."""
+    if names := _data_names(spark, folder):
+        _written_in_this_run.add(names)
+
+
+def remove_if_claimed(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if its data files are exactly those of one that this run wrote. Any other stays."""
+    if (names := _data_names(spark, folder)) in _written_in_this_run:
+        _written_in_this_run.discard(names)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)

@@ -7,8 +7,9 @@ The base is rewritten only once the changes have grown to a good part of its siz
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +18,42 @@ from pyspark.sql.types import StructType
 from orderlake.operators.keys import KeyFilter
 from orderlake.operators.merge import combine_sources, merge_upsert
 from orderlake.operators.versions import latest_per_key
+from orderlake.session import collect_at_most
 from orderlake.sources import files
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
 MAX_PENDING_CHANGES = 32
 _MAX_CHANGED_SHARE = 0.25
-_BASE, _COMMIT, _DELETED = "base", "_commit", "_deleted"
+_BASE, _COMMIT, _DELETED, _RANGE = "base", "_commit", "_deleted", "key_range"
+_MAX_RANGES = 1_000_000
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per value of `key`, whose columns are never null."""
+    """A table with one row per value of `key`, whose columns are never null.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = MAX_PENDING_CHANGES):
+    With a `range_width`, files are partitioned by ranges of the first key column, for `lookup` to skip.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_pending: int = MAX_PENDING_CHANGES,
+        range_width: int | None = None,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_pending = max_pending
+        self.range_width = range_width
 
     def read(self) -> DataFrame:
-        return self._resolve(self._require_current(), lambda rows: rows)
+        return self._resolve(self._require_current())
 
     def lookup(self, keys: KeyFilter) -> DataFrame:
         """The current rows that pass a key filter. The others are dropped at the scan."""
-        return self._resolve(self._require_current(), keys.narrow)
+        return self._resolve(self._require_current(), keys)
 
     def replace(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
         """Store `rows` as the whole table. `check` sees them as written and can stop it by raising."""
@@ -58,7 +72,10 @@ class KeyedTable(VersionedTable):
     def upsert(
         self, rows: DataFrame, delete: Column | None = None, check: Check | None = None, notes: Notes | None = None
     ) -> None:
-        """Insert or overwrite `rows` by key. Rows for which `delete` holds remove their key instead."""
+        """Insert or overwrite `rows` by key. Rows for which `delete` holds remove their key instead.
+
+        `check` sees the whole table as it would then be, and can stop the change by raising.
+        """
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         previous = self.current()
         if previous is None:
@@ -66,7 +83,10 @@ class KeyedTable(VersionedTable):
             return
         number = previous.number + 1
         changes = rows.withColumns({_COMMIT: F.lit(number), _DELETED: deleted}).to(_change_schema(previous))
-        folders = {**previous.folders, str(number): self._write_changes(changes.hint("rebalance", *self.key), check)}
+        with self._writing(changes if self.range_width else changes.hint("rebalance", *self.key)) as folder:
+            folders = {**previous.folders, str(number): folder}
+            if check:
+                check(self._resolve(replace(previous, folders=folders)))
         commit = self._publish(previous, previous.schema, folders, notes)
         if len(_pending(commit)) > self.max_pending:
             self._compact(commit)
@@ -78,28 +98,41 @@ class KeyedTable(VersionedTable):
             self.replace(self.read())
             return
         folded = self._fold(read_declared(self.spark, _change_schema(commit), *pending))
-        self._publish(commit, commit.schema, {_BASE: base, str(commit.number): self._write_changes(folded)}, None)
+        with self._writing(folded) as folder:
+            folders = {_BASE: base, str(commit.number): folder}
+        self._publish(commit, commit.schema, folders, None)
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[str]:
         """Yield a new folder with the rows. Files are sorted by key, so that lookups can skip pages."""
         with self._new_folder() as folder:
-            rows.sortWithinPartitions(*self.key).write.parquet(folder)
+            if self.range_width:
+                placed = rows.withColumn(_RANGE, self._range()).hint("rebalance", _RANGE)
+                placed.sortWithinPartitions(_RANGE, *self.key).write.partitionBy(_RANGE).parquet(folder)
+            else:
+                rows.sortWithinPartitions(*self.key).write.parquet(folder)
             yield folder
 
-    def _write_changes(self, changes: DataFrame, check: Check | None = None) -> str:
-        with self._writing(changes) as folder:
-            if check:
-                check(read_declared(self.spark, changes.schema, folder))
-        return folder
+    def _range(self) -> Column:
+        return F.call_function("div", F.col(self.key[0]), F.lit(self.range_width))
+
+    def _resolve(self, commit: Commit, keys: KeyFilter | None = None) -> DataFrame:
+        touched = None
+        if keys and self.range_width:
+            ranges = collect_at_most(keys.keys.select(self._range()).distinct(), _MAX_RANGES, "ranges of keys")
+            touched = {f"{_RANGE}={row[0]}" for row in ranges}
+
+        def read(schema: StructType, folders: Sequence[str]) -> DataFrame:
+            if touched is not None:
+                held = {folder: touched.intersection(files.subfolders(self.spark, folder)) for folder in folders}
+                folders = [files.join(folder, name) for folder, names in held.items() for name in names]
+            rows = read_declared(self.spark, schema, *folders)
+            return keys.narrow(rows) if keys else rows
 
-    def _resolve(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base = narrow(read_declared(self.spark, commit.schema, commit.folders[_BASE]))
-        pending = _pending(commit)
+        base, pending = read(commit.schema, [commit.folders[_BASE]]), _pending(commit)
         if not pending:
             return base
-        changes = narrow(read_declared(self.spark, _change_schema(commit), *pending))
-        return self._apply(base, changes).select(*commit.schema.names)
+        return self._apply(base, read(_change_schema(commit), pending)).select(*commit.schema.names)
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         """One change per key, with the effect of all its changes in turn."""

@@ -11,7 +11,7 @@ from orderlake.schemas import CONTROL_TABLES, SOURCE_CONFIG, TableSpec
 from orderlake.session import scratch_root
 from orderlake.sources import files
 from orderlake.sources.catalog import Database
-from orderlake.sources.commits import tables_under
+from orderlake.sources.commits import superseded_under
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.parquet import read_checked, table_path
 from orderlake.sources.partitioned import Layout, PartitionedTable
@@ -52,13 +52,12 @@ class Lake:
     def partitioned_table(self, layer: str, table: str, layout: Layout) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(f"{layer}/{table}"), self.database, layout)
 
-    def keyed_table(self, layer: str, table: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(f"{layer}/{table}"), key)
+    def keyed_table(self, layer: str, table: str, *key: str, range_width: int | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(f"{layer}/{table}"), key, range_width=range_width)
 
     def superseded_folders(self, keep: int = 2) -> Iterator[str]:
-        """The data folders that only versions before each table's last `keep` use, for a retention job."""
-        for table in tables_under(self.spark, self.root):
-            yield from table.superseded_folders(keep)
+        """Replaced folders, and those that only versions before a table's last `keep` use, for a retention job."""
+        return superseded_under(self.spark, self.root, keep)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

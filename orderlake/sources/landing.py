@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.dates import TICK
 from orderlake.sources import files
 from orderlake.sources.parquet import read_declared
 
-_BATCH, _AFTER = "batch=", "after_"
+_BATCH, _AFTER, _MERGED = "batch=", "after_", "_merged"
 
 
 def time_name(moment: datetime) -> str:
@@ -23,16 +25,50 @@ def batch_after(mark: datetime) -> str:
     return _AFTER + time_name(mark)
 
 
+def batch_folder(folder: str, batch: str) -> str:
+    return files.join(folder, _BATCH + batch)
+
+
+@dataclass(frozen=True)
+class WatermarkBatch:
+    """The subfolder `name`, with changes up to the next batch's mark. It holds one load, or a month's if merged."""
+
+    name: str
+
+    @property
+    def mark(self) -> datetime:
+        return datetime.strptime(self.name.removeprefix(_BATCH + _AFTER).partition("_")[0], "%Y%m%dT%H%M%S%f")
+
+    @property
+    def is_merged(self) -> bool:
+        return _MERGED in self.name
+
+    @property
+    def start(self) -> date:
+        """The day on which the batch begins, or for a merged one the first of that month."""
+        day = (self.mark + TICK).date()
+        return day.replace(day=1) if self.is_merged else day
+
+    def merged_name(self) -> str:
+        """A new name for a merge of this batch and later ones, which sorts where this one does."""
+        return files.unique_name(_BATCH + batch_after(self.mark) + _MERGED)
+
+
+def watermark_batches(spark: SparkSession, folder: str) -> list[WatermarkBatch]:
+    """The batches that incremental loads have left in a folder, oldest first."""
+    names = files.visible_names(spark, folder) if files.exists(spark, folder) else []
+    return [WatermarkBatch(name) for name in sorted(names) if name.startswith(_BATCH + _AFTER)]
+
+
 def folders_since(spark: SparkSession, folder: str, moment: datetime) -> list[str]:
-    """The parts of a folder that can hold changes from `moment` on: all, unless it holds only watermark batches.
+    """The parts of a folder that can hold changes from `moment` on: all but the watermark batches that end earlier.
 
     Spark skips no Parquet data by a zone-less timestamp, so a filter alone would read the whole history.
     """
-    names = sorted(files.visible_names(spark, folder)) if files.exists(spark, folder) else []
-    if not names or not all(name.startswith(_BATCH + _AFTER) for name in names):
+    ended = {batch.name for batch, later in pairwise(watermark_batches(spark, folder)) if later.mark < moment}
+    if not ended:
         return [folder]
-    ended_since = [name for name, following in pairwise(names) if following >= _BATCH + batch_after(moment)]
-    return [files.join(folder, name) for name in (*ended_since, names[-1])]
+    return [files.join(folder, name) for name in files.visible_names(spark, folder) if name not in ended]
 
 
 def land_once(rows: DataFrame, folder: str, batch: str) -> DataFrame:
@@ -42,7 +78,7 @@ def land_once(rows: DataFrame, folder: str, batch: str) -> DataFrame:
     So a retry neither doubles nor loses a row, and nothing has to be deleted or renamed.
     """
     spark = rows.sparkSession
-    target = files.join(folder, _BATCH + batch)
+    target = batch_folder(folder, batch)
     missing = rows
     if files.exists(spark, target):
         landed = read_declared(spark, rows.schema, target)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from enum import StrEnum
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake.errors import MissingInputError, SchemaDriftError
-from orderlake.session import collect_at_most
+from orderlake.session import run_together
 from orderlake.sources import files
 
-MAX_LAYOUTS = 10_000
 MAX_FILES_WITHOUT_A_JOB = 64
 
+_UNOPENED = "unopened"
+_FOOTERS_AT_ONCE = 16
+
 
 class InputState(StrEnum):
     OK = "OK"
@@ -72,7 +75,7 @@ def require_columns(location: str, actual: StructType, declared: StructType) ->
 def _doubt_about(declared: StructType) -> Callable[[str], str | None]:
     """A test of a file's footer: None if it plainly has the declared columns, else a label for its layout.
 
-    On a store that Arrow cannot open, each subfolder counts as one layout.
+    Arrow does not know the session's stores and credentials. A file that it cannot open is `_UNOPENED`.
     """
     wanted = {(field.name, str(field.type)) for field in to_arrow_schema(declared)}
 
@@ -80,51 +83,62 @@ def _doubt_about(declared: StructType) -> Callable[[str], str | None]:
         try:
             schema = pq.read_schema(file.removeprefix("file:").replace("s3a://", "s3://", 1))
         except (OSError, pa.ArrowException):
-            return file.rpartition("/")[0]
+            return _UNOPENED
         stored = {(field.name, str(field.type)) for field in schema}
         return None if wanted <= stored else repr(sorted(stored))
 
     return doubt
 
 
-def _judge(spark: SparkSession, doubtful: Iterable[str], declared: StructType) -> None:
-    for file in doubtful:
-        require_columns(file, spark.read.parquet(file).schema, declared)
+def _judge(spark: SparkSession, doubtful: Iterable[tuple[str, str]], declared: StructType) -> None:
+    """Have Spark judge one file of each layout. Footers that Arrow could not open are read through Hadoop first."""
+    remaining, judged = iter(doubtful), set()
+    while layouts := dict(islice(remaining, MAX_FILES_WITHOUT_A_JOB * _FOOTERS_AT_ONCE)):
+        unopened = [file for file, layout in layouts.items() if layout == _UNOPENED]
+        reads = [partial(files.parquet_layout, spark, file) for file in unopened]
+        layouts.update(zip(unopened, run_together(spark, reads, _FOOTERS_AT_ONCE)))
+        for file, layout in layouts.items():
+            if layout not in judged:
+                require_columns(file, spark.read.parquet(file).schema, declared)
+                judged.add(layout)
+
+
+def has_many_files(spark: SparkSession, path: str) -> bool:
+    return any(islice(files.data_files(spark, path), MAX_FILES_WITHOUT_A_JOB, None))
+
+
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The URI (`path`), length and time of change of every data file under a path."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def require_listed_schemas(listing: DataFrame, declared: StructType) -> None:
     """`require_schema` for the files whose URIs are in the column `path`. Footers are read on the executors."""
     doubt = _doubt_about(declared)
 
-    def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             layouts = [doubt(file) for file in batch["path"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+            yield batch.append_column("layout", pa.array(layouts, pa.string())).drop_null()
 
     unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    examples = (
-        listing.select(unescaped.alias("path"))
-        .mapInArrow(with_layouts, "path string, layout string")
-        .dropna()
-        .groupBy("layout")
-        .agg(F.min("path").alias("path"))
-    )
-    _judge(listing.sparkSession, (row.path for row in collect_at_most(examples, MAX_LAYOUTS, "layouts")), declared)
+    found = listing.select(unescaped.alias("path")).mapInArrow(doubtful, "path string, layout string")
+    _judge(listing.sparkSession, found.hint("rebalance").toLocalIterator(), declared)
 
 
 def require_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless every file under `path` stores the declared columns with their declared types.
 
     Schema inference looks at a single file and schema merging takes the union of all, so both miss a
-    column that only some files lack. Hence every footer is read, and Spark judges one file of each
-    doubtful layout.
+    column that only some files lack. Hence every footer is read, on any store, and one that cannot be
+    read is an error.
     """
     few = list(islice(files.data_files(spark, path), MAX_FILES_WITHOUT_A_JOB + 1))
     if len(few) > MAX_FILES_WITHOUT_A_JOB:
-        require_listed_schemas(spark.read.load(path, format="binaryFile", recursiveFileLookup=True), declared)
+        require_listed_schemas(file_listing(spark, path), declared)
     else:
         doubt = _doubt_about(declared)
-        _judge(spark, {layout: file for file in few if (layout := doubt(file))}.values(), declared)
+        _judge(spark, ((file, layout) for file in few if (layout := doubt(file))), declared)
 
 
 def read_checked(spark: SparkSession, declared: StructType, path: str) -> DataFrame:

@@ -1,29 +1,45 @@
-"""Large serving tables: partitioned, bucketed, and updated one partition at a time."""
+"""Large serving tables: partitioned, bucketed, and rewritten one partition at a time.
+
+Late changes reach most partitions on any day. So changed rows first wait in one small folder and override
+their partitions' rows when read. A partition is rewritten only once a good part of it has changed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import settings
 from orderlake.functions.quoting import identifier
+from orderlake.operators.keys import broadcast_if_few
 from orderlake.sources import files
 from orderlake.sources.catalog import Database, column_list, location
 from orderlake.sources.commits import Check, Commit, Notes, VersionedTable
 from orderlake.sources.parquet import read_declared
 
-_BUCKETS = "buckets"
+_BUCKETS, _CHANGES, _CHANGED_ROWS = "buckets", "changes", "changed_rows"
+_REWRITE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are placed: in folders by the integer `partition_value`, and in files by `bucket_column`."""
+    """How rows are placed: in folders by the integer that `partition_sql` gives, and in files by `bucket_column`.
+
+    `key` identifies a row, which never moves to another partition.
+    """
 
     partition_column: str
-    partition_value: Column
+    partition_sql: str
     bucket_column: str
+    key: str
+
+    @property
+    def partition_value(self) -> Column:
+        return F.expr(self.partition_sql)
 
 
 def bucket_of(column: str, buckets: int) -> Column:
@@ -32,47 +48,97 @@ def bucket_of(column: str, buckets: int) -> Column:
 
 
 class PartitionedTable(VersionedTable):
-    """A catalog table whose partitions each point at the folder that last wrote them."""
+    """Partitions that each lie in the folder that last wrote them, and the changes that wait for a rewrite.
+
+    The table's name is a view over both. It is redefined in one step, so it works at every moment.
+    """
 
     def __init__(self, spark: SparkSession, path: str, database: Database, layout: Layout):
         super().__init__(spark, path)
         self.database = database
         self.layout = layout
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all.
 
         This reads the files and not the catalog name. A bucketed scan gives each bucket to one task,
         which is too much for the bucket of a very frequent key; a plain scan splits the files by size.
         """
-        commit = self._require_current()
-        wanted = commit.folders.keys() if partitions is None else commit.folders.keys() & map(str, partitions)
-        return read_declared(self.spark, commit.schema, *(commit.folders[value] for value in sorted(wanted)))
+        return self._rows(self._require_current(), partitions)
 
     def replace(self, rows: DataFrame, buckets: int, notes: Notes | None = None) -> None:
         """Store `rows` as the whole table."""
-        self._store(self.current(), {}, rows, None, {**(notes or {}), _BUCKETS: buckets})
+        previous = self.current()
+        with self._new_folder() as folder:
+            folders = self._write(rows, folder, buckets)
+        self._name(self._publish(previous, rows.schema, folders, {**(notes or {}), _BUCKETS: buckets}), previous)
 
-    def replace_partitions(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
-        """Replace the partitions that `rows` fall into, leaving the files of all others as they are.
+    def upsert(self, rows: DataFrame, check: Check | None = None, notes: Notes | None = None) -> None:
+        """Insert or overwrite `rows` by key, without rewriting any partition.
 
         `check` sees the whole table as it would then be, and can stop the change by raising.
         """
         previous = self._require_current()
-        self._store(previous, previous.folders, rows, check, {**previous.notes, **(notes or {})})
+        if rows.isEmpty():
+            if check:
+                check(self._rows(previous))
+            self._name(self._publish(previous, previous.schema, previous.folders, notes))
+        else:
+            others = self._changes(previous).join(rows, self.layout.key, "left_anti")
+            self._commit(previous, {}, rows.unionByName(others), check, notes)
+
+    def rewrite_changed_partitions(self) -> list[int]:
+        """Fold the changes into those partitions of which they make up a tenth or more, and return them."""
+        previous, value = self._require_current(), self.layout.partition_value
+        fewest = settings.rewrite_min_rows(self.spark)
+        if _CHANGES not in previous.folders or previous.notes[_CHANGED_ROWS] < fewest:
+            return []
+        changed = self._changes(previous).groupBy(value).count().where(F.col("count") >= fewest).collect()
+        due = [part for part, rows in changed if rows >= _REWRITE_SHARE * self._base(previous, [part]).count()]
+        if due:
+            with self._new_folder() as folder:
+                rewritten = self._write(self._rows(previous, due), folder, previous.notes[_BUCKETS])
+            self._commit(previous, rewritten, self._changes(previous).where(~value.isin(due)), None, None)
+        return due
 
     def register(self) -> None:
         """Bring the catalog in line with the current version, whatever it knew before."""
-        self._create_name(self._require_current())
-
-    def _store(
-        self, previous: Commit | None, kept: Mapping[str, str], rows: DataFrame, check: Check | None, notes: Notes
+        self._name(self._require_current())
+
+    def _base(self, commit: Commit, partitions: Sequence[int] | None) -> DataFrame:
+        folders = _partitions(commit)
+        wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
+        return read_declared(self.spark, commit.schema, *(folders[value] for value in sorted(wanted)))
+
+    def _changes(self, commit: Commit) -> DataFrame:
+        return read_declared(self.spark, commit.schema, *filter(None, [commit.folders.get(_CHANGES)]))
+
+    def _rows(self, commit: Commit, partitions: Sequence[int] | None = None) -> DataFrame:
+        base = self._base(commit, partitions)
+        if _CHANGES not in commit.folders:
+            return base
+        changes = self._changes(commit)
+        if partitions is not None:
+            changes = changes.where(self.layout.partition_value.isin(partitions))
+        changed = broadcast_if_few(changes.select(self.layout.key), commit.notes[_CHANGED_ROWS])
+        return changes.unionByName(base.join(changed, self.layout.key, "left_anti"))
+
+    def _commit(
+        self,
+        previous: Commit,
+        rewritten: Mapping[str, str],
+        changes: DataFrame,
+        check: Check | None,
+        notes: Notes | None,
     ) -> None:
         with self._new_folder() as folder:
-            folders = {**kept, **self._write(rows, folder, notes[_BUCKETS])}
+            written = Observation()
+            changes.hint("rebalance").observe(written, F.count("*").alias(_CHANGED_ROWS)).write.parquet(folder)
+            waiting = {_CHANGES: folder} if written.get[_CHANGED_ROWS] else {}
+            folders, notes = {**_partitions(previous), **rewritten, **waiting}, {**(notes or {}), **written.get}
             if check:
-                check(read_declared(self.spark, rows.schema, *folders.values()))
-        self._create_name(self._publish(previous, rows.schema, folders, notes))
+                check(self._rows(replace(previous, folders=folders, notes=notes)))
+        self._name(self._publish(previous, previous.schema, folders, notes), previous)
 
     def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, str]:
         """Write bucketed files, which Spark only does for a named table, and list their partitions.
@@ -88,22 +154,36 @@ class PartitionedTable(VersionedTable):
             written = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {draft}").collect()]
         return {subfolder.partition("=")[2]: files.join(folder, subfolder) for subfolder in written}
 
-    def _create_name(self, commit: Commit) -> None:
-        """Define the table under a draft name and swap it in, so that no query sees half its partitions."""
-        partition = identifier(self.layout.partition_column)
+    def _base_name(self, commit: Commit) -> str:
+        """Each set of partition folders has a bucketed table of its own, so none is ever altered while in use."""
+        folders = repr([self.path, *_partitions(commit).values()])
+        return f"{self.name}_{hashlib.sha256(folders.encode()).hexdigest()[:12]}"
+
+    def _name(self, commit: Commit, previous: Commit | None = None) -> None:
+        partition, key = identifier(self.layout.partition_column), identifier(self.layout.key)
+        base = self.database.qualified(self._base_name(commit))
+        self.database.create()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {base} ({column_list(commit.schema)}, {partition} int) USING parquet"
+            f" PARTITIONED BY ({partition}) CLUSTERED BY ({identifier(self.layout.bucket_column)})"
+            f" INTO {commit.notes[_BUCKETS]} BUCKETS {location(self.spark, self.path)}"
+        )
         added = " ".join(
             f"PARTITION ({partition} = {value}) {location(self.spark, folder)}"
-            for value, folder in commit.folders.items()
+            for value, folder in _partitions(commit).items()
         )
-        name = self.database.qualified(self.name)
-        with self.database.draft_table() as draft:
-            self.spark.sql(
-                f"CREATE TABLE {draft} ({column_list(commit.schema)}, {partition} int) USING parquet"
-                f" PARTITIONED BY ({partition}) CLUSTERED BY ({identifier(self.layout.bucket_column)})"
-                f" INTO {commit.notes[_BUCKETS]} BUCKETS {location(self.spark, self.path)}"
-            )
-            if added:
-                self.spark.sql(f"ALTER TABLE {draft} ADD {added}")
-            if self.database.holds(self.name):
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {base} ADD IF NOT EXISTS {added}")
+        query = f"SELECT * FROM {base} stored"
+        if _CHANGES in commit.folders:
+            changes = identifier("parquet", commit.folders[_CHANGES])
+            query += f" LEFT ANTI JOIN {changes} changed ON stored.{key} = changed.{key}"
+            query += f" UNION ALL SELECT {', '.join(map(identifier, commit.schema.names))},"
+            query += f" {self.layout.partition_sql} FROM {changes}"
+        self.database.register_view(self.name, query)
+        if previous and self._base_name(previous) != self._base_name(commit):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database.qualified(self._base_name(previous))}")
+
+
+def _partitions(commit: Commit) -> dict[str, str]:
+    return {value: folder for value, folder in sorted(commit.folders.items()) if value != _CHANGES}

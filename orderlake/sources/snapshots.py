@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole: Silver, dimensions, extracts and full Bronze loads."""
+"""Tables that are replaced as a whole: dimensions, extracts and control tables."""
 
 from __future__ import annotations
 

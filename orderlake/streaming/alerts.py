@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,29 +11,32 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import date_key, time_literal
 from orderlake.functions.measures import is_live, is_paid, or_zero
 from orderlake.jobs import job
-from orderlake.schemas import BIGINT, ORDERS, PAYMENTS, VERSIONED_TABLES
+from orderlake.schemas import ORDERS, PAYMENTS, VERSIONED_TABLES
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.silver import rules
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
 from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
-from orderlake.streaming.state import add_to_totals, folding, read_totals
+from orderlake.streaming.state import fold, folding
 
 CHANGE_WINDOW = "5 minutes"
 PAYMENT_TERM = timedelta(hours=24)
 
+_DAYS_PER_RANGE = 10
+
 
 class ChangeCountStream(BronzeStream):
     """Landed rows and distinct changes per table and window.
 
-    Versions are remembered, to know them again. They are keyed by day first, so that a batch reads only
-    the stretch of days that its rows are stamped in.
+    Versions are remembered, to know them again. They and the counts are partitioned by runs of days, so
+    a batch reads only the runs that its rows are stamped in, and writes only the windows that it changes.
     """
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "change_counts", VERSIONED_TABLES)
-        self.seen = lake.keyed_table(self.folder, "seen_versions", "day", "updated_at", "id", "tbl")
-        self.counts = lake.snapshot_table(self.folder, "live_change_counts")
+        by_days = partial(lake.keyed_table, self.folder, range_width=_DAYS_PER_RANGE)
+        self.seen = by_days("seen_versions", "day", "updated_at", "id", "tbl")
+        self.counts = by_days("window_counts", "day", "window_start", "tbl")
 
     def store(self, batch: Batch) -> None:
         rows = batch.rows.select(
@@ -43,17 +47,16 @@ class ChangeCountStream(BronzeStream):
         ).withColumn("day", date_key("updated_at"))
         with folding(self.seen, batch, rows, {"copies": F.sum}) as changes:
             additions = changes.select(
+                "day",
                 "tbl",
                 F.window("updated_at", CHANGE_WINDOW)["start"].alias("window_start"),
                 (F.col("after.copies") - or_zero("before.copies")).alias("landed_rows"),
                 F.col("before").isNull().cast("int").alias("changes"),
-                F.lit(1).alias("sign"),
             )
-            sums = {"landed_rows": BIGINT, "changes": BIGINT}
-            add_to_totals(self.counts, batch, additions, ["tbl", "window_start"], sums)
+            fold(self.counts, batch, additions, {"landed_rows": F.sum, "changes": F.sum})
 
     def result(self) -> DataFrame:
-        return read_totals(self.counts)
+        return self.counts.read().select("tbl", "window_start", "landed_rows", "changes")
 
 
 class OverdueStream(BronzeStream):

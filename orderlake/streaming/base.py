@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -72,9 +72,9 @@ class BronzeStream(ABC):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the work.
 
-        `arrivals` has one struct column per source table, of which a row fills one, and its file's `path`.
+        `arrivals` has one struct column per source table, of which a row fills one.
         """
-        return arrivals.drop("path")
+        return arrivals
 
     @abstractmethod
     def store(self, batch: Batch) -> None:
@@ -85,11 +85,20 @@ class BronzeStream(ABC):
         """The stream's table as it now stands."""
 
     def start(self, bronze: Bronze, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Read the files not seen before: once, or at an interval until stopped."""
-        bronze.check(self.sources)
+        """Read the files not seen before: once, or at an interval until stopped.
+
+        New files are checked before each batch is computed, so a drifted one changes neither state nor table.
+        """
+        bronze = replace(bronze, ledger=self.lake.path(f"{self.folder}/checked_files"))
+
+        def process(rows: DataFrame, number: int) -> None:
+            bronze.check(self.sources, record=True)
+            self.store(Batch(number, rows))
+
+        bronze.check(self.sources, record=True)
         streams = (self._file_stream(bronze, spec, max_files) for spec in self.sources)
         arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-        writer = self.transform(arrivals).writeStream.foreachBatch(lambda rows, number: self.store(Batch(number, rows)))
+        writer = self.transform(arrivals).writeStream.foreachBatch(process)
         pace = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}
         checkpoint = self.lake.path(f"{self.folder}/checkpoint")
         with defaulting_to(self.lake.spark, STATE_STORE_DEFAULTS):
@@ -106,4 +115,4 @@ class BronzeStream(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         # By default Spark ignores a new file that was last modified a week before the newest one seen.
         rows = reader.option("maxFileAge", "36500d").parquet(bronze.paths[spec.name])
-        return rows.select(F.struct(*spec.columns).alias(spec.name), F.col("_metadata.file_path").alias("path"))
+        return rows.select(F.struct(*spec.columns).alias(spec.name))

@@ -15,7 +15,7 @@ from orderlake.sources import files
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import land_once
-from orderlake.sources.parquet import read_declared, require_listed_schemas
+from orderlake.sources.parquet import read_declared
 from orderlake.streaming.base import Batch, BronzeStream
 
 
@@ -27,24 +27,21 @@ class LandingStream(BronzeStream):
         self.spec = spec
         self.target = Bronze.landed_in(lake).paths[spec.name]
         self.audit = AuditLog(lake, self.folder, f"landing_audit_{spec.name}")
-        self._takes_unchecked_files = False
 
     def start(self, bronze: Bronze, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
         if files.qualified(self.lake.spark, bronze.paths[self.spec.name]) == self.target:
             raise OrderlakeError(f"{self.target} cannot be both the source and the target of a landing")
-        self._takes_unchecked_files = every is not None
         return super().start(bronze, every, max_files)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(f"{self.spec.name}.*", "path")
+        return arrivals.select(f"{self.spec.name}.*")
 
     def store(self, batch: Batch) -> None:
         run_id, started = f"stream_{batch.id}", wall_clock()
-        if self._takes_unchecked_files:
-            require_listed_schemas(batch.rows.select("path").distinct(), self.spec.schema)
-        rows = land_once(batch.rows.drop("path"), self.target, run_id).count()
+        rows = land_once(batch.rows, self.target, run_id).count()
         record = LoadRecord(run_id, self.spec.name, "STREAM", started, wall_clock(), "SUCCESS", rows, rows)
         self.audit.append_as(batch.id + 1, record)
+        self.audit.compact()
 
     def result(self) -> DataFrame:
         return read_declared(self.lake.spark, self.spec.schema, self.target)

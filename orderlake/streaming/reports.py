@@ -15,7 +15,7 @@ from orderlake.sources.bronze import Bronze
 from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.lake import Lake
 from orderlake.streaming.base import Batch, BronzeStream, touched_order, version_of
-from orderlake.streaming.state import add_to_totals, folding, read_totals, signed
+from orderlake.streaming.state import IDS_PER_RANGE, add_to_totals, folding, read_totals, signed
 from orderlake.warehouse.facts import order_facts
 
 
@@ -40,7 +40,7 @@ class DailyMeasuresStream(BronzeStream):
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "daily_measures", [ORDERS, PAYMENTS])
-        self.orders = lake.keyed_table(self.folder, "orders", "order_id")
+        self.orders = lake.keyed_table(self.folder, "orders", "order_id", range_width=IDS_PER_RANGE)
         self.measures = lake.snapshot_table(self.folder, "live_daily_measures")
 
     def store(self, batch: Batch) -> None:
@@ -62,8 +62,8 @@ class SegmentRevenueStream(BronzeStream):
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "revenue_by_segment", [CUSTOMERS, ORDERS, PAYMENTS])
-        self.orders = lake.keyed_table(self.folder, "orders", "order_id")
-        self.customers = lake.keyed_table(self.folder, "customers", "customer_id")
+        self.orders = lake.keyed_table(self.folder, "orders", "order_id", range_width=IDS_PER_RANGE)
+        self.customers = lake.keyed_table(self.folder, "customers", "customer_id", range_width=IDS_PER_RANGE)
         self.report = lake.snapshot_table(self.folder, "live_revenue_by_segment")
 
     def store(self, batch: Batch) -> None:

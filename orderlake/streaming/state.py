@@ -23,6 +23,9 @@ from orderlake.sources.keyed import KeyedTable
 from orderlake.sources.snapshots import SnapshotTable
 from orderlake.streaming.base import Batch
 
+# State is partitioned by ranges of this many ids, and a batch reads only the ranges that it touches.
+IDS_PER_RANGE = 1_000_000
+
 Merges = Mapping[str, Callable[[str], Column]]
 
 
@@ -58,6 +61,12 @@ def folding(table: KeyedTable, batch: Batch, rows: DataFrame, merges: Merges) ->
             yield written.select(*table.key, F.when(F.lit(False), values).alias("before"), values.alias("after"))
 
 
+def fold(table: KeyedTable, batch: Batch, rows: DataFrame, merges: Merges) -> None:
+    """`folding` for a table with nothing downstream of it."""
+    with folding(table, batch, rows, merges):
+        pass
+
+
 def signed(changes: DataFrame) -> DataFrame:
     """Each change as its old row with `sign` -1, if it had one, and its new row with `sign` 1."""
     sides = (

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import settings
-from orderlake.functions.dates import date_key, month_of_key
+from orderlake.functions.dates import date_key
 from orderlake.functions.measures import line_amount
 from orderlake.jobs import job
-from orderlake.operators.keys import require_unique
+from orderlake.operators.keys import repeated_keys, require_unique
 from orderlake.operators.skew import hot_keys, salted_join
 from orderlake.silver import rules
+from orderlake.silver.rules import SilverRule
 from orderlake.silver.tables import Silver
 from orderlake.sources.commits import Notes
 from orderlake.sources.lake import Lake
@@ -53,31 +55,40 @@ def item_facts(silver: Silver) -> DataFrame:
     )
 
 
-def _by_month_and(bucket_column: str) -> Layout:
-    return Layout("order_month", month_of_key("date_key"), bucket_column)
+def _by_month_and(bucket_column: str, key: str) -> Layout:
+    return Layout("order_month", "int(date_key div 100)", bucket_column, key)
 
 
 def fact_table(lake: Lake) -> PartitionedTable:
     """The stored sales fact. A merge never moves an order to another day, so none changes partition."""
-    return lake.partitioned_table("star", "fact_sales", _by_month_and("customer_id"))
+    return lake.partitioned_table("star", "fact_sales", _by_month_and("customer_id", "order_id"))
 
 
 def require_one_row_per_order(facts: DataFrame) -> None:
     require_unique(facts, "order_id", "the sales fact")
 
 
-def _buckets_for(source: DataFrame) -> int:
-    """As configured, or a power of two that grows with the source, so that a small fact has few files."""
+def repeated_orders(facts: DataFrame) -> DataFrame:
+    """Every `order_id` that a fact table holds more than once. `distinct_rows` is 1 for mere repeats."""
+    return repeated_keys(facts.select(*FACT_COLUMNS), ["order_id"])
+
+
+def _buckets_for(silver: Silver, rule: SilverRule) -> int:
+    """As configured, or a power of two that grows with the rows of a month, since each month has its own files."""
+    source = silver.source(rule)
     if configured := settings.fact_buckets(source.sparkSession):
         return configured
-    fewest, most = _BUCKET_RANGE
-    return min(max(1 << (source.count() // _ROWS_PER_BUCKET).bit_length(), fewest), most)
+    (fewest, most), rows = _BUCKET_RANGE, source.count()
+    if rows <= fewest * _ROWS_PER_BUCKET:
+        return fewest
+    months = silver.source(rules.ORDERS).select(F.trunc("order_date", "month")).distinct().count()
+    return min(max(1 << (rows // max(months, 1) // _ROWS_PER_BUCKET).bit_length(), fewest), most)
 
 
 def store_sales_facts(silver: Silver, lake: Lake, notes: Notes | None = None) -> DataFrame:
     """Rebuild the stored sales fact and return its rows."""
     table = fact_table(lake)
-    table.replace(sales_facts(silver), _buckets_for(silver.source(rules.ORDERS)), notes)
+    table.replace(sales_facts(silver), _buckets_for(silver, rules.ORDERS), notes)
     return table.read()
 
 
@@ -94,6 +105,6 @@ def fact_sales(spark: SparkSession, data_dir: str, *, lake: Lake | None = None)
 def fact_order_items(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Store a fact at item grain, so that sales can be broken down by product."""
     lake, silver = lake or Lake.scratch(spark), Silver.over(spark, data_dir)
-    table = lake.partitioned_table("star", "fact_order_items", _by_month_and("product_id"))
-    table.replace(item_facts(silver), _buckets_for(silver.source(rules.ORDER_ITEMS)))
+    table = lake.partitioned_table("star", "fact_order_items", _by_month_and("product_id", "order_item_id"))
+    table.replace(item_facts(silver), _buckets_for(silver, rules.ORDER_ITEMS))
     return table.read()

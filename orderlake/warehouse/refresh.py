@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
 from orderlake.jobs import job
-from orderlake.operators.keys import KeyFilter, broadcast_if_few, require_unique
+from orderlake.operators.keys import KeyFilter, require_unique
 from orderlake.operators.merge import merge_changes
 from orderlake.operators.reshape import union_all
 from orderlake.session import run_together, staged
@@ -54,8 +54,7 @@ def refresh_note(lake: Lake, since: datetime, until: datetime) -> Notes:
 
 def changed_orders(silver: Silver, since: datetime) -> KeyFilter:
     """A filter for the orders whose own row or payment was updated at or after `since`."""
-    recent = F.col("updated_at") >= time_literal(since)
-    changed = (silver.source(rule).where(recent).select("order_id") for rule in (rules.ORDERS, rules.PAYMENTS))
+    changed = (silver.changed_since(rule, since) for rule in (rules.ORDERS, rules.PAYMENTS))
     return KeyFilter.storing(union_all(changed).distinct())
 
 
@@ -81,7 +80,7 @@ def changed_facts(silver: Silver, since: datetime) -> DataFrame:
 
 
 def merge_facts(table: PartitionedTable, stage: DataFrame, notes: Notes | None = None) -> None:
-    """Merge staged facts into the stored ones, rewriting only the months in which a row really changes.
+    """Merge staged facts into the stored ones. Only rows that really change are written, and much changed months.
 
     A stage or a result with a repeated order is refused, and the table then stays as it was.
     """
@@ -89,11 +88,9 @@ def merge_facts(table: PartitionedTable, stage: DataFrame, notes: Notes | None =
         require_unique(stage, "order_id", "the stage")
         orders = KeyFilter.of(stage.select("order_id"))
         with staged(merge_changes(orders.narrow(table.read()), stage, "order_id", MUTABLE_FACT_COLUMNS)) as changes:
-            months = changes.agg(F.collect_set(table.layout.partition_value)).first()[0]
-            replaced = broadcast_if_few(changes.select("order_id"), orders.size)
-            unchanged = table.read(months).join(replaced, "order_id", "left_anti")
-            table.replace_partitions(unchanged.unionByName(changes), require_one_row_per_order, notes)
-    logger.info("merged %s staged facts, rewriting %s months", orders.size, len(months))
+            table.upsert(changes, require_one_row_per_order, notes)
+    months = table.rewrite_changed_partitions()
+    logger.info("merged %s staged facts and rewrote %s months", orders.size, len(months))
 
 
 def refresh_facts(silver: Silver, lake: Lake, run_time: datetime, lookback: timedelta = DEFAULT_LOOKBACK) -> None:

@@ -31,6 +31,7 @@ hypothesis_settings.load_profile("spark")
 # Under these options even a few rows take the paths that large tables take.
 AS_IF_LARGE = {
     settings.HOT_KEY_MIN_ROWS: "5",
+    settings.REWRITE_MIN_ROWS: "2",
     settings.BROADCAST_MAX_ROWS: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -89,6 +90,8 @@ def as_if_large(configure: Callable[[Mapping[str, str]], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 

@@ -11,7 +11,7 @@ from orderlake.cli import job_options, main
 from orderlake.ingestion.audit_log import wall_clock
 from orderlake.ingestion.control import SourceObject
 from orderlake.jobs import all_jobs, specification
-from orderlake.schemas import SOURCE_TABLES
+from orderlake.schemas import SOURCE_CONFIG, SOURCE_TABLES
 from orderlake.session import scratch_root
 from orderlake.sources import files
 from orderlake.warehouse.refresh import fact_delta
@@ -131,3 +131,9 @@ def test_options_are_read_by_type_and_the_run_time_is_now_by_default():
 def test_a_mistake_gives_a_message_and_status_one(spark, tmp_path, capsys, arguments, message):
     assert main(["job", *arguments, "--data", str(tmp_path)]) == 1
     assert message in capsys.readouterr().err
+
+
+def test_a_failed_load_is_delivered_and_then_fails_the_command(shop, capsys):
+    shop.add(SOURCE_CONFIG, ("vouchers", "absent", "bronze/vouchers", "FULL", None, True))
+    assert main(["job", "ingest_all_sources", "--data", shop.dir]) == 1
+    assert "FAILED" in capsys.readouterr().out

@@ -15,6 +15,8 @@ from orderlake.ingestion.loader import IngestionRun
 from orderlake.ingestion.runs import ingest_all_sources, register_bronze_tables, seed_watermarks
 from orderlake.quality.inputs import drift_report
 from orderlake.schemas import ORDERS, PRODUCTS, SOURCE_CONFIG, SOURCE_TABLES, VERSIONED_TABLES, WATERMARKS
+from orderlake.silver import rules
+from orderlake.silver.publish import publish_silver
 from orderlake.sources import files
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.extract import ParquetSource
@@ -70,6 +72,8 @@ def test_recent_changes_are_read_from_recent_batches_only(shop, lake, run_at):
         recent = Bronze.landed_in(lake).changed_since(ORDERS, since)
         assert rows_of(recent, "order_id") == expected
         assert len({file.rpartition("/")[0] for file in recent.inputFiles()}) == len(expected)
+    stored = publish_silver(Bronze.landed_in(lake), lake, [rules.ORDERS])
+    assert stored.changed_since(rules.ORDERS, since).inputFiles() == recent.inputFiles()
 
 
 def test_a_run_at_an_earlier_time_does_not_rewind_the_mark(control, run_at):

@@ -86,6 +86,15 @@ def test_the_forecast_follows_the_week_and_uses_no_later_revenue(spark, shop):
         assert (forecast, float(actual)) == pytest.approx(expected, rel=0.1)
 
 
+def test_revenue_of_more_than_a_year_ago_reaches_the_forecast(spark, shop):
+    shop.add(CUSTOMERS, customer(1))
+    shop.add(ORDERS, *(order(n, day=EARLIER - n * DAY) for n in range(-40, 400)))
+    shop.add(PAYMENTS, *(payment(n, n, 100) for n in range(-40, 380)))
+    before = rows_of(daily_revenue_forecast(spark, shop.dir))
+    shop.add(PAYMENTS, *(payment(n, n, 10) for n in range(380, 400)))
+    assert rows_of(daily_revenue_forecast(spark, shop.dir))[-1][2] > before[-1][2] + 0.5
+
+
 def test_only_the_planted_volumes_are_flagged_despite_trend_rhythm_and_longer_windows(spark, shop):
     chance, loads, planted = random.Random(4), [], {150: 0.05, 301: 6}
     for n in range(480):
@@ -95,6 +104,8 @@ def test_only_the_planted_volumes_are_flagged_despite_trend_rhythm_and_longer_wi
         loads.append(load(n, "orders", start, rows, after=start - hours * HOUR, until=start))
     loads += [load(1000 + n, "products", EARLIER + n * DAY, 0 if n == 30 else 500) for n in range(70)]
     loads += [load(2000, "orders", NOW, None), load(2001, "orders", NOW, 0, "FAILED"), load(2002, "once", NOW)]
-    shop.add(LOAD_AUDIT, *loads)
+    windows = {2003: NOW - 60 * DAY, 2004: NOW, 2005: datetime(1900, 1, 1)}
+    shop.add(LOAD_AUDIT, *loads, *(load(n, "orders", NOW, after=after, until=NOW) for n, after in windows.items()))
     flagged = rows_of(load_volume_anomalies(spark, shop.dir), "audit_id", "verdict")
-    assert flagged == [(150, "TOO_FEW"), (301, "TOO_MANY"), (1030, "TOO_FEW")]
+    assert flagged[:3] == [(150, "TOO_FEW"), (301, "TOO_MANY"), (1030, "TOO_FEW")]
+    assert flagged[3:] == [(2000, "NO_COUNT"), (2003, "LONG_WINDOW"), (2004, "EMPTY_WINDOW"), (2005, "FIRST_LOAD")]

@@ -58,6 +58,7 @@ def test_a_sample_is_exact_and_unmoved_by_repeats(spark, shop):
     ids = [row[1] for row in sample]
     assert sample == [(draw, n, f"C{n}", None) for draw, n in enumerate(ids, start=1)]
     assert len(set(ids)) == 25
+    assert 3 <= sum(n < 100 for n in ids) <= 22
     shop.add(CUSTOMERS, *shop.rows[CUSTOMERS][:40] * 10)
     assert rows_of(sample_customers(spark, shop.dir)) == sample
     assert rows_of(sample_customers(spark, shop.dir, seed=1)) != sample

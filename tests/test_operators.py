@@ -137,17 +137,15 @@ def test_many_warm_keys_do_not_multiply_the_lookup_by_the_number_of_tasks(spark,
     assert sum(count * len(keys) for count, keys in groups.items()) <= 16 * 10_000
 
 
-@pytest.mark.parametrize(("limit", "most_others"), [(1000, 0), (50, 200), (5, 5000)])
-def test_key_filter_keeps_whole_keys_without_a_shuffle_join(spark, configure, limit, most_others):
+@pytest.mark.parametrize("limit", [1000, 50, 5])
+def test_key_filter_keeps_exactly_the_wanted_keys_and_broadcasts_only_few(spark, configure, limit):
     configure({settings.BROADCAST_MAX_ROWS: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
     wanted = range(-100, 4000, 20)
     rows = spark.range(-1000, 9000).selectExpr("floor(id / 2) AS key", "id")
     narrowed = KeyFilter.of(frame(spark, "key long", [(n,) for n in wanted])).narrow(rows)
-    kept = Counter(row.key for row in narrowed.collect())
     assert narrowed.columns == rows.columns
-    assert kept.keys() >= set(wanted) and set(kept.values()) == {2}
-    assert len(kept) - len(wanted) <= most_others
-    assert "SortMergeJoin" not in physical_plan(narrowed)
+    assert Counter(row.key for row in narrowed.collect()) == dict.fromkeys(wanted, 2)
+    assert ("BroadcastHashJoin" in physical_plan(narrowed)) == (len(wanted) <= limit)
 
 
 def test_repeated_keys_are_refused_even_if_null(spark):

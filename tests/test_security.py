@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
+from orderlake.cli import main
+from orderlake.errors import AccessDeniedError
 from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, PRINCIPALS, ROLE_MEMBERS
+from orderlake.security.callers import warehouse_as_principal
 from orderlake.security.policy import (
     ANALYST,
     DEFAULT_POLICY,
@@ -18,7 +21,7 @@ from orderlake.security.policy import (
     secure_customer_dimension,
     secured_fact_sales,
 )
-from orderlake.security.roles import reader_for, role_memberships
+from orderlake.security.roles import reader_named, role_memberships, user_rights
 from orderlake.sources.lake import read_table
 from orderlake.warehouse.dimensions import customer_table, store_customers
 from tests.shop import NOW, customer, money, order, payment, rows_of
@@ -94,7 +97,32 @@ def test_a_reader_has_the_rights_of_nested_roles(spark, shop):
     shop.add(PRINCIPALS, *((*role, "DATABASE_ROLE") for role in roles), (10, "kim", None), (11, "lee", "SQL_USER"))
     shop.add(ROLE_MEMBERS, (2, 1), (10, 2), (10, 3), (11, 3), (11, 99), (99, 1))
     tables = [read_table(spark, shop.dir, spec) for spec in (ROLE_MEMBERS, PRINCIPALS)]
-    access = [DEFAULT_POLICY.email_access(reader_for(principal, *tables)) for principal in (10, 11)]
+    access = [DEFAULT_POLICY.email_access(reader_named(name, user_rights(*tables))) for name in ("kim", "lee")]
     assert access == [EmailAccess.CLEAR, EmailAccess.DENIED]
     direct = rows_of(role_memberships(spark, shop.dir, user_name="kim"))
     assert direct == [("kim", None, "admins"), ("kim", None, "reporting_role")]
+
+
+def test_each_principal_is_served_the_same_names_with_its_own_rights(spark, shop, lake, tmp_path):
+    roles = [(1, "db_owner"), (2, "admins"), (3, "reporting_role")]
+    shop.add(PRINCIPALS, *((*role, "DATABASE_ROLE") for role in roles))
+    shop.add(PRINCIPALS, (10, "kim", None), (11, "lee", None), (12, "max", None))
+    shop.add(ROLE_MEMBERS, (2, 1), (10, 2), (11, 3))
+    shop.add(CUSTOMERS, customer(1), customer(2, country="US"))
+    shop.add(ORDERS, order(1), order(2, customer_id=2))
+    assert rows_of(warehouse_as_principal(spark, shop.dir, lake=lake), "principal_name", "customer_id", "email") == [
+        ("kim", 1, "a@example.com"),
+        ("kim", 2, "a@example.com"),
+        ("lee", 1, None),
+        ("max", 1, "aXXX@XXXX.com"),
+    ]
+    with pytest.raises(AccessDeniedError):
+        warehouse_as_principal(spark, shop.dir, lake=lake, principal="admins")
+
+    as_lee = ["sql", "--lake", lake.root, "--roles", shop.dir, "--as", "lee"]
+    counts = "SELECT count(*) AS orders, (SELECT count(*) FROM dim_customer) AS customers FROM fact_sales"
+    assert main([*as_lee, counts, "--output", str(tmp_path / "counts")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(2, 1)]
+    assert main([*as_lee, "SELECT email FROM dim_customer"]) == 1
+    assert main([*as_lee, f"SELECT (SELECT max(email) FROM {lake.database.name}.dim_customer)"]) == 1
+    assert main([*as_lee, f"DROP TABLE {lake.database.name}.dim_customer"]) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +10,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import settings
 from orderlake.errors import ConcurrentWriteError, MissingInputError, OrderlakeError, SchemaDriftError
 from orderlake.operators.keys import KeyFilter
 from orderlake.schemas import ORDERS
 from orderlake.session import CHECKPOINT_DIR, collect_at_most, defaulting_to, materialize, scratch_root
+from orderlake.sources import bronze, files
 from orderlake.sources.keyed import KeyedTable, MergedTable
 from orderlake.sources.landing import land_once
-from orderlake.sources.parquet import MAX_FILES_WITHOUT_A_JOB, InputState, input_state
+from orderlake.sources.parquet import MAX_FILES_WITHOUT_A_JOB, InputState, input_state, read_checked
 from orderlake.sources.partitioned import Layout
 from tests.shop import arrow_table, frame, order, rows_of
 
@@ -106,22 +109,26 @@ def test_a_merged_table_keeps_first_values_through_compaction(spark, lake, base_
         assert rows_of(table.read().where("id < 2")) == [(key, *expected[key]) for key in sorted(expected)]
 
 
-def test_only_the_given_partitions_are_rewritten_and_a_failed_check_changes_nothing(spark, lake):
-    table = lake.partitioned_table("star", "numbers", Layout("tens", (F.col("id") / 10).cast("int"), "id"))
-    table.replace(spark.range(20), buckets=2)
-    untouched = table.read([0]).inputFiles()
-    table.replace_partitions(spark.range(18, 22))
+def test_only_much_changed_partitions_are_rewritten_and_a_failed_check_changes_nothing(spark, lake, configure):
+    configure({settings.REWRITE_MIN_ROWS: "1"})
+    table = lake.partitioned_table("star", "numbers", Layout("scores", "int(id div 20)", "id", "id"))
+    table.replace(spark.range(40).withColumn("value", F.lit(0)), buckets=2)
+    untouched = set(table.read([0]).inputFiles())
+    table.upsert(spark.range(19, 22).withColumn("value", F.lit(1)))
+    table.upsert(spark.range(21, 41, 19).withColumn("value", F.lit(2)))
 
     def refuse(rows):
         raise OrderlakeError(f"refused {rows.count()} rows")
 
-    with pytest.raises(OrderlakeError, match="refused 5 rows"):
-        table.replace_partitions(spark.range(1), check=refuse)
-    expected = [(n,) for n in (*range(10), *range(18, 22))]
-    assert rows_of(table.read()) == rows_of(spark.table(lake.database.qualified("numbers")), "id") == expected
-    assert table.read([0]).inputFiles() == untouched
-    assert [entry.name for entry in spark.catalog.listTables(lake.database.name)] == ["numbers"]
-    assert [Path(folder).name for folder in lake.superseded_folders(keep=1)] == ["tens=1"]
+    with pytest.raises(OrderlakeError, match="refused 42 rows"):
+        table.upsert(spark.range(40, 42).withColumn("value", F.lit(3)), check=refuse)
+    expected = [(n, {19: 1, 20: 1, 21: 2, 40: 2}.get(n, 0)) for n in range(41)]
+    for rewritten in ([1, 2], []):
+        assert rows_of(table.read()) == rows_of(spark.table(lake.database.qualified("numbers")), "id", "value") == expected
+        assert sorted(table.rewrite_changed_partitions()) == rewritten
+    assert untouched < set(table.read([0]).inputFiles())
+    assert [entry.tableType for entry in spark.catalog.listTables(lake.database.name)] == ["VIEW", "EXTERNAL"]
+    assert [Path(folder).name for folder in lake.superseded_folders(keep=1) if "=" in folder] == ["scores=1"]
 
 
 def test_superseded_folders_are_those_that_no_kept_version_reads(spark, lake):
@@ -167,11 +174,40 @@ def test_one_drifted_file_is_found_among_good_ones(shop, good_files, problem):
         shop.bronze.read(ORDERS)
 
 
+@pytest.mark.parametrize("good_files", [3, MAX_FILES_WITHOUT_A_JOB])
+def test_one_drifted_file_is_found_on_a_store_that_only_hadoop_can_open(spark, shop, good_files):
+    mount = files.unique_name("store").replace("_", "")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./shop", f"file://{shop.dir}")
+    path = f"viewfs://{mount}/shop/bronze_orders.parquet"
+    for _ in range(good_files):
+        shop.add(ORDERS, order(1))
+    assert read_checked(spark, ORDERS.schema, path).count() == good_files
+    shop.add_file(ORDERS, DRIFTS["status is missing"](arrow_table(ORDERS.schema, [order(2)])))
+    shop.add(ORDERS, order(1))
+    with pytest.raises(SchemaDriftError, match="column status is missing"):
+        read_checked(spark, ORDERS.schema, path)
+
+
+def test_the_footers_of_a_large_table_are_read_once_and_a_drifted_one_every_time(shop, lake, monkeypatch):
+    judged, judge = [], bronze.require_listed_schemas
+    monkeypatch.setattr(bronze, "require_listed_schemas", lambda new, schema: [judged.append(new.count()), judge(new, schema)])
+    tables = replace(shop.bronze, ledger=lake.path("checked"))
+    for more in (MAX_FILES_WITHOUT_A_JOB, 0, 2):
+        for _ in range(more):
+            shop.add(ORDERS, order(1))
+        tables.check([ORDERS], record=True)
+    assert judged == [MAX_FILES_WITHOUT_A_JOB + 1, 2]
+    shop.add_file(ORDERS, DRIFTS["status is missing"](arrow_table(ORDERS.schema, [order(2)])))
+    for _ in range(2):
+        with pytest.raises(SchemaDriftError):
+            tables.check([ORDERS], record=True)
+
+
 def test_each_read_of_bronze_sees_the_files_that_have_landed_since(shop):
-    bronze = shop.bronze
-    assert bronze.read(ORDERS).isEmpty()
+    tables = shop.bronze
+    assert tables.read(ORDERS).isEmpty()
     shop.add(ORDERS, order(1))
-    assert rows_of(bronze.read(ORDERS)) == [order(1)]
+    assert rows_of(tables.read(ORDERS)) == [order(1)]
 
 
 def test_another_encoding_or_letter_case_is_no_drift(shop):

@@ -14,12 +14,14 @@ from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, VERSIONED_TABLES
 from orderlake.silver import rules
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.commits import VersionedTable
+from orderlake.sources.keyed import KeyedTable
 from orderlake.streaming.alerts import OverdueStream
 from orderlake.streaming.base import BronzeStream
 from orderlake.streaming.facts import FactStream
 from orderlake.streaming.landing import LandingStream
 from orderlake.streaming.reports import DailyMeasuresStream, SegmentRevenueStream
 from orderlake.streaming.silver import SilverStream
+from orderlake.streaming.state import IDS_PER_RANGE
 from tests.comparison import assert_matches_sql
 from tests.shop import DAY, EARLIER, HOUR, NOW, TICK, arrow_table, customer, money, order, payment, rows_of, same_rows
 
@@ -146,18 +148,48 @@ def test_a_running_stream_takes_a_file_however_old_it_is(shop, lake):
     assert rows_of(stream.result(), "order_id") == [(1,), (2,)]
 
 
-def test_a_running_landing_stops_at_a_drifted_file_and_lands_none_of_it(shop, lake):
+@pytest.mark.parametrize(
+    "make", [lambda lake: LandingStream(lake, ORDERS), lambda lake: SilverStream(lake, rules.ORDERS), DailyMeasuresStream]
+)
+def test_a_running_stream_stops_at_a_drifted_file_before_anything_changes(shop, lake, make):
     shop.add(ORDERS, order(1))
-    stream = LandingStream(lake, ORDERS)
+    stream = make(lake)
     query = stream.start(shop.bronze, every=timedelta(milliseconds=200))
     try:
         query.processAllAvailable()
-        shop.add_file(ORDERS, arrow_table(ORDERS.schema, [order(2)]).drop_columns("status"))
+        before = rows_of(stream.result())
+        shop.add_file(ORDERS, arrow_table(ORDERS.schema, [order(1, at=NOW)]).drop_columns("status"))
         with pytest.raises(StreamingQueryException, match="column status is missing"):
             query.awaitTermination(120)
     finally:
         query.stop()
-    assert rows_of(stream.result()) == [order(1)]
+    assert len(before) == 1 and rows_of(stream.result()) == before
+
+
+def test_an_order_that_is_stored_twice_stops_the_fact_stream(shop, lake):
+    shop.add(ORDERS, order(1))
+    stream = FactStream(lake)
+    facts = stream.catch_up(shop.bronze)
+    stream.facts.replace(facts.union(facts))
+    shop.add(ORDERS, order(2))
+    with pytest.raises(StreamingQueryException, match="the sales fact repeats 1 of its keys"):
+        stream.catch_up(shop.bronze)
+    assert rows_of(stream.result(), "order_id") == [(1,), (1,)]
+
+
+def test_a_batch_with_an_old_and_a_new_order_reads_only_their_ranges_of_the_state(shop, lake, monkeypatch):
+    shop.add(ORDERS, *(order(n * IDS_PER_RANGE) for n in range(5)))
+    DailyMeasuresStream(lake).catch_up(shop.bronze)
+    read, lookup = set(), KeyedTable.lookup
+
+    def noting_files(table, keys):
+        read.update(file.split("/")[-2] for file in lookup(table, keys).inputFiles() if "key_range=" in file)
+        return lookup(table, keys)
+
+    monkeypatch.setattr(KeyedTable, "lookup", noting_files)
+    shop.add(ORDERS, order(0, status="CANCELLED", at=NOW), order(4 * IDS_PER_RANGE + 1))
+    assert rows_of(DailyMeasuresStream(lake).catch_up(shop.bronze), "order_count", "cancelled_orders") == [(5, 1)]
+    assert read == {"key_range=0", "key_range=4"}
 
 
 def test_a_stream_does_not_start_on_drifted_files(shop, lake):

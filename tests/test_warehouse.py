@@ -19,7 +19,7 @@ from orderlake.silver.tables import Silver
 from orderlake.warehouse.calendar import calendar_days, calendar_table, extend_dim_date
 from orderlake.warehouse.dimensions import customer_periods, customer_table, reload_customers, store_customers
 from orderlake.warehouse.distribution import fact_distribution_skew
-from orderlake.warehouse.facts import fact_table, sales_facts, store_sales_facts
+from orderlake.warehouse.facts import fact_table, repeated_orders, sales_facts, store_sales_facts
 from orderlake.warehouse.refresh import (
     build_note,
     changed_facts,
@@ -82,8 +82,8 @@ def test_silver_is_left_untouched_if_any_input_is_missing(shop, lake, tmp_path):
 def test_the_star_is_named_bucketed_and_the_same_when_built_again(spark, messy, lake):
     first = build_star_schema(spark, messy.dir, lake=lake)
     assert same_rows(first, build_star_schema(spark, messy.dir, lake=lake))
-    names = {table.name for table in spark.catalog.listTables(lake.database.name)}
-    assert names - {rule.name for rule in rules.ALL} == {"dim_customer", "dim_product", "dim_date", "fact_sales"}
+    *names, bucketed = (table.name for table in spark.catalog.listTables(lake.database.name, "dim_*|fact_*|draft_*"))
+    assert names == ["dim_customer", "dim_date", "dim_product", "fact_sales"] and bucketed.startswith("fact_sales_")
     per_customer = spark.table(lake.database.qualified("fact_sales")).groupBy("customer_id").count()
     assert "Exchange" not in physical_plan(per_customer)
     assert rows_of(per_customer) == rows_of(first.groupBy("customer_id").count())
@@ -140,7 +140,7 @@ def changed_shop(shop, lake):
 
 def test_a_refresh_updates_three_columns_inserts_new_orders_and_can_be_repeated(changed_shop, lake):
     table = fact_table(lake)
-    january = table.read([202601]).inputFiles()
+    months = set(table.read().inputFiles())
     refresh_star(changed_shop.silver(), lake, NOW)
     assert rows_of(table.read()) == [
         (1, 1, 20260315, money(25), None, "COMPLETED", "PAID"),
@@ -149,7 +149,7 @@ def test_a_refresh_updates_three_columns_inserts_new_orders_and_can_be_repeated(
         (4, 1, 20260701, None, None, "PLACED", None),
     ]
     assert rows_of(customer_table(lake).read(), "segment") == [("Business",)]
-    assert table.read([202601]).inputFiles() == january
+    assert months < set(table.read().inputFiles())
     stored = table.read().inputFiles()
     refresh_star(changed_shop.silver(), lake, NOW)
     assert table.read().inputFiles() == stored
@@ -182,6 +182,21 @@ def test_repeated_orders_in_the_stage_or_the_result_stop_a_merge(changed_shop, l
     with pytest.raises(RepeatedKeyError, match="the sales fact"):
         merge_facts(table, facts.where("order_id = 4"))
     assert table.current() == version
+    assert rows_of(repeated_orders(table.read())) == [(3, 2, 1)]
+
+
+def test_the_facts_name_works_after_every_catalog_statement_of_a_refresh(spark, changed_shop, lake, configure, monkeypatch):
+    configure({settings.REWRITE_MIN_ROWS: "1"})
+    counts, run = [], spark.sql
+
+    def run_and_look(statement):
+        result = run(statement)
+        counts.append(spark.table(lake.database.qualified("fact_sales")).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    refresh_facts(changed_shop.silver(), lake, NOW)
+    assert counts == sorted(counts) and set(counts) == {3, 4}
 
 
 def test_a_reload_keeps_no_old_value_and_tells_what_changed(shop, lake):
