@@ -144,6 +144,11 @@ def digests(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arr
     return pa.array([xxhash.xxh3_128_digest(view[start:stop]) for start, stop in bounds], pa.binary())
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-null string or binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def unlist(lists: Values) -> tuple[np.ndarray, np.ndarray]:
     """Arrow lists as one flat array and offsets. A null list is empty."""
     lists = contiguous(lists)
@@ -166,4 +171,10 @@ def slices(offsets: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_slices(texts: Values, budget: int) -> Iterator[slice]:
     """Consecutive runs of whole texts with about `budget` bytes each, which bounds a task's arrays."""
-    return slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1), budget)
+    yield from slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1), budget)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker is reused, and would carry its peak into all later stages."""
+    pa.default_memory_pool().release_unused()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import settings
-from orderlake.llm.arrays import offsets_of, owners, pack, run_offsets, starts_run, unpack
+from orderlake.llm.arrays import offsets_of, owners, pack, release_memory, run_offsets, starts_run, unpack
 
 CHUNK_BYTES = 3 << 20
 
@@ -91,9 +91,11 @@ def map_with_counts(
     chunks = max(math.ceil(total_bytes / CHUNK_BYTES), settings.shuffle_partitions(texts.sparkSession))
 
     def ask(chunk: pa.Table) -> pa.Table:
+        release_memory()
         return _ask(chunk["chunk"][0].as_py(), _cells(hashes_of(chunk), chunks))
 
     def apply(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         return finish(chunk, _counter(answers, chunks))
 
     def by_chunk():

@@ -7,9 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from orderlake.llm.arrays import Values, contiguous, mix, offsets_of, ranges, starts_run, window_hashes
+from orderlake.llm.arrays import Values, contiguous, hash_each, mix, offsets_of, ranges, starts_run, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -26,9 +25,8 @@ def split_words(texts: Values) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(texts: Values) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, with A to Z in lower case, and offsets."""
     words, offsets = split_words(pc.ascii_lower(texts))
-    encoded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes[encoded.indices.to_numpy()], offsets
+    encoded = words.dictionary_encode()
+    return hash_each(encoded.dictionary)[encoded.indices.to_numpy()], offsets
 
 
 def shingle_sets(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,7 @@ from orderlake.llm.shingles import split_words
 from orderlake.llm.word_cache import SLICE_BYTES, WordCache, per_worker
 
 _BYTES_PER_CALL = 2048
-_WHITE_SPACE_PROBE = " One  word,\tthen\n\n2 more .\r\n"
+_PROBE = " One  word,\tthen\n\n2 more . It's Paris. A\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,8 +29,24 @@ def _strings(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values.cast(pa.binary()).to_numpy(zero_copy_only=False)]
 
 
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """`split_words`, but with ASCII initials in lower case and a final period or comma as a word of its own."""
+    words, offsets = split_words(texts)
+    data, bounds = unpack(words)
+    data, starts, lasts = np.append(data, np.uint8(0)), bounds[:-1], bounds[1:] - 1
+    data[starts[(data[starts] >= ord("A")) & (data[starts] <= ord("Z")) & (data[starts + 1] < 128)]] += 32
+    follows_letter = (lasts > starts) & (data[lasts - 1] >= ord("a")) & (data[lasts - 1] <= ord("z"))
+    is_cut = follows_letter & np.isin(data[lasts], list(b".,"))
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, np.insert(bounds, cuts + 1, lasts[cuts])), offsets + offsets_of(is_cut)[offsets]
+
+
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. A tokenizer that drops white space sees each distinct word only once."""
+    """A function from texts to their ids.
+
+    A tokenizer that drops white space sees each distinct word only once. If it also folds case and splits
+    off punctuation, it is spared the variants that differ only in those. A probe text tells which it does.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -47,10 +62,11 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start))
         return enlist(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    if ids_of(_WHITE_SPACE_PROBE) != list(chain.from_iterable(map(ids_of, _WHITE_SPACE_PROBE.split()))):
-        return lambda texts: pa.array(map(ids_of, _strings(texts)), pa.list_(pa.int32()))
-    cache = WordCache(encode_words)
-    return lambda texts: cache.encode(*split_words(texts))
+    for split in (_plain_words, split_words):
+        if ids_of(_PROBE) == encode_words(split(pa.array([_PROBE]))[0]).values.to_pylist():
+            cache = WordCache(encode_words)
+            return lambda texts: cache.encode(*split(texts))
+    return lambda texts: pa.array(map(ids_of, _strings(texts)), pa.list_(pa.int32()))
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:

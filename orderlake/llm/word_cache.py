@@ -7,12 +7,13 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from orderlake.llm.arrays import enlist
+from orderlake.llm.arrays import enlist, hash_each, release_memory, stable_order
 
 CACHE_BYTES = 48 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 Built = TypeVar("Built")
 
@@ -37,14 +38,29 @@ class WordCache:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = CACHE_BYTES):
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._entry_of_hash = hash_each(self._words), np.zeros(1, np.int32)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the words of all texts and the offsets at which each text's words start."""
-        known = len(self._words)
-        numbered = pa.chunked_array([self._words, words.cast(pa.binary())]).combine_chunks().dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= self._capacity:
-            self._words, self._ids = numbered.dictionary, ids
-        by_word = ids.take(numbered.indices[known:])
+        release_memory()
+        numbered = words.cast(pa.binary()).dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return enlist(by_word.values, by_word.offsets.to_numpy()[offsets])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        hashes = hash_each(distinct)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entry_of_hash.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        new_words, new_ids = words.filter(is_new), self._encode(words.filter(is_new))
+        ids = pa.concat_arrays([self._ids.take(entries[~is_new]), new_ids])
+        if self._words.nbytes + self._ids.nbytes < self._capacity:
+            numbers = np.arange(len(new_words)) + len(self._words)
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+            self._entry_of_hash = np.insert(self._entry_of_hash, places[is_new], numbers)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(stable_order(np.concatenate([order[~is_new], order[is_new]])))

@@ -81,6 +81,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
         assert encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in whole]
 
 
+def test_words_of_odd_characters_get_the_ids_of_whole_texts():
+    definition, draw = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"), random.Random(2)
+    parts = [*"aJIsté .,'1 \n\u030c\u0307\xa0Σ", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "LL"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert text_encoder(definition)(pa.array(texts)).to_pylist() == [encoding.ids for encoding in whole]
+
+
 def test_a_full_word_cache_still_encodes_every_word():
     cache = WordCache(lambda words: pa.array(map(list, words.to_pylist()), pa.list_(pa.int32())), capacity=60)
     for text in ["a b a", "c d e f g h i j a", "j a k"]:
