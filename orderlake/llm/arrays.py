@@ -117,9 +117,15 @@ def unpack(blobs: Values, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarra
     return flat.view(dtype), (offsets - offsets[0]) // np.dtype(dtype).itemsize
 
 
+def strings_of(texts: Values) -> list[str]:
+    """Python strings. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    as_bytes = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in as_bytes]
+
+
 def code_points(texts: Values) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of the texts as numbers, and offsets. Bytes that are not UTF-8 become U+FFFD."""
-    strings = [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    """The characters of the texts as numbers, and offsets."""
+    strings = strings_of(texts)
     characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
     return characters, offsets_of(np.fromiter(map(len, strings), np.int64))
 
@@ -146,7 +152,8 @@ def digests(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arr
 
 def hash_each(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-null string or binary value."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+    as_bytes = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64)
 
 
 def unlist(lists: Values) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlake import settings
@@ -36,7 +36,9 @@ def _cells(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return hashes % np.uint64(buckets << 32)
 
 
-def _messages(chunks: np.ndarray, buckets: np.ndarray, cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray):
+def _messages(
+    chunks: np.ndarray, buckets: np.ndarray, cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
     columns = {
         "chunk": chunks,
         "bucket": buckets,
@@ -98,7 +100,7 @@ def map_with_counts(
         release_memory()
         return finish(chunk, _counter(answers, chunks))
 
-    def by_chunk():
+    def by_chunk() -> GroupedData:
         """Both uses get columns of their own, but equal plans, so Spark shuffles the texts only once."""
         chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("node"), F.lit(chunks)))
         return chunked.toDF(*chunked.columns).groupBy("chunk")

@@ -12,12 +12,11 @@ and never its pairs, so a dense cluster is spread over many tasks and gives few
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import enlist, owners, ranges, roots_of, unlist
@@ -215,7 +214,7 @@ def link_recall(
     sides = {"query_block": queries, "row_block": rows}
     blocks = {name: side.count() // block_vectors + 1 for name, side in sides.items()}
 
-    def dealt(own: str, other: str):
+    def dealt(own: str, other: str) -> GroupedData:
         side = sides[own].withColumn(own, F.pmod(F.hash("node"), F.lit(blocks[own])))
         side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         return side.toDF(*side.columns).groupBy(*_COMPARABLE, *sides)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from orderlake.llm.arrays import code_points, enlist, offsets_of, pack, slices, text_slices, unlist, unpack
+from orderlake.llm.arrays import code_points, enlist, offsets_of, pack, slices, strings_of, text_slices, unlist, unpack
 from orderlake.llm.corpus import id_and_text
 from orderlake.llm.piece_lattice import MergeRule, PieceMatcher
 from orderlake.llm.word_cache import SLICE_BYTES, WordCache, per_worker
@@ -107,7 +107,7 @@ class PieceCodec:
         ids, offsets = ids[is_visible], offsets_of(is_visible)[offsets]
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         data, bounds = unpack(self._surfaces.take(ids))
-        return pa.array([text.decode(errors="replace") for text in pack(data, bounds[offsets]).to_pylist()], pa.string())
+        return pa.array(strings_of(pack(data, bounds[offsets])), pa.string())
 
 
 def encode_documents(

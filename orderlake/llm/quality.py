@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import pack, unpack
 from orderlake.llm.text_statistics import STATISTICS, text_statistics

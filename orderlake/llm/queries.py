@@ -132,3 +132,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 4) == 2
     model = train_quality(labelled_texts(documents, read_table(spark, data_dir, "labels").where(~held_out), "quality"))
     return _predictions(documents, held_out, model.score("text"), GOOD_FROM)
+
+
+QUERIES = (
+    toxicity_scores,
+    quality_scores,
+    exact_duplicate_groups,
+    near_duplicate_components,
+    embedding_near_duplicates,
+    deduplicated_passages,
+    deduplicated_substrings,
+    sentencepiece_ids,
+    packed_pieces,
+    document_shards,
+)

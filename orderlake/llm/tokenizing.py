@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import enlist, offsets_of, owners, pack, slices, text_slices, unlist, unpack
+from orderlake.llm.arrays import enlist, offsets_of, owners, pack, slices, strings_of, text_slices, unlist, unpack
 from orderlake.llm.corpus import id_and_text
 from orderlake.llm.shingles import split_words
 from orderlake.llm.word_cache import SLICE_BYTES, WordCache, per_worker
@@ -25,10 +25,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _strings(values: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in values.cast(pa.binary()).to_numpy(zero_copy_only=False)]
-
-
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """`split_words`, but with ASCII initials in lower case and a final period or comma as a word of its own."""
     words, offsets = split_words(texts)
@@ -57,7 +53,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     def encode_words(words: pa.Array) -> pa.ListArray:
         ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for part in slices(unpack(words)[1], _BYTES_PER_CALL):
-            encoding = tokenizer.encode(_strings(words[part]), is_pretokenized=True, add_special_tokens=False)
+            encoding = tokenizer.encode(strings_of(words[part]), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start))
         return enlist(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
@@ -66,7 +62,7 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         if ids_of(_PROBE) == encode_words(split(pa.array([_PROBE]))[0]).values.to_pylist():
             cache = WordCache(encode_words)
             return lambda texts: cache.encode(*split(texts))
-    return lambda texts: pa.array(map(ids_of, _strings(texts)), pa.list_(pa.int32()))
+    return lambda texts: pa.array(map(ids_of, strings_of(texts)), pa.list_(pa.int32()))
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:

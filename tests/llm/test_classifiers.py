@@ -18,7 +18,8 @@ def examples(spark, rows):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [row[1] for row in sorted(documents(spark, list(enumerate(texts))).select("doc_id", model.score("text")).collect())]
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_only_clear_labels_mark_a_text(spark):
@@ -31,9 +32,11 @@ def test_only_clear_labels_mark_a_text(spark):
 def test_toxicity_is_found_in_new_inflections_and_at_the_end_of_a_long_text(spark):
     # "grubzy" stands in for an insult.
     toxic = [(f"{prose(seed, 20)} grubzy{words(seed, 1)[0]} {prose(500 + seed, 20)}", 1) for seed in range(60)]
-    model = train_toxicity(examples(spark, toxic + [(prose(1000 + seed, 40), 0) for seed in range(400)]), max_fit_rows=300)
+    clean = [(prose(1000 + seed, 40), 0) for seed in range(400)]
+    model = train_toxicity(examples(spark, toxic + clean), max_fit_rows=300)
     insults = [(1, "GRUBZYNESS"), (2, f"{prose(2000, 5000)} grubzyx")]
-    assert tally(drop_toxic(documents(spark, insults + ODD_DOCUMENTS), model)) == tally((*row, *CLASHING) for row in ODD_DOCUMENTS)
+    kept = drop_toxic(documents(spark, insults + ODD_DOCUMENTS), model)
+    assert tally(kept) == tally((*row, *CLASHING) for row in ODD_DOCUMENTS)
 
 
 def test_quality_tells_sentences_from_menus_and_stutter(spark):
@@ -43,8 +46,8 @@ def test_quality_tells_sentences_from_menus_and_stutter(spark):
         return [(sentences, 1), (" | ".join(words(seed, 20 + seed % 40)), 0), (stutter, 0)]
 
     model = train_quality(examples(spark, [row for seed in range(60) for row in texts(seed)] + [("", 0)]))
-    held_out = [row for seed in range(100, 130) for row in texts(seed)]
-    assert [int(score >= 0.7) for score in scores(spark, model, [row[0] for row in held_out])] == [row[1] for row in held_out]
+    held_out, labels = zip(*(row for seed in range(100, 130) for row in texts(seed)))
+    assert tuple(int(score >= 0.7) for score in scores(spark, model, held_out)) == labels
     odd = scores(spark, model, [text for _, text in ODD_DOCUMENTS])
     assert all(0 <= score <= 1 for score in odd) and odd[0] == pytest.approx(odd[1])
 
@@ -63,7 +66,8 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     together = text_statistics(pa.array(texts))
     assert np.array_equal(together, np.vstack([text_statistics(pa.array([text])) for text in texts]))
     menu = dict(zip(STATISTICS, together[2]))
-    assert (menu["words_without_letters"], menu["doubled_words"], menu["repeated_lines"]) == pytest.approx((4 / 6, 2 / 6, 0.5))
+    shares = menu["words_without_letters"], menu["doubled_words"], menu["repeated_lines"]
+    assert shares == pytest.approx((4 / 6, 2 / 6, 0.5))
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -74,5 +78,5 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_calibration_pools_bins_that_fall():
-    knots, values = isotonic_curve(np.array([2.0, 0, 1, 3, 2]), np.array([0.0, 0, 1, 6, 6]), np.array([0.0, 0, 1, 1, 2]))
+    knots, values = isotonic_curve(*np.array([[2.0, 0, 1, 3, 2], [0, 0, 1, 6, 6], [0, 0, 1, 1, 2]]))
     assert (knots.tolist(), values.tolist()) == ([0, 1, 2, 3], [0, 0.5, 0.5, 1])

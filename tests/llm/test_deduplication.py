@@ -61,7 +61,8 @@ def test_jaccard_components_equal_brute_force(spark):
     # Three shingles of four in common are right on the threshold, and three of five below it.
     texts += ["b c d e f g h", "b c d e f g h i", "j k l m n o p", "j k l m n o p q r"]
     rows = list(enumerate(texts)) + ODD_DOCUMENTS + [(None, base), (9010, edited(ODD_DOCUMENTS[-1][1], 1, 500))]
-    assert tally(jaccard_components(documents(spark, rows))) == tally(components_by_brute_force(rows, 5, Fraction(3, 4)))
+    found = jaccard_components(documents(spark, rows))
+    assert tally(found) == tally(components_by_brute_force(rows, 5, Fraction(3, 4)))
 
 
 def test_no_link_is_lost_when_every_shingle_is_frequent_and_hubs_match_few(spark, as_if_large, monkeypatch):

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderlake.llm import queries
+from orderlake.llm.__main__ import main
 from orderlake.llm.corpus import read_table
 from orderlake.llm.tokenizing import tokenizer_file
 from orderlake.llm.training import fold_of
@@ -24,6 +25,11 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     assert assert_matches_sql(query(spark, sample_dir("0.01")), queries.specification(query), sample_dir("0.01")) > 0
 
 
+def test_the_command_line_stores_ids_that_all_decode_back(spark, sample_dir, tmp_path):
+    main(["sentencepiece_ids", "--data", sample_dir("0.001"), "--output", str(tmp_path / "ids")])
+    assert pq.read_table(tmp_path / "ids")["round_trip"].to_pylist() == [True] * 200
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark, sample_dir):
     shards = queries.document_shards(spark, sample_dir("0.01")).toPandas()
     texts = pq.read_table(f"{sample_dir('0.01')}/documents.parquet").to_pylist()
@@ -38,17 +44,20 @@ def test_shards_are_even_and_numbered_without_gaps(spark, sample_dir):
     ("query", "label", "accuracy"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.97)]
 )
 def test_balanced_accuracy_on_held_out_labels(spark, sample_dir, query, label, accuracy):
-    judged = query(spark, sample_dir("0.1")).where("held_out").join(read_table(spark, sample_dir("0.1"), "labels"), "doc_id")
+    data_dir = sample_dir("0.1")
+    judged = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     by_label = judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect()
     assert len(by_label) == 2 and np.mean([row[1] for row in by_label]) >= accuracy
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)]
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)],
 )
 def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path, query, label, folds, fold):
     flipped = F.when(fold_of(F.col("doc_id"), folds) == fold, 1 - F.col(label)).otherwise(F.col(label))
-    read_table(spark, sample_dir("0.001"), "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_table(spark, sample_dir("0.001"), "labels")
+    labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, sample_dir("0.001"), "documents").write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (sorted(query(spark, folder).collect()) for folder in (sample_dir("0.001"), str(tmp_path)))
     assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-6)
@@ -57,7 +66,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path, qu
 
 def test_the_pipeline_packs_exactly_the_clean_text(spark, tmp_path):
     # "grubzy" stands in for an insult.
-    clean = {number: prose(number, 120) for number in range(100)} | {100: None, 101: f"{prose(101, 30)}\n{prose(500, 70)}"}
+    clean = {number: prose(number, 120) for number in range(100)}
+    clean |= {100: None, 101: f"{prose(101, 30)}\n{prose(500, 70)}"}
     toxic = {200 + number: f"{prose(200 + number, 30)} grubzy" for number in range(20)}
     repeats = {300: clean[1], 301: edited(clean[2], 1, 1), 302: f"{prose(302, 90)}\n{prose(500, 70)}"}
     documents(spark, list((clean | toxic | repeats).items())).write.parquet(f"{tmp_path}/documents.parquet")

@@ -76,7 +76,8 @@ def test_a_unigram_model_gets_the_path_with_the_best_score():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name):
     definition, texts = Path(tokenizer_file(name)).read_text(encoding="utf-8"), [*TRICKY_TEXTS, "", prose(1, 900)]
-    encode, whole = text_encoder(definition), Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    encode = text_encoder(definition)
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     for _ in range(2):
         assert encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in whole]
 
@@ -109,7 +110,8 @@ def test_repeating_layouts_equals_filling_one_sequence_at_a_time():
         while counts.any():
             one_by_one.append(fill_sequence(counts))
             np.subtract.at(counts, one_by_one[-1], 1)
-        layouts = [list(layout.elements()) for layout, times in best_two_fit(Counter(lengths), 64) for _ in range(times)]
+        plan = best_two_fit(Counter(lengths), 64)
+        layouts = [list(layout.elements()) for layout, times in plan for _ in range(times)]
         assert layouts == one_by_one and max(map(sum, layouts)) <= 64 and sorted(sum(layouts, [])) == sorted(lengths)
 
 
@@ -120,7 +122,8 @@ def test_packed_sequences_hold_every_token_once_without_gaps(spark):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected += [(doc_id, start // 128, tuple(ids[start : start + 128])) for start in range(0, len(ids), 128)]
-    sequences, found = assemble_sequences(pack_pieces(token_pieces(documents(spark, rows), path, 128, 0), 128)).collect(), []
+    packed = pack_pieces(token_pieces(documents(spark, rows), path, 128, 0), 128)
+    sequences, found = assemble_sequences(packed).collect(), []
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) == sequence.length <= 128
