@@ -13,7 +13,7 @@ from orderlake.functions.text import is_one_of, spelt_as
 from orderlake.jobs import job
 from orderlake.operations.tables import operational_table
 from orderlake.operators.updates import stamped, update_first, update_where
-from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, SEGMENTS, TableSpec
+from orderlake.schemas import CUSTOMERS, ORDERS, PAYMENTS, SEGMENTS
 from orderlake.settings import DEFAULT_RUN_TIME
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.keyed import KeyedTable

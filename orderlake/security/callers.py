@@ -12,7 +12,7 @@ from orderlake.functions.measures import or_zero
 from orderlake.jobs import job
 from orderlake.operators.reshape import union_all
 from orderlake.reports.segments import live_totals
-from orderlake.security.policy import DEFAULT_POLICY, AccessPolicy, EmailAccess, Reader
+from orderlake.security.policy import DEFAULT_POLICY, PREDICATE_PARAMETERS, AccessPolicy, EmailAccess, Reader
 from orderlake.security.roles import direct_memberships, read_entitlements, reader_named, user_rights
 from orderlake.session import sibling_session
 from orderlake.silver.tables import Silver
@@ -41,10 +41,12 @@ class Caller:
     def connect(cls, lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> Caller:
         session = sibling_session(lake.spark)
         session.conf.set("spark.sql.runSQLOnFiles", False)
-        session.sql(f"CREATE TEMPORARY FUNCTION country_predicate {policy.predicate_definition}")
+        # As a scalar function the predicate is inlined into the scan. A table function would cost a join.
+        definition = f"{PREDICATE_PARAMETERS} RETURNS BOOLEAN RETURN {policy.predicate}"
+        session.sql(f"CREATE TEMPORARY FUNCTION country_predicate {definition}")
         visible = f"""
             SELECT {", ".join(policy.customer_columns(reader))}
-            FROM {{customers}}, LATERAL country_predicate(country, {policy.is_owner(reader)})
+            FROM {{customers}} WHERE country_predicate(country, {policy.is_owner(reader)})
         """
         for star_table in STAR_TABLES:
             table = star_table(Lake(session, lake.root))

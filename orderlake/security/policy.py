@@ -28,6 +28,7 @@ from orderlake.warehouse.star import Star
 
 # What follows the first character of a masked email address.
 EMAIL_MASK = "XXX@XXXX.com"
+PREDICATE_PARAMETERS = "(country STRING, is_owner BOOLEAN)"
 
 
 class EmailAccess(StrEnum):
@@ -59,12 +60,9 @@ class AccessPolicy:
         return f"upper(rtrim(country)) = {string_literal(self.country.upper())}"
 
     @property
-    def predicate_definition(self) -> str:
-        """The SQL of a table function that gives one row if a reader may see a country, and else none."""
-        return f"""
-            (country STRING, is_owner BOOLEAN) RETURNS TABLE (visible BOOLEAN)
-            RETURN SELECT true WHERE is_owner OR {self.country_rule}
-        """
+    def predicate(self) -> str:
+        """The SQL condition, over `PREDICATE_PARAMETERS`, for whether a reader may see a country."""
+        return f"is_owner OR {self.country_rule}"
 
     def is_owner(self, reader: Reader) -> bool:
         return self.owner_role in reader.roles
@@ -108,7 +106,8 @@ def publish_country_predicate(lake: Lake, policy: AccessPolicy = DEFAULT_POLICY)
     `country_predicate(country, is_owner)` gives one row if the reader may see that country, else none.
     Spark finds table functions only in the current database, so queries have to `USE` the lake's.
     """
-    lake.database.register_function("country_predicate", policy.predicate_definition)
+    definition = f"{PREDICATE_PARAMETERS} RETURNS TABLE (visible BOOLEAN) RETURN SELECT true WHERE {policy.predicate}"
+    lake.database.register_function("country_predicate", definition)
 
 
 def publish_fact_view(lake: Lake, reader: Reader, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:

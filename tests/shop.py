@@ -201,7 +201,8 @@ def messy_rows(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     chain = [(n + 1, n) for n in range(11)] + [(3, 9), (5, 5), (13, 20), (14, 99), (99, 0)]
     grants = {(chance.randint(30, 62), chance.randint(0, 22)) for _ in range(40)}
     rows[schemas.ROLE_MEMBERS] = chain + sorted(grants)
-    writes = rows[schemas.PAYMENTS][:200] + [payment(key(150), key(210), one(None, 77), at=one(*times)) for _ in range(99)]
+    writes = rows[schemas.PAYMENTS][:200]
+    writes += [payment(key(150), key(210), one(None, 77), at=one(*times)) for _ in range(99)]
     rows[schemas.PAYMENT_CHANGES] = [(change_id, *write, one(None, *times)) for change_id, write in enumerate(writes)]
     return rows
 

@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.ingestion.compaction import compact_batches, rows_by_batch
 from orderlake.ingestion.control import ControlStore, SourceObject, standard_config
@@ -53,7 +52,8 @@ def test_a_whole_load_leaves_only_its_rows_at_the_path_and_under_the_name(spark,
     assert spark.table(name).count() == 1
     shop.add(PRODUCTS, product(2))
     run.load(SourceObject.standard(PRODUCTS))
-    assert rows_of(spark.read.parquet(lake.path("bronze/products"))) == rows_of(spark.table(name)) == shop.rows[PRODUCTS]
+    assert rows_of(spark.read.parquet(lake.path("bronze/products"))) == shop.rows[PRODUCTS]
+    assert rows_of(spark.table(name)) == shop.rows[PRODUCTS]
     assert all_rows_under(lake.path("bronze")) == 2
 
     control.audit.compact(max_files=3)
@@ -75,7 +75,7 @@ def test_a_failed_write_or_swap_leaves_the_old_rows_at_the_path(spark, lake, mon
     table = FolderTable(spark, lake.path("silver/numbers"), spark.range(0).schema)
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("disk full")).otherwise(1).alias("id")))
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"))
     for number in (1, 3):
         with monkeypatch.context() as patch, pytest.raises(OSError):
             stop_at_move(patch, number, OSError)

@@ -74,3 +74,7 @@ def test_every_job_is_described_and_runs_with_a_session_and_a_folder_alone():
     for function in JOBS.values():
         assert inspect.getdoc(function)
         inspect.signature(function).bind("spark", "data_dir")
+
+
+def test_the_key_check_scans_each_of_its_six_inputs_once(spark, messy):
+    assert len(re.findall(r"\) Scan parquet", physical_plan(JOBS["duplicate_keys"](spark, messy.dir)))) == 6

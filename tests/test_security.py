@@ -24,6 +24,7 @@ from orderlake.security.policy import (
 from orderlake.security.roles import reader_named, role_memberships, user_rights
 from orderlake.sources.lake import read_table
 from orderlake.warehouse.dimensions import customer_table, store_customers
+from tests.comparison import physical_plan
 from tests.shop import NOW, customer, money, order, payment, rows_of
 
 
@@ -126,3 +127,9 @@ def test_each_principal_is_served_the_same_names_with_its_own_rights(spark, shop
     assert main([*as_lee, "SELECT email FROM dim_customer"]) == 1
     assert main([*as_lee, f"SELECT (SELECT max(email) FROM {lake.database.name}.dim_customer)"]) == 1
     assert main([*as_lee, f"DROP TABLE {lake.database.name}.dim_customer"]) == 1
+
+
+def test_without_a_hot_customer_the_secured_fact_is_joined_by_its_buckets(spark, two_countries, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(secured_fact_sales(spark, two_countries.dir, lake=lake))
+    assert "Bucketed: true" in plan and "salt" not in plan

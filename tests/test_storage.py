@@ -124,7 +124,8 @@ def test_only_much_changed_partitions_are_rewritten_and_a_failed_check_changes_n
         table.upsert(spark.range(40, 42).withColumn("value", F.lit(3)), check=refuse)
     expected = [(n, {19: 1, 20: 1, 21: 2, 40: 2}.get(n, 0)) for n in range(41)]
     for rewritten in ([1, 2], []):
-        assert rows_of(table.read()) == rows_of(spark.table(lake.database.qualified("numbers")), "id", "value") == expected
+        named = spark.table(lake.database.qualified("numbers"))
+        assert rows_of(table.read()) == rows_of(named, "id", "value") == expected
         assert sorted(table.rewrite_changed_partitions()) == rewritten
     assert untouched < set(table.read([0]).inputFiles())
     assert [entry.tableType for entry in spark.catalog.listTables(lake.database.name)] == ["VIEW", "EXTERNAL"]
@@ -190,7 +191,12 @@ def test_one_drifted_file_is_found_on_a_store_that_only_hadoop_can_open(spark, s
 
 def test_the_footers_of_a_large_table_are_read_once_and_a_drifted_one_every_time(shop, lake, monkeypatch):
     judged, judge = [], bronze.require_listed_schemas
-    monkeypatch.setattr(bronze, "require_listed_schemas", lambda new, schema: [judged.append(new.count()), judge(new, schema)])
+
+    def count_and_judge(listing, schema):
+        judged.append(listing.count())
+        judge(listing, schema)
+
+    monkeypatch.setattr(bronze, "require_listed_schemas", count_and_judge)
     tables = replace(shop.bronze, ledger=lake.path("checked"))
     for more in (MAX_FILES_WITHOUT_A_JOB, 0, 2):
         for _ in range(more):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -149,7 +150,7 @@ def test_a_running_stream_takes_a_file_however_old_it_is(shop, lake):
 
 
 @pytest.mark.parametrize(
-    "make", [lambda lake: LandingStream(lake, ORDERS), lambda lake: SilverStream(lake, rules.ORDERS), DailyMeasuresStream]
+    "make", [partial(LandingStream, spec=ORDERS), partial(SilverStream, rule=rules.ORDERS), DailyMeasuresStream]
 )
 def test_a_running_stream_stops_at_a_drifted_file_before_anything_changes(shop, lake, make):
     shop.add(ORDERS, order(1))

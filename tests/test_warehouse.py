@@ -185,7 +185,7 @@ def test_repeated_orders_in_the_stage_or_the_result_stop_a_merge(changed_shop, l
     assert rows_of(repeated_orders(table.read())) == [(3, 2, 1)]
 
 
-def test_the_facts_name_works_after_every_catalog_statement_of_a_refresh(spark, changed_shop, lake, configure, monkeypatch):
+def test_the_facts_name_works_after_every_statement_of_a_refresh(spark, changed_shop, lake, configure, monkeypatch):
     configure({settings.REWRITE_MIN_ROWS: "1"})
     counts, run = [], spark.sql
 

@@ -44,7 +44,8 @@ def example(spark, tmp_path_factory) -> Shop:
         load(5, "orders", NOW, 1, "success ", after=MAY, until=NOW),
     )
     shop.add(PRINCIPALS, (1, "db_owner", "DATABASE_ROLE"), (2, "admins", "DATABASE_ROLE"))
-    shop.add(PRINCIPALS, (3, "reporting_role", "DATABASE_ROLE"), (10, "kim", None), (11, "lee", None), (12, "max", None))
+    shop.add(PRINCIPALS, (3, "reporting_role", "DATABASE_ROLE"))
+    shop.add(PRINCIPALS, (10, "kim", None), (11, "lee", None), (12, "max", None))
     shop.add(ROLE_MEMBERS, (2, 1), (10, 2), (10, 3), (11, 3), (12, 99), (99, 1))
     return shop
 
@@ -106,14 +107,21 @@ EXPECTED = {
         (2, 2, 1, 2, 8, 1, 20260520, "PLACED", 16),
         (3, 3, 2, 1, 5, 2, 20260315, "CANCELLED", 5),
     ],
-    "principal_access_review": [(10, "kim", True, "CLEAR", 2), (11, "lee", False, "DENIED", 1), (12, "max", False, "MASKED", 1)],
+    "principal_access_review": [
+        (10, "kim", True, "CLEAR", 2),
+        (11, "lee", False, "DENIED", 1),
+        (12, "max", False, "MASKED", 1),
+    ],
     "backfill_order_times": [
         (1, 1, MARCH, "completed", MARCH, MARCH),
         (2, 1, MAY, "PLACED", MAY, MAY),
         (3, 2, MARCH, "CANCELLED", MARCH, MARCH),
         (9, 7, MAY, "lost", MAY, MAY),
     ],
-    "correct_customer_segments": [customer(1, "Business", name=" Ada ", at=APRIL), customer(2, "Leisure", "US", at=NOW)],
+    "correct_customer_segments": [
+        customer(1, "Business", name=" Ada ", at=APRIL),
+        customer(2, "Leisure", "US", at=NOW),
+    ],
     "open_orders_unsettled": [(2, 1, 20260520, 16, "usd", "PLACED", "PENDING ")],
 }
 
@@ -122,7 +130,7 @@ EXPECTED_IN_PART = {
     "daily_open_orders": (
         109,
         "opened + closed > 0 OR full_date = '2026-06-01'",
-        [(date(2026, 3, 15), 2, 1, 1), (date(2026, 5, 20), 1, 0, 2), (date(2026, 6, 1), 0, 0, 2), (NOW.date(), 0, 1, 1)],
+        [(MARCH.date(), 2, 1, 1), (MAY.date(), 1, 0, 2), (date(2026, 6, 1), 0, 0, 2), (NOW.date(), 0, 1, 1)],
     ),
     "daily_revenue_trend": (
         730,
@@ -167,3 +175,11 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, example, name):
 def test_job_with_many_rows_gives_those_worked_out_by_hand(spark, example, name):
     (count, condition, expected), rows = EXPECTED_IN_PART[name], all_jobs()[name](spark, example.dir)
     assert (rows.count(), rows_of(rows.where(condition))) == (count, expected)
+
+
+def test_open_orders_cover_any_year_and_a_null_status_closes_nothing(spark, shop):
+    first, last = datetime(2024, 12, 31), datetime(2027, 1, 1)
+    shop.add(ORDERS, order(1, at=first), order(1, status=None), order(1, status="COMPLETED", at=last))
+    opening, *between, closing = rows_of(all_jobs()["daily_open_orders"](spark, shop.dir))
+    assert (opening, closing) == ((first.date(), 1, 0, 1), (last.date(), 0, 1, 0))
+    assert [day[1:] for day in between] == [(0, 0, 1)] * 730
