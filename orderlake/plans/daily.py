@@ -22,7 +22,7 @@ from orderlake.sources.extract import ParquetSource, Source
 from orderlake.sources.lake import Lake
 from orderlake.sources.landing import time_name
 from orderlake.sources.snapshots import SnapshotTable
-from orderlake.warehouse.calendar import extend_calendar, stored_calendar
+from orderlake.warehouse.calendar import calendar_table, extend_calendar, stored_calendar
 from orderlake.warehouse.dimensions import customer_table
 from orderlake.warehouse.facts import fact_table, require_one_row_per_order
 from orderlake.warehouse.refresh import build_note, refresh_star, refreshed_through
@@ -59,7 +59,7 @@ def run_warehouse(
             extend_calendar(stored_calendar(lake), bronze.changed_since(ORDERS, run_time - lookback))
             refresh_star(silver, lake, run_time, lookback)
         else:
-            extend_calendar(stored_calendar(lake), silver.orders("order_date"))
+            extend_calendar(calendar_table(lake), silver.orders("order_date"))
             build_star(silver, lake, build_note(run_time))
             require_one_row_per_order(fact_table(lake).read())
         report.replace(segment_revenue(fact_table(lake).read(), customer_table(lake).read()))

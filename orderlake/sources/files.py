@@ -91,6 +91,11 @@ def parquet_layout(spark: SparkSession, path: str) -> str:
     return footer.getFileMetaData().getSchema().toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder another path on the same store, which must be free."""
     (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)

@@ -30,9 +30,13 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the shared scratch folder, for jobs that are run without one."""
-        name = files.unique_name("lake")
-        return cls(spark, files.join(scratch_root(spark), name), name)
+        """A new, empty lake in the shared scratch folder, for jobs that are run without one.
+
+        It is removed when the application ends.
+        """
+        with files.new_folder(spark, scratch_root(spark), "lake", transient=True) as root:
+            files.make_folder(spark, root)
+        return cls(spark, root, root.rpartition("/")[2])
 
     @classmethod
     def found_at(cls, spark: SparkSession, folder: str) -> Lake | None:

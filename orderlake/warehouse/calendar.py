@@ -48,12 +48,12 @@ def stored_calendar(lake: Lake) -> SnapshotTable:
 
 
 def extend_calendar(table: SnapshotTable, orders: DataFrame) -> DataFrame:
-    """Add whole years to a stored calendar until it holds the day of every order, and return it."""
-    stored = table.read()
+    """Add whole years to a stored calendar, or to the default one, until it holds the day of every order."""
+    stored = table.read() if table.exists() else calendar_days(table.spark)
     years = stored.select("year").union(orders.select(F.year("order_date")))
     first, last = years.agg(F.min("year"), F.max("year")).first()
     missing = calendar_days(table.spark, range(first, last + 1)).join(stored, "date_key", "left_anti")
-    return stored if missing.isEmpty() else table.replace(stored.unionByName(missing))
+    return stored if table.exists() and missing.isEmpty() else table.replace(stored.unionByName(missing))
 
 
 @job
