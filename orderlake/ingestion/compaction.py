@@ -1,7 +1,7 @@
 """Merging the many small batches that incremental loads leave in Bronze into one per month.
 
-A merged batch is complete before it appears, and lists the files that it replaces. Those are taken out
-only afterwards. So a stop never loses a row, and the next run first removes what the stop left doubled.
+A merged batch is complete before it appears, and lists the files that it replaces. Only then are those
+set aside, next to the table. So a stop never loses a row, and the next run first takes out what is doubled.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def _take_out_replaced(spark: SparkSession, folder: str, merged: str) -> None:
     for batch, names in json.loads(files.read_text(spark, files.join(folder, merged, _REPLACES))).items():
         path = files.join(folder, batch)
         if files.exists(spark, path) and set(_file_names(spark, path)) <= set(names):
-            files.remove_if_claimed(spark, set_aside(spark, path, folder))
+            set_aside(spark, path, folder)
 
 
 def _merge(spark: SparkSession, folder: str, batches: Sequence[WatermarkBatch], file_bytes: int) -> None:
