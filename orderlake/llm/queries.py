@@ -24,7 +24,7 @@ from orderlake.llm.sharding import Records, assign_shards, rebalance
 from orderlake.llm.suffix_dedup import repeated_substrings
 from orderlake.llm.tokenizing import token_pieces, tokenizer_file
 from orderlake.llm.toxicity import TOXIC_FROM, train_toxicity
-from orderlake.llm.training import fold_of, labelled_texts
+from orderlake.llm.training import in_fold, labelled_texts
 from orderlake.session import materialize, scratch_root
 from orderlake.sources import files
 
@@ -122,14 +122,14 @@ def _predictions(documents: DataFrame, held_out: Column, score: Column, threshol
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic. The labels of the fifth that is `held_out` are not learnt."""
-    documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 5) == 0
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, folds=5)
     model = train_toxicity(labelled_texts(documents, read_table(spark, data_dir, "labels").where(~held_out), "toxic"))
     return _predictions(documents, held_out, model.score("text"), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. The labels of the quarter that is `held_out` are not learnt."""
-    documents, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 4) == 2
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, folds=4)
     model = train_quality(labelled_texts(documents, read_table(spark, data_dir, "labels").where(~held_out), "quality"))
     return _predictions(documents, held_out, model.score("text"), GOOD_FROM)
 

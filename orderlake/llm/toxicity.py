@@ -141,9 +141,9 @@ def _fit_sample(examples: DataFrame, features: NgramFeatures, rows: float, max_r
                 first += len(texts)
             yield batch.select(["draw", "label"]).append_column("bits", pack(bits, np.arange(len(batch) + 1) * width))
 
-    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text", "label"), F.lit(1 << 53)) / float(1 << 53))
+    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / float(1 << 53))
     likely = drawn.where(F.col("draw") * rows <= max_rows).mapInArrow(to_bits, "draw double, label int, bits binary")
-    sample = likely.distinct().orderBy("draw").limit(max_rows).toArrow()
+    sample = likely.distinct().orderBy("draw", "label").limit(max_rows).toArrow()
     bits = unpack(sample["bits"])[0]
     filled = np.flatnonzero(bits)
     byte, bit = np.nonzero(np.unpackbits(bits[filled]).reshape(-1, 8))

@@ -18,9 +18,9 @@ _BLOCKS = "block long, places binary, terms binary"
 _SLICE_BYTES = 1 << 19
 
 
-def fold_of(doc_id: Column, folds: int) -> Column:
-    """The fold of a document: the CRC-32 of its id as text, modulo `folds`. A null id is in none."""
-    return F.crc32(doc_id.cast("string")) % folds
+def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
+    """Whether the CRC-32 of a document's id as text, modulo `folds`, is `fold`. A null id is in no fold."""
+    return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)
 
 
 def labelled_texts(

@@ -15,7 +15,7 @@ from orderlake.llm import queries
 from orderlake.llm.__main__ import main
 from orderlake.llm.corpus import read_table
 from orderlake.llm.tokenizing import tokenizer_file
-from orderlake.llm.training import fold_of
+from orderlake.llm.training import in_fold
 from tests.comparison import assert_matches_sql
 from tests.llm.samples import documents, edited, prose, tally
 
@@ -55,7 +55,7 @@ def test_balanced_accuracy_on_held_out_labels(spark, sample_dir, query, label, a
     [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)],
 )
 def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path, query, label, folds, fold):
-    flipped = F.when(fold_of(F.col("doc_id"), folds) == fold, 1 - F.col(label)).otherwise(F.col(label))
+    flipped = F.when(in_fold(fold, folds), 1 - F.col(label)).otherwise(F.col(label))
     labels = read_table(spark, sample_dir("0.001"), "labels")
     labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, sample_dir("0.001"), "documents").write.parquet(f"{tmp_path}/documents.parquet")
