@@ -44,6 +44,7 @@ from orderlake.llm.prefix_free import Parse, windows_of
 from orderlake.llm.spans import merged, removal_lookup
 from orderlake.llm.workspace import Workspace, workspace
 from orderlake.operators.keys import broadcast_if_few
+from orderlake.operators.skew import splittable_join
 
 MIN_REPEAT_BYTES = 400
 BUCKET_BYTES = 1 << 20
@@ -171,7 +172,7 @@ def _covered_ranges(
     if number:
         finer = _recut(findings.where(F.col("bytes").isNotNull()), length, longer_anchors[0])
         found = merged(found.union(_covered_ranges(space, finer, length, longer_anchors[1:], bucket_bytes)), "source")
-    return segments.join(found.toDF("digest", "first", "end"), "digest").select(
+    return splittable_join(segments, found.toDF("digest", "first", "end"), "digest", "inner").select(
         "source", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("stop")
     )
 
