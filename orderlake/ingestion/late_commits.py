@@ -97,7 +97,8 @@ def recover_missed_changes(
 ) -> DataFrame:
     """Land the payment versions that the watermark passed but no load brought, however old they are.
 
-    `is_current` marks those that Silver will now keep. A new lake first takes over the folder's payments.
+    `is_current` marks those that Silver will now keep. They reach the fact with a rebuild, or with a refresh
+    that looks back to their stamps. A new lake first takes over the folder's payments.
     """
     control = ControlStore(lake or Lake.scratch(spark))
     if not control.exists():

@@ -124,8 +124,12 @@ class KeyedTable(VersionedTable):
 
         def read(schema: StructType, folders: Sequence[str]) -> DataFrame:
             if touched is not None:
-                held = {folder: touched.intersection(files.subfolders(self.spark, folder)) for folder in folders}
-                folders = [files.join(folder, name) for folder, names in held.items() for name in names]
+                folders = [
+                    files.join(folder, name)
+                    for folder in folders
+                    for name in files.visible_names(self.spark, folder)
+                    if name in touched or not name.startswith(_RANGE)
+                ]
             rows = read_declared(self.spark, schema, *folders)
             return keys.narrow(rows) if keys else rows
 
