@@ -6,6 +6,8 @@ each starts. The last offset is the total length.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -183,5 +185,7 @@ def text_slices(texts: Values, budget: int) -> Iterator[slice]:
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. A worker is reused, and would carry its peak into all later stages."""
+    """Hand freed memory back to the system. A worker is reused, and would carry its peak into all later stages."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.numbering import number_within
+from orderlake.llm.workspace import frugally
 from orderlake.operators.keys import broadcast_if_few
 from orderlake.session import collect_at_most, materialize
 
@@ -94,7 +95,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     go by a hash of `doc_id` and `piece`. Other columns ride along, but any named like the two new ones are
     replaced. An empty table gives no rows, and a `length` outside 1 to `capacity` is refused.
     """
-    stored = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")), "pieces")
+    with frugally(pieces.sparkSession):
+        stored = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")), "pieces")
     counts = dict(collect_at_most(stored.groupBy("length").count(), capacity, "different piece lengths"))
     if not all(length and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")

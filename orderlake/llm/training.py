@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import pack, text_slices, unpack
 from orderlake.llm.corpus import id_and_text, text_or_empty
+from orderlake.llm.workspace import frugally
 from orderlake.operators.keys import stored_lookup
 
 _BLOCK = 8192
@@ -65,8 +66,9 @@ def sum_over_partitions(rows: DataFrame, size: int, add: Callable[[np.ndarray, p
 
     sums = rows.mapInArrow(sum_partition, _BLOCKS).groupBy("block").applyInArrow(sum_block, _BLOCKS)
     total = np.zeros(size)
-    for block, places, terms in sums.collect():
-        total[block * _BLOCK :][np.frombuffer(places, np.uint16)] = np.frombuffer(terms)
+    with frugally(rows.sparkSession):
+        for block, places, terms in sums.collect():
+            total[block * _BLOCK :][np.frombuffer(places, np.uint16)] = np.frombuffer(terms)
     return total
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from orderlake.llm.arrays import enlist, hash_each, release_memory, stable_order
 
 CACHE_BYTES = 48 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
 
 Built = TypeVar("Built")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from orderlake.session import defaulting_to, scratch_root
 from orderlake.sources import files
 
-# Once a step is stored, its shuffle files are of no use, and they are the larger part of a job's disk space.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_OPTIONS = {
+    # Once a step is stored, its shuffle files are of no use, and they are the larger part of a job's disk space.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the JVM's heap, on both sides. Rows of text make the default size large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block spare disk and memory, as far as the session does not set those options itself."""
+    return defaulting_to(spark, _FRUGAL_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -26,7 +35,7 @@ class Workspace:
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute `rows` once and read them back, which cuts their lineage."""
         spark, path = rows.sparkSession, files.join(self.folder, files.unique_name(label))
-        with defaulting_to(spark, _RELEASE_SHUFFLES):
+        with frugally(spark):
             rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
