@@ -66,7 +66,8 @@ def test_buyers_without_a_valid_segment_get_the_one_their_baskets_suggest(spark,
 @pytest.mark.parametrize(("scale", "allowed"), [("0.01", 1.5), ("0.1", 0.9)])
 def test_the_forecast_holds_up_against_the_mean_of_the_last_four_weeks(spark, sample_dir, scale, allowed):
     star = Star.over(spark, sample_dir(scale))
-    april = daily_segment_revenue(star.sales("amount"), star.customers("segment"), date(2026, 4, 3), date(2026, 4, 30))
+    days = daily_segment_revenue(star.sales("amount"), star.customers("segment"), date(2026, 4, 3), date(2026, 4, 30))
+    april = days.where("full_date >= '2026-04-03'")
     usual = dict(april.groupBy("segment").agg(F.avg("revenue").cast("double")).collect())
     rows = daily_revenue_forecast(spark, sample_dir(scale)).collect()
     error = sum((row.forecast_revenue - float(row.actual_revenue)) ** 2 for row in rows)
