@@ -105,10 +105,10 @@ def _count_ngrams(examples: DataFrame, sizes: Sequence[int]) -> tuple[np.ndarray
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for label, counts in enumerate(total.reshape(2, -1)):
             for texts in small_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                np.add.at(counts, _ngram_buckets(texts, sizes)[1], 1.0)
+                np.add.at(counts, _ngram_buckets(texts, sizes)[1], np.uint32(1))
                 counts[-1] += len(texts)
 
-    counts = sum_over_partitions(examples, 2 * (_BUCKETS + 1), add).reshape(2, -1)
+    counts = sum_over_partitions(examples, 2 * (_BUCKETS + 1), add, np.uint32).reshape(2, -1)
     return counts[:, :-1], counts[:, -1]
 
 

@@ -16,7 +16,7 @@ from orderlake.operators.keys import stored_lookup
 
 _BLOCK = 8192
 _BLOCKS = "block long, places binary, terms binary"
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 17
 
 
 def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
@@ -42,18 +42,21 @@ def _to_blocks(vector: np.ndarray, first_block: int = 0) -> pa.RecordBatch:
     filled = np.flatnonzero(vector)
     blocks, starts = np.unique(first_block + filled // _BLOCK, return_index=True)
     offsets, places = np.append(starts, len(filled)), (filled % _BLOCK).astype(np.uint16)
-    return pa.record_batch({"block": blocks, "places": pack(places, offsets), "terms": pack(vector[filled], offsets)})
+    terms = vector[filled].astype(np.float64)
+    return pa.record_batch({"block": blocks, "places": pack(places, offsets), "terms": pack(terms, offsets)})
 
 
-def sum_over_partitions(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+def sum_over_partitions(
+    rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None], dtype: type = np.float64
+) -> np.ndarray:
     """The vector of `size` floats that results when `add` has added every batch of `rows` to zeros.
 
-    Each partition sends its own sum in blocks. Blocks are added up in different tasks, so only one vector
-    is collected, however many partitions there are.
+    Each partition keeps its own sum as `dtype` and sends it in blocks. Blocks are added up in different
+    tasks, so only one vector is collected, however many partitions there are.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        total = np.zeros(size, dtype)
         for batch in batches:
             add(total, batch)
         yield _to_blocks(total)
