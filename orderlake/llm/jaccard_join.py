@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import digests, enlist, offsets_of, pack, ranges, sums
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.counting import Counter, map_with_counts
+from orderlake.llm.link_counts import counted_components
 from orderlake.llm.linking import exact_ratio, label_components, reach, similar_components
 from orderlake.llm.shingles import SHINGLE_WORDS, SIMILARITY, shingle_sets, sort_each, word_hashes
 from orderlake.llm.workspace import Workspace, workspace
@@ -82,7 +83,17 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return entries.select("key", "node", "size", reach(F.col("size"), from_here, threshold).alias("reach"))
 
 
-def _components(corpus: Corpus, width: int, threshold: float) -> DataFrame:
+def _with_links(space: Workspace, members: DataFrame, joinable: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members with their `leader` and `n_links`. An original weighs as many rows as have its set."""
+    weights = space.store(members.groupBy("original").agg(F.sum("repeats").alias("weight")), "weights")
+    postings = _prefix_postings(joinable, threshold)
+    linked = counted_components(space, joinable, postings, weights.toDF("node", "weight"), threshold)
+    originals = weights.join(linked.withColumnRenamed("node", "original"), "original", "left")
+    n_links = F.when(F.col("n_shingles") > 0, F.coalesce("links", F.lit(0)) + F.col("weight") - 1).otherwise(0)
+    return splittable_join(members, originals, "original", "inner").withColumn("n_links", n_links)
+
+
+def _components(corpus: Corpus, width: int, threshold: float, count_links: bool = False) -> DataFrame:
     ratio = exact_ratio(threshold)
     with workspace(corpus.nodes.sparkSession, "jaccard_join") as space:
         sets = map_with_counts(
@@ -94,10 +105,13 @@ def _components(corpus: Corpus, width: int, threshold: float) -> DataFrame:
         sets = space.store(sets, "sets")
         copies = _copies(space, sets)
         joinable = sets.where(F.size("prefix") > 0).join(copies, "node", "left_anti")
-        leaders = similar_components(space, joinable, _prefix_postings(joinable, ratio), ratio)
         members = sets.select("node", "doc_id", "repeats", F.col("size").alias("n_shingles"))
         members = members.join(copies, "node", "left").withColumn("original", F.coalesce("original", "node"))
-        members = members.join(leaders.withColumnRenamed("node", "original"), "original", "left")
+        if count_links:
+            members = _with_links(space, members, joinable, ratio)
+        else:
+            leaders = similar_components(space, joinable, _prefix_postings(joinable, ratio), ratio)
+            members = members.join(leaders.withColumnRenamed("node", "original"), "original", "left")
         return label_components(materialize(members.withColumn("leader", F.coalesce("leader", "original")), "members"))
 
 
@@ -124,6 +138,23 @@ def jaccard_components(
     return rows.select("doc_id", "n_shingles", "component_id", "component_size", "kept")
 
 
+def jaccard_links(
+    documents: DataFrame,
+    *,
+    threshold: float = SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of `jaccard_components`, with `n_links`: the exact number of other rows that each links to directly.
+
+    Copies and repeated rows link with each other, unless they have no words. Counting takes arithmetic that
+    grows with the square of a group of different near copies, which the components alone do not.
+    """
+    rows = _components(Corpus.of(documents, id_column, text_column), shingle_words, threshold, count_links=True)
+    return rows.select("doc_id", "n_shingles", "component_id", "component_size", "kept", "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     *,

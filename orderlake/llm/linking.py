@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import owners, roots_of, unpack
+from orderlake.llm.arrays import Values, owners, roots_of, unpack
 from orderlake.llm.corpus import id_order
 from orderlake.llm.workspace import Workspace
 from orderlake.operators.graph import component_leaders
@@ -57,7 +57,7 @@ def _overlap_reaches(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
     return suffix_bound(a, b) >= needed and np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a) >= needed
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """`node`, `other` and whether the two are `similar`."""
     p, q = threshold.as_integer_ratio()
 
@@ -81,7 +81,13 @@ def _within_reach() -> Column:
     return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
 
 
-def _distinct_pairs(candidates: DataFrame) -> DataFrame:
+def is_larger() -> Column:
+    """Whether `node` comes after `other` by size. Of the two orders of a pair, this holds for one."""
+    return F.struct("size", "node") > F.struct(F.col("other_size").alias("size"), F.col("other").alias("node"))
+
+
+def distinct_pairs(candidates: DataFrame) -> DataFrame:
+    """`node` and `other`, once for every pair that passes the filters in any list."""
     pairs = candidates.where(_within_reach() & (F.col("node") != F.col("other")))
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
@@ -120,20 +126,26 @@ def _pairs_across(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     )
     is_apart = F.coalesce(F.col("leader") != F.col("other_leader"), F.lit(True))
     probes = entries.join(cells, "key").where(is_apart & _within_reach()).select("key", "lane", "node", "size", "reach")
-    is_larger = F.struct("size", "node") > F.struct(F.col("other_size").alias("size"), F.col("other").alias("node"))
-    return _distinct_pairs(probes.join(indexed, ["key", "lane"]).where(is_larger))
+    return distinct_pairs(probes.join(indexed, ["key", "lane"]).where(is_larger()))
 
 
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Edges that span the links between a tile's probes and its other sets, from one product of their matrices."""
-    (tokens, offsets), is_probe = unpack(tile["tokens"], np.uint64), tile["is_probe"].to_numpy()
+def overlap_matrix(sets: Values, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+    """How many tokens each left set shares with each right one, from the product of their incidence matrices."""
+    tokens, offsets = unpack(sets, np.uint64)
     (distinct, column), row = np.unique(tokens, return_inverse=True), owners(offsets)
-    overlaps = np.zeros((is_probe.sum(), (~is_probe).sum()), np.int64)
+    overlaps = np.zeros((is_left.sum(), is_right.sum()), np.int64)
     for first in range(0, len(distinct), _TOKENS_AT_ONCE):
         inside = (column >= first) & (column < first + _TOKENS_AT_ONCE)
-        holds = np.zeros((len(tile), min(len(distinct) - first, _TOKENS_AT_ONCE)), np.float32)
+        holds = np.zeros((len(sets), min(len(distinct) - first, _TOKENS_AT_ONCE)), np.float32)
         holds[row[inside], column[inside] - first] = 1
-        overlaps += (holds[is_probe] @ holds[~is_probe].T).astype(np.int64)
+        overlaps += (holds[is_left] @ holds[is_right].T).astype(np.int64)
+    return overlaps
+
+
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Edges that span the links between a tile's probes and its other sets."""
+    is_probe = tile["is_probe"].to_numpy()
+    overlaps = overlap_matrix(tile["tokens"], is_probe, ~is_probe)
     sizes, (nodes, item) = tile["size"].to_numpy(), np.unique(tile["node"], return_inverse=True)
     unions = sizes[is_probe, None] + sizes[~is_probe] - overlaps
     a, b = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
@@ -177,11 +189,11 @@ def similar_components(
     in few lists, those with more than `tile_above` members are better verified in tiles, without any pairs.
     """
     shared = space.store(_with_hubs(postings), "postings")
-    tried = space.store(_verified(_distinct_pairs(shared), sets, threshold), "hub_pairs")
+    tried = space.store(verified(distinct_pairs(shared), sets, threshold), "hub_pairs")
     leaders = _leaders(tried)
     is_long = F.col("members") > tile_above if tile_above else F.lit(False)
     untried = _pairs_across(shared.where(~is_long), leaders).join(tried, ["node", "other"], "left_anti")
-    further = _verified(untried, sets, threshold).where("similar")
+    further = verified(untried, sets, threshold).where("similar")
     if tile_above:
         further = further.unionByName(_links_in_tiles(shared.where(is_long), leaders, sets, threshold))
     further, found = space.store_counting(further, "other_links")

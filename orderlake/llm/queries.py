@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.corpus import read_table, text_or_empty
 from orderlake.llm.embedding_dedup import embedding_components
 from orderlake.llm.exact_dedup import exact_duplicates, without_white_space
-from orderlake.llm.jaccard_join import jaccard_components
+from orderlake.llm.jaccard_join import jaccard_links
 from orderlake.llm.numbering import number_within
 from orderlake.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from orderlake.llm.paragraph_dedup import repeated_passages
@@ -75,8 +75,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the smallest id that it reaches through documents with 75% of their shingles in common."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    """For every document, its links to those with 75% of their shingles in common, and the smallest id they lead to."""
+    return jaccard_links(read_table(spark, data_dir, "documents"))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

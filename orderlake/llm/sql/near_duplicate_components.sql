@@ -14,11 +14,13 @@ WITH RECURSIVE worded AS (
     FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 75 * (x.n_shingles + y.n_shingles - shared)
+), degrees AS (
+    SELECT doc_id, count(b) AS n_links FROM documents LEFT JOIN links ON a = doc_id AND b <> a GROUP BY doc_id
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size, doc_id = min(other) AS kept
-FROM reached JOIN sizes USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size, doc_id = min(other) AS kept, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN degrees USING (doc_id)
+GROUP BY doc_id, n_shingles, n_links

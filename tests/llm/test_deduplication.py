@@ -9,9 +9,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from orderlake.llm import counting, linking
+from orderlake.llm import counting, link_counts, linking
 from orderlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from orderlake.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from orderlake.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from orderlake.llm.linking import similar_components, suffix_bound
 from orderlake.llm.workspace import workspace
 from tests.llm.samples import CLASHING, ODD_DOCUMENTS, documents, edited, first_of, groups_by_brute_force, prose, tally
@@ -51,7 +51,15 @@ def components_by_brute_force(rows, width: int, threshold: Fraction):
         yield ids[row], len(sets[row]), ids[first_of(group, ids)], len(group), row == first_of(group, ids)
 
 
-def test_jaccard_components_equal_brute_force(spark):
+def links_by_brute_force(rows, width: int, threshold: Fraction):
+    sets = [shingle_set(row[1], width) for row in rows]
+    for own, component in zip(sets, components_by_brute_force(rows, width, threshold)):
+        similar = sum(len(own & other) >= threshold * len(own | other) for other in sets)
+        yield *component, similar - 1 if own else 0
+
+
+def near_copies():
+    """A dense group, a chain, texts around one passage, short texts and odd rows."""
     base, passage, chain = prose(1, 150), prose(2, 80), [prose(3, 120)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 2))
@@ -60,11 +68,31 @@ def test_jaccard_components_equal_brute_force(spark):
     texts += ["Two words", "two\tWORDS", "two words more", "É", "é", "a a a a a a a a", "a a a a a"]
     # Three shingles of four in common are right on the threshold, and three of five below it.
     texts += ["b c d e f g h", "b c d e f g h i", "j k l m n o p", "j k l m n o p q r"]
-    rows = list(enumerate(texts)) + ODD_DOCUMENTS + [(None, base), (9010, edited(ODD_DOCUMENTS[-1][1], 1, 500))]
+    return list(enumerate(texts)) + ODD_DOCUMENTS + [(None, base), (9010, edited(ODD_DOCUMENTS[-1][1], 1, 500))]
+
+
+def test_jaccard_components_equal_brute_force(spark):
+    rows = near_copies()
     found = jaccard_components(documents(spark, rows))
     assert tally(found) == tally(components_by_brute_force(rows, 5, Fraction(3, 4)))
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = near_copies()
+    rows += rows[5:90:7] + [(20_000 + doc_id, text) for doc_id, text in rows[3:120:5]]
+    assert tally(jaccard_links(documents(spark, rows))) == tally(links_by_brute_force(rows, 5, Fraction(3, 4)))
+
+
+def test_each_link_is_counted_once_across_tiles_and_short_lists(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(link_counts, "_BLOCK_SETS", 7)
+    draw = random.Random(7)
+    common = [draw.sample("abcdefghijkl", draw.randint(3, 9)) for _ in range(90)]
+    rare = [[*common[number // 6], *draw.sample(prose(number // 6, 5).split(), number % 6)] for number in range(90)]
+    rows = list(enumerate(map(" ".join, common + rare)))
+    found = jaccard_links(documents(spark, rows), threshold=0.6, shingle_words=1)
+    assert tally(found) == tally(links_by_brute_force(rows, 1, Fraction(3, 5)))
+
+
 def test_no_link_is_lost_when_every_shingle_is_frequent_and_hubs_match_few(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(counting, "CHUNK_BYTES", 500)
     draw = random.Random(5)
@@ -100,6 +128,6 @@ def test_the_suffix_filter_never_underestimates_an_overlap():
     assert suffix_bound(np.arange(100), np.arange(80, 180)) == 20
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates, jaccard_components])
+@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates, jaccard_components, jaccard_links])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
