@@ -184,6 +184,38 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans of UTF-8 bytes, narrowed to the characters that they cover in full."""
+
+    def boundary(place: Column, direction: int) -> Column:
+        nearby = [place + direction * step for step in range(4)]
+        inside = [F.substring(data, near + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for near in nearby]
+        return F.coalesce(*(F.when(~is_inside, near) for near, is_inside in zip(nearby, inside)), place)
+
+    def narrowed(span: Column) -> Column:
+        return F.struct(boundary(span["start"], 1).alias("start"), boundary(span["stop"], -1).alias("stop"))
+
+    return F.filter(F.transform(spans, narrowed), lambda span: span["start"] < span["stop"])
+
+
+def _with_spans(corpus: Corpus, min_bytes: int, bucket_bytes: int) -> DataFrame:
+    """The corpus rows with the spans that are `removed` from them."""
+    shortest = min(_FIRST_ANCHOR_BYTES, (min_bytes + 1) // 2)
+    longer = sorted({size for size in (min_bytes - _SECOND_ANCHOR_SLACK, min_bytes) if size > shortest})
+    stretches = partial(_repeatable_stretches, length=min_bytes)
+    up_to_twice = F.explode(F.array_repeat("text", F.least("repeats", F.lit(2)).cast("int")))
+    with workspace(corpus.nodes.sparkSession, "suffix_dedup") as space:
+        segments = map_with_counts(
+            corpus.nodes.select("node", up_to_twice.alias("text")),
+            lambda chunk: Parse.of(*unpack(chunk["text"])).phrase_hashes(),
+            lambda chunk, count: _segments(stretches(chunk, count), min_bytes, shortest),
+            f"source long, {_SEGMENT}",
+        )
+        covered = _covered_ranges(space, segments, min_bytes, longer, bucket_bytes)
+        removals = removal_lookup(covered.withColumnRenamed("source", "node"))
+    return corpus.rows.join(removals, "node", "left").withColumn("removed", F.coalesce("removed", F.array()))
+
+
 def repeated_substrings(
     documents: DataFrame,
     *,
@@ -200,24 +232,29 @@ def repeated_substrings(
     searched whole, and ids play no part, so they may be null. Other columns are ignored, whatever their
     names, and an empty table gives no rows. `bucket_bytes` sizes the tasks and does not change the result.
     """
-    corpus = Corpus.of(documents, id_column, text_column)
-    shortest = min(_FIRST_ANCHOR_BYTES, (min_bytes + 1) // 2)
-    longer = sorted({size for size in (min_bytes - _SECOND_ANCHOR_SLACK, min_bytes) if size > shortest})
-    stretches = partial(_repeatable_stretches, length=min_bytes)
-    up_to_twice = F.explode(F.array_repeat("text", F.least("repeats", F.lit(2)).cast("int")))
-    with workspace(documents.sparkSession, "suffix_dedup") as space:
-        segments = map_with_counts(
-            corpus.nodes.select("node", up_to_twice.alias("text")),
-            lambda chunk: Parse.of(*unpack(chunk["text"])).phrase_hashes(),
-            lambda chunk, count: _segments(stretches(chunk, count), min_bytes, shortest),
-            f"source long, {_SEGMENT}",
-        )
-        covered = _covered_ranges(space, segments, min_bytes, longer, bucket_bytes)
-        removals = removal_lookup(covered.withColumnRenamed("source", "node"))
-    data, removed = F.col("text").cast("binary"), F.coalesce("removed", F.array())
-    return corpus.rows.join(removals, "node", "left").select(
+    data = F.col("text").cast("binary")
+    return _with_spans(Corpus.of(documents, id_column, text_column), min_bytes, bucket_bytes).select(
         "doc_id",
         F.length(data).cast("long").alias("n_bytes"),
-        removed.alias("removed"),
-        _outside(data, removed).alias("kept"),
+        "removed",
+        _outside(data, F.col("removed")).alias("kept"),
     )
+
+
+def remove_repeated_substrings(
+    documents: DataFrame,
+    *,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """All rows with all their columns, and the text without what `repeated_substrings` removes from it.
+
+    A character stays whole unless all of its bytes go, so valid text stays valid. A null text stays null.
+    """
+    rows = _with_spans(Corpus.of(documents, id_column, text_column), min_bytes, bucket_bytes)
+    data, columns = F.col("text").cast("binary"), {name: F.col("row")[name] for name in documents.columns}
+    kept = _outside(data, _whole_characters(data, F.col("removed"))).cast("string")
+    columns[text_column] = F.when(F.size("removed") > 0, kept).otherwise(columns[text_column])
+    return rows.select(*(column.alias(name) for name, column in columns.items()))

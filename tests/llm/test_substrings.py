@@ -14,7 +14,7 @@ from orderlake.llm.arrays import owners, unpack
 from orderlake.llm.paragraph_dedup import cut_words, remove_repeated_passages, repeated_passages, tune_bands
 from orderlake.llm.prefix_free import Parse
 from orderlake.llm.suffix_array import sort_suffixes
-from orderlake.llm.suffix_dedup import repeated_substrings
+from orderlake.llm.suffix_dedup import remove_repeated_substrings, repeated_substrings
 from tests.llm.samples import CLASHING, ODD_DOCUMENTS, documents, edited, prose, tally, words
 
 
@@ -73,6 +73,16 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, as_if_larg
     assert removal(spark, rows, min_bytes=length, bucket_bytes=300) == tally(removal_by_brute_force(rows, length))
 
 
+def test_removing_substrings_from_text_never_splits_a_character(spark):
+    # In UTF-8, é and © end in the same byte, and the two faces differ only in their last one.
+    passage = prose(1, 90)
+    rows = [(1, f"aé{passage}😀b"), (2, f"c©{passage}😁d"), (3, passage), (4, f"漢{passage}字 {passage}")]
+    expected = [(1, "aé😀b"), (2, "c©😁d"), (3, ""), (4, "漢字 ")]
+    expected += [(doc_id, "" if doc_id == 9005 else text) for doc_id, text in ODD_DOCUMENTS]
+    cleaned = remove_repeated_substrings(documents(spark, rows + ODD_DOCUMENTS))
+    assert tally(cleaned) == tally((*row, *CLASHING) for row in expected)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 0.9, 1])
 def test_tuned_bands_reach_the_recall(threshold):
     bands, rows = tune_bands(threshold, 0.999, 96)
