@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter toxic text, deduplicate three ways, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables.
+It reads `doc_id` and the whole `text`, however long, and gives no rows for an empty table. Up to the packing,
+other columns pass through, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -21,27 +23,47 @@ from orderlake.session import materialize
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on those in `labels`, takes for toxic."""
+    """Drop the documents that a classifier, trained on those in `labels`, takes for toxic.
+
+    A row is judged by its text alone, so repeated rows stay or go together and a null id makes no difference.
+    A null text is judged as an empty one. Without any toxic example, every row stays.
+    """
     return drop_toxic(docs, train_toxicity(labelled_texts(docs, read_table(spark, sf_dir, "labels"), "toxic")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    That is the longest, then the one with the smallest id, where a null id comes last. Null, empty and blank
+    texts are all equal, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by similar sets of shingles."""
+    """Keep the first of each group of documents that are linked by similar sets of shingles.
+
+    A pair right on the threshold is linked, and a null id comes last. Texts without words link with nothing
+    and stay, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before out of the texts, and count the characters that are left."""
+    """Cut passages that occurred before out of the texts, and count the characters that are left as `n_chars`.
+
+    Every row stays, even if nothing is left of its text. A null text stays null and has a null count. Rows
+    that repeat both id and text are one document and get the same result.
+    """
     return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a tokenized document, with its token ids and its place in a training sequence."""
+    """One row per piece of a tokenized document, with its token ids and its place in a training sequence.
+
+    A null or empty text is the end-of-document id alone. Repeated rows and rows with a null id are packed
+    like any other, and ties in length go by a hash. Other columns are dropped.
+    """
     return pack_pieces(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT))
 
 
