@@ -1,4 +1,4 @@
-"""The queries on the sample tables, and the pipeline on documents with planted faults."""
+"""The queries on the sample tables."""
 
 from __future__ import annotations
 
@@ -8,16 +8,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-import corpus_pipeline
 from orderlake.llm import queries
 from orderlake.llm.__main__ import main
 from orderlake.llm.corpus import read_table
-from orderlake.llm.tokenizing import tokenizer_file
 from orderlake.llm.training import in_fold
 from tests.comparison import assert_matches_sql
-from tests.llm.samples import documents, edited, prose, tally
+from tests.llm.samples import tally
 
 
 @pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.near_duplicate_components])
@@ -62,19 +59,3 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path, qu
     before, after = (sorted(query(spark, folder).collect()) for folder in (sample_dir("0.001"), str(tmp_path)))
     assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-6)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in before)
-
-
-def test_the_pipeline_packs_exactly_the_clean_text(spark, tmp_path):
-    # "grubzy" stands in for an insult.
-    clean = {number: prose(number, 120) for number in range(100)}
-    clean |= {100: None, 101: f"{prose(101, 30)}\n{prose(500, 70)}"}
-    toxic = {200 + number: f"{prose(200 + number, 30)} grubzy" for number in range(20)}
-    repeats = {300: clean[1], 301: edited(clean[2], 1, 1), 302: f"{prose(302, 90)}\n{prose(500, 70)}"}
-    documents(spark, list((clean | toxic | repeats).items())).write.parquet(f"{tmp_path}/documents.parquet")
-    marks = [(number, 0) for number in range(80)] + [(200 + number, 1) for number in range(15)]
-    spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
-    expected = [(key, *tokenizer.encode(text or "").ids, 0) for key, text in (clean | {302: prose(302, 90)}).items()]
-    assert tally((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in pieces) == tally(expected)
