@@ -22,30 +22,41 @@ def stored_table(lake: Lake, spec: TableSpec) -> KeyedTable:
     return lake.keyed_table("operations", spec.name, spec.key)
 
 
+def _require_no_id_clash(untaken: DataFrame, delivered: DataFrame, key: str) -> None:
+    """Fail unless Bronze delivered each stored row that is not recorded as taken, as a stopped call leaves some."""
+    if clash := untaken.subtract(delivered).first():
+        raise RepeatedKeyError(f"{key} {clash[key]} was given out here and by the source")
+
+
 def operational_table(lake: Lake, spec: TableSpec, bronze: Bronze) -> KeyedTable:
     """The lake's updatable copy of a source table, brought up to date with Bronze.
 
-    A version that Bronze has gained since the last call replaces the stored row, unless an update has
-    stamped that row later. The stamps taken from Bronze are kept apart, because updates change those in
+    A record's latest version that is new since the last call replaces the stored row, unless an update has
+    stamped that row later. Hashes of the versions taken are kept apart, because updates change the rows in
     the table. If Bronze brings an id that was first given out here, the two records clash and this fails.
+    A call that was stopped can simply be repeated.
     """
-    table, taken = stored_table(lake, spec), lake.keyed_table("operations", f"{spec.name}_taken", spec.key)
-    latest, stamp = latest_per_key(bronze.read(spec), [spec.key]), F.col("updated_at")
+    table, taken = stored_table(lake, spec), lake.keyed_table("operations", f"{spec.name}_versions_taken", spec.key)
+    versions = bronze.read(spec)
+    latest = latest_per_key(versions, [spec.key])
+    # The hash skips nulls, so it is also told where they are.
+    version = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns))
     if not taken.exists():
         if not table.exists():
             table.replace(latest)
-        taken.replace(table.read().select(spec.key, stamp.alias("taken_at")))
+        taken.replace(table.read().select(spec.key, version.alias("taken")))
         return table
 
-    gained = latest.join(taken.read(), spec.key, "left").where(F.isnull("taken_at") | (stamp > F.col("taken_at")))
+    gained = latest.join(taken.read(), spec.key, "left").where(~version.eqNullSafe(F.col("taken")))
     gained, number = materialize_measuring(gained, "gained", F.count("*"))
     if number:
-        stored = table.lookup(KeyFilter.of(gained.select(spec.key))).select(spec.key, stamp.alias("stored_at"))
-        compared = gained.join(stored, spec.key, "left")
-        if clash := compared.where(F.isnull("taken_at") & F.isnotnull("stored_at")).first():
-            raise RepeatedKeyError(f"{spec.key} {clash[spec.key]} was given out here and by the source")
-        table.upsert(compared.where(F.isnull("stored_at") | (stamp >= F.col("stored_at"))).select(*spec.columns))
-        taken.upsert(gained.select(spec.key, stamp.alias("taken_at")))
+        keys = KeyFilter.of(gained.select(spec.key))
+        stored = table.lookup(keys)
+        untaken = stored.join(gained.where(F.isnull("taken")), spec.key, "left_semi")
+        _require_no_id_clash(untaken.select(*spec.columns), keys.narrow(versions), spec.key)
+        compared = gained.join(stored.select(spec.key, F.col("updated_at").alias("stored_at")), spec.key, "left")
+        table.upsert(compared.where("stored_at IS NULL OR updated_at >= stored_at").select(*spec.columns))
+        taken.upsert(gained.select(spec.key, version.alias("taken")))
     return table
 
 

@@ -12,6 +12,7 @@ from orderlake.operations.maintenance import backfill_order_times, cancel_stale_
 from orderlake.operations.tables import operational_table
 from orderlake.plans.propagation import propagate_source_updates
 from orderlake.schemas import ORDER_ITEMS, ORDERS, PAYMENT_CHANGES, PAYMENTS, WATERMARKS
+from orderlake.sources.keyed import KeyedTable
 from orderlake.warehouse.calendar import calendar_table
 from tests.shop import DAY, EARLIER, HOUR, NOW, TICK, item, order, payment, rows_of
 
@@ -65,6 +66,23 @@ def test_an_update_job_sees_newer_bronze_rows_and_keeps_earlier_updates(spark, s
     ]
 
 
+def test_a_stopped_catch_up_is_no_clash_and_a_late_version_can_win_a_tie(shop, lake, monkeypatch):
+    shop.add(ORDERS, order(1, status="COMPLETED"))
+    operational_table(lake, ORDERS, shop.bronze)
+    shop.add(ORDERS, order(1, status="PLACED"), order(2))
+    upsert = KeyedTable.upsert
+
+    def stop_after_one(table, rows):
+        upsert(table, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_after_one)
+        operational_table(lake, ORDERS, shop.bronze)
+    shop.add(ORDERS, order(2, at=NOW))
+    assert rows_of(operational_table(lake, ORDERS, shop.bronze).read()) == [order(1, status="PLACED"), order(2, at=NOW)]
+
+
 def test_billing_is_refused_once_the_source_has_reused_an_issued_id(spark, shop, lake):
     shop.add(ORDERS, order(1))
     assert rows_of(bill_unpaid_orders(spark, shop.dir, lake=lake), "payment_id", "order_id") == [(1, 1)]
