@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.errors import RepeatedKeyError
-from orderlake.operators.graph import connected_components, shortest_paths
+from orderlake.operators.graph import connected_components, nodes_reaching, shortest_paths
 from orderlake.operators.keys import KeyFilter, require_unique
 from orderlake.operators.merge import merge_changes, merge_upsert
 from orderlake.operators.ordered import (
@@ -186,6 +186,12 @@ def test_shortest_paths_equal_a_breadth_first_search(spark):
     assert rows_of(shortest_paths(frame(spark, "x long, y long", links), "x", "y")) == sorted(expected)
 
 
+def test_a_backward_walk_finds_what_reaches_its_goals_through_chains_and_cycles(spark):
+    links = [(n + 1, n) for n in range(7)] + [(3, 6), (20, 21), (21, 20), (22, 21), (22, 5), (30, 31)]
+    expected = [(n, 0) for n in (*range(1, 8), 22)] + [(n, 20) for n in (20, 21, 22)]
+    assert rows_of(nodes_reaching(frame(spark, "x long, y long", links), "x", "y", [0, 20, 99])) == sorted(expected)
+
+
 def test_rows_are_expanded_to_any_count(spark):
     counts = [-1, 0, None, 1, 10_000, 10_001, 35_000]
     units = expand_rows(frame(spark, "n int", [(n,) for n in counts]), "n", "unit")

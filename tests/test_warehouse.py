@@ -89,6 +89,13 @@ def test_the_star_is_named_bucketed_and_the_same_when_built_again(spark, messy,
     assert rows_of(per_customer) == rows_of(first.groupBy("customer_id").count())
 
 
+def test_buckets_are_sized_by_the_rows_of_one_month(shop, lake, monkeypatch):
+    monkeypatch.setattr("orderlake.warehouse.facts._ROWS_PER_BUCKET", 2)
+    shop.add(ORDERS, *(order(n, day=datetime(2026, 1 + n % 4, 1)) for n in range(24)))
+    store_sales_facts(shop.silver(), lake)
+    assert fact_table(lake).note("buckets") == 4
+
+
 def test_the_predicted_skew_is_that_of_the_stored_buckets(spark, messy, lake, configure):
     configure({settings.FACT_BUCKETS: "32"})
     stored = store_sales_facts(messy.silver(), lake).select("_metadata.file_name").collect()
