@@ -32,15 +32,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def check(spec: TableSpec) -> DataFrame:
         versioned = spec in VERSIONED_TABLES
         keys = [spec.key, "updated_at"] if versioned else [spec.key]
-        tables = {spec.bronze_name: bronze.read(spec)}
+        rows = bronze.read(spec)
+        found = {spec.bronze_name: repeated_keys(rows, keys)}
         if spec is ORDER_ITEMS:
-            tables[rules.ORDER_ITEMS.name] = rules.ORDER_ITEMS.apply(tables[spec.bronze_name])
+            found[rules.ORDER_ITEMS.name] = repeated_keys(rows, keys, derive=rules.ORDER_ITEMS.apply)
         version_time = F.col("updated_at") if versioned else F.lit(None).cast(TIME)
-        return stack_labelled({name: repeated_keys(rows, keys) for name, rows in tables.items()}, "tbl").select(
+        return stack_labelled(found, "tbl").select(
             "tbl", F.col(spec.key).alias("key_id"), version_time.alias("version_time"), "row_count", "distinct_rows"
         )
 
-    return union_all(map(check, SOURCE_TABLES))
+    return union_all(run_together(spark, [partial(check, spec) for spec in SOURCE_TABLES]))
 
 
 def missing_parents(children: DataFrame, field: Field, bronze: Bronze) -> DataFrame:

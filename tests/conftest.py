@@ -33,6 +33,7 @@ AS_IF_LARGE = {
     settings.HOT_KEY_MIN_ROWS: "5",
     settings.REWRITE_MIN_ROWS: "2",
     settings.BROADCAST_MAX_ROWS: "3",
+    settings.GROUPED_ROWS_PER_TASK: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
@@ -11,10 +12,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderlake import settings
 from orderlake.jobs import all_jobs, area_of, specification
+from orderlake.schemas import ORDER_ITEMS
 from tests.comparison import assert_matches_sql, physical_plan
-from tests.shop import Shop
+from tests.shop import Shop, item
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, function in JOBS.items() if specification(function)]
@@ -78,3 +82,12 @@ def test_every_job_is_described_and_runs_with_a_session_and_a_folder_alone():
 
 def test_the_key_check_scans_each_of_its_six_inputs_once(spark, messy):
     assert len(re.findall(r"\) Scan parquet", physical_plan(JOBS["duplicate_keys"](spark, messy.dir)))) == 6
+
+
+def test_the_key_check_takes_as_many_tasks_as_its_rows_need(spark, shop, configure):
+    configure({settings.GROUPED_ROWS_PER_TASK: "150"})
+    shop.add(ORDER_ITEMS, *(item(item_id, 1, quantity) for item_id in range(1500) for quantity in (1, 1, 2)))
+    found = JOBS["duplicate_keys"](spark, shop.dir).withColumn("task", F.spark_partition_id()).collect()
+    counts = Counter((row.tbl, row.row_count, row.distinct_rows) for row in found)
+    assert counts == {("bronze_order_items", 3, 2): 1500, ("silver_order_items", 2, 2): 1500}
+    assert max(Counter((row.tbl, row.task) for row in found).values()) <= 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake import settings
 from orderlake.errors import RepeatedKeyError
 from orderlake.operators.graph import connected_components, nodes_reaching, shortest_paths
-from orderlake.operators.keys import KeyFilter, require_unique
+from orderlake.operators.keys import KeyFilter, repeated_keys, require_unique
 from orderlake.operators.merge import merge_changes, merge_upsert
 from orderlake.operators.ordered import (
     OrderedGroups,
@@ -25,7 +25,7 @@ from orderlake.operators.ordered import (
     sum_before,
 )
 from orderlake.operators.reshape import expand_rows
-from orderlake.operators.skew import hot_keys, keys_by_salt_count, lookup_join, salted_join
+from orderlake.operators.skew import hot_keys, keys_by_salt_count, lookup_join, salted_join, split_for_grouping
 from orderlake.operators.updates import update_first, update_where, with_defaults
 from orderlake.operators.versions import latest_per_key
 from orderlake.schemas import PAYMENTS
@@ -156,6 +156,18 @@ def test_repeated_keys_are_refused_even_if_null(spark):
         require_unique(frame(spark, "id int", [(None,), (None,)]), "id", "the table")
 
 
+def test_repeated_keys_are_counted_exactly_and_no_hot_key_is_dealt_to_one_task(spark, as_if_large):
+    rows = [(1, 1, str(n)) for n in range(80)] + [(None, 1, None)] * 80 + [(1, None, "a"), (1, 2, "a"), (1, 2, "A")]
+    rows += [(n, None, text) for n in range(2, 40) for text in (None, None, "")[: n % 4]]
+    random.Random(1).shuffle(rows)
+    table, keys = frame(spark, "id int, version int, text string", rows), ["id", "version"]
+    sizes, variants = Counter(row[:2] for row in rows), Counter(row[:2] for row in set(rows))
+    expected = [(*key, size, variants[key]) for key, size in sizes.items() if size > 1]
+    assert rows_of(repeated_keys(table, keys)) == sorted(expected, key=nulls_first)
+    dealt, _ = split_for_grouping(table, keys)
+    assert max(Counter(rows_of(dealt, *keys)).values()) == 3
+
+
 def distances(links: list[tuple[int, int]], start: int) -> dict[int, int]:
     found, frontier, depth = {start: 0}, {start}, 0
     while frontier := {b for a, b in links if a in frontier and b not in found}:
